@@ -62,6 +62,10 @@ class History:
         """All versions, open and closed."""
         return self.table.read().drop(CLOSED_ON)
 
+    def last_run(self) -> date:
+        """The day of the last snapshot captured; the earliest possible date before the first."""
+        return date.fromisoformat(self.table.progress().get("last_run", str(date.min)))
+
     def seed(self, versions: DataFrame, run_day: date) -> None:
         """Start the history from versions that were derived in bulk."""
         self.table.replace(_with_closing_day(versions, run_day), {"last_run": run_day})
@@ -79,7 +83,7 @@ class History:
 
         A snapshot that is no newer than the last one captured is ignored.
         """
-        if run_day.isoformat() <= self.table.progress().get("last_run", ""):
+        if run_day <= self.last_run():
             return
         old, new = (F.struct(*[f"{side}.{name}" for name in checked]) for side in ("old", "new"))
         has_changed = F.col("new").isNull() | ~old.eqNullSafe(new)

@@ -10,6 +10,7 @@ from martwright.operators.dedupe import latest_per_key
 
 VERSION_ORDER = ("updated_at", "_uploaded_at")
 PAID_PLANS = ("premium", "ultimate")
+BARRED_STATES = ("blocked", "banned")
 THREAD = ("noteable_type", "noteable_id")
 
 

@@ -105,6 +105,11 @@ def by_license(rows: DataFrame) -> DataFrame:
     )
 
 
+def account_licenses(charges: DataFrame) -> DataFrame:
+    """Each ``license`` with every ``account_id`` that has been charged for it."""
+    return by_license(charges).select("license", "account_id").dropna().distinct()
+
+
 def with_licensed_subscription(pings: DataFrame, charges: DataFrame, *scope: str) -> DataFrame:
     """The pings that share a licence hash, and any ``scope`` columns, with one of the charges.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_of
 from martwright.operators.dedupe import latest_per_key
 from martwright.staging.application import delivered_once
+from martwright.staging.billing import LICENSE_COLUMNS
 
 INSTALLATION = ("uuid", "host_id")
 PING_ORDER = ("created_at", "id")
@@ -27,6 +28,13 @@ def monthly_pings(pings: DataFrame) -> DataFrame:
     return latest_per_key(dated, [*INSTALLATION, "ping_month"], PING_ORDER)
 
 
+def licensed_pings(pings: DataFrame) -> DataFrame:
+    """The payloads of the pings that carry a licence hash, with their ``month``."""
+    return pings.dropna(how="all", subset=LICENSE_COLUMNS).select(
+        *PING_ORDER, *LICENSE_COLUMNS, month_of("created_at").alias("month"), "payload"
+    )
+
+
 def version_columns() -> dict[str, Column]:
     """A ping's main edition, its version numbers and whether it is a pre-release."""
     return {
