@@ -112,7 +112,7 @@ def with_tile(
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Per key, interpolated percentiles of a finite number, as columns such as ``p50``.
+    """Per key, the ``value_count`` and interpolated percentiles, such as ``p50``, of a number.
 
     Spark's ``percentile`` holds a whole group in one task's memory. Here a histogram finds the
     narrow bands that contain the wanted places, and only those bands are shuffled and sorted.
@@ -148,5 +148,8 @@ def exact_percentiles(
         .count()
         .withColumn("_before", F.col("_before") + preceding([*keys, "_band"], "_value"))
         .groupBy(*keys)
-        .agg(*[interpolated(place).alias(f"p{percent}") for percent, place in places.items()])
+        .agg(
+            F.max("_size").alias("value_count"),
+            *[interpolated(place).alias(f"p{percent}") for percent, place in places.items()],
+        )
     )
