@@ -22,7 +22,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 32
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table, split over its key so that several executors read it at once."""
         key = self.keys[name]
         bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}"

@@ -19,6 +19,7 @@ EXPERIMENT_CONTEXTS = "example/experiment/"
 TIME_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
 # Devices without a clock report times in this year.
 UNSET_CLOCK_YEAR = 1970
+LONGEST_DELAY_DAYS = 60
 
 
 def reported_time() -> Column:
@@ -59,6 +60,12 @@ def trusted_events(events: DataFrame, wanted: Column, columns: Sequence[ColumnOr
     return drop_repeated_keys(timed, ["event_id"], among=events)
 
 
+def visitor_events(events: DataFrame) -> DataFrame:
+    """The deliveries with a visitor cookie that landed in time to count for visitor figures."""
+    deadline = F.timestamp_add("DAY", F.lit(LONGEST_DELAY_DAYS), "collector_tstamp")
+    return events.where(F.col("domain_userid").isNotNull() & (F.col("uploaded_at") <= deadline))
+
+
 def context_entries(fields: str) -> Column:
     """An event's contexts as an array of ``schema`` and ``data`` with the given DDL ``fields``.
 

@@ -1,11 +1,12 @@
 """Comparing a job's result with its equivalent SQL, run by DuckDB over the same files."""
 
-import math
 from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.equivalent_sql import equivalent_sql
@@ -23,10 +24,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree, in any row order; doubles to nine digits."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    ours, theirs = _sorted_rows(actual), _sorted_rows(expected)
-    differing = [(a, b) for a, b in zip(ours, theirs) if a != b and not all(map(_close, a, b))]
-    assert not differing and len(ours) == len(theirs), (
-        f"{len(ours)} rows against {len(theirs)} expected; first differences: {differing[:2]}"
+    shared = min(len(actual), len(expected))
+    ours, theirs = _sorted(actual)[:shared], _sorted(expected)[:shared]
+    agrees = np.all([_equal(a, b) for a, b in zip(ours.columns, theirs.columns)], axis=0)
+    first = np.flatnonzero(~agrees)[:1]
+    assert agrees.all() and len(actual) == len(expected), (
+        f"{len(actual)} rows against {len(expected)} expected; "
+        f"first difference: {ours.take(first).to_pylist()} != {theirs.take(first).to_pylist()}"
     )
 
 
@@ -36,26 +40,21 @@ def assert_agrees_with_sql(
     """Run a job and its equivalent SQL, and return the number of rows that they agree on."""
     actual = job(spark, data_dir).toArrow()
     assert_same_rows(actual, run_sql(equivalent_sql(job), data_dir))
-    return actual.num_rows
+    return len(actual)
 
 
 def _columns(table: pa.Table) -> list[str]:
     return [f"{column.name} {column.type}" for column in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(
-        range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema[i].type)
-    )
-
-    def order(row: tuple) -> list[tuple]:
-        values = (round(row[i], 6) if isinstance(row[i], float) else row[i] for i in exact_first)
-        return [(value is not None, value) for value in values]
-
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=order)
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    return table.sort_by([(column.name, "ascending") for column in exact_first])
 
 
-def _close(a: object, b: object) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
+def _equal(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(a.type):
+        same = np.isclose(a.to_numpy(), b.to_numpy(), rtol=1e-9, atol=1e-9)
+    else:
+        same = pc.equal(a, b).fill_null(False).to_numpy()
+    return same | (a.is_null().to_numpy() & b.is_null().to_numpy())
