@@ -1,4 +1,4 @@
-"""Operational commands, which work on databases, files and warehouse tables that the caller names."""
+"""Operational commands, which work on the databases, files and tables that the caller names."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -150,13 +150,17 @@ def erase(
     return erase_from_tables(tables, current, histories, spark.read.text(requests), dry_run)
 
 
-def stream_builds(spark: SparkSession, inbox: str, warehouse: str, every: str | None = None) -> None:
+def stream_builds(
+    spark: SparkSession, inbox: str, warehouse: str, every: str | None = None
+) -> None:
     """Merge arriving build extracts into the current table, once or at an interval."""
     builds = Warehouse(spark, warehouse).table("streamed_builds", "created_month")
     upsert_builds(read_arrivals(spark, inbox, "ci_builds"), builds, every).awaitTermination()
 
 
-def stream_events(spark: SparkSession, inbox: str, warehouse: str, every: str | None = None) -> None:
+def stream_events(
+    spark: SparkSession, inbox: str, warehouse: str, every: str | None = None
+) -> None:
     """Deduplicate, count and sessionize arriving tracker events, once or at an interval."""
     events, table = read_arrivals(spark, inbox, "web_events"), Warehouse(spark, warehouse).table
     queries = [
@@ -169,3 +173,18 @@ def stream_events(spark: SparkSession, inbox: str, warehouse: str, every: str |
         spark.streams.awaitAnyTermination()
     for query in queries:
         query.awaitTermination()
+
+
+COMMANDS = (
+    run,
+    failing,
+    extract,
+    load_logs,
+    load_csv,
+    roll_up,
+    usage_report,
+    export,
+    erase,
+    stream_builds,
+    stream_events,
+)

@@ -23,7 +23,8 @@ def build_contacts(users: DataFrame, contacts: Table, built_at: datetime) -> Dat
     landed = users.where(F.col("_uploaded_at") <= to_epoch(built_at))
     rows = current_rows(landed).select("id", *TRACKED_COLUMNS)
     previous = contacts.read() if contacts.exists() else None
-    return contacts.replace(with_last_changed(rows, previous, "id", TRACKED_COLUMNS, built_at)).read()
+    dated = with_last_changed(rows, previous, "id", TRACKED_COLUMNS, built_at)
+    return contacts.replace(dated).read()
 
 
 def changed_contact_export(

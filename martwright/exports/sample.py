@@ -39,7 +39,8 @@ def web_event_dev_sample(
 ) -> DataFrame:
     """Replace the development sample with the raw events uploaded in the last ``days``."""
     first_day = timestamp_literal(as_of - timedelta(days=days - 1))
-    recent = RawTables(spark, data_dir).as_landed("web_events").where(F.col("uploaded_at") >= first_day)
+    events = RawTables(spark, data_dir).as_landed("web_events")
+    recent = events.where(F.col("uploaded_at") >= first_day)
     sample = Warehouse(spark, warehouse).table("web_event_sample")
     stored = sample.replace(at_most(recent, max_rows, "event_id")).read()
     return stored.select("event_id", "event_type", "collector_tstamp", "uploaded_at")

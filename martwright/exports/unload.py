@@ -31,7 +31,8 @@ def export_window(
     with files.staging_folder(folder) as staging:
         write_csv(model.repartition(1) if single_file else model, f"{staging}/parts")
         parts = files.names(f"{staging}/parts")
-        names = [f"{stem}.csv"] if single_file else [f"{stem}_{n:05d}.csv" for n in range(len(parts))]
+        numbered = [f"{stem}_{number:05d}.csv" for number in range(len(parts))]
+        names = [f"{stem}.csv"] if single_file else numbered
         for part, name in zip(parts, names, strict=True):
             files.put_in_place(f"{staging}/parts/{part}", f"{folder}/{name}")
     for name in earlier - set(names):

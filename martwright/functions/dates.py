@@ -15,6 +15,8 @@ from martwright.functions import ColumnOrName, as_column
 
 # Company holidays, as (month, day).
 HOLIDAYS = ((1, 1), (12, 25), (12, 26))
+# Where a table that has never been loaded starts from.
+LONG_AGO = date(1900, 1, 1)
 SUNDAY, FRIDAY, SATURDAY = 1, 6, 7
 NORMALISED_QUARTER_DAYS = 90
 SECONDS_IN = {"second": 1, "minute": 60, "hour": 3600}
@@ -67,7 +69,12 @@ def from_epoch(seconds: ColumnOrName) -> Column:
 
 def epoch_seconds(moment: ColumnOrName) -> Column:
     """Whole seconds since 1970, rounded down."""
-    return F.timestamp_diff("SECOND", timestamp_literal(date.min), moment) + to_epoch(date.min)
+    return (as_column(moment) - timestamp_literal(date.min)).cast("bigint") + to_epoch(date.min)
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact seconds elapsed. ``timestampdiff`` would apply the session zone's clock changes."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
 def date_of(moment: ColumnOrName) -> Column:

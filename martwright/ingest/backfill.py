@@ -1,9 +1,11 @@
 """Reloading a table whose source has changed its columns, without taking it away from readers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.raw import LOAD_COLUMNS
+from martwright.sources.raw import LOAD_COLUMNS, with_load_time
 from martwright.sources.tables import Progress, Table
 
 TRIAL_ROWS = 100_000
@@ -41,7 +43,7 @@ def backfill(
     source: DataFrame,
     key: str,
     target: Table,
-    loaded_at: int,
+    loaded_at: datetime,
     range_count: int = 4,
     stop_after: int | None = None,
     progress: Progress | None = None,
@@ -54,7 +56,7 @@ def backfill(
     if not schema_has_changed(source, target):
         return True
     temporary = target.successor()
-    remaining = with_landing_types(source).withColumn("_uploaded_at", F.lit(loaded_at).cast("bigint"))
+    remaining = with_load_time(with_landing_types(source), loaded_at)
     is_resumed = not schema_has_changed(source, temporary)
     if is_resumed and (highest := temporary.greatest(key)) is not None:
         remaining = remaining.where(F.col(key) > highest)

@@ -49,7 +49,8 @@ def roll_up_clones(
     Stored rows are rewritten only if a newer clone has changed the type of one of their columns.
     """
     spark, rolled = rollup.spark, rollup.partitions()
-    paths = {d: p for d, p in find_clones(spark, folder, table_name, since).items() if d not in rolled}
+    found = find_clones(spark, folder, table_name, since)
+    paths = {day: path for day, path in found.items() if day not in rolled}
     if not paths:
         return []
 

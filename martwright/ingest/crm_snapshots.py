@@ -24,7 +24,7 @@ MONTHLY_RUNS = (
 
 
 def replica_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    """Each deal's newest state at a time. Conflicting states both stay, for the key test to find."""
+    """Each deal's newest state at a time. Conflicting states stay, for the key test to find."""
     recency = F.rank().over(Window.partitionBy(KEY).orderBy(F.desc(UPDATED_AT)))
     known = versions.where(F.col(UPDATED_AT) <= timestamp_literal(moment)).distinct()
     return known.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")

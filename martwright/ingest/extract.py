@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from martwright.functions.dates import to_epoch
 from martwright.ingest.backfill import backfill, schema_has_changed, trial_load, with_landing_types
 from martwright.ingest.full_copies import land_copies, stamp_copy
 from martwright.ingest.windows import ExtractClock, catch_up
@@ -40,7 +39,7 @@ def run_extract(
     clock: ExtractClock,
     only: str | None = None,
 ) -> dict[str, int]:
-    """Run one of the ``LOAD_TYPES`` on the tables that it suits; returns their targets' row counts."""
+    """Run one of the ``LOAD_TYPES`` on the tables it suits; returns their targets' row counts."""
     if load_type not in LOAD_TYPES:
         raise ValueError(f"The load type must be one of {', '.join(LOAD_TYPES)}.")
     chosen = [table for table in manifest if only in (None, table.name)]
@@ -52,7 +51,7 @@ def run_extract(
         if suits:
             source = with_landing_types(read_source(table.name))
             row_counts[table.name] = _load(table, load_type, source, warehouse, clock)
-            log.info("%s has %d rows after its %s load.", table.name, row_counts[table.name], load_type)
+            log.info("The target of %s has %d rows.", table.name, row_counts[table.name])
     return row_counts
 
 
@@ -65,8 +64,7 @@ def _load(
     if load_type == "full_copy":
         land_copies(stamp_copy(source, table.name, clock.run_time), target)
     elif load_type == "backfill":
-        loaded_at = to_epoch(clock.run_time)
-        backfill(source, table.key, target, loaded_at, progress={"mark": clock.horizon})
+        backfill(source, table.key, target, clock.run_time, progress={"mark": clock.horizon})
     elif (target.exists() or target.successor().exists()) and schema_has_changed(source, target):
         log.warning("Skipping the incremental load of %s: a backfill is pending.", table.name)
     else:

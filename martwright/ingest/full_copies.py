@@ -6,34 +6,30 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import to_epoch
 from martwright.operators.dedupe import latest_per_key
-from martwright.sources.raw import RawTables
+from martwright.sources.raw import RawTables, with_load_time
 from martwright.sources.tables import Table, Warehouse
-from martwright.staging.application import copy_day, copy_days
+from martwright.staging.application import copies_of, copy_day, copy_days
 
 
 def stamp_copy(source: DataFrame, task: str, taken_at: datetime) -> DataFrame:
     """Mark a copy's rows with its load time and a task name that ends with its day."""
-    return source.withColumns(
-        {
-            "_uploaded_at": F.lit(to_epoch(taken_at)).cast("bigint"),
-            "_task_instance": F.lit(f"{task}__{taken_at:%Y%m%d}"),
-        }
-    )
+    task_instance = F.lit(f"{task}__{taken_at:%Y%m%d}")
+    return with_load_time(source, taken_at).withColumn("_task_instance", task_instance)
 
 
 def land_copies(copies: DataFrame, landing: Table, days: Sequence[date] | None = None) -> None:
     """Add stamped copies to a table partitioned by ``copy_day``; a day landed again is replaced."""
-    dated = copies.withColumn("copy_day", copy_day())
-    landing.replace_partitions(dated if days is None else dated.where(F.col("copy_day").isin(*days)))
+    if days is not None:
+        copies = copies_of(copies, days)
+    landing.replace_partitions(copies.withColumn("copy_day", copy_day()))
 
 
 def latest_state(landing: Table, key: str) -> DataFrame:
     """The rows of the newest day's last task, one per key. Keys that it lacks have been deleted."""
     newest = landing.read().where(F.col("copy_day").isin(*landing.partitions()[-1:]))
-    last_task = newest.agg(F.max("_task_instance")).scalar()
-    return latest_per_key(newest.where(F.col("_task_instance") == last_task), [key], ["_uploaded_at"])
+    in_last_task = F.col("_task_instance") == newest.agg(F.max("_task_instance")).scalar()
+    return latest_per_key(newest.where(in_last_task), [key], ["_uploaded_at"])
 
 
 def full_copy_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import whole_number
 from martwright.functions.payloads import evaluated_once, parse_payload
+from martwright.session import small_frame
 from martwright.sources.files import Files
+from martwright.sources.raw import SCHEMAS
 from martwright.sources.tables import Table
 
 ENTRY_SCHEMA = """struct<
@@ -20,15 +22,15 @@ ZONE_OFFSET = r"T.*[+-][0-9]{2}(:?[0-9]{2})?\z"
 
 def logged_dates(spark: SparkSession, folder: str) -> list[date]:
     """The dates that have a ``dt=yyyy-MM-dd`` folder of logs."""
-    names = Files(spark, folder).names(folder)
-    return [date.fromisoformat(name.removeprefix("dt=")) for name in names if name.startswith("dt=")]
+    names = [name for name in Files(spark, folder).names(folder) if name.startswith("dt=")]
+    return [date.fromisoformat(name.removeprefix("dt=")) for name in names]
 
 
 def read_log_lines(spark: SparkSession, folder: str, dates: Sequence[date]) -> DataFrame:
     """``dt`` and ``log_line`` from the folders of these dates; no other folder is even listed."""
-    reader = spark.read.schema("log_line string, dt date")
-    if dates:
-        reader = reader.option("basePath", folder)
+    if not dates:
+        return small_frame(spark, [], SCHEMAS["registry_logs"])
+    reader = spark.read.schema(SCHEMAS["registry_logs"]).option("basePath", folder)
     return reader.text([f"{folder}/dt={day}" for day in dates])
 
 

@@ -38,12 +38,13 @@ def land_scores(scores: DataFrame, model_name: str, landing: Table, uploaded_at:
 
 def typed_scores(batches: DataFrame) -> DataFrame:
     """One row per model, entity and date; a date that is scored again takes its latest upload."""
-    rows = batches.select("model_name", "uploaded_at", F.inline(F.from_json("json_text", BATCH_SCHEMA)))
+    records = F.from_json("json_text", BATCH_SCHEMA, {"mode": "FAILFAST"})
+    rows = batches.select("model_name", "uploaded_at", F.inline(records))
     return latest_per_key(rows, ["model_name", "entity_id", "score_date"], ["uploaded_at"])
 
 
 def score_dates(scores: DataFrame) -> DataFrame:
-    """Per model and date: the scores' mean and spread, and their count beside the previous date's."""
+    """Per model and date: the scores' mean and spread, and their count beside the last date's."""
     in_order = Window.partitionBy("model_name").orderBy("score_date")
     previous_count = F.lag("record_count").over(in_order)
     return (

@@ -10,7 +10,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import timestamp_literal, to_epoch
+from martwright.functions.dates import timestamp_literal
+from martwright.sources.raw import with_load_time
 from martwright.sources.tables import Table
 
 
@@ -67,11 +68,8 @@ def land_next_window(
         begin, mark = clock.window_after(mark)
         in_run = updated.between(timestamp_literal(begin), timestamp_literal(mark))
     run_number = landing.progress().get("run_number", -1) + 1
-    stamps = {
-        "run_number": F.lit(run_number),
-        "_uploaded_at": F.lit(to_epoch(clock.run_time)).cast("bigint"),
-    }
-    landing.append(source.where(in_run).withColumns(stamps), {"mark": mark, "run_number": run_number})
+    rows = source.where(in_run).withColumn("run_number", F.lit(run_number))
+    landing.append(with_load_time(rows, clock.run_time), {"mark": mark, "run_number": run_number})
     return mark
 
 

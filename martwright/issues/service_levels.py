@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import FRIDAY, SATURDAY, SUNDAY
+from martwright.functions.dates import FRIDAY, SATURDAY, SUNDAY, seconds_between
 from martwright.functions.rules import any_of, decode
 from martwright.functions.text import all_matches
 from martwright.issues.labels import adds_labels
@@ -61,10 +61,10 @@ def judge_replies(notes: DataFrame) -> DataFrame:
     given = notes.where(adds_labels()).select("ticket_id", *NOTE_ORDER, priority.alias("priority"))
     in_time = F.col("created_at") <= F.col("replied_at")
     known = lookup(given.dropna(), answered, "ticket_id", "left_semi", in_time)
+    minutes = F.floor(seconds_between("opened_at", "replied_at") / 60).cast("bigint")
     return (
         answered.join(latest_per_key(known, ["ticket_id"], NOTE_ORDER), "ticket_id", "left")
-        .withColumn("reply_minutes", F.timestamp_diff("MINUTE", "opened_at", "replied_at"))
-        .select("ticket_id", "opened_at", "reply_minutes", "priority")
+        .select("ticket_id", "opened_at", minutes.alias("reply_minutes"), "priority")
         .withColumn("sla_met", meets_service_level("opened_at", "priority", "reply_minutes"))
     )
 

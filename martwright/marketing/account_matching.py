@@ -12,7 +12,7 @@ ROLES = ("creator", "owner", "user")
 
 
 def user_accounts(users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The smallest undeleted ``account_id`` whose web domain is that of each ``user_id``'s email."""
+    """Per ``user_id``, the smallest undeleted ``account_id`` with the domain of their email."""
     domains = (
         accounts.where(~F.col("is_deleted"))
         .groupBy(folded("web_domain").alias("domain"))

@@ -26,7 +26,9 @@ def attribute_linearly(deals: DataFrame, touchpoints: DataFrame) -> DataFrame:
     return lookup(touches, valued, "deal_id", "inner").withColumns(shares).drop("net_arr")
 
 
-def qualification_summary(leads: DataFrame, contacts: DataFrame, touchpoints: DataFrame) -> DataFrame:
+def qualification_summary(
+    leads: DataFrame, contacts: DataFrame, touchpoints: DataFrame
+) -> DataFrame:
     """Per qualified person: their qualifications, and the touchpoints that came before the first.
 
     All tables have ``person_id`` and ``event_date``; touchpoints also have ``touchpoint_id``. A

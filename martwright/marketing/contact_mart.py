@@ -50,9 +50,9 @@ LAST_DAY_BAND = "[12] 3+ Years"
 def _subscriptions(charges: DataFrame, pings: DataFrame, as_of: date) -> DataFrame:
     """Per paying namespace ``id``: its subscriptions, and its customer's self-managed users."""
     last_month = month_start(as_of, -1)
-    recent_pings = pings.where(F.col("created_at") >= timestamp_literal(last_month))
+    readings = license_readings(pings.where(F.col("created_at") >= timestamp_literal(last_month)))
     installations = (
-        lookup(billing.account_licenses(charges), license_readings(recent_pings), "license", "inner")
+        lookup(billing.account_licenses(charges), readings, "license", "inner")
         .groupBy("account_id")
         .agg(F.max("active_users").alias("self_managed_users"))
     )

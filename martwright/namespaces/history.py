@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
-from martwright.functions.dates import from_epoch
+from martwright.functions.dates import LONG_AGO, from_epoch
 from martwright.functions.rules import first_match
 from martwright.operators.history import History, versions_from_copies
 from martwright.operators.periods import presence_periods, value_periods
@@ -36,7 +36,7 @@ def snapshot_namespaces(copies: DataFrame, history: History, single_runs: int =
         backlog = days[: max(len(days) - single_runs, 0)]
         snapshots = daily_copies(copies, backlog).select(*columns, "copy_day")
         versions = presence_periods(snapshots, ["id"], "copy_day", CHECKED_COLUMNS, backlog)
-        history.seed(versions, max(backlog, default=date.min))
+        history.seed(versions, max(backlog, default=LONG_AGO))
     last_run = history.last_run()
     for day in days:
         if day > last_run:

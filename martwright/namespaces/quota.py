@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_of
+from martwright.functions.dates import month_of, seconds_between
 from martwright.functions.numbers import or_zero
 from martwright.functions.rules import first_match
 from martwright.namespaces.lineage import parent_periods
@@ -12,16 +12,14 @@ from martwright.sources.raw import RawTables
 from martwright.staging.application import current_rows, daily_copies, month_end_days
 
 DEFAULT_MONTHLY_MINUTES = 400
-MICROSECONDS_PER_MINUTE = 60_000_000
 
 
 def shared_runner_time(builds: DataFrame) -> DataFrame:
-    """Exact microseconds per namespace ``id`` and the month in which its builds finished."""
-    duration = F.timestamp_diff("MICROSECOND", "started_at", "finished_at")
+    """Exact seconds per namespace ``id`` and the month in which its builds finished."""
     return (
         builds.where(F.col("is_shared_runner") & (F.col("finished_at") > F.col("started_at")))
         .groupBy(F.col("namespace_id").alias("id"), month_of("finished_at").alias("snapshot_month"))
-        .agg(F.sum(duration.cast("decimal(18,0)")).alias("microseconds"))
+        .agg(F.sum(seconds_between("started_at", "finished_at")).alias("seconds"))
     )
 
 
@@ -36,7 +34,7 @@ def quota_usage(builds: DataFrame, copies: DataFrame) -> DataFrame:
         .where(month >= month_of("valid_from"))
         .where(F.col("valid_to").isNull() | (month < month_of("valid_to")))
         .groupBy(month, F.col("root").alias("namespace_id"))
-        .agg((F.sum("microseconds").cast("double") / MICROSECONDS_PER_MINUTE).alias("minutes"))
+        .agg((F.sum("seconds").cast("double") / 60).alias("minutes"))
     )
     top_level = (
         daily_copies(copies, days)

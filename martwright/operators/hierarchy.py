@@ -71,7 +71,7 @@ def _jump(chains: DataFrame, onward: DataFrame, node: str) -> DataFrame:
 
 
 def reachable(links: DataFrame) -> DataFrame:
-    """Every ``source``, each other ``target`` that it reaches, and the fewest links as ``distance``.
+    """Each ``source``, every other ``target`` it reaches, and the fewest links as ``distance``.
 
     ``links`` has a source and a target column; they may branch, join and loop. A shortest way
     longer than n is one of exactly n followed by a known one, so each pass doubles n.

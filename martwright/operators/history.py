@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import timestamp_literal
+from martwright.functions.dates import LONG_AGO, timestamp_literal
 from martwright.functions.rules import every_match
 from martwright.sources.tables import Audit, Table, Warehouse
 
@@ -64,7 +64,7 @@ class History:
 
     def last_run(self) -> date:
         """The day of the last snapshot captured; the earliest possible date before the first."""
-        return date.fromisoformat(self.table.progress().get("last_run", str(date.min)))
+        return date.fromisoformat(self.table.progress().get("last_run", str(LONG_AGO)))
 
     def seed(self, versions: DataFrame, run_day: date) -> None:
         """Start the history from versions that were derived in bulk."""

@@ -19,7 +19,7 @@ from martwright.functions.dates import utc_now
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.dimensions import with_audit_columns
 from martwright.quality.checks import key_profile
-from martwright.session import run_each, small_frame
+from martwright.session import error_summary, run_each, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 
@@ -94,7 +94,7 @@ def failing_models(warehouse: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class ModelRun:
-    """One run over ``models``. A ``full_refresh`` spares protected models unless it is ``forced``."""
+    """One run over ``models``. A ``full_refresh`` spares protected ones unless ``forced``."""
 
     models: Sequence[Model]
     raw: RawTables
@@ -143,7 +143,7 @@ class ModelRun:
         try:
             counts = key_profile(self._write(model), model.key)
         except Exception as error:
-            message = str(error).partition("\n")[0]
+            message = error_summary(error)
             log.error("Model %s failed: %s", model.name, message)
             return Outcome(model.name, "error", None, None, time.monotonic() - started, message)
         return Outcome(model.name, "success", *counts, time.monotonic() - started)

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_of, timestamp_literal
-from martwright.session import materialize, run_each, small_frame
+from martwright.session import QUERY_ERRORS, error_summary, materialize, run_each, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import comments, current_rows
@@ -84,9 +83,12 @@ def counter_values(rows: DataFrame, counter: Counter, ping_dates: Sequence[date]
 
 
 def backfill_counters(
-    counters: Mapping[str, Counter], raw: RawTables, ping_dates: Sequence[date], warehouse: Warehouse
+    counters: Mapping[str, Counter],
+    raw: RawTables,
+    ping_dates: Sequence[date],
+    warehouse: Warehouse,
 ) -> DataFrame:
-    """Replace these counters' values for these Mondays; a failing one is recorded and left as is."""
+    """Replace these counters' values for these Mondays; a failing one is only recorded."""
     if not ping_dates or any(day.weekday() != MONDAY for day in ping_dates):
         raise ValueError("Report dates must be one or more Mondays.")
     spark = warehouse.spark
@@ -96,14 +98,15 @@ def backfill_counters(
         try:
             values = counter_values(counters[name].rows(raw), counters[name], ping_dates)
             results[name] = materialize(values).withColumn("counter_name", F.lit(name))
-        except PySparkException as error:
-            message = str(error).partition("\n")[0]
+        except QUERY_ERRORS as error:
+            message = error_summary(error)
             log.error("Counter %s failed: %s", name, message)
             errors.append((name, min(ping_dates), max(ping_dates), message))
 
     run_each(spark, run, counters)
     if errors:
-        warehouse.table("namespace_counter_errors").append(small_frame(spark, errors, ERRORS_SCHEMA))
+        failures = small_frame(spark, errors, ERRORS_SCHEMA)
+        warehouse.table("namespace_counter_errors").append(failures)
     rows = reduce(DataFrame.unionByName, results.values(), small_frame(spark, [], VALUES_SCHEMA))
     is_redone = F.col("ping_date").isin(*ping_dates) & F.col("counter_name").isin(*results)
     table = warehouse.table("namespace_counters", partition_by="ping_month")

@@ -11,17 +11,16 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.dates import midnight
-from martwright.session import materialize, run_each, small_frame
+from martwright.session import QUERY_ERRORS, error_summary, materialize, run_each, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import current_rows, delivered_once
 
 REPORT_WINDOW = timedelta(days=28)
-IN_WINDOW = "created_at BETWEEN to_timestamp_ntz(:window_start) AND to_timestamp_ntz(:window_end)"
+IN_WINDOW = "WHERE created_at BETWEEN to_timestamp_ntz(:begin) AND to_timestamp_ntz(:end)"
 COUNTERS = {
     "counts": {
         "builds": "SELECT count(*) FROM {builds}",
@@ -30,8 +29,8 @@ COUNTERS = {
         "notes": "SELECT count(*) FROM {notes}",
     },
     "monthly": {
-        "verify": {"build_users": "SELECT count(DISTINCT user_id) FROM {builds} WHERE " + IN_WINDOW},
-        "plan": {"note_authors": "SELECT count(DISTINCT author_id) FROM {notes} WHERE " + IN_WINDOW},
+        "verify": {"build_users": "SELECT count(DISTINCT user_id) FROM {builds} " + IN_WINDOW},
+        "plan": {"note_authors": "SELECT count(DISTINCT author_id) FROM {notes} " + IN_WINDOW},
     },
 }
 METRICS_SCHEMA = "metrics_path string, metric_value bigint, value_source string, has_error boolean"
@@ -66,8 +65,9 @@ def nested(leaves: Mapping[str, Any]) -> dict[str, Any]:
 
 def counter_tables(raw: RawTables) -> dict[str, DataFrame]:
     """The tables that ``COUNTERS`` read, deduplicated once for all of them."""
+    builds = current_rows(raw["ci_builds"])
     tables = {
-        "builds": current_rows(raw["ci_builds"]).select("id", "user_id", "build_status", "created_at"),
+        "builds": builds.select("id", "user_id", "build_status", "created_at"),
         "users": current_rows(raw["app_users"]).select("id", "user_state", "created_at"),
         "notes": delivered_once(raw["issue_notes"]).select("id", "author_id", "created_at"),
     }
@@ -80,10 +80,10 @@ def run_counters(
     """Run all counters side by side; returns their values and their error messages, by path.
 
     A counter is a query for one number. It names ``tables`` in braces, and may use the parameters
-    ``:window_start`` and ``:window_end``, the 28 days up to ``ping_date``.
+    ``:begin`` and ``:end``, the 28 days up to ``ping_date``.
     """
     end = midnight(ping_date)
-    window = {"window_start": str(end - REPORT_WINDOW), "window_end": str(end)}
+    window = {"begin": str(end - REPORT_WINDOW), "end": str(end)}
     values, errors = {}, {}
 
     def run(counter: tuple[str, str]) -> None:
@@ -91,8 +91,8 @@ def run_counters(
         try:
             result = spark.sql(f"SELECT CAST(({query}) AS BIGINT)", window, **tables)
             values[path] = result.first()[0]
-        except (PySparkException, KeyError, ValueError) as error:
-            errors[path] = f"{type(error).__name__}: {str(error).strip().splitlines()[0]}"
+        except (*QUERY_ERRORS, LookupError, ValueError) as error:
+            errors[path] = error_summary(error)
 
     run_each(spark, run, dotted(counters).items())
     return dict(sorted(values.items())), dict(sorted(errors.items()))

@@ -35,15 +35,18 @@ def salted_hash(column: str, salts: Mapping[str, str]) -> Column:
     raise ValueError(f"No salt applies to the sensitive column {column}.")
 
 
-def pseudonymized(rows: DataFrame, sensitive: Collection[str], salts: Mapping[str, str]) -> DataFrame:
+def pseudonymized(
+    rows: DataFrame, sensitive: Collection[str], salts: Mapping[str, str]
+) -> DataFrame:
     """The table with each sensitive column replaced by its salted hash."""
     return rows.select(*[salted_hash(c, salts) if c in sensitive else c for c in rows.columns])
 
 
 def mask_for(kind: DataType) -> Column:
     """What unauthorized readers see. It depends on the type alone, so not even nulls show."""
-    value = TEXT_MASK if isinstance(kind, StringType) else 0 if isinstance(kind, NumericType) else None
-    return F.lit(value).cast(kind)
+    if isinstance(kind, StringType):
+        return F.lit(TEXT_MASK)
+    return F.lit(0 if isinstance(kind, NumericType) else None).cast(kind)
 
 
 def masked_unless(is_authorized: Column, rows: DataFrame, sensitive: Collection[str]) -> DataFrame:

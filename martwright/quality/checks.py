@@ -64,7 +64,7 @@ def require_key(rows: DataFrame, key: Sequence[str], table: str) -> None:
     """Stop the job unless the key is filled and unique."""
     _, failing = key_profile(rows, key)
     if failing:
-        raise DataTestFailure(f"{failing} rows of {table} have a null or repeated {', '.join(key)}.")
+        raise DataTestFailure(f"{table} has {failing} rows whose key {key} is null or repeated.")
 
 
 def require_none(failing: DataFrame, problem: str) -> None:

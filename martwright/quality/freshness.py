@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_of, from_epoch, timestamp_literal
+from martwright.functions.dates import date_of, from_epoch, seconds_between, timestamp_literal
 from martwright.functions.numbers import or_zero
 from martwright.functions.rules import first_match
 from martwright.session import materialize, small_frame
@@ -56,7 +56,7 @@ def check_freshness(
         .groupBy("table_name")
         .agg(F.max("loaded_at").alias("loaded_at"), F.max_by("rows", "loaded_at").alias("rows"))
     )
-    age = F.floor(F.timestamp_diff("MICROSECOND", "loaded_at", timestamp_literal(checked_at)) / 1e6)
+    age = F.floor(seconds_between("loaded_at", timestamp_literal(checked_at))).cast("bigint")
     status = first_match(
         [
             (age <= F.col("warn_after_hours") * 3600, "pass"),
@@ -84,7 +84,8 @@ def source_freshness(
     checked_at: datetime = datetime(2024, 2, 1, 6),
 ) -> DataFrame:
     """Check every source's freshness, and add the findings to the results table."""
-    findings = materialize(check_freshness(RawTables(spark, data_dir), FRESHNESS_LIMITS, checked_at))
+    raw = RawTables(spark, data_dir)
+    findings = materialize(check_freshness(raw, FRESHNESS_LIMITS, checked_at))
     results = Warehouse(spark, warehouse).table("freshness_results")
     results.append(findings.withColumn("checked_at", timestamp_literal(checked_at)))
     return findings

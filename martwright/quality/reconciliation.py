@@ -28,7 +28,7 @@ def reconcile_counts(source: DataFrame, warehouse: DataFrame, recent_days: int =
 
     A missed update shows as a row too few on its date; the creation date narrows down the ids.
     """
-    dates = [date_of("created_at").alias("created_date"), date_of("updated_at").alias("updated_date")]
+    dates = [date_of(f"{event}_at").alias(f"{event}_date") for event in ("created", "updated")]
     counts = materialize(
         source.select(*dates, F.lit(True).alias("in_source"))
         .union(warehouse.select(*dates, F.lit(False)))

@@ -5,13 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
 from martwright.quality import checks
-from martwright.session import run_each, small_frame
+from martwright.session import QUERY_ERRORS, error_summary, run_each, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 
@@ -77,8 +76,8 @@ def score_tests(tests: Sequence[DataTest], raw: RawTables) -> DataFrame:
         try:
             tables = [raw.as_landed(name) for name in test.tables]
             processed, failed = tables[0].count(), test.check(*tables).count()
-        except (AnalysisException, KeyError) as error:
-            message = str(error).partition("\n")[0]
+        except QUERY_ERRORS as error:
+            message = error_summary(error)
             log.error("Test %s could not run: %s", test.name, message)
             return test.name, None, None, None, False, message
         if not processed:

@@ -44,10 +44,11 @@ def volume_checks(
         fields = {"check_name": F.lit(check), "period_start": period, "amount": F.col(amount)}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
+    has_rows = day.isNotNull() & (F.col("created") > 0)
     is_watched = (day >= year_ago) & (day < as_of) & is_business_day(day)
     entries = every_match(
         [
-            (day.isNotNull() & (F.col("created") > 0), entry("monthly_spike", month_of(day), "created")),
+            (has_rows, entry("monthly_spike", month_of(day), "created")),
             (is_watched, entry("daily_minimum", day, "created")),
             *[(F.lit(True), entry(name, F.lit(as_of), name)) for name in totals],
         ]

@@ -47,7 +47,9 @@ def _with_retention_month(monthly: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _with_year_later(monthly: DataFrame, key: str, measures: Sequence[str], as_of: date) -> DataFrame:
+def _with_year_later(
+    monthly: DataFrame, key: str, measures: Sequence[str], as_of: date
+) -> DataFrame:
     """Add ``later``, the key's measures in the retention month; a frame spares a self-join."""
     a_year_on = (
         Window.partitionBy(key)

@@ -1,7 +1,6 @@
 """CRM accounts: which record survived a merge, and what each account brought per fiscal year."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,8 +94,11 @@ def account_years(
     accounts: DataFrame, versions: DataFrame, charges: DataFrame, as_of: date
 ) -> DataFrame:
     """One row per undeleted account and fiscal year with a deal, revenue or renewal."""
-    parts = [_deals_per_year(versions), _revenue_per_year(charges, as_of), _renewals_per_year(charges)]
-    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    facts = (
+        _deals_per_year(versions)
+        .unionByName(_revenue_per_year(charges, as_of), allowMissingColumns=True)
+        .unionByName(_renewals_per_year(charges), allowMissingColumns=True)
+    )
     measures = [name for name in facts.columns if name not in ACCOUNT_YEAR]
     yearly = facts.groupBy(ACCOUNT_YEAR).agg(*[or_zero(F.sum(m)).alias(m) for m in measures])
     described = accounts.where(~F.col("is_deleted")).select(

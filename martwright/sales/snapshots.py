@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
-from martwright.functions.dates import days_through, fiscal_quarter_start
+from martwright.functions.dates import LONG_AGO, days_through, fiscal_quarter_start
 from martwright.functions.numbers import money
 from martwright.session import spread
 from martwright.sources.raw import RawTables
@@ -30,7 +30,7 @@ def daily_states(versions: DataFrame, first_day: date, as_of: date) -> DataFrame
 
 def append_new_days(versions: DataFrame, snapshots: Table, as_of: date) -> DataFrame:
     """Add the days that the stored snapshots don't cover yet, and return them all."""
-    first_day = date.fromisoformat(snapshots.progress().get("covered_until", "1900-01-01"))
+    first_day = date.fromisoformat(snapshots.progress().get("covered_until", str(LONG_AGO)))
     if first_day < as_of:
         rows = daily_states(versions, first_day, as_of)
         quarter = fiscal_quarter_start("snapshot_date")

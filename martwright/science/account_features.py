@@ -27,7 +27,7 @@ def months_away(first: int, last: int) -> WindowSpec:
 
 
 def account_months(charges: DataFrame, last_month: date) -> DataFrame:
-    """Each account's revenue and contracts per month, from nothing later than that month.
+    """Each account's revenue and subscriptions per month, from nothing later than that month.
 
     The end of a term is inferred from when the subscription began and the length that its plan is
     named for. End dates would give the outcome away, as a cancellation rewrites them.
@@ -85,7 +85,10 @@ def closed_deals(versions: DataFrame, base_month: date) -> DataFrame:
         crm.live_deals(known)
         .where((F.col("close_date") >= start) & (F.col("close_date") < end))
         .groupBy("account_id")
-        .agg(F.count_if(crm.is_won()).alias("won_deals"), F.count_if(crm.is_lost()).alias("lost_deals"))
+        .agg(
+            F.count_if(crm.is_won()).alias("won_deals"),
+            F.count_if(crm.is_lost()).alias("lost_deals"),
+        )
     )
 
 

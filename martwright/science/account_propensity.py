@@ -71,8 +71,9 @@ def account_examples(raw: RawTables, base_month: date) -> DataFrame:
     months = account_months(charges, month_start(base_month, OUTCOME_MONTHS))
     before = F.lag("arr").over(Window.partitionBy("account_id").orderBy("arr_month"))
     features = {name: value.cast("double") for name, value in _model_features().items()}
+    license_use = _license_use(raw["usage_pings"], charges, base_month)
     return (
-        months.join(_license_use(raw["usage_pings"], charges, base_month), months.columns[:2], "left")
+        months.join(license_use, ["account_id", "arr_month"], "left")
         .join(raw["crm_accounts"].select("account_id", "employee_count"), "account_id", "left")
         .withColumns(history_columns() | outcome_columns())
         .withColumn("has_grown", or_zero((F.col("arr") > before).cast("int")))

@@ -50,19 +50,19 @@ def _mean(value: Column) -> Column:
 
 
 def fit_segments(points: DataFrame) -> KMeansModel | None:
-    """The best clustering of distinct points weighted by ``count``; None if there are none.
+    """The best clustering of distinct points weighted by ``count``; None for fewer than two.
 
     Most namespaces share a few small usage figures, so there are far fewer points than namespaces.
     """
     variance = sum(_mean(x * x) - _mean(x) * _mean(x) for x in _coordinates())
     distinct, scatter = points.agg(F.count("*"), or_zero(variance * F.sum("count"))).first()
-    if not distinct:
+    if distinct < 2:
         return None
     wanted = min(distinct, SEGMENT_COUNT)
     tried = []
     for seed in range(MOST_STARTS):
         start = "k-means||" if distinct > SEGMENT_COUNT else "random"
-        model = KMeans(k=SEGMENT_COUNT, weightCol="count", initMode=start, seed=seed).fit(points)
+        model = KMeans(k=wanted, weightCol="count", initMode=start, seed=seed).fit(points)
         missing = wanted - sum(size > 0 for size in model.summary.clusterSizes)
         cost = model.summary.trainingCost
         tried.append((missing, cost, seed, model))
@@ -72,12 +72,12 @@ def fit_segments(points: DataFrame) -> KMeansModel | None:
 
 
 def segment_namespaces(usage: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add ``segment_number``, from 1 for the lightest use; saves the model and a segment profile."""
+    """Add ``segment_number``, from 1 for the lightest use; saves the model and its profile."""
     usage = materialize(usage)
     points = materialize(_with_point(usage.groupBy(*USAGE).count()))
     model = fit_segments(points)
     if model is None:
-        return usage.withColumn("segment_number", F.lit(None).cast("int"))
+        return usage.withColumn("segment_number", F.lit(1))
     path = new_model_path(warehouse, "namespace_segments")
     model.save(path)
     profile = materialize(

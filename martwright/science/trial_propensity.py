@@ -50,7 +50,7 @@ def _activity_features() -> dict[str, Column]:
 
 
 def trial_examples(copies: DataFrame, builds: DataFrame, notes: DataFrame) -> DataFrame:
-    """Every first trial with the builds and notes created before its third week, and its outcome."""
+    """Every first trial, the builds and notes created before its third week, and its outcome."""
     created = ["id", "namespace_id", date_of("created_at").alias("day")]
     daily = (
         builds.select(*created, F.lit(True).alias("is_build"))

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
+# What a query raises when it cannot be analyzed, or when one of its tasks fails.
+QUERY_ERRORS = (PySparkException, Py4JJavaError)
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -89,6 +93,16 @@ def run_each(
         return [future.result() for future in running]
 
 
+def error_summary(error: Exception) -> str:
+    """One line on why something failed, for logs and result tables."""
+    if not isinstance(error, Py4JJavaError):
+        return f"{type(error).__name__}: {str(error).strip()}".partition("\n")[0]
+    cause = error.java_exception
+    while (deeper := cause.getCause()) is not None:
+        cause = deeper
+    return cause.toString().partition("\n")[0]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Configuration or run results as a local relation, whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -1,8 +1,12 @@
 """The raw landing tables and their declared schemas."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martwright.functions.dates import to_epoch
 
 SCHEMAS = {
     "app_users": """
@@ -69,6 +73,11 @@ SCHEMAS = {
 LOAD_COLUMNS = ("_uploaded_at", "_task_instance")
 
 
+def with_load_time(rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Stamp extracted rows with ``_uploaded_at``, in epoch seconds."""
+    return rows.withColumn("_uploaded_at", F.lit(to_epoch(loaded_at)).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class RawTables:
     """A folder with one Parquet file or folder, ``NAME.parquet``, per landed table."""

@@ -1,5 +1,6 @@
 """Current state of the application database's tables, from their extracts and full copies."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ THREAD = ("noteable_type", "noteable_id")
 
 
 def current_rows(extracts: DataFrame) -> DataFrame:
-    """Each id's latest version among overlapping incremental extracts, in whatever order they landed."""
+    """Each id's latest version among overlapping extracts, in whatever order they landed."""
     return latest_per_key(extracts, ["id"], VERSION_ORDER)
 
 
@@ -51,10 +52,15 @@ def month_end_days(copies: DataFrame) -> list[date]:
     return list({month_start(day): day for day in copy_days(copies)}.values())
 
 
-def daily_copies(copies: DataFrame, days: list[date] | None = None) -> DataFrame:
+def copies_of(copies: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of some copy days."""
+    return copies.where(copy_stamp().isin([f"{day:%Y%m%d}" for day in days]))
+
+
+def daily_copies(copies: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """One row per id and ``copy_day``; where a load was restarted, its last row wins."""
     if days is not None:
-        copies = copies.where(copy_stamp().isin([f"{day:%Y%m%d}" for day in days]))
+        copies = copies_of(copies, days)
     dated = copies.withColumn("copy_day", copy_day())
     return latest_per_key(dated, ["id", "copy_day"], ["_uploaded_at"])
 

@@ -1,6 +1,7 @@
 """Comparing a job's result with its equivalent SQL, run by DuckDB over the same files."""
 
 from collections.abc import Callable
+from concurrent.futures import Executor, Future
 from pathlib import Path
 
 import duckdb
@@ -58,3 +59,16 @@ def _equal(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
     else:
         same = pc.equal(a, b).fill_null(False).to_numpy()
     return same | (a.is_null().to_numpy() & b.is_null().to_numpy())
+
+
+def start_selected(request, pool: Executor, check: Callable) -> dict[str, Future]:
+    """Start ``check`` for each selected test of the module that takes the requesting fixture.
+
+    On tiny tables a job mostly waits for Spark to plan and schedule it, so running several at once
+    makes the suite a few times faster. Each test then waits for its own entry.
+    """
+    return {
+        item.nodeid: pool.submit(check, **item.callspec.params)
+        for item in request.session.items
+        if item.path == request.path and request.fixturename in item.fixturenames
+    }
