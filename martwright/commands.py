@@ -27,6 +27,7 @@ from martwright.streaming.arrivals import read_arrivals
 from martwright.streaming.builds import upsert_builds
 from martwright.streaming.events import deliver_once, monitor_events, sketch_visitors
 from martwright.streaming.sessions import track_sessions
+from martwright.web.monthly_events import EVENT_TABLE, read_recent_events
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +93,13 @@ def load_logs(
     return load_downloads(folder, Warehouse(spark, warehouse).table("downloads", "dt"), dates)
 
 
+def recent_events(
+    spark: SparkSession, warehouse: str, days: int, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Read the validated tracker events of the last days, across their months."""
+    return read_recent_events(Warehouse(spark, warehouse).table(EVENT_TABLE), days, as_of)
+
+
 def load_csv(
     spark: SparkSession, path: str, columns: str, warehouse: str, table: str, append: bool = False
 ) -> None:
@@ -180,6 +188,7 @@ COMMANDS = (
     failing,
     extract,
     load_logs,
+    recent_events,
     load_csv,
     roll_up,
     usage_report,

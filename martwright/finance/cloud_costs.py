@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_of
-from martwright.functions.rules import every_match, first_match
+from martwright.functions.numbers import ratio
+from martwright.functions.rules import decode, every_match, first_match
 from martwright.functions.text import joined, null_if_empty
 from martwright.ingest.cloud_billing import billing_lines
 from martwright.sources.raw import RawTables
@@ -17,6 +18,20 @@ SPLITS = {
     "storage": {"packages": Decimal("0.50"), "registry": Decimal("0.50")},
 }
 UNALLOCATED = "unallocated"
+# Kinds of usage in order of precedence, each with a pattern for the description of what is billed.
+USAGE_KINDS = {
+    "Data Transfer": "egress",
+    "Storage": "storage|disk",
+    "Compute": "instance",
+    "Requests": "operations",
+    "Logging": r"\blog\b",
+}
+# Billed unit: the unit that prices are quoted in, and how many billed units make one.
+PRICING_UNITS = {
+    "bytes": ("GiB", 2**30),
+    "byte-seconds": ("GiB-hours", 2**30 * 3600),
+    "seconds": ("hours", 3600),
+}
 
 
 def cost_rules() -> dict[str, Column]:
@@ -59,6 +74,29 @@ def allocate_costs(lines: DataFrame, rules: dict[str, Column]) -> DataFrame:
     )
 
 
+def unit_costs(lines: DataFrame) -> DataFrame:
+    """Usage and net cost per day and kind of usage, in the units that prices are quoted in."""
+    billed = F.lower("sku.description")
+    kind = first_match([(billed.rlike(sign), name) for name, sign in USAGE_KINDS.items()], "Other")
+    names = {unit: name for unit, (name, _) in PRICING_UNITS.items()}
+    sizes = {unit: size for unit, (_, size) in PRICING_UNITS.items()}
+    used = F.col("usage_amount") * F.col("occurrences") / decode("usage_unit", sizes, 1)
+    return (
+        lines.groupBy(
+            date_of("usage_start_time").alias("usage_date"),
+            kind.alias("usage_kind"),
+            decode("usage_unit", names, F.col("usage_unit")).alias("pricing_unit"),
+        )
+        .agg(F.sum(used).alias("usage_amount"), F.sum("total_cost").alias("net_cost"))
+        .withColumn("cost_per_unit", ratio("net_cost", "usage_amount"))
+    )
+
+
+def cloud_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track daily traffic, storage and compute, and what a unit of each costs."""
+    return unit_costs(billing_lines(RawTables(spark, data_dir)["cloud_billing"]))
+
+
 def cloud_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate net cloud costs to internal services."""
     return allocate_costs(billing_lines(RawTables(spark, data_dir)["cloud_billing"]), cost_rules())

@@ -69,11 +69,6 @@ def strict_greatest(*values: ColumnOrName) -> Column:
     return F.when(reduce(and_, map(F.isnotnull, values)), F.greatest(*values))
 
 
-def strict_least(*values: ColumnOrName) -> Column:
-    """Like ``least``, but null if any value is null."""
-    return F.when(reduce(and_, map(F.isnotnull, values)), F.least(*values))
-
-
 def magnitude_band(value: ColumnOrName) -> Column:
     """A band number that never decreases with the value; each band is about 0.1% wide.
 

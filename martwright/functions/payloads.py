@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from martwright.functions import ColumnOrName
 
 
-def parse_payload(text: ColumnOrName) -> Column:
-    """JSON text as a variant; null unless the whole text is valid.
+def parse_payload(text: ColumnOrName, schema: str = "variant") -> Column:
+    """JSON text as a variant, or as a DDL type; null unless the whole text is valid.
 
+    Parts that are missing or don't fit the type are null, without affecting the others.
     Spark's parser stops at the end of the first value and ignores whatever follows. Parsing the
     text as an array element ahead of a sentinel makes it read to the end.
     """
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.try_element_at(enclosed.cast("array<variant>"), F.lit(-2))
+    return F.try_element_at(enclosed.try_cast(f"array<{schema}>"), F.lit(-2))
 
 
 def is_broken_json(text: ColumnOrName, parsed: ColumnOrName | None = None) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import timestamp_literal
 from martwright.operators.history import History
-from martwright.quality.checks import require_columns, require_key
-from martwright.session import materialize
+from martwright.quality.checks import materialize_with_key, require_columns, require_key
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 
@@ -37,8 +36,7 @@ def _require_one_open_version(written: DataFrame) -> None:
 def snapshot_deals(versions: DataFrame, history: History, run_at: datetime) -> None:
     """One run: test the source, capture its changes, and test the history before committing it."""
     require_columns(versions, [KEY, UPDATED_AT, *REPORTED_COLUMNS], "opportunity_versions")
-    replica = materialize(replica_at(versions, run_at))
-    require_key(replica, [KEY], "the CRM replica")
+    replica = materialize_with_key(replica_at(versions, run_at), KEY, "the CRM replica")
     history.capture_newer(replica, UPDATED_AT, run_at.date(), audit=_require_one_open_version)
 
 

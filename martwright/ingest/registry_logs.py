@@ -42,7 +42,7 @@ def _entries(lines: DataFrame, message: str) -> DataFrame:
     line = F.col("log_line")
     return (
         lines.where(line.contains(message) | line.contains("\\"))
-        .select("dt", evaluated_once(parse_payload(line).try_cast(ENTRY_SCHEMA)).alias("entry"))
+        .select("dt", evaluated_once(parse_payload(line, ENTRY_SCHEMA)).alias("entry"))
         .select("dt", "entry.*")
         .where((F.col("msg") == message) & F.col("correlation_id").isNotNull())
     )

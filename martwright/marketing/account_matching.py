@@ -1,12 +1,15 @@
 """Which customer is behind a namespace, going by its people's email domains."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio, ratio_or_zero
 from martwright.functions.text import email_domain, folded
+from martwright.marketing.mailing_list import is_free_mail
 from martwright.operators.joins import lookup
 from martwright.session import materialize
+from martwright.sources.raw import RawTables
+from martwright.staging.application import current_rows
 
 ROLES = ("creator", "owner", "user")
 
@@ -57,3 +60,29 @@ def best_accounts(memberships: DataFrame, accounts_of_users: DataFrame) -> DataF
         .agg(F.min_by(candidate, F.struct(-F.round(combined, 6), "account_id")).alias("best"))
         .select("namespace_id", "best.*")
     )
+
+
+def top_domains(users: DataFrame, accounts: DataFrame, top: int) -> DataFrame:
+    """Each corporate family's business domains with the most users, and an account for each."""
+    people = users.groupBy(email_domain("email").alias("email_domain")).agg(
+        F.count("*").alias("user_count")
+    )
+    by_size = Window.partitionBy("parent_id").orderBy(F.desc("user_count"), "email_domain")
+    return (
+        accounts.where(~F.col("is_deleted") & F.col("ultimate_parent_account_id").isNotNull())
+        .groupBy(
+            F.col("ultimate_parent_account_id").alias("parent_id"),
+            folded("web_domain").alias("email_domain"),
+        )
+        .agg(F.min("account_id").alias("account_id"))
+        .where(~is_free_mail(F.col("email_domain")))
+        .transform(lookup, people, "email_domain", "inner")
+        .withColumn("domain_rank", F.row_number().over(by_size))
+        .where(F.col("domain_rank") <= top)
+    )
+
+
+def family_top_domains(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Find the email domains by which each corporate family's people can be recognised."""
+    raw = RawTables(spark, data_dir)
+    return top_domains(current_rows(raw["app_users"]), raw["crm_accounts"], top)

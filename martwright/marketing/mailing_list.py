@@ -36,10 +36,14 @@ def is_mailable() -> Column:
     return ~any_of(mailbox.contains(mark) for mark in IMPERSONAL_MARKS)
 
 
+def is_free_mail(domain: Column) -> Column:
+    """Whether a domain belongs to a mail provider rather than to an employer."""
+    return any_of([domain.isin(*PERSONAL_DOMAINS), *map(domain.contains, PERSONAL_DOMAIN_PARTS)])
+
+
 def contact_classes() -> list[Column]:
     """A contact's ``domain_type`` and ``it_role``."""
-    domain, title = F.substring_index("contact_email", "@", -1), F.lower("job_title")
-    is_free = any_of([domain.isin(*PERSONAL_DOMAINS), *map(domain.contains, PERSONAL_DOMAIN_PARTS)])
+    is_free, title = is_free_mail(F.substring_index("contact_email", "@", -1)), F.lower("job_title")
     domain_type = F.when(is_free, "Personal email domain").otherwise("Business email domain")
     it_role = first_match((title.rlike(pattern), role) for role, pattern in IT_ROLES.items())
     return [domain_type.alias("domain_type"), it_role.alias("it_role")]

@@ -3,12 +3,14 @@
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import date_of
 from martwright.functions.numbers import or_zero
 from martwright.functions.payloads import evaluated_once, integer_at, parse_payload
 from martwright.operators.dedupe import latest_per_key
+from martwright.operators.periods import value_periods
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import delivered_once
@@ -19,12 +21,30 @@ SETTING_TYPES = r"\A(STRING|BOOLEAN|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
 MAX_SETTING_COLUMNS = 10_000
 
 
+def _settings() -> Column:
+    """A ping's text, integer and boolean settings as a map; null if it reports none at all."""
+    members = parse_payload("payload", "struct<settings: map<string, variant>>")["settings"]
+    return F.map_filter(members, lambda _, value: F.schema_of_variant(value).rlike(SETTING_TYPES))
+
+
 def latest_settings(pings: DataFrame) -> DataFrame:
-    """Each installation's latest text, integer and boolean settings as one JSON object."""
-    members = F.try_variant_get(parse_payload("payload"), "$.settings", "map<string, variant>")
-    kept = F.map_filter(members, lambda _, value: F.schema_of_variant(value).rlike(SETTING_TYPES))
+    """Each installation's latest settings as one JSON object."""
+    document = F.coalesce(F.to_json(_settings()), F.lit("{}"))
     latest = latest_per_key(pings.dropna(subset=INSTALLATION), INSTALLATION, PING_ORDER)
-    return latest.select(*INSTALLATION, F.coalesce(F.to_json(kept), F.lit("{}")).alias("settings"))
+    return latest.select(*INSTALLATION, document.alias("settings"))
+
+
+def setting_periods(pings: DataFrame) -> DataFrame:
+    """The periods in which an installation reported the same value for a setting."""
+    dated = pings.dropna(subset=INSTALLATION).withColumn("day", date_of("created_at"))
+    entries = F.explode(_settings().cast("map<string, string>"))
+    reported = latest_per_key(dated, [*INSTALLATION, "day"], PING_ORDER).select(
+        *INSTALLATION, "day", entries.alias("setting_name", "setting_value")
+    )
+    setting = [*INSTALLATION, "setting_name"]
+    return value_periods(reported, setting, "day", ["setting_value"]).select(
+        *setting, "valid_from", "valid_to", "setting_value", "observation_count"
+    )
 
 
 def column_names(settings: Iterable[str]) -> dict[str, str]:
@@ -95,6 +115,11 @@ def ping_settings_wide(
     return settings_profile(tables.table("settings_wide").replace(wide).read(), columns)
 
 
+def ping_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each installation changed each of its settings."""
+    return setting_periods(RawTables(spark, data_dir)["usage_pings"])
+
+
 def ping_topology_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the services that run on each node of each ping's installation."""
     return topology_services(RawTables(spark, data_dir)["usage_pings"])

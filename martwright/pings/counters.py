@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_of, days_in_month
 from martwright.functions.numbers import or_zero, rounded_ratio, sum_if
-from martwright.functions.payloads import as_counter, counter_at, integer_at, parse_payload
+from martwright.functions.payloads import as_counter, as_integer, counter_at, parse_payload
 from martwright.operators.ordered import so_far
 from martwright.operators.periods import fill_months
 from martwright.sources.raw import RawTables
 from martwright.staging.pings import INSTALLATION, monthly_pings
 
 SMOOTHED_COUNTERS = ("counts.ci_builds", "counts.issues", "counts.merge_requests")
+ADOPTION_FIELDS = """struct<
+    active_user_count: variant, usage_by_stage: map<string, map<string, variant>>>"""
 
 
 def smooth_counters(pings: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -60,7 +62,7 @@ def stage_adoption(pings: DataFrame) -> DataFrame:
     A counter that fell was reset, so its whole value is new activity. Each ping is put beside the
     one before as a whole, which shuffles one row per ping and not one per feature.
     """
-    stages = F.try_variant_get("document", "$.usage_by_stage", "map<string, map<string, variant>>")
+    stages, users = F.col("document.usage_by_stage"), F.col("document.active_user_count")
     counters = F.transform_values(
         stages, lambda _, features: F.transform_values(features, lambda _, value: as_counter(value))
     )
@@ -70,8 +72,8 @@ def stage_adoption(pings: DataFrame) -> DataFrame:
     is_active = F.col("change") > 0
     return (
         monthly_pings(pings)
-        .withColumn("document", parse_payload("payload"))
-        .withColumns({"stages": counters, "users": integer_at("document", "$.active_user_count")})
+        .withColumn("document", parse_payload("payload", ADOPTION_FIELDS))
+        .withColumns({"stages": counters, "users": as_integer(users)})
         .withColumn("before", F.lag("stages").over(in_order))
         .select(*report, "before", F.explode("stages").alias("stage_name", "features"))
         .withColumn("before", F.col("before")[F.col("stage_name")])

@@ -19,7 +19,7 @@ from martwright.operators.flatten import integer_leaves
 from martwright.operators.hierarchy import reachable_or_self
 from martwright.operators.joins import lookup
 from martwright.revenue.lineage import renewal_links
-from martwright.session import materialize
+from martwright.session import materialize, on_all_cores
 from martwright.sources.raw import RawTables
 from martwright.staging import billing
 from martwright.staging.application import delivered_once
@@ -140,7 +140,8 @@ def subscription_health_metrics(
     """Report each licensed subscription's usage and licence utilization for the last ``months``."""
     raw = RawTables(spark, data_dir)
     first, last = month_start(as_of, -months), month_start(as_of, -1)
-    return health_metrics(raw["usage_pings"], raw["subscription_charges"], first, last)
+    pings = on_all_cores(raw["usage_pings"])
+    return health_metrics(pings, raw["subscription_charges"], first, last)
 
 
 def account_stage_usage(
@@ -148,4 +149,5 @@ def account_stage_usage(
 ) -> DataFrame:
     """Build monthly usage features per customer account and product stage."""
     raw = RawTables(spark, data_dir)
-    return stage_usage(account_metrics(raw["usage_pings"], raw["subscription_charges"]), stages)
+    metrics = account_metrics(on_all_cores(raw["usage_pings"]), raw["subscription_charges"])
+    return stage_usage(metrics, stages)

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of, timestamp_literal
 from martwright.operators.flatten import flatten_json
-from martwright.session import spread
+from martwright.session import spread_in_order
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
-from martwright.staging.pings import TIMED_OUT, valid_pings
+from martwright.staging.pings import PING_ORDER, TIMED_OUT, valid_pings
 
 
 def flatten_pings(pings: DataFrame) -> DataFrame:
-    """One row per valid ping and payload node; a timed-out counter reads 0 and is flagged."""
-    payloads = spread(valid_pings(pings).select("id", "created_at", "payload"), "id")
+    """One row per valid ping and payload node; a timed-out counter reads 0 and is flagged.
+
+    Pings are put in time order first, so that their many nodes can be stored without a shuffle.
+    """
+    payloads = spread_in_order(valid_pings(pings).select(*PING_ORDER, "payload"), *PING_ORDER)
     has_timed_out = F.col("number").eqNullSafe(TIMED_OUT)
     return flatten_json(payloads, "payload").select(
         F.col("id").alias("ping_id"),
@@ -33,12 +36,13 @@ def flatten_pings(pings: DataFrame) -> DataFrame:
 def merge_flattened(pings: DataFrame, table: Table) -> None:
     """Upsert the pings from the newest stored creation time on.
 
-    Pings never change, so only stored rows of that very time can share a key with the batch.
+    Pings never change, so the stored rows that share a ping and path with the batch are exactly
+    those of that very time. They are found without a join, and each payload is parsed once.
     """
     since = timestamp_literal(table.greatest("ping_created_at") or date.min)
-    may_match = (F.col("ping_month") >= month_of(since)) & (F.col("ping_created_at") >= since)
+    is_in_batch = (F.col("ping_month") >= month_of(since)) & (F.col("ping_created_at") >= since)
     batch = flatten_pings(pings.where(F.col("created_at") >= since))
-    table.upsert(batch, ["ping_id", "metrics_path"], within=may_match)
+    table.preclustered().replace_where(is_in_batch, batch)
 
 
 def ping_metric_flatten(

@@ -33,8 +33,8 @@ SELECT ping_month, metrics_path, grain, sum(used)::BIGINT AS recorded_usage,
     sum(weight)::BIGINT AS reporting_count,
     (fleet - reporting_count)::BIGINT AS not_reporting_count,
     if(fleet = 0, 0, reporting_count / fleet) AS reporting_share,
-    if(reporting_share = 0, recorded_usage,
-        (2 * recorded_usage * fleet + reporting_count) // (2 * reporting_count))::BIGINT
-        AS total_with_estimate
+    if(reporting_share = 0, recorded_usage, sign(reporting_share)
+        * ((2 * recorded_usage * abs(fleet) + abs(reporting_count)) // (2 * abs(reporting_count)))
+    )::BIGINT AS total_with_estimate
 FROM reported JOIN paying USING (ping_month, subscription_name)
 GROUP BY ping_month, metrics_path, grain, fleet

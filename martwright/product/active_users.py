@@ -40,15 +40,44 @@ def group_events(builds: DataFrame, notes: DataFrame) -> DataFrame:
     return of_builds.union(of_notes).dropna()
 
 
+def _in_counted_days(events: DataFrame) -> DataFrame:
+    day = date_of("event_at")
+    is_counted = F.datediff(F.last_day(day), day) < COUNTED_DAYS
+    return events.where(is_counted).withColumn("event_month", month_of(day))
+
+
+def stage_activity(events: DataFrame, users: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each user's events and active days per month, namespace and stage.
+
+    The namespace's plan and the user's age are those at the end of the month.
+    """
+    month_end = F.add_months("event_month", 1)
+    activity = (
+        _in_counted_days(events)
+        .withColumn("stage_name", decode("group_name", GROUP_STAGES))
+        .groupBy("event_month", "namespace_id", "user_id", "stage_name")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct(date_of("event_at")).alias("active_days"),
+        )
+    )
+    sign_ups = users.select(F.col("id").alias("user_id"), "created_at")
+    at_month_end = activity.withColumn("event_at", month_end.cast("timestamp_ntz"))
+    return lookup(with_plan(at_month_end, copies), sign_ups, "user_id").select(
+        *activity.columns,
+        F.col("plan_at_event").alias("plan_at_month_end"),
+        F.datediff(month_end, date_of("created_at")).alias("days_since_user_creation"),
+    )
+
+
 def active_users_by_month(events: DataFrame, copies: DataFrame) -> DataFrame:
     """Events, users and namespaces per month and group, stage or 'all'; total, free and paid.
 
     A namespace is paid for the whole month if it was at its last counted event.
     """
-    days_to_month_end = F.datediff(F.last_day(date_of("event_at")), date_of("event_at"))
     activity = materialize(
-        events.where(days_to_month_end < COUNTED_DAYS)
-        .groupBy(month_of("event_at").alias("event_month"), "group_name", "namespace_id", "user_id")
+        _in_counted_days(events)
+        .groupBy("event_month", "group_name", "namespace_id", "user_id")
         .agg(F.count("*").alias("events"), F.max("event_at").alias("event_at"))
     )
     namespace_month = ["event_month", "namespace_id"]
@@ -111,6 +140,13 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_users_by_month(events, raw["namespace_copies"])
 
 
+def stage_user_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the users behind each month's stage figures, with their activity, plan and age."""
+    raw = RawTables(spark, data_dir)
+    events = group_events(current_rows(raw["ci_builds"]), comments(raw["issue_notes"]))
+    return stage_activity(events, current_rows(raw["app_users"]), raw["namespace_copies"])
+
+
 def approx_active_users(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections.abc import Collection, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import sum_if
 from martwright.functions.rules import any_of
 from martwright.operators.dedupe import repeated_keys
 from martwright.operators.joins import lookup
+from martwright.session import materialize_and_test
 
 
 class DataTestFailure(Exception):
@@ -67,6 +68,15 @@ def require_key(rows: DataFrame, key: Sequence[str], table: str) -> None:
         raise DataTestFailure(f"{table} has {failing} rows whose key {key} is null or repeated.")
 
 
+def materialize_with_key(rows: DataFrame, key: str, table: str) -> DataFrame:
+    """Materialize rows that were just deduplicated, and test their key in the same pass."""
+    counted = rows.withColumn("_copies", F.count(key).over(Window.partitionBy(key)))
+    stored, (is_unsound,) = materialize_and_test(counted, F.col("_copies") != 1)
+    if is_unsound:
+        raise DataTestFailure(f"{table} has rows whose key {key} is null or repeated.")
+    return stored.drop("_copies")
+
+
 def require_none(failing: DataFrame, problem: str) -> None:
     """Stop the job if a test has failing rows."""
     if count := failing.count():

@@ -5,12 +5,13 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_of, from_epoch, seconds_between, timestamp_literal
 from martwright.functions.numbers import or_zero
 from martwright.functions.rules import first_match
+from martwright.operators.dedupe import latest_per_key
 from martwright.session import materialize, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
@@ -45,17 +46,20 @@ def _load_times(raw: RawTables, limit: FreshnessLimit) -> DataFrame:
     return rows.select(F.lit(limit.table_name).alias("table_name"), loaded_at.alias("loaded_at"))
 
 
+def daily_loads(raw: RawTables, limits: Sequence[FreshnessLimit]) -> DataFrame:
+    """Per table and ``load_date``: its ``row_count`` and when the last of them was loaded."""
+    return (
+        reduce(DataFrame.union, [_load_times(raw, limit) for limit in limits])
+        .groupBy("table_name", date_of("loaded_at").alias("load_date"))
+        .agg(F.count("*").alias("row_count"), F.max("loaded_at").alias("loaded_at"))
+    )
+
+
 def check_freshness(
     raw: RawTables, limits: Sequence[FreshnessLimit], checked_at: datetime
 ) -> DataFrame:
     """Each table's last load, its age and status, and how many rows came on that day."""
-    last_loads = (
-        reduce(DataFrame.union, [_load_times(raw, limit) for limit in limits])
-        .groupBy("table_name", date_of("loaded_at").alias("day"))
-        .agg(F.max("loaded_at").alias("loaded_at"), F.count("*").alias("rows"))
-        .groupBy("table_name")
-        .agg(F.max("loaded_at").alias("loaded_at"), F.max_by("rows", "loaded_at").alias("rows"))
-    )
+    last_loads = latest_per_key(daily_loads(raw, limits), ["table_name"], ["load_date"])
     age = F.floor(seconds_between("loaded_at", timestamp_literal(checked_at))).cast("bigint")
     status = first_match(
         [
@@ -72,11 +76,18 @@ def check_freshness(
             "loaded_at",
             age.alias("age_seconds"),
             status.alias("status"),
-            or_zero("rows").alias("rows_on_last_day"),
+            or_zero("row_count").alias("rows_on_last_day"),
         )
     )
 
 
+def source_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each source's loaded rows per day, with the days since its previous delivery."""
+    previous = F.lag("load_date").over(Window.partitionBy("table_name").orderBy("load_date"))
+    loads = daily_loads(RawTables(spark, data_dir), FRESHNESS_LIMITS)
+    return loads.withColumn("days_since_previous", F.datediff("load_date", previous))
+
+
 def source_freshness(
     spark: SparkSession,
     data_dir: str,

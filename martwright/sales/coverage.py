@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
@@ -11,6 +11,7 @@ from martwright.functions.dates import (
     date_of,
     days_through,
     fiscal_quarter_start,
+    month_number,
     quarter_day,
 )
 from martwright.functions.numbers import money, or_zero, ratio, sum_if
@@ -95,6 +96,28 @@ def with_coverage(positions: DataFrame) -> DataFrame:
     return _with_remaining(positions).select(*positions.columns, coverage.alias("coverage"))
 
 
+def against_last_year(positions: DataFrame) -> DataFrame:
+    """Each day's won and open value beside that of the same quarter day a year earlier.
+
+    ``velocity`` is what is won or still open, as a share of all that last year's quarter won.
+    """
+    a_year_ago = (
+        Window.partitionBy("geo", "quarter_day")
+        .orderBy(month_number(fiscal_quarter_start("snapshot_date")))
+        .rangeBetween(-12, -12)
+    )
+    compared = ["won_net_arr", "open_net_arr"]
+    within_reach = F.col("won_net_arr") + F.col("open_net_arr")
+    return _with_remaining(positions).select(
+        "snapshot_date",
+        "geo",
+        "quarter_day",
+        *compared,
+        *[F.max(name).over(a_year_ago).alias(f"prior_{name}") for name in compared],
+        ratio(within_reach, F.max("finally_won").over(a_year_ago)).alias("velocity"),
+    )
+
+
 def typical_quarter(positions: DataFrame, as_of: date) -> DataFrame:
     """Curves through the last closed quarters, per region and for 'All', on each quarter day.
 
@@ -135,6 +158,15 @@ def open_deals_per_quarter_day(
     return with_coverage(positions)
 
 
+def sales_velocity_daily(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Show whether each region's quarter is ahead of or behind last year's, day by day."""
+    raw = RawTables(spark, data_dir)
+    positions = regional_positions(raw["opportunity_versions"], raw["crm_accounts"], as_of)
+    return against_last_year(positions)
+
+
 def sales_coverage_curves(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -6,25 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
-from martwright.functions.dates import LONG_AGO, days_through, fiscal_quarter_start
+from martwright.functions.dates import LONG_AGO, fiscal_quarter_end, fiscal_quarter_start
 from martwright.functions.numbers import money
-from martwright.session import spread
+from martwright.session import spread_in_order
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
 from martwright.staging.crm import deal_states, latest_deals
 
 
 def daily_states(versions: DataFrame, first_day: date, as_of: date) -> DataFrame:
-    """One row per deal and day from ``first_day`` until ``as_of``, unless it was deleted then."""
-    days = days_through(F.greatest("first_day", F.lit(first_day)), "last_day")
-    states = deal_states(versions, as_of).where(~F.col("is_deleted"))
-    return spread(states.where(F.col("last_day") >= first_day), "opportunity_id").select(
+    """One row per deal and day from ``first_day`` until ``as_of``, unless it was deleted then.
+
+    States are grouped by ``snapshot_quarter`` before they are repeated per day, so the daily rows
+    can be stored without a shuffle.
+    """
+    quarter = F.col("snapshot_quarter")
+    quarters = F.sequence(fiscal_quarter_start("first_day"), "last_day", F.expr("INTERVAL 3 MONTH"))
+    pieces = (
+        deal_states(versions, as_of)
+        .withColumn("first_day", F.greatest("first_day", F.lit(first_day)))
+        .where(~F.col("is_deleted") & (F.col("first_day") <= F.col("last_day")))
+        .withColumn("snapshot_quarter", F.explode(quarters))
+    )
+    last_day = F.least("last_day", fiscal_quarter_end(quarter))
+    days = F.sequence(F.greatest("first_day", quarter), last_day)
+    return spread_in_order(pieces, quarter, "opportunity_id").select(
         "opportunity_id",
         F.explode(days).alias("snapshot_date"),
         F.col("system_modstamp").alias("valid_from"),
         "stage_name",
         "net_arr",
         "close_date",
+        quarter,
     )
 
 
@@ -33,8 +46,7 @@ def append_new_days(versions: DataFrame, snapshots: Table, as_of: date) -> DataF
     first_day = date.fromisoformat(snapshots.progress().get("covered_until", str(LONG_AGO)))
     if first_day < as_of:
         rows = daily_states(versions, first_day, as_of)
-        quarter = fiscal_quarter_start("snapshot_date")
-        snapshots.append(rows.withColumn("snapshot_quarter", quarter), {"covered_until": as_of})
+        snapshots.preclustered().append(rows, {"covered_until": as_of})
     return snapshots.read().drop("snapshot_quarter")
 
 

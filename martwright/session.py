@@ -22,9 +22,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 # What a query raises when it cannot be analyzed, or when one of its tasks fails.
 QUERY_ERRORS = (PySparkException, Py4JJavaError)
@@ -75,13 +77,32 @@ def materialize_and_test(rows: DataFrame, *conditions: Column) -> tuple[DataFram
     return stored, [bool(found.get(str(i))) for i in range(len(conditions))]
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly per-row work, such as parsing JSON.
+
+    Compressed text can fit into one input split and still take long to parse. A table whose splits
+    keep most cores busy is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Distribute rows over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by their input, so it would otherwise pack rows that are
     about to grow a hundredfold into a handful of tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def spread_in_order(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Like ``spread``, but each task gets one range of the keys, and so writes few partitions."""
+    return rows.repartitionByRange(_shuffle_partitions(rows), *keys)
 
 
 def run_each(

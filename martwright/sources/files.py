@@ -20,8 +20,11 @@ class Files:
         return getattr(self._spark._jvm, class_name)
 
     def _entries(self, folder: str) -> list:
-        path = self._path(folder)
-        return list(self._system.listStatus(path)) if self._system.exists(path) else []
+        return list(self._system.listStatus(self._path(folder))) if self.exists(folder) else []
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
@@ -46,8 +49,7 @@ class Files:
         """Create a small file that appears whole or not at all, and that must not exist yet."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        target = self._path(path)
-        if self._system.exists(target) or not self._system.rename(self._path(draft), target):
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"Another writer created {path} first.")
 
     def put_in_place(self, staged: str, path: str) -> None:

@@ -14,7 +14,8 @@ the folders that hold an affected row. There is one writer per table at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from copy import copy
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any, NamedTuple, Self
 
@@ -82,10 +83,17 @@ class Table:
         self.files = Files(spark, path)
         self._partition_by = partition_by
         self._log = f"{path}/{log}"
+        self._rebalances = True
+
+    def preclustered(self) -> Self:
+        """This table, for writing rows that already lie together by partition without a shuffle."""
+        table = copy(self)
+        table._rebalances = False
+        return table
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self.files.names(self._log))
+        return self.files.exists(self._commit_path(1))
 
     def read(self) -> DataFrame:
         """The current version. Filters on the partition column skip whole folders."""
@@ -188,7 +196,7 @@ class Table:
         head = self._head()
         kept = [folder for folder in head.folders if folder.day is None or folder.day >= day]
         if len(kept) < len(head.folders):
-            self._commit(Commit(**vars(head) | {"number": head.number + 1, "folders": kept}))
+            self._commit(replace(head, number=head.number + 1, folders=kept))
         return self
 
     def successor(self) -> "Table":
@@ -199,17 +207,26 @@ class Table:
 
     def swap_in_successor(self) -> Self:
         """Let the finished successor take this table's place, without copying it."""
-        self._commit(Commit(**vars(self.successor()._head()) | {"number": self._head().number + 1}))
+        self._commit(replace(self.successor()._head(), number=self._head().number + 1))
         return self
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self._log}/{number:010d}.json"
+
     def _head(self) -> Commit:
-        names = self.files.names(self._log)
-        if not names:
+        """The newest commit. They are numbered without gaps, so a long log need not be listed."""
+        newest, step = 0, 1
+        while step:
+            if self.files.exists(self._commit_path(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if not newest:
             return Commit(partition_by=self._partition_by)
-        return Commit.from_json(self.files.read_text(f"{self._log}/{names[-1]}"))
+        return Commit.from_json(self.files.read_text(self._commit_path(newest)))
 
     def _commit(self, commit: Commit) -> None:
-        self.files.publish_text(f"{self._log}/{commit.number:010d}.json", commit.to_json())
+        self.files.publish_text(self._commit_path(commit.number), commit.to_json())
 
     def _location(self, folder: Folder, partition_by: str | None) -> str:
         write = f"{self.path}/data/{WRITE_ID}={folder.write_id}"
@@ -237,8 +254,10 @@ class Table:
         if not partition_by:
             rows.write.parquet(location)
             return [write]
-        # Unlike a repartition, a rebalance splits a hot partition value over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(location)
+        if self._rebalances:
+            # Unlike a repartition, a rebalance splits a hot partition value over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.partitionBy(partition_by).parquet(location)
         return [Folder(write.write_id, name.split("=")[1]) for name in self.files.names(location)]
 
     def _change(

@@ -72,4 +72,4 @@ def context_entries(fields: str) -> Column:
     Invalid JSON gives null, and so does each field that is missing or of another type.
     """
     entry = f"struct<schema: string, data: struct<{fields}>>"
-    return F.try_variant_get(parse_payload("contexts"), "$.data", f"array<{entry}>")
+    return parse_payload("contexts", f"struct<data: array<{entry}>>")["data"]

@@ -1,13 +1,17 @@
 """Reading arriving files as a stream, and feeding its micro-batches into a table exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.session import SHUFFLE_PARTITIONS
 from martwright.sources.raw import SCHEMAS
 from martwright.sources.tables import Progress, Table
 
+_STARTING = Lock()
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table_name: str, files_per_batch: int = 1000
@@ -22,12 +26,16 @@ def feed_table(
     table: Table,
     write: Callable[[DataFrame, Progress], object],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write``, with the progress to commit with it.
 
     After a crash Spark replays the last batch. Its number is committed together with its rows, so
     a batch that the table already holds is skipped. The query runs at the interval ``every``, or
     by default stops once it has caught up; either way it resumes from the table's folder.
+
+    Spark opens one state store per shuffle partition and saves each after every batch, so a query
+    with little state should ask for a few ``state_partitions``.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -38,10 +46,18 @@ def feed_table(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(write_once)
         .outputMode("update")
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(**trigger)
-        .start()
     )
+    # A query copies the session's settings when it starts.
+    with _STARTING:
+        settings = stream.sparkSession.conf
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)

@@ -38,12 +38,12 @@ def deliver_once(events: DataFrame, delivered: Table, every: str | None = None)
 def _keep_totals(
     totals: DataFrame, keys: Sequence[str], table: Table, every: str | None
 ) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate, computing each batch only once."""
+    """Upsert the changed rows of a small streaming aggregate, computing each batch only once."""
 
     def merge(changed: DataFrame, progress: Progress) -> None:
         table.upsert(materialize(changed), keys, progress=progress)
 
-    return feed_table(totals, table, merge, every)
+    return feed_table(totals, table, merge, every, state_partitions=2)
 
 
 def with_verdict(events: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from martwright.functions.payloads import evaluated_once, is_broken_json
 from martwright.functions.text import url_parameter
 from martwright.operators.dedupe import drop_repeated_keys
 from martwright.operators.partitions import backfill_months
+from martwright.session import on_all_cores
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
 from martwright.staging import tracker
 
+EVENT_TABLE = "valid_web_events"
 NON_PRODUCTION_HOSTS = ("staging.example.com", "localhost")
 
 
@@ -89,7 +91,7 @@ def web_event_month_build(
     last_month: date | None = None,
 ) -> DataFrame:
     """Validate raw tracker events and store them by month: all months, one, or a range."""
-    table = Warehouse(spark, warehouse).table("valid_web_events", partition_by="event_month")
+    table = Warehouse(spark, warehouse).table(EVENT_TABLE, partition_by="event_month")
     months = month_list(first_month, last_month or first_month) if first_month else None
-    build_event_months(RawTables(spark, data_dir)["web_events"], table, months)
+    build_event_months(on_all_cores(RawTables(spark, data_dir)["web_events"]), table, months)
     return table.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.payloads import is_broken_json, parse_payload, text_at
 from martwright.operators.dedupe import drop_repeated_keys
+from martwright.session import on_all_cores
 from martwright.sources.raw import RawTables
 from martwright.staging import tracker
 
@@ -28,7 +29,7 @@ def experiments(events: DataFrame) -> DataFrame:
     Contexts can only name an experiment literally or through escapes, so few need to be parsed.
     """
     is_tracked = F.col("app_id").isNotNull() & (tracker.from_browser() | tracker.from_server())
-    may_have_one = F.lower("contexts").contains("experiment") | F.col("contexts").contains("\\")
+    may_have_one = F.col("contexts").rlike(r"(?i)experiment|\\")
     entries = tracker.context_entries(
         "experiment: string, key: string, variant: string, migration_keys: array<string>"
     )
@@ -70,7 +71,7 @@ def unpack_payloads(events: DataFrame) -> DataFrame:
 
 def experiment_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract which experiments and variants each event took part in."""
-    return experiments(RawTables(spark, data_dir)["web_events"])
+    return experiments(on_all_cores(RawTables(spark, data_dir)["web_events"]))
 
 
 def unstructured_event_unpack(spark: SparkSession, data_dir: str) -> DataFrame:

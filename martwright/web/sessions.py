@@ -12,7 +12,7 @@ from martwright.functions.dates import date_of
 from martwright.functions.payloads import evaluated_once
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import with_row_number
-from martwright.session import materialize
+from martwright.session import materialize, on_all_cores
 from martwright.sources.raw import RawTables
 from martwright.staging import tracker
 
@@ -149,7 +149,7 @@ def sessions(events: DataFrame) -> DataFrame:
 
 def web_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble page views with their engaged time and load time."""
-    return page_views(RawTables(spark, data_dir)["web_events"])
+    return page_views(on_all_cores(RawTables(spark, data_dir)["web_events"]))
 
 
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from martwright.functions.dates import midnight, to_epoch
+from martwright.staging.billing import LICENSE_COLUMNS
 from tests.tables import write_raw
 
 END = datetime(2024, 2, 1)
@@ -82,7 +83,7 @@ class Dice(random.Random):
 
     def licenses(self) -> dict[str, str | None]:
         """Two licence hashes, which need not belong together."""
-        return {f"license_{kind}": self.maybe(str(self.hot(range(12)))) for kind in ("md5", "sha256")}
+        return {name: self.maybe(str(self.hot(range(12)))) for name in LICENSE_COLUMNS}
 
 
 def _user(dice: Dice, number: int) -> dict:

@@ -26,14 +26,11 @@ def of_texts(expression, *texts):
     return values(expression, "x string", *[(item,) for item in texts])
 
 
-@pytest.mark.parametrize(
-    ("unit", "expected"),
-    [("second", 1), ("minute", 1), ("hour", 1), ("day", 1), ("week", 1), ("month", 1), ("year", 1)],
-)
-def test_a_moment_across_new_year_crosses_one_boundary_of_every_unit(unit, expected):
+@pytest.mark.parametrize("unit", ["second", "minute", "hour", "day", "week", "month", "year"])
+def test_a_moment_across_new_year_crosses_one_boundary_of_every_unit(unit):
     row = (datetime(2022, 12, 31, 23, 59, 59, 999_000), datetime(2023, 1, 1))
     crossed = dates.boundaries_between(unit, "a", "b")
-    assert values(crossed, "a timestamp_ntz, b timestamp_ntz", row) == [expected]
+    assert values(crossed, "a timestamp_ntz, b timestamp_ntz", row) == [1]
 
 
 def test_epoch_conversions_ignore_the_session_time_zone():
@@ -91,7 +88,6 @@ def test_zero_divisors_and_nulls():
     assert values(numbers.ratio("a", "b"), "a int, b int", *rows) == [None, None, None, 0.5]
     assert values(numbers.ratio_or_zero("a", "b"), "a int, b int", *rows) == [0, None, None, 0.5]
     assert values(numbers.strict_greatest("a", "b"), "a int, b int", *rows) == [1, None, None, 2]
-    assert values(numbers.strict_least("a", "b"), "a int, b int", *rows) == [0, None, None, 1]
 
 
 def test_whole_numbers_are_not_cut():

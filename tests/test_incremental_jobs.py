@@ -116,7 +116,8 @@ def test_a_later_snapshot_run_adds_only_new_dates(warehouse):
     deal = {"opportunity_id": "d", "system_modstamp": datetime(2024, 1, 29), "is_deleted": False}
     table = warehouse.table("snapshots", partition_by="snapshot_quarter")
     for stage, as_of in [("first", TODAY), ("again", TODAY), ("later", date(2024, 2, 3))]:
-        stored = append_new_days(raw("opportunity_versions", deal | {"stage_name": stage}), table, as_of)
+        versions = raw("opportunity_versions", deal | {"stage_name": stage})
+        stored = append_new_days(versions, table, as_of)
     assert tuples(stored.groupBy("stage_name").count()) == [("first", 3), ("later", 2)]
 
 

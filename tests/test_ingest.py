@@ -60,7 +60,8 @@ def test_a_replica_that_is_behind_the_window_is_refused(warehouse):
 def test_a_new_table_without_a_first_mark_is_loaded_up_to_the_replica(warehouse):
     clock = replace(CLOCK, first_mark=None)
     source = changed_after(0, 170, 181)
-    assert run_extract(MANIFEST, "incremental", lambda name: source, warehouse, clock) == {"builds": 2}
+    row_counts = run_extract(MANIFEST, "incremental", lambda name: source, warehouse, clock)
+    assert row_counts == {"builds": 2}
 
 
 def test_a_backfill_is_resumed_and_only_then_swapped_in(warehouse):
@@ -161,7 +162,8 @@ def test_a_sheet_survives_loading_and_is_skipped_while_unchanged(warehouse, tmp_
     texts = [" padded ", 'a "quote", a \\', "two\nlines", "#first", "Größe 🚀", ""]
     sheet, table = tmp_path / "sheet.csv", warehouse.table("sheet")
     with sheet.open("w", encoding="utf-8", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([("Note/Text", "Row Id"), *zip(texts, range(9))])
+        lines = [("Note/Text", "Row Id"), *[(text, row) for row, text in enumerate(texts)]]
+        csv.writer(file, lineterminator="\n").writerows(lines)
     load = (str(sheet), "`Note/Text` string, `Row Id` int", table)
     assert [load_sheet(*load), load_sheet(*load)] == [True, False]
     assert tuples(table.read(), "row_id", "note_text") == list(enumerate([*texts[:-1], None]))

@@ -60,7 +60,8 @@ def test_moving_a_node_splits_the_periods_of_its_descendants():
 
 
 def test_reachable_pairs_have_their_shortest_distance(dice):
-    links = [(n, n + 1) for n in range(20)] + [tuple(dice.choices(range(40), k=2)) for _ in range(25)]
+    links = [(n, n + 1) for n in range(20)]
+    links += [tuple(dice.choices(range(40), k=2)) for _ in range(25)]
     expected = []
     for source in range(40):
         distances, queue = {source: 0}, deque([source])
@@ -186,7 +187,8 @@ def test_documents_of_any_depth_and_shape_are_flattened():
     documents = frame("id int, text string", *enumerate(texts))
     nodes = flatten_json(documents.withColumnRenamed("text", "json"), "json")
     assert tuples(nodes.groupBy("id").count()) == [(0, 300), (1, 2), (2, 1)]
-    assert tuples(nodes.where("id = 1"), "path", "value_type") == [("[0]", "object"), ("[0].", "null")]
+    in_array = tuples(nodes.where("id = 1"), "path", "value_type")
+    assert in_array == [("[0]", "object"), ("[0].", "null")]
     assert tuples(integer_leaves(documents, "text")) == [(0, ".".join("k" * 300), "k", "k", 1)]
 
 

@@ -17,8 +17,8 @@ DAYS = [datetime(2024, 1, day) for day in (1, 2, 3, 4)]
 
 
 def build(number, uploaded, **columns):
-    created = {"user_id": 1, "namespace_id": 1, "created_at": DAYS[0]}
-    return {"id": number, "updated_at": DAYS[uploaded], "_uploaded_at": uploaded} | created | columns
+    created = {"id": number, "user_id": 1, "namespace_id": 1, "created_at": DAYS[0]}
+    return created | {"updated_at": DAYS[uploaded], "_uploaded_at": uploaded} | columns
 
 
 @pytest.fixture

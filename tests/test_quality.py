@@ -28,7 +28,8 @@ def test_results_of_empty_tables_fail_and_are_kept_per_run(spark, warehouse, emp
     assert set(tuples(scores, "percent_passed", "is_pass")) == {(None, False)}
     assert warehouse.table("data_test_results").greatest("run_date") == date(2024, 1, 1)
     for _ in range(2):
-        assert set(tuples(source_freshness(spark, empty_dir, warehouse.path), "status")) == {("error",)}
+        freshness = source_freshness(spark, empty_dir, warehouse.path)
+        assert set(tuples(freshness, "status")) == {("error",)}
     assert warehouse.table("freshness_results").read().count() == 16
 
 
@@ -49,7 +50,9 @@ def test_a_missed_update_shows_on_both_of_its_dates():
 
 
 def test_golden_records_must_be_complete_and_equal_as_text():
-    model = frame("id int, size string, extra int", (1, "5", 0), (1, "6", 0), (2, "0", 0), (3, None, 0))
+    model = frame(
+        "id int, size string, extra int", (1, "5", 0), (1, "6", 0), (2, "0", 0), (3, None, 0)
+    )
     assert compare_with_golden(frame("id int, size int", (1, 5)), model, ["id"]).passed
     golden = frame("id int, size int", (1, 5), (2, 5), (3, None), (4, 5))
     result = compare_with_golden(golden, model, ["id"])

@@ -55,7 +55,8 @@ def test_arr_changes_add_up_to_the_last_position_at_every_grain(spark, hostile_d
 
 def test_balances_are_translated_by_each_accounts_rate_type():
     lines = frame(
-        "subsidiary_id int, account_code string, rate_type string, period_month date, amount double",
+        """subsidiary_id int, account_code string, rate_type string, period_month date,
+        amount double""",
         *[(1, kind, kind, JAN, 10.0) for kind in ("current", "average", "historical")],
         (1, "historical", "historical", MAR, 1.0),
     )
@@ -248,8 +249,8 @@ def test_an_accounts_years_hold_its_bookings_revenue_and_renewals():
     deal = {"account_id": "a", "is_deleted": False, "net_arr": Decimal(1200), "order_type": "New"}
     versions = raw(
         "opportunity_versions",
-        deal | {"opportunity_id": "won", "stage_name": "Closed Won", "close_date": date(2022, 5, 1)},
-        deal | {"opportunity_id": "open", "stage_name": "1-Discovery", "close_date": MAR},
+        deal | {"opportunity_id": "1", "stage_name": "Closed Won", "close_date": date(2022, 5, 1)},
+        deal | {"opportunity_id": "2", "stage_name": "1-Discovery", "close_date": MAR},
     )
     accounts = raw("crm_accounts", {"account_id": "a", "is_deleted": False})
     years = account_years(accounts, versions, raw("subscription_charges", CHARGE), FEB)
@@ -270,7 +271,7 @@ def test_a_contact_sums_up_all_users_of_an_address(spark, tmp_path):
         {"id": 4, "email": "new@inbox.example"},
     ]
     copies = [
-        {"id": 10, "owner_id": 1, "plan_name": plan, "_task_instance": day, "_uploaded_at": int(day)}
+        {"id": 10, "owner_id": 1, "plan_name": plan, "_task_instance": day, "_uploaded_at": 0}
         for plan, day in [("trial", "20240115"), ("premium", "20240131")]
     ]
     moment = {"id": 1, "created_at": datetime(2024, 1, 31)}

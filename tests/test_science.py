@@ -111,7 +111,8 @@ def test_five_segments_explain_most_of_the_usage(spark, warehouse, sample_dir):
 
 def test_few_distinct_points_each_get_their_own_segment(warehouse):
     usage = frame(", ".join(f"{name} bigint" for name in USAGE), *[(0, 0, 0)] * 3, (9, 1, 0))
-    assert tuples(segment_namespaces(usage, warehouse), "segment_number") == [(1,), (1,), (1,), (2,)]
+    segmented = segment_namespaces(usage, warehouse)
+    assert tuples(segmented, "segment_number") == [(1,), (1,), (1,), (2,)]
 
 
 def test_estimates_from_stored_sketches_are_close_to_exact_counts(spark, sample_dir):

@@ -1,7 +1,6 @@
 """Streams equal their batch twins, whatever the order of arrival and despite restarts."""
 
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,7 +51,8 @@ def test_daily_counts_and_errors_account_for_every_delivery(streamed, events):
 
 def test_rolling_visitors_are_exact_while_they_are_few(streamed, hostile_dir):
     exact = run_sql(
-        """SELECT app_id, collector_tstamp::DATE + later::INT, count(*), count(DISTINCT domain_userid)
+        """SELECT app_id, collector_tstamp::DATE + later::INT,
+            count(*), count(DISTINCT domain_userid)
         FROM web_events, range(28) AS days(later)
         WHERE app_id IS NOT NULL AND domain_userid IS NOT NULL
             AND uploaded_at <= collector_tstamp + INTERVAL 60 DAY
@@ -65,8 +65,9 @@ def test_rolling_visitors_are_exact_while_they_are_few(streamed, hostile_dir):
 
 def test_late_events_extend_and_join_sessions(streamed, events):
     expected = []
-    in_time = events.where("uploaded_at <= collector_tstamp + INTERVAL 60 DAYS")
-    for visitor, at in tuples(in_time.dropna(subset="domain_userid"), "domain_userid", "collector_tstamp"):
+    identified = events.dropna(subset="domain_userid")
+    in_time = identified.where("uploaded_at <= collector_tstamp + INTERVAL 60 DAYS")
+    for visitor, at in tuples(in_time, "domain_userid", "collector_tstamp"):
         last_visitor, start, end, count = expected[-1] if expected else (None,) * 4
         if visitor == last_visitor and at - end <= timedelta(minutes=30):
             expected[-1] = (visitor, start, at, count + 1)
@@ -92,7 +93,7 @@ def test_builds_arriving_newest_first_give_the_same_table(spark, warehouse, host
     assert tuples(stored) == tuples(current_rows(extracts))
 
 
-def test_a_batch_replayed_after_a_crash_is_not_written_twice(spark, warehouse, tmp_path: Path):
+def test_a_batch_replayed_after_a_crash_is_not_written_twice(spark, warehouse, tmp_path):
     inbox, table = str(tmp_path / "inbox"), warehouse.table("totals")
 
     def deliver_and_run(write):

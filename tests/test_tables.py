@@ -26,7 +26,8 @@ def table(warehouse):
 def test_an_upsert_rewrites_only_folders_that_hold_a_key(table):
     before = set(table.current_folders())
     table.upsert(orders((2, JANUARY, "moved"), (4, JANUARY, "new")), ["id"])
-    assert tuples(table.read(), "id", "state") == [(1, "open"), (2, "moved"), (3, "open"), (4, "new")]
+    states = tuples(table.read(), "id", "state")
+    assert states == [(1, "open"), (2, "moved"), (3, "open"), (4, "new")]
     assert [path[-10:] for path in before - set(table.current_folders())] == ["2024-02-01"]
 
 
