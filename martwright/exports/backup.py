@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import DEFAULT_AS_OF
 from martwright.operators.compare import compare_tables
+from martwright.quality.checks import DataTestFailure
 from martwright.session import run_each, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
@@ -27,17 +29,21 @@ def write_backup(rows: DataFrame, backup: Table, max_file_bytes: int = MAX_FILE_
     """Replace a backup and return its number of files. A failed attempt keeps the earlier one.
 
     Files follow the source's splits, which needs no shuffle and is normally far below the limit.
-    If one turns out too large, the rows are dealt over more files.
+    If one turns out too large, the rows are dealt evenly over more files.
     """
-    attempt = rows
-    while True:
-        (folder,) = backup.replace(attempt).current_folders()
-        sizes = backup.files.sizes(folder)
-        if max(sizes) <= max_file_bytes:
-            return len(sizes)
-        if len(sizes) >= backup.read().count():
-            raise ValueError(f"A single row takes more than {max_file_bytes} bytes.")
-        attempt = rows.repartition(2 * max(len(sizes), sum(sizes) // max_file_bytes))
+    sizes: list[int] = []
+
+    def require_small_files(written: DataFrame) -> None:
+        sizes[:] = [backup.files.size(unquote(url)) for url in written.inputFiles()]
+        if max(sizes) > max_file_bytes:
+            raise DataTestFailure(f"A backup file takes more than {max_file_bytes} bytes.")
+
+    try:
+        backup.replace(rows, audit=require_small_files)
+    except DataTestFailure:
+        half_full_files = 2 * (sum(sizes) // max_file_bytes + 1)
+        backup.replace(rows.repartition(half_full_files), audit=require_small_files)
+    return len(sizes)
 
 
 def table_backup(

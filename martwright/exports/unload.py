@@ -1,5 +1,6 @@
 """CSV feeds for outside systems: a model's rows of one time window, under a predictable name."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ def export_window(
         model = model.where(F.col(time_column).between(*map(timestamp_literal, window)))
     stem = f"{window[1]:%Y_%m_%d__%H%M%S}"
     files = Files(model.sparkSession, folder)
-    earlier = {name for name in files.names(folder) if name.startswith(stem)}
+    earlier = {name for name in files.names(folder) if re.fullmatch(rf"{stem}(_\d+)?\.csv", name)}
     with files.staging_folder(folder) as staging:
         write_csv(model.repartition(1) if single_file else model, f"{staging}/parts")
         parts = files.names(f"{staging}/parts")

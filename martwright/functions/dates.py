@@ -82,6 +82,11 @@ def date_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def hour_number(moment: ColumnOrName) -> Column:
+    """A number that grows by one each hour."""
+    return F.unix_date(date_of(moment)) * 24 + F.hour(moment)
+
+
 def week_of(moment: ColumnOrName) -> Column:
     """The Sunday on or before a date or timestamp."""
     return F.date_sub(F.next_day(date_of(moment), "Sun"), 7)

@@ -10,7 +10,6 @@ from martwright.functions.dates import month_of, timestamp_literal
 from martwright.functions.keys import content_key
 from martwright.functions.numbers import or_zero
 from martwright.functions.text import full_match
-from martwright.operators.dedupe import latest_per_key
 from martwright.session import materialize, run_each
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
@@ -36,12 +35,17 @@ def billing_lines(exports: DataFrame) -> DataFrame:
     Identical rows within an export are separate charges, counted in ``occurrences``.
     """
     content = [name for name in exports.columns if name != "exported_at"]
-    stated = exports.groupBy(*content, "exported_at").agg(F.count("*").alias("occurrences"))
     gross = (F.col("gross_cost") * F.col("occurrences")).cast(COST)
     month = F.col("invoice_month")
     first_day = F.make_date(month.substr(1, 4), month.substr(5, 2), F.lit(1))
     return (
-        latest_per_key(stated, content, ["exported_at"])
+        exports.groupBy(*content, "exported_at")
+        .count()
+        .groupBy(*content)
+        .agg(
+            F.max("exported_at").alias("exported_at"),
+            F.max_by("count", "exported_at").alias("occurrences"),
+        )
         .withColumns(
             {
                 "line_key": content_key(*content),

@@ -19,7 +19,7 @@ def month_end_counters(raw: RawTables, first: date, last: date) -> DataFrame:
     weekly = {month_start(day): day for day in mondays(first, month_start(last, 1))}
     report_dates = [day for month, day in weekly.items() if month <= last]
     values = [
-        counter_values(counter.rows(raw), counter, report_dates).withColumn("name", F.lit(name))
+        counter_values(counter.source(raw), counter, report_dates).withColumn("name", F.lit(name))
         for name, counter in COUNTERS.items()
     ]
     return (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_of, months_through
+from martwright.functions.dates import date_of, month_of, months_through
 from martwright.functions.numbers import ratio
 from martwright.operators.ordered import exact_percentiles, with_previous
 from martwright.session import materialize
@@ -28,9 +28,9 @@ def promotion_rates(
         in_view = F.least(F.add_months("month", ROLLING_MONTHS - 1), until, F.lit(last_month))
         return F.explode(months_through(F.greatest("month", F.lit(first_month)), in_view))
 
-    month = month_of("effective_at")
+    day, month = date_of("effective_at"), month_of("effective_at")
     paired = with_previous(
-        pay_records, "previous_pay", "pay", ["employee_id"], ["effective_at", "record_id"], month
+        pay_records, "previous_pay", "pay", ["employee_id"], ["effective_at", "record_id"], day
     )
     increase = (F.col("pay") - F.col("previous_pay")) / F.col("previous_pay")
     records = materialize(

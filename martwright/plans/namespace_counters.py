@@ -4,9 +4,9 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_of, timestamp_literal
@@ -17,6 +17,7 @@ from martwright.staging.application import comments, current_rows
 
 MONDAY = 0
 VALUES_SCHEMA = "ping_date date, namespace_id bigint, counter_name string, counter_value bigint"
+ERRORS_TABLE = "namespace_counter_errors"
 ERRORS_SCHEMA = "counter_name string, first_date date, last_date date, message string"
 
 log = logging.getLogger(__name__)
@@ -29,19 +30,28 @@ class Counter:
     Without a window it counts since the beginning.
     """
 
-    rows: Callable[[RawTables], DataFrame]
+    source: Callable[[RawTables], DataFrame]
     window_days: int | None = 28
     distinct: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that a row must have filled to be counted."""
+        return ["namespace_id", self.distinct] if self.distinct else ["namespace_id"]
+
 
 def _builds(raw: RawTables) -> DataFrame:
-    return current_rows(raw["ci_builds"])
+    return current_rows(raw["ci_builds"]).select("namespace_id", "user_id", "created_at")
+
+
+def _comments(raw: RawTables) -> DataFrame:
+    return comments(raw["issue_notes"]).select("namespace_id", "created_at")
 
 
 COUNTERS = {
     "builds_28d": Counter(_builds),
     "build_users_28d": Counter(_builds, distinct="user_id"),
-    "notes_28d": Counter(lambda raw: comments(raw["issue_notes"])),
+    "notes_28d": Counter(_comments),
     "builds_all_time": Counter(_builds, window_days=None),
 }
 
@@ -52,34 +62,78 @@ def mondays(first: date, last: date) -> list[date]:
     return [day for day in days if day.weekday() == MONDAY]
 
 
-def counter_values(rows: DataFrame, counter: Counter, ping_dates: Sequence[date]) -> DataFrame:
-    """A counter's positive values per namespace, at 00:00 of each date with both ends included.
-
-    Rows are first reduced to one per namespace and run of report dates that see them. Only these
-    are repeated per date, so the table is read once however many dates there are.
-    """
-    created = F.col("created_at")
-    just_before = F.timestamp_add("MICROSECOND", F.lit(-1), created)
-    first_seen = F.greatest(F.next_day(date_of(just_before), "Mon"), F.lit(min(ping_dates)))
-    last_seen = F.lit(max(ping_dates))
-    if counter.window_days is not None:
-        window_end = F.date_add(date_of(created), counter.window_days)
-        last_seen = F.least(last_seen, F.date_sub(F.next_day(window_end, "Mon"), 7))
-    counted = ["namespace_id", *filter(None, [counter.distinct])]
-    value = F.count_distinct(counter.distinct) if counter.distinct else F.sum("count")
+def _on_report_dates(spans: DataFrame, ping_dates: Sequence[date]) -> DataFrame:
+    """Repeat each row for the report dates from its ``first_seen`` through its ``last_seen``."""
     weekly = F.sequence("first_seen", "last_seen", F.expr("INTERVAL 7 DAYS"))
-    return (
-        rows.where(created <= timestamp_literal(max(ping_dates)))
-        .dropna(subset=counted)
-        .withColumns({"first_seen": first_seen, "last_seen": last_seen})
+    repeated = spans.withColumn("ping_date", F.explode(weekly))
+    return repeated.where(F.col("ping_date").isin(*ping_dates))
+
+
+def _windowed_values(seen: DataFrame, counter: Counter, ping_dates: Sequence[date]) -> DataFrame:
+    """Rows are reduced to one per run of report dates that see them before they are repeated."""
+    window_end = F.date_add(date_of("created_at"), counter.window_days)
+    last_seen = F.least(F.date_sub(F.next_day(window_end, "Mon"), 7), F.lit(max(ping_dates)))
+    spans = (
+        seen.withColumn("last_seen", last_seen)
         .where(F.col("first_seen") <= F.col("last_seen"))
-        .groupBy(*counted, "first_seen", "last_seen")
+        .groupBy(*counter.columns, "first_seen", "last_seen")
+        .count()
+    )
+    value = F.count_distinct(counter.distinct) if counter.distinct else F.sum("count")
+    in_reports = _on_report_dates(spans, ping_dates)
+    return in_reports.groupBy("ping_date", "namespace_id").agg(value.alias("counter_value"))
+
+
+def _all_time_values(seen: DataFrame, counter: Counter, ping_dates: Sequence[date]) -> DataFrame:
+    """A running total, which holds from each week with news until the next."""
+    if counter.distinct:
+        seen = seen.groupBy(*counter.columns).agg(F.min("first_seen").alias("first_seen"))
+    in_order = Window.partitionBy("namespace_id").orderBy("first_seen")
+    before_next = F.date_sub(F.lead("first_seen").over(in_order), 7)
+    totals = (
+        seen.groupBy("namespace_id", "first_seen")
         .count()
-        .withColumn("ping_date", F.explode(weekly))
-        .where(F.col("ping_date").isin(*ping_dates))
-        .groupBy("ping_date", "namespace_id")
-        .agg(value.alias("counter_value"))
+        .withColumn("counter_value", F.sum("count").over(in_order))
+        .withColumn("last_seen", F.coalesce(before_next, F.lit(max(ping_dates))))
     )
+    return _on_report_dates(totals, ping_dates).select("ping_date", "namespace_id", "counter_value")
+
+
+def counter_values(rows: DataFrame, counter: Counter, ping_dates: Sequence[date]) -> DataFrame:
+    """A counter's positive values per namespace, at 00:00 of each date with both ends included."""
+    just_before = F.timestamp_add("MICROSECOND", F.lit(-1), "created_at")
+    first_seen = F.greatest(F.next_day(date_of(just_before), "Mon"), F.lit(min(ping_dates)))
+    seen = (
+        rows.where(F.col("created_at") <= timestamp_literal(max(ping_dates)))
+        .dropna(subset=counter.columns)
+        .withColumn("first_seen", first_seen)
+    )
+    values = _all_time_values if counter.window_days is None else _windowed_values
+    return values(seen, counter, ping_dates)
+
+
+def _run_counters(
+    counters: Mapping[str, Counter], raw: RawTables, ping_dates: Sequence[date]
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Each counter's values or its error. Counters of one source share a single pass over it."""
+    results, errors = {}, {}
+
+    def run_counter(name: str, rows: DataFrame) -> None:
+        try:
+            values = materialize(counter_values(rows, counters[name], ping_dates))
+            results[name] = values.withColumn("counter_name", F.lit(name))
+        except QUERY_ERRORS as error:
+            errors[name] = error_summary(error)
+
+    def run_source(source: Callable[[RawTables], DataFrame]) -> None:
+        names = [name for name, counter in counters.items() if counter.source is source]
+        try:
+            run_each(raw.spark, partial(run_counter, rows=materialize(source(raw))), names)
+        except QUERY_ERRORS as error:
+            errors.update(dict.fromkeys(names, error_summary(error)))
+
+    run_each(raw.spark, run_source, {counter.source for counter in counters.values()})
+    return results, errors
 
 
 def backfill_counters(
@@ -92,21 +146,11 @@ def backfill_counters(
     if not ping_dates or any(day.weekday() != MONDAY for day in ping_dates):
         raise ValueError("Report dates must be one or more Mondays.")
     spark = warehouse.spark
-    results, errors = {}, []
-
-    def run(name: str) -> None:
-        try:
-            values = counter_values(counters[name].rows(raw), counters[name], ping_dates)
-            results[name] = materialize(values).withColumn("counter_name", F.lit(name))
-        except QUERY_ERRORS as error:
-            message = error_summary(error)
-            log.error("Counter %s failed: %s", name, message)
-            errors.append((name, min(ping_dates), max(ping_dates), message))
-
-    run_each(spark, run, counters)
+    results, errors = _run_counters(counters, raw, ping_dates)
     if errors:
-        failures = small_frame(spark, errors, ERRORS_SCHEMA)
-        warehouse.table("namespace_counter_errors").append(failures)
+        log.error("Counters failed: %s", errors)
+        failures = [(name, min(ping_dates), max(ping_dates), why) for name, why in errors.items()]
+        warehouse.table(ERRORS_TABLE).append(small_frame(spark, failures, ERRORS_SCHEMA))
     rows = reduce(DataFrame.unionByName, results.values(), small_frame(spark, [], VALUES_SCHEMA))
     is_redone = F.col("ping_date").isin(*ping_dates) & F.col("counter_name").isin(*results)
     table = warehouse.table("namespace_counters", partition_by="ping_month")

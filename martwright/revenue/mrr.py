@@ -66,8 +66,12 @@ def account_arr(charges: DataFrame, accounts: DataFrame, as_of: date) -> DataFra
         "self_managed_arr": is_self_managed,
         "other_arr": ~billing.is_hosted() & ~is_self_managed,
     }
+    # Collecting sets is slow, so it comes after plain sums, on the one shuffle by account.
     monthly = (
         billing.by_month(billing.counted_charges(charges, as_of).withColumns(deliveries))
+        .groupBy("account_id", "arr_month", "product_tier", *deliveries)
+        .agg(F.sum("mrr").alias("mrr"), F.sum("quantity").alias("quantity"))
+        .repartition("account_id")
         .groupBy("account_id", "arr_month")
         .agg(
             billing.total_arr().alias("arr"),

@@ -19,21 +19,19 @@ class Files:
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)
 
-    def _entries(self, folder: str) -> list:
-        return list(self._system.listStatus(self._path(folder))) if self.exists(folder) else []
-
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-        names = (entry.getPath().getName() for entry in self._entries(folder))
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def sizes(self, folder: str) -> list[int]:
-        """The sizes in bytes of a folder's non-empty files."""
-        return [size for entry in self._entries(folder) if (size := entry.getLen())]
+    def size(self, path: str) -> int:
+        """A file's size in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

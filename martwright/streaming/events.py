@@ -28,7 +28,7 @@ def deliver_once(events: DataFrame, delivered: Table, every: str | None = None)
     def append_unseen(batch: DataFrame, progress: Progress) -> None:
         first = first_per_key(batch, ["event_id"], ["uploaded_at", "collector_tstamp"])
         if delivered.exists():
-            seen = delivered.read().join(batch, "event_id", "left_semi")
+            seen = delivered.read().join(first, "event_id", "left_semi")
             first = first.join(seen, "event_id", "left_anti")
         delivered.append(first, progress)
 

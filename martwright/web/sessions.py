@@ -1,14 +1,14 @@
 """Page views and browser sessions, assembled from page events and their heartbeats.
 
 One robot can send a large share of all events. Sessions and visitors are therefore only ever
-aggregated, or numbered a day at a time, and never sorted as a whole.
+aggregated, or numbered an hour at a time, and never sorted as a whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName
-from martwright.functions.dates import date_of
+from martwright.functions.dates import hour_number
 from martwright.functions.payloads import evaluated_once
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import with_row_number
@@ -83,7 +83,7 @@ def page_views(events: DataFrame) -> DataFrame:
         "index_in_session",
         keys=["domain_sessionid"],
         order=["started_at", "web_page_id"],
-        slice_by=date_of("started_at"),
+        slice_by=hour_number("started_at"),
     )
     has_session = F.col("domain_sessionid").isNotNull()
     return numbered.withColumn("index_in_session", F.when(has_session, F.col("index_in_session")))
@@ -134,7 +134,7 @@ def sessions(events: DataFrame) -> DataFrame:
         "session_index",
         keys=["domain_userid"],
         order=["started_at", "domain_sessionid"],
-        slice_by=date_of("started_at"),
+        slice_by=hour_number("started_at"),
     )
     last_user = F.max("sign_in")["user_id"].alias("stitched_user_id")
     users = visits.where(F.col("sign_in").isNotNull()).groupBy("domain_userid").agg(last_user)

@@ -54,7 +54,8 @@ def test_no_backup_file_exceeds_the_limit(spark, warehouse):
     rows = spark.range(0, 4000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
     backup = warehouse.table("backup")
     assert write_backup(rows, backup, max_file_bytes=50_000) > 1
-    assert max(backup.files.sizes(backup.current_folders()[0])) <= 50_000
+    (folder,) = backup.current_folders()
+    assert max(path.stat().st_size for path in Path(folder).iterdir()) <= 50_000
     assert backup.read().count() == 4000
 
 

@@ -101,11 +101,14 @@ def test_a_usage_report_merges_its_counters_and_sets_errors_aside(warehouse):
 def test_counters_rerun_singly_leave_other_dates_and_counters_alone(raw, warehouse):
     mondays = [date(2024, 1, 29), date(2024, 2, 5)]
     chosen = {name: COUNTERS[name] for name in ("builds_28d", "builds_all_time")}
+    chosen["users_all_time"] = replace(COUNTERS["build_users_28d"], window_days=None)
     together = tuples(backfill_counters(chosen, raw, mondays, warehouse))
     assert together == [
         (mondays[0], 1, "builds_28d", 2),
         (mondays[0], 1, "builds_all_time", 2),
+        (mondays[0], 1, "users_all_time", 1),
         (mondays[1], 1, "builds_all_time", 2),
+        (mondays[1], 1, "users_all_time", 1),
     ]
     chosen["builds_28d"] = Counter(lambda tables: tables["absent"])
     assert tuples(backfill_counters(chosen, raw, mondays[:1], warehouse)) == together
