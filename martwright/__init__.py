@@ -6,3 +6,5 @@ __version__ = "0.1.0"
 
 # Reports never read the clock: "today" is an argument, so that any run can be reproduced.
 DEFAULT_AS_OF = date(2024, 2, 1)
+# The run before that one, which incremental jobs replay when they start from an empty warehouse.
+DEFAULT_PREVIOUS_RUN = date(2024, 1, 1)

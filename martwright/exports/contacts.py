@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright import DEFAULT_AS_OF
+from martwright import DEFAULT_AS_OF, DEFAULT_PREVIOUS_RUN
 from martwright.exports.unload import export_window
 from martwright.functions.dates import midnight, to_epoch
 from martwright.operators.history import with_last_changed
@@ -32,7 +32,7 @@ def changed_contact_export(
     data_dir: str,
     as_of: date = DEFAULT_AS_OF,
     warehouse: str | None = None,
-    earlier_runs: Sequence[date] = (date(2024, 1, 1),),
+    earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
     """Export the contacts that changed with the last day's builds, and return the file's rows."""
     users = RawTables(spark, data_dir)["app_users"]

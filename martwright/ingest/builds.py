@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import month_of, timestamp_literal, to_epoch
 from martwright.functions.rules import decode
 from martwright.functions.text import full_match, null_if_empty
@@ -83,7 +84,7 @@ def build_dedupe_merge(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    earlier_runs: Sequence[date] = (date(2023, 12, 1), date(2024, 1, 1)),
+    earlier_runs: Sequence[date] = (date(2023, 12, 1), DEFAULT_PREVIOUS_RUN),
 ) -> DataFrame:
     """Keep one current row per build, replaying ``earlier_runs`` on what had landed before them."""
     extracts = RawTables(spark, data_dir)["ci_builds"]

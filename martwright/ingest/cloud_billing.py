@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import month_of, timestamp_literal
 from martwright.functions.keys import content_key
 from martwright.functions.numbers import or_zero
@@ -82,7 +83,7 @@ def cloud_billing_load(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    earlier_runs: Sequence[date] = (date(2024, 1, 1),),
+    earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
     """Merge the cost export into billing lines, replaying ``earlier_runs`` on older exports."""
     exports = RawTables(spark, data_dir)["cloud_billing"]

@@ -62,12 +62,12 @@ def land_next_window(
     """
     mark, updated = stored_mark(landing), F.col(updated_at)
     if mark is None:
-        mark = clock.first_mark or clock.horizon
+        run_number, mark = 0, clock.first_mark or clock.horizon
         in_run = updated < timestamp_literal(clock.window_after(mark)[0])
     else:
+        run_number = landing.progress().get("run_number", 0) + 1
         begin, mark = clock.window_after(mark)
         in_run = updated.between(timestamp_literal(begin), timestamp_literal(mark))
-    run_number = landing.progress().get("run_number", -1) + 1
     rows = source.where(in_run).withColumn("run_number", F.lit(run_number))
     landing.append(with_load_time(rows, clock.run_time), {"mark": mark, "run_number": run_number})
     return mark

@@ -15,6 +15,7 @@ from martwright.issues.labels import label_states
 from martwright.issues.redirects import issue_redirect_map
 from martwright.issues.service_levels import support_first_reply_sla
 from martwright.marketing.account_matching import family_top_domains
+from martwright.marketing.channels import web_channel_attribution
 from martwright.marketing.contact_mart import marketing_contact_mart
 from martwright.marketing.feature_requests import user_request_priority
 from martwright.marketing.mailing_list import marketing_contact_list
@@ -40,7 +41,11 @@ from martwright.pings.customers import (
     subscription_health_metrics,
 )
 from martwright.pings.flattened import ping_metric_flatten
-from martwright.pings.fleet import ping_fleet_estimates, ping_opt_in_rates
+from martwright.pings.fleet import (
+    installation_subscription_months,
+    ping_fleet_estimates,
+    ping_opt_in_rates,
+)
 from martwright.pings.instances import ip_country_map, ping_instance_dimension
 from martwright.pings.metrics import ping_metric_monthly, ping_metric_versions
 from martwright.plans.namespace_counters import namespace_metric_backfill
@@ -64,6 +69,7 @@ from martwright.revenue.lineage import subscription_renewal_lineage
 from martwright.revenue.movement import arr_change_reasons, arr_delta_parent_month
 from martwright.revenue.mrr import arr_mart, mrr_fact
 from martwright.revenue.renewals import available_to_renew
+from martwright.revenue.restatements import arr_restatements
 from martwright.revenue.retention import (
     account_retention_reasons,
     parent_account_retention,
@@ -77,7 +83,12 @@ from martwright.sales.coverage import (
     sales_velocity_daily,
 )
 from martwright.sales.deal_fact import opportunity_star_fact
-from martwright.sales.movement import deal_quarter_movement, deal_stage_dates, open_deal_deltas
+from martwright.sales.movement import (
+    deal_movement_daily,
+    deal_quarter_movement,
+    deal_stage_dates,
+    open_deal_deltas,
+)
 from martwright.sales.snapshots import opportunity_daily_snapshot
 from martwright.science.account_features import expansion_features
 from martwright.science.account_propensity import propensity_to_contract, propensity_to_expand
@@ -143,6 +154,7 @@ JOBS = (
     support_first_reply_sla,
     # Usage pings
     account_stage_usage,
+    installation_subscription_months,
     ip_country_map,
     ping_active_subscription_map,
     ping_counter_smoothing,
@@ -162,6 +174,7 @@ JOBS = (
     arr_change_reasons,
     arr_delta_parent_month,
     arr_mart,
+    arr_restatements,
     arr_segmentation,
     available_to_renew,
     discount_mart,
@@ -171,6 +184,7 @@ JOBS = (
     subscription_opportunity_match,
     subscription_renewal_lineage,
     # Sales
+    deal_movement_daily,
     deal_quarter_movement,
     deal_stage_dates,
     merged_account_map,
@@ -186,6 +200,7 @@ JOBS = (
     marketing_contact_list,
     marketing_contact_mart,
     user_request_priority,
+    web_channel_attribution,
     # Finance
     cloud_cost_allocation,
     cloud_unit_costs,

@@ -22,13 +22,15 @@ from martwright.sources.raw import RawTables
 from martwright.staging import billing
 from martwright.staging.application import (
     BARRED_STATES,
+    FREE_PLAN,
     PAID_PLANS,
+    TRIAL_PLAN,
     copy_day,
     current_rows,
     newest_copy,
 )
 
-PLANS = ("free", "trial", *PAID_PLANS)
+PLANS = (FREE_PLAN, TRIAL_PLAN, *PAID_PLANS)
 STAGES = sorted(set(GROUP_STAGES.values()))
 # Bands of elapsed days, by their last day.
 DAY_BANDS = {
@@ -73,7 +75,7 @@ def _subscriptions(charges: DataFrame, pings: DataFrame, as_of: date) -> DataFra
 def _owned_namespaces(copies: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per current top-level namespace, under its owner's ``user_id``."""
     trials = (
-        copies.where(F.col("plan_name") == "trial")
+        copies.where(F.col("plan_name") == TRIAL_PLAN)
         .groupBy("id")
         .agg(F.min(copy_day()).alias("first_trial_day"), F.max(copy_day()).alias("last_trial_day"))
     )
@@ -83,7 +85,7 @@ def _owned_namespaces(copies: DataFrame, subscriptions: DataFrame) -> DataFrame:
         .select("id", F.col("owner_id").alias("user_id"), "plan_name")
         .join(trials, "id", "left")
         .join(subscriptions, "id", "left")
-        .fillna({"plan_name": "free"})
+        .fillna({"plan_name": FREE_PLAN})
         .drop("id")
     )
 
@@ -114,7 +116,8 @@ def contact_mart(raw: RawTables, as_of: date) -> DataFrame:
         return F.count_if(condition) > 0
 
     stages = every_match((ever(F.col("stage") == stage), stage) for stage in STAGES)
-    since_trial = F.when(~ever(F.col("plan_name") == "trial"), days_since(F.max("last_trial_day")))
+    is_on_trial = ever(F.col("plan_name") == TRIAL_PLAN)
+    since_trial = F.when(~is_on_trial, days_since(F.max("last_trial_day")))
     measures = {
         "user_id": F.max("user_id"),
         "full_name": F.max_by("full_name", "user_id"),

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import any_of, first_match
+from martwright.functions.rules import any_of, decode, first_match
 from martwright.functions.text import folded
 from martwright.operators.dedupe import first_per_key
 from martwright.sources.raw import RawTables
-from martwright.staging.application import PAID_PLANS, current_rows
+from martwright.staging.application import FREE_PLAN, PAID_PLANS, current_rows
 
 # Audiences in order of precedence.
 AUDIENCES = ("Free Owner", "Paid Owner", "Member")
@@ -51,10 +51,8 @@ def contact_classes() -> list[Column]:
 
 def mailing_list(users: DataFrame, copies: DataFrame) -> DataFrame:
     """One row per mailable address; of users who share one, the first by audience represents it."""
-    plan = F.col("plan_name")
-    owners = copies.groupBy(F.col("owner_id").alias("id")).agg(
-        F.min(first_match([(plan == "free", 0), (plan.isin(*PAID_PLANS), 1)])).alias("precedence")
-    )
+    as_owner = decode("plan_name", {FREE_PLAN: 0} | dict.fromkeys(PAID_PLANS, 1))
+    owners = copies.groupBy(F.col("owner_id").alias("id")).agg(F.min(as_owner).alias("precedence"))
     candidates = (
         with_contact_email(users)
         .where(is_mailable())

@@ -12,7 +12,13 @@ from martwright.operators.history import History, versions_from_copies
 from martwright.operators.periods import presence_periods, value_periods
 from martwright.sources.raw import LOAD_COLUMNS, RawTables
 from martwright.sources.tables import Warehouse
-from martwright.staging.application import PAID_PLANS, copy_days, copy_stamp, daily_copies
+from martwright.staging.application import (
+    PAID_PLANS,
+    TRIAL_PLAN,
+    copy_days,
+    copy_stamp,
+    daily_copies,
+)
 
 CHECKED_COLUMNS = ("parent_id", "plan_name", "visibility_level")
 
@@ -68,7 +74,7 @@ def trials(periods: DataFrame) -> DataFrame:
     )
     return (
         periods.withColumn("next_plan", F.lead("plan_name").over(in_order))
-        .where(F.col("plan_name") == "trial")
+        .where(F.col("plan_name") == TRIAL_PLAN)
         .select(
             F.col("id").alias("namespace_id"),
             F.row_number().over(in_order).alias("trial_number"),

@@ -11,7 +11,7 @@ from martwright.operators.dedupe import latest_per_key
 from martwright.operators.hierarchy import trace_to_root
 from martwright.operators.periods import presence_periods
 from martwright.sources.raw import RawTables
-from martwright.staging.application import copy_days, daily_copies, newest_copy
+from martwright.staging.application import FREE_PLAN, copy_days, daily_copies, newest_copy
 
 
 def with_deleted_parents(namespaces: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def current_lineage(namespaces: DataFrame) -> DataFrame:
         F.col("depth").alias("lineage_depth"),
         F.get("path.id", 1).alias("level_2_id"),
         joined(F.col("path.namespace_path"), "/").alias("full_path"),
-        F.coalesce(F.get("path.plan_name", 0), F.lit("free")).alias("ultimate_parent_plan"),
+        F.coalesce(F.get("path.plan_name", 0), F.lit(FREE_PLAN)).alias("ultimate_parent_plan"),
         F.element_at("path.is_currently_valid", -1).alias("is_currently_valid"),
     )
 

@@ -1,4 +1,4 @@
-"""Build minutes on shared runners against each top-level namespace's monthly quota."""
+"""Build minutes and storage against each top-level namespace's quota."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from martwright.sources.raw import RawTables
 from martwright.staging.application import current_rows, daily_copies, month_end_days
 
 DEFAULT_MONTHLY_MINUTES = 400
+FREE_BYTES_PER_REPOSITORY = 10 * 2**30
 
 
 def shared_runner_time(builds: DataFrame) -> DataFrame:
@@ -56,6 +57,30 @@ def quota_usage(builds: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
+def storage_usage(
+    repositories: DataFrame, namespaces: DataFrame, free_bytes: int = FREE_BYTES_PER_REPOSITORY
+) -> DataFrame:
+    """Each top-level namespace's storage, and how much of it lies above the free limit.
+
+    ``repositories`` has one row each, with ``namespace_id`` and ``stored_bytes``. The limit holds
+    per repository, so a small one doesn't make room for a large one.
+    """
+    excess = F.greatest(F.col("stored_bytes") - free_bytes, F.lit(0))
+    measures = {
+        "repository_count": F.count("*"),
+        "repositories_over_limit": F.count_if(excess > 0),
+        "stored_bytes": or_zero(F.sum("stored_bytes")),
+        "billable_bytes": F.sum(excess),
+    }
+    return (
+        repositories.groupBy(F.col("namespace_id").alias("id"))
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .join(trace_to_root(namespaces, "id", "parent_id"), "id")
+        .groupBy(F.col("root").alias("namespace_id"))
+        .agg(*[F.sum(name).alias(name) for name in measures])
+    )
+
+
 def ci_minutes_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll build minutes up to top-level namespaces each month and compare them with the quota."""
     raw = RawTables(spark, data_dir)

@@ -65,8 +65,9 @@ def as_of_lookup(
 ) -> DataFrame:
     """Add the other columns of the key's latest observation at or before ``at``, else nulls.
 
-    ``observations`` holds one row per key and load. Unchanged ones are dropped and the rest are
-    matched by key and month, so a fact meets only the few states of its own month.
+    ``observations`` holds at most one row per key and load, so no key has more of them than there
+    were loads. Unchanged and empty ones are dropped and the rest are matched by key and month, so
+    a fact meets only the few states of its own month.
     """
     values = [name for name in observations.columns if name not in (key, observed_at)]
     in_order = Window.partitionBy(key).orderBy(observed_at)
@@ -76,6 +77,7 @@ def as_of_lookup(
         observations.withColumn("_before", F.lag(F.struct(*values)).over(in_order))
         .where(~F.struct(*values).eqNullSafe(F.col("_before")))
         .withColumns({"_from": F.col(observed_at), "_to": F.lead(observed_at).over(in_order)})
+        .dropna(how="all", subset=values)
         .withColumn("_last_month", last_month)
         .select(key, *values, "_from", "_to", F.explode(months).alias("_month"))
     )

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import month_of, timestamp_literal
 from martwright.operators.flatten import flatten_json
 from martwright.session import spread_in_order
@@ -49,7 +50,7 @@ def ping_metric_flatten(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    earlier_runs: Sequence[date] = (date(2024, 1, 1),),
+    earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
     """Maintain the table of ping paths and values, replaying ``earlier_runs`` on older pings."""
     pings = RawTables(spark, data_dir)["usage_pings"]

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import month_start
 from martwright.functions.numbers import or_zero, ratio, ratio_or_zero, rounded_ratio, sum_if
+from martwright.functions.payloads import counter_at, parse_payload
 from martwright.operators.flatten import integer_leaves
 from martwright.operators.joins import lookup
 from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.staging import billing
-from martwright.staging.pings import monthly_pings
+from martwright.staging.pings import INSTALLATION, monthly_pings
 
 SUBSCRIPTION_MONTH = ["ping_month", "subscription_name"]
 GRAINS = ["subscriptions", "seats"]
@@ -58,6 +59,20 @@ def fleet_estimates(pings: DataFrame, licenses: DataFrame) -> DataFrame:
     )
 
 
+def subscription_installations(pings: DataFrame, licenses: DataFrame) -> DataFrame:
+    """Each paying subscription's reporting installations per month; a silent one keeps one row."""
+    paid_pings = billing.with_licensed_subscription(monthly_pings(pings), licenses, "ping_month")
+    parsed = paid_pings.withColumn("document", parse_payload("payload"))
+    users = counter_at("document", "$.active_user_count").alias("active_users")
+    senders = parsed.select(*SUBSCRIPTION_MONTH, *INSTALLATION, "app_version", users)
+    paying = licenses.groupBy(SUBSCRIPTION_MONTH).agg(F.sum("seats").alias("licensed_seats"))
+    # An outer join could not be split for a subscription with very many installations.
+    reporting = materialize(lookup(senders, paying, SUBSCRIPTION_MONTH))
+    heard_from = reporting.select(SUBSCRIPTION_MONTH).distinct()
+    silent = paying.join(heard_from, SUBSCRIPTION_MONTH, "left_anti")
+    return reporting.unionByName(silent, allowMissingColumns=True)
+
+
 def reporting_rates(pings: DataFrame, licenses: DataFrame) -> DataFrame:
     """Per month and tier, how many paying subscriptions and seats sent any ping."""
     paid_pings = billing.with_licensed_subscription(monthly_pings(pings), licenses, "ping_month")
@@ -88,6 +103,15 @@ def ping_fleet_estimates(
     return fleet_estimates(raw["usage_pings"], paying_licenses(raw["subscription_charges"], as_of))
 
 
+def installation_subscription_months(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """List each paying subscription's installations per month, with their version and users."""
+    raw = RawTables(spark, data_dir)
+    licenses = paying_licenses(raw["subscription_charges"], as_of)
+    return subscription_installations(raw["usage_pings"], licenses)
+
+
 def ping_opt_in_rates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Track which share of paying self-managed customers sends usage pings at all."""
     raw = RawTables(spark, data_dir)

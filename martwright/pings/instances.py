@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import month_of, timestamp_literal, week_of
 from martwright.functions.keys import surrogate_key
 from martwright.functions.rules import decode
@@ -82,7 +83,7 @@ def ip_country_map(
     data_dir: str,
     warehouse: str | None = None,
     salt: str = "ip-salt",
-    earlier_runs: Sequence[date] = (date(2024, 1, 1),),
+    earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
     """Maintain the map from hashed addresses to countries, replaying ``earlier_runs`` first."""
     raw = RawTables(spark, data_dir)

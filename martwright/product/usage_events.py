@@ -23,7 +23,13 @@ from martwright.operators.joins import as_of_lookup, lookup
 from martwright.operators.partitions import backfill_months
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
-from martwright.staging.application import BARRED_STATES, PAID_PLANS, comments, current_rows
+from martwright.staging.application import (
+    BARRED_STATES,
+    FREE_PLAN,
+    PAID_PLANS,
+    comments,
+    current_rows,
+)
 
 RETAINED_MONTHS = 24
 SIDE = "struct<grain: string, entity_id: bigint, other_id: bigint>"
@@ -66,11 +72,11 @@ def with_plan(events: DataFrame, copies: DataFrame) -> DataFrame:
     observations = copies.select(
         F.col("id").alias("namespace_id"),
         from_epoch("_uploaded_at").alias("observed_at"),
-        F.col("plan_name").alias("plan_at_event"),
+        F.nullif("plan_name", F.lit(FREE_PLAN)).alias("plan_at_event"),
     )
     return (
         as_of_lookup(events, observations, "namespace_id", "event_at", "observed_at")
-        .fillna({"plan_at_event": "free"})
+        .fillna({"plan_at_event": FREE_PLAN})
         .withColumn("plan_was_paid", F.col("plan_at_event").isin(*PAID_PLANS))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import (
     date_of,
+    days_through,
     fiscal_quarter_end,
     fiscal_quarter_start,
     quarter_day,
@@ -64,7 +65,7 @@ def quarter_movement(versions: DataFrame, as_of: date) -> DataFrame:
     first and last such day follow from the state's span, without a row per day.
     """
     quarter = F.col("quarter_start")
-    latest = F.struct("quarter_start", "stage_name")
+    latest = F.struct("quarter_start", "stage_name", "close_date")
     newest_first = Window.partitionBy("opportunity_id").orderBy(F.desc("first_day"))
     is_forecast = ~any_of(F.col("stage_name").startswith(stage) for stage in UNFORECAST_STAGES)
     spans = (
@@ -92,6 +93,8 @@ def quarter_movement(versions: DataFrame, as_of: date) -> DataFrame:
         ],
         default="Open",
     )
+    day_after = F.date_add("last_date", 1)
+    resolved_on = F.when(has_moved, day_after).otherwise(F.col("latest.close_date"))
     return spans.groupBy("opportunity_id", quarter).agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
@@ -99,6 +102,30 @@ def quarter_movement(versions: DataFrame, as_of: date) -> DataFrame:
         F.max_by("net_arr", "first_day").alias("end_net_arr"),
         F.min_by(entry, "first_day").alias("entry_type"),
         F.max_by(resolution, "first_day").alias("resolution"),
+        F.max(resolved_on).alias("resolved_on"),
+    )
+
+
+def daily_movement(versions: DataFrame, as_of: date) -> DataFrame:
+    """Replay each quarter's forecast day by day, from when each deal entered it.
+
+    A deal is open at that day's value until it is resolved, and then keeps its last value.
+    """
+    quarter_end = fiscal_quarter_end("quarter_start")
+    days = days_through(F.greatest("first_day", "first_date"), F.least("last_day", quarter_end))
+    is_resolved = (F.col("resolution") != "Open") & (F.col("report_date") >= F.col("resolved_on"))
+    return (
+        quarter_movement(versions, as_of)
+        .join(crm.deal_states(versions, as_of), "opportunity_id")
+        .withColumn("report_date", F.explode(days))
+        .select(
+            "opportunity_id",
+            "report_date",
+            quarter_day("report_date").alias("quarter_day"),
+            "entry_type",
+            F.when(is_resolved, F.col("resolution")).otherwise("Open").alias("status"),
+            F.when(is_resolved, F.col("end_net_arr")).otherwise(F.col("net_arr")).alias("net_arr"),
+        )
     )
 
 
@@ -138,7 +165,15 @@ def deal_quarter_movement(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Explain how each deal entered a fiscal quarter's forecast and how it left."""
-    return quarter_movement(RawTables(spark, data_dir)["opportunity_versions"], as_of)
+    versions = RawTables(spark, data_dir)["opportunity_versions"]
+    return quarter_movement(versions, as_of).drop("resolved_on")
+
+
+def deal_movement_daily(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Show each deal's place in its quarter's forecast on every day of that quarter."""
+    return daily_movement(RawTables(spark, data_dir)["opportunity_versions"], as_of)
 
 
 def open_deal_deltas(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ from martwright.science.scoring import Propensity
 from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
-from martwright.staging.application import PAID_PLANS, copy_day
+from martwright.staging.application import PAID_PLANS, TRIAL_PLAN, copy_day
 
 CONVERSION_DAYS = 60
 OBSERVED_DAYS = 14
@@ -23,11 +23,11 @@ def first_trials(copies: DataFrame) -> DataFrame:
     first_trial_day = F.min(F.when(F.col("on_trial"), day)).over(Window.partitionBy("namespace_id"))
     in_time = (day > start) & (day <= F.date_add(start, CONVERSION_DAYS))
     return (
-        copies.where(F.col("plan_name").isin("trial", *PAID_PLANS))
+        copies.where(F.col("plan_name").isin(TRIAL_PLAN, *PAID_PLANS))
         .groupBy(F.col("id").alias("namespace_id"), copy_day().alias("day"))
         .agg(
-            F.bool_or(F.col("plan_name") == "trial").alias("on_trial"),
-            F.bool_or(F.col("plan_name") != "trial").alias("is_paid"),
+            F.bool_or(F.col("plan_name") == TRIAL_PLAN).alias("on_trial"),
+            F.bool_or(F.col("plan_name") != TRIAL_PLAN).alias("is_paid"),
         )
         .withColumn("trial_start", first_trial_day)
         .where(start.isNotNull())

@@ -174,7 +174,8 @@ class Table:
 
         The batch's rows replace stored ones, unless ``combine`` is given: it receives stored and
         new rows together and returns the merged rows. ``within`` is a condition that all matching
-        stored rows are known to meet, so that the search for them can skip partitions.
+        stored rows are known to meet, so that the search for them can skip partitions. That search
+        reads the batch too, so materialize a batch that is expensive or can change.
         """
         head = self._head()
         batch_keys = batch.select(*keys)

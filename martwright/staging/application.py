@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of, month_start
+from martwright.functions.rules import any_of
 from martwright.operators.dedupe import latest_per_key
 
 VERSION_ORDER = ("updated_at", "_uploaded_at")
+FREE_PLAN, TRIAL_PLAN = "free", "trial"
 PAID_PLANS = ("premium", "ultimate")
 BARRED_STATES = ("blocked", "banned")
 THREAD = ("noteable_type", "noteable_id")
+MOST_PUSHED_DOWN_DAYS = 20
 
 
 def current_rows(extracts: DataFrame) -> DataFrame:
@@ -53,8 +56,14 @@ def month_end_days(copies: DataFrame) -> list[date]:
 
 
 def copies_of(copies: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The rows of some copy days."""
-    return copies.where(copy_stamp().isin([f"{day:%Y%m%d}" for day in days]))
+    """The rows of some copy days.
+
+    Parquet checks ``endswith`` against its dictionaries, so other days' row groups are skipped.
+    """
+    stamps = [f"{day:%Y%m%d}" for day in days]
+    if len(stamps) > MOST_PUSHED_DOWN_DAYS:
+        return copies.where(copy_stamp().isin(stamps))
+    return copies.where(any_of(map(F.col("_task_instance").endswith, stamps)))
 
 
 def daily_copies(copies: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
@@ -72,12 +81,5 @@ def month_end_copies(copies: DataFrame) -> DataFrame:
 
 
 def newest_copy(copies: DataFrame) -> DataFrame:
-    """One row per id of the newest copy day.
-
-    The day's first load time is looked up too: unlike the end of a task name, it can be checked
-    against Parquet statistics, so the scan skips all older copies.
-    """
-    newest = copies.agg(F.max(F.struct(copy_stamp(), -F.col("_uploaded_at")))).first()[0]
-    if newest is not None:
-        copies = copies.where((copy_stamp() == newest[0]) & (F.col("_uploaded_at") >= -newest[1]))
-    return latest_per_key(copies, ["id"], ["_uploaded_at"])
+    """One row per id of the newest copy day."""
+    return latest_per_key(copies_of(copies, copy_days(copies)[-1:]), ["id"], ["_uploaded_at"])

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import date_of, timestamp_literal
 from martwright.functions.rules import every_match
 from martwright.functions.text import clean_url_path, full_match
@@ -89,7 +90,7 @@ def web_page_dimension(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    earlier_runs: Sequence[date] = (date(2024, 1, 1),),
+    earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
     """Maintain the dimension of visited pages, replaying ``earlier_runs`` on older uploads."""
     events = RawTables(spark, data_dir)["web_events"]

@@ -89,7 +89,7 @@ def test_incremental_loads_wait_for_a_pending_backfill(warehouse):
     assert load("incremental", changed_after(0), 1) == {"builds": 1}
     assert load("incremental", widened(0, 70), 2) == {"builds": 1}
     assert load("trial", widened(0, 70), 2) == load("backfill", widened(0, 70), 2) == {"builds": 2}
-    assert load("incremental", widened(0, 70, 130), 3) == {"builds": 3}
+    assert load("incremental", widened(0, 70, 170), 3) == {"builds": 3}
 
 
 def test_a_copy_landed_again_doubles_nothing_and_deleted_ids_vanish(warehouse):

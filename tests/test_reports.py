@@ -12,6 +12,7 @@ from martwright.marketing.account_matching import best_accounts, user_accounts
 from martwright.marketing.attribution import attribute_linearly, qualification_summary
 from martwright.marketing.contact_mart import marketing_contact_mart
 from martwright.namespaces.membership import effective_access
+from martwright.namespaces.quota import storage_usage
 from martwright.people.headcount import rolling_headcount
 from martwright.people.hiring import funnel_stages, scorecard
 from martwright.people.promotions import promotion_rates
@@ -144,6 +145,12 @@ def test_grants_reach_descendants_once_even_in_a_cycle():
     ]
 
 
+def test_storage_is_limited_per_repository_and_billed_to_the_top_level():
+    tree = frame("id int, parent_id int", (1, None), (2, 1))
+    repositories = frame("namespace_id int, stored_bytes bigint", (1, 2), (2, 13), (9, 99))
+    assert tuples(storage_usage(repositories, tree, free_bytes=10)) == [(1, 2, 1, 15, 3)]
+
+
 def test_people_count_on_their_last_day_and_small_groups_are_hidden():
     staff = frame(
         "hired_on date, left_on date, team string",

@@ -43,7 +43,7 @@ def test_versions_are_reduced_before_the_shuffle_and_unused_columns_never_read(s
 def test_the_newest_copy_is_found_by_a_filter_that_parquet_can_use(spark, sample_dir):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(newest_copy(RawTables(spark, sample_dir)["namespace_copies"]))
-    assert "GreaterThanOrEqual(_uploaded_at" in plan
+    assert "StringEndsWith(_task_instance,20240131)" in plan
 
 
 def plan_in_force(spark, data_dir):
