@@ -13,6 +13,7 @@ from martwright.functions.dates import utc_now
 from martwright.ingest.clones import SNAPSHOT_DATE, roll_up_clones
 from martwright.ingest.extract import parse_manifest, run_extract
 from martwright.ingest.registry_logs import load_downloads
+from martwright.ingest.scores import load_scores
 from martwright.ingest.sheets import load_sheet
 from martwright.ingest.windows import ExtractClock
 from martwright.plans.models import ModelRun, failing_models
@@ -20,9 +21,11 @@ from martwright.plans.usage_report import COUNTERS, counter_tables, publish_usag
 from martwright.plans.warehouse import daily_models
 from martwright.privacy.erasure import erase_from_tables
 from martwright.quality.checks import DataTestFailure
+from martwright.quality.reconciliation import compare_with_golden, reconcile_counts
 from martwright.sources.database import Database
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
+from martwright.staging.application import current_rows
 from martwright.streaming.arrivals import read_arrivals
 from martwright.streaming.builds import upsert_builds
 from martwright.streaming.events import deliver_once, monitor_events, sketch_visitors
@@ -108,6 +111,11 @@ def load_csv(
     log.info("%s was %s.", path, "loaded" if loaded else "unchanged")
 
 
+def load_score_batches(spark: SparkSession, batches: str, warehouse: str) -> DataFrame:
+    """Load a Parquet folder of landed score batches, and report the latest scores' movement."""
+    return load_scores(spark.read.parquet(batches), Warehouse(spark, warehouse))
+
+
 def roll_up(
     spark: SparkSession, folder: str, table: str, warehouse: str, since: date | None = None
 ) -> None:
@@ -129,6 +137,23 @@ def usage_report(
     return publish_usage_report(counters or COUNTERS, inputs, cached or {}, as_of, tables)
 
 
+def reconcile(spark: SparkSession, source: str, warehouse: str, table: str) -> DataFrame:
+    """Compare an extracted table's recent row counts with those of its source's Parquet dump."""
+    landed = current_rows(Warehouse(spark, warehouse).table(table).read())
+    return reconcile_counts(RawTables(spark, source).as_landed(table), landed)
+
+
+def check_golden(
+    spark: SparkSession, golden: str, warehouse: str, model: str, key: Sequence[str]
+) -> None:
+    """Test that a Parquet table of golden records is still unchanged in a model."""
+    tables = Warehouse(spark, warehouse)
+    result = compare_with_golden(spark.read.parquet(golden), tables.table(model).read(), key)
+    unmatched = tables.table(f"{model}_unmatched").replace(result.unmatched)
+    if not result.passed:
+        raise DataTestFailure(f"The golden records in {unmatched.path} are not in {model}.")
+
+
 def export(
     spark: SparkSession,
     warehouse: str,
@@ -190,8 +215,11 @@ COMMANDS = (
     load_logs,
     recent_events,
     load_csv,
+    load_score_batches,
     roll_up,
     usage_report,
+    reconcile,
+    check_golden,
     export,
     erase,
     stream_builds,

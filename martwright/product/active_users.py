@@ -1,11 +1,12 @@
 """Active users: exact monthly figures by product area, and quick estimates from daily sketches."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_of, month_of, week_of
+from martwright.functions.dates import date_of, month_of, timestamp_literal, week_of
 from martwright.functions.numbers import sum_if
 from martwright.functions.rules import decode
 from martwright.operators.joins import lookup
@@ -105,10 +106,11 @@ def active_users_by_month(events: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def user_activity(raw: RawTables) -> DataFrame:
-    """``source_name``, ``user_id`` and ``activity_date`` of every row of the activity sources."""
+def user_activity(raw: RawTables, since: date | None = None) -> DataFrame:
+    """``source_name``, ``user_id`` and ``activity_date`` of the activity sources' rows."""
+    earliest = timestamp_literal(since or date.min)
     sources = [
-        raw[table].select(F.lit(name), user, date_of(time))
+        raw[table].where(F.col(time) >= earliest).select(F.lit(name), user, date_of(time))
         for name, (table, user, time) in ACTIVITY_SOURCES.items()
     ]
     return reduce(DataFrame.union, sources).toDF("source_name", "user_id", "activity_date").dropna()
@@ -148,9 +150,16 @@ def stage_user_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_users(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Store daily sketches of active users, and estimate days, weeks and months from them."""
-    sketches = daily_sketches(user_activity(RawTables(spark, data_dir)))
-    stored = Warehouse(spark, warehouse).table("active_user_sketches").replace(sketches)
-    return estimate_active_users(stored.read())
+    """Store daily sketches of active users, and estimate days, weeks and months from them.
+
+    With ``since``, only the activity from that date on is read, and older sketches are kept.
+    """
+    sketches = daily_sketches(user_activity(RawTables(spark, data_dir), since))
+    table = Warehouse(spark, warehouse).table("active_user_sketches")
+    if since is None:
+        table.replace(sketches)
+    else:
+        table.replace_where(F.col("activity_date") >= since, sketches)
+    return estimate_active_users(table.read())

@@ -8,7 +8,7 @@ from martwright.cli import build_parser, main
 from martwright.commands import COMMANDS
 from martwright.jobs import JOBS
 from martwright.plans.warehouse import daily_models
-from tests.tables import tuples, write_raw
+from tests.tables import frame, tuples, write_raw
 
 
 @pytest.mark.parametrize("command", [None, *COMMANDS, *JOBS])
@@ -51,3 +51,12 @@ def test_an_extract_and_an_export_run_from_the_command_line(sample_dir, warehous
     feed = ["--model", "crm_accounts", "--folder", str(tmp_path), "--single-file"]
     assert main(["extract", *target, *load]) == main(["export", *target, *window, *feed]) == 0
     assert len((tmp_path / "2024_02_01__000000.csv").read_text().splitlines()) > 1
+
+
+def test_a_changed_golden_record_fails_the_check(warehouse, tmp_path):
+    golden = str(tmp_path / "golden")
+    frame("id int, size int", (1, 5)).write.parquet(golden)
+    check = ["check_golden", "--golden", golden, "--warehouse", warehouse.path, "--key", "id"]
+    for size, status in [(5, 0), (6, 1)]:
+        warehouse.table("sizes").replace(frame("id int, size int", (1, size)))
+        assert main([*check, "--model", "sizes"]) == status

@@ -123,6 +123,13 @@ def test_estimates_from_stored_sketches_are_close_to_exact_counts(spark, sample_
     assert estimated == pytest.approx(dict(tuples(exact)), rel=0.03, abs=1)
 
 
+def test_refreshing_recent_sketches_keeps_the_older_ones(spark, warehouse, hostile_dir, empty_dir):
+    since, days = date(2024, 1, 1), "grain = 'day'"
+    before = approx_active_users(spark, hostile_dir, warehouse.path).where(days)
+    after = approx_active_users(spark, empty_dir, warehouse.path, since).where(days)
+    assert tuples(after) == tuples(before.where(F.col("period_start") < since))
+
+
 def test_sketches_stay_small_and_accurate_for_many_overlapping_users(spark):
     activity = spark.range(900_000).select(
         F.lit("web").alias("source_name"),
