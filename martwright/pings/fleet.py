@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
-from martwright.functions.dates import month_start
+from martwright.functions.dates import month_of, month_start
 from martwright.functions.numbers import or_zero, ratio, ratio_or_zero, rounded_ratio, sum_if
 from martwright.functions.payloads import counter_at, parse_payload
 from martwright.operators.flatten import integer_leaves
@@ -20,10 +20,11 @@ SUBSCRIPTION_MONTH = ["ping_month", "subscription_name"]
 GRAINS = ["subscriptions", "seats"]
 
 
-def paying_licenses(charges: DataFrame, as_of: date) -> DataFrame:
-    """Seats and highest tier rank per closed month, self-managed subscription and licence."""
+def paying_licenses(pings: DataFrame, charges: DataFrame, as_of: date) -> DataFrame:
+    """Seats and highest tier rank per subscription, licence and closed month since pings began."""
+    first_month = pings.agg(month_of(F.min("created_at"))).first()[0]
     return materialize(
-        billing.licensed_months(charges, None, month_start(as_of, -1))
+        billing.licensed_months(charges, first_month, month_start(as_of, -1))
         .groupBy(F.col("month").alias("ping_month"), "subscription_name", *billing.LICENSE_COLUMNS)
         .agg(billing.total_seats().alias("seats"), F.max(billing.tier_rank()).alias("tier_rank"))
     )
@@ -100,7 +101,8 @@ def ping_fleet_estimates(
 ) -> DataFrame:
     """Scale reported usage up to all paying self-managed customers."""
     raw = RawTables(spark, data_dir)
-    return fleet_estimates(raw["usage_pings"], paying_licenses(raw["subscription_charges"], as_of))
+    licenses = paying_licenses(raw["usage_pings"], raw["subscription_charges"], as_of)
+    return fleet_estimates(raw["usage_pings"], licenses)
 
 
 def installation_subscription_months(
@@ -108,11 +110,12 @@ def installation_subscription_months(
 ) -> DataFrame:
     """List each paying subscription's installations per month, with their version and users."""
     raw = RawTables(spark, data_dir)
-    licenses = paying_licenses(raw["subscription_charges"], as_of)
+    licenses = paying_licenses(raw["usage_pings"], raw["subscription_charges"], as_of)
     return subscription_installations(raw["usage_pings"], licenses)
 
 
 def ping_opt_in_rates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Track which share of paying self-managed customers sends usage pings at all."""
     raw = RawTables(spark, data_dir)
-    return reporting_rates(raw["usage_pings"], paying_licenses(raw["subscription_charges"], as_of))
+    licenses = paying_licenses(raw["usage_pings"], raw["subscription_charges"], as_of)
+    return reporting_rates(raw["usage_pings"], licenses)

@@ -13,6 +13,7 @@ WITH monthly_pings AS (
         INTERVAL 1 MONTH)) AS months(first_day)
     WHERE charge_type = 'Recurring' AND license_md5 IS NOT NULL
         AND effective_start_date <= first_day AND (effective_end_date > first_day) IS NOT FALSE
+        AND (last_day(first_day) >= (SELECT min(created_at)::DATE FROM usage_pings)) IS NOT FALSE
 ), paying AS (
     SELECT ping_month, subscription_name, sum(coalesce(quantity, 0))::BIGINT AS licensed_seats
     FROM covering GROUP BY ALL

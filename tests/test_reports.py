@@ -116,6 +116,7 @@ def test_a_lead_converted_to_a_contact_qualifies_once():
 
 
 def test_the_creators_account_outweighs_one_of_several_users():
+    # Made-up addresses.
     users = raw("app_users", {"id": 1, "email": "x@A.example "}, {"id": 2, "email": "y@b.example"})
     accounts = raw(
         "crm_accounts",
