@@ -26,6 +26,11 @@ def every_match(rules: Iterable[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(condition, label) for condition, label in rules]))
 
 
+def is_true(condition: ColumnOrName) -> Column:
+    """A condition with null as false."""
+    return as_column(condition).eqNullSafe(True)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds."""
     return reduce(or_, conditions, F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import timestamp_literal
 from martwright.functions.numbers import ratio
-from martwright.functions.rules import first_match
+from martwright.functions.rules import first_match, is_true
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.joins import lookup
 from martwright.sources.tables import Table, Warehouse
@@ -58,7 +58,7 @@ def score_dates(scores: DataFrame) -> DataFrame:
             {
                 "previous_date": F.lag("score_date").over(in_order),
                 "previous_count": previous_count,
-                "has_dropped": (F.col("record_count") < previous_count).eqNullSafe(True),
+                "has_dropped": is_true(F.col("record_count") < previous_count),
             }
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import date_of, days_through, shift_months
-from martwright.functions.rules import first_match
+from martwright.functions.rules import first_match, is_true
 from martwright.issues.labels import adds_labels, removes_labels
 from martwright.operators.ordered import so_far
 from martwright.operators.periods import with_last_day
@@ -63,7 +63,7 @@ def issue_days(notes: DataFrame, as_of: date) -> DataFrame:
         "issue_id",
         "report_date",
         F.when(is_closed, "closed").otherwise("open").alias("issue_state"),
-        F.when(~is_closed.eqNullSafe(True), age).alias("open_age_days"),
+        F.when(~is_true(is_closed), age).alias("open_age_days"),
         severity.alias("severity"),
     )
 

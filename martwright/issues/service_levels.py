@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import FRIDAY, SATURDAY, SUNDAY, seconds_between
-from martwright.functions.rules import any_of, decode
+from martwright.functions.rules import any_of, decode, is_true
 from martwright.functions.text import all_matches
 from martwright.issues.labels import adds_labels
 from martwright.operators.dedupe import first_per_key, latest_per_key
@@ -29,13 +29,14 @@ def meets_service_level(opened_at: str, priority: str, reply_minutes: str) -> Co
     weekday, minutes = F.dayofweek(opened_at), F.col(reply_minutes)
     is_late_in_day = F.hour(opened_at) >= decode(priority, WEEKEND_FROM_HOUR)
     grace = F.when((weekday == FRIDAY) & is_late_in_day, WEEKEND_MINUTES).otherwise(0)
-    return any_of(
+    is_in_time = any_of(
         [
             minutes <= decode(priority, REPLY_LIMITS) + grace,
             (weekday == SATURDAY) & F.col(priority).isin(*WEEKEND_FROM_HOUR),
             (weekday == SUNDAY) & (minutes <= max(REPLY_LIMITS.values()) + WEEKEND_MINUTES),
         ]
-    ).eqNullSafe(True)
+    )
+    return is_true(is_in_time)
 
 
 def first_replies(notes: DataFrame) -> DataFrame:

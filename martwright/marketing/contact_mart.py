@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import date_of, month_start, timestamp_literal
 from martwright.functions.numbers import money, or_zero
-from martwright.functions.rules import band_up_to, decode, every_match
+from martwright.functions.rules import band_up_to, decode, every_match, is_true
 from martwright.functions.text import joined
 from martwright.marketing.mailing_list import contact_classes, is_mailable, with_contact_email
 from martwright.operators.joins import lookup
@@ -99,15 +99,8 @@ def _stage_use(builds: DataFrame, notes: DataFrame) -> DataFrame:
     )
 
 
-def contact_mart(raw: RawTables, as_of: date) -> DataFrame:
-    """One row per address of a user who isn't barred, described by the newest such user."""
-    users = current_rows(raw["app_users"])
-    is_barred = F.col("user_state").isin(*BARRED_STATES).eqNullSafe(True)
-    people = with_contact_email(users.where(~is_barred)).withColumnRenamed("id", "user_id")
-    subscriptions = _subscriptions(raw["subscription_charges"], raw["usage_pings"], as_of)
-    facts = _owned_namespaces(raw["namespace_copies"], subscriptions).unionByName(
-        _stage_use(raw["ci_builds"], raw["issue_notes"]), allowMissingColumns=True
-    )
+def _contact_measures(as_of: date) -> dict[str, Column]:
+    """Aggregates over a contact's users, namespaces and stages."""
 
     def days_since(moment: Column) -> Column:
         return F.datediff(F.lit(as_of), date_of(moment))
@@ -118,7 +111,7 @@ def contact_mart(raw: RawTables, as_of: date) -> DataFrame:
     stages = every_match((ever(F.col("stage") == stage), stage) for stage in STAGES)
     is_on_trial = ever(F.col("plan_name") == TRIAL_PLAN)
     since_trial = F.when(~is_on_trial, days_since(F.max("last_trial_day")))
-    measures = {
+    return {
         "user_id": F.max("user_id"),
         "full_name": F.max_by("full_name", "user_id"),
         "job_title": F.max_by("job_title", "user_id"),
@@ -138,12 +131,23 @@ def contact_mart(raw: RawTables, as_of: date) -> DataFrame:
         "days_since_last_activity": days_since(F.max("last_activity_on")),
         "days_since_last_usage_event": days_since(F.max("last_event_at")),
     }
+
+
+def contact_mart(raw: RawTables, as_of: date) -> DataFrame:
+    """One row per address of a user who isn't barred, described by the newest such user."""
+    users = current_rows(raw["app_users"])
+    is_barred = is_true(F.col("user_state").isin(*BARRED_STATES))
+    people = with_contact_email(users.where(~is_barred)).withColumnRenamed("id", "user_id")
+    subscriptions = _subscriptions(raw["subscription_charges"], raw["usage_pings"], as_of)
+    facts = _owned_namespaces(raw["namespace_copies"], subscriptions).unionByName(
+        _stage_use(raw["ci_builds"], raw["issue_notes"]), allowMissingColumns=True
+    )
     # Facts are the left side, so that the namespaces of a user who owns very many can be split.
     owned = lookup(facts, people.select("user_id", "contact_email"), "user_id", "inner")
     return (
         people.unionByName(owned.drop("user_id"), allowMissingColumns=True)
         .groupBy("contact_email")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .agg(*[measure.alias(name) for name, measure in _contact_measures(as_of).items()])
         .select("*", *contact_classes(), is_mailable().alias("is_mailable"))
     )
 

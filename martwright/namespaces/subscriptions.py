@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import month_start, months_begun_within
-from martwright.functions.rules import first_match
+from martwright.functions.rules import first_match, is_true
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.joins import flag_known, lookup
 from martwright.sources.raw import RawTables
@@ -40,7 +40,7 @@ def subscription_bridge(
         .select(
             "snapshot_month",
             F.col("id").alias("namespace_id"),
-            F.col("plan_name").isin(*PAID_PLANS).eqNullSafe(True).alias("is_paid"),
+            is_true(F.col("plan_name").isin(*PAID_PLANS)).alias("is_paid"),
         )
     )
     status = first_match(

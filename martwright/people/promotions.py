@@ -14,6 +14,43 @@ ROLLING_MONTHS = 12
 CELL = ["division", "report_month"]
 
 
+def pay_changes(employees: DataFrame, pay_records: DataFrame) -> DataFrame:
+    """Each pay record's ``month``, ``division`` and relative ``increase`` on the one before."""
+    paired = with_previous(
+        pay_records,
+        "previous_pay",
+        "pay",
+        keys=["employee_id"],
+        order=["effective_at", "record_id"],
+        slice_by=date_of("effective_at"),
+    )
+    return paired.join(employees, "employee_id").select(
+        "employee_id",
+        "division",
+        month_of("effective_at").alias("month"),
+        ratio(F.col("pay") - F.col("previous_pay"), "previous_pay").alias("increase"),
+    )
+
+
+def _in_report_months(records: DataFrame, first_month: date, until: Column) -> DataFrame:
+    """Repeat each record for the report months whose twelve months include it."""
+    first = F.greatest("month", F.lit(first_month))
+    last = F.least(F.add_months("month", ROLLING_MONTHS - 1), until)
+    return records.withColumn("report_month", F.explode(months_through(first, last)))
+
+
+def _headcounts(changes: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """The employees paid. Each paid month only counts until the next, so nobody counts twice."""
+    next_paid = F.lead("month").over(Window.partitionBy("employee_id").orderBy("month"))
+    paid_months = (
+        changes.select("employee_id", "division", "month")
+        .distinct()
+        .withColumn("until", F.least(F.add_months(next_paid, -1), F.lit(last_month)))
+    )
+    in_view = _in_report_months(paid_months, first_month, F.col("until"))
+    return in_view.groupBy(CELL).agg(F.count("*").alias("headcount"))
+
+
 def promotion_rates(
     employees: DataFrame, pay_records: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
@@ -23,40 +60,15 @@ def promotion_rates(
     ``record_id``, ``effective_at`` and a positive ``pay``. A record that pays more than the
     employee's previous one is a promotion.
     """
-
-    def report_months(until: Column) -> Column:
-        in_view = F.least(F.add_months("month", ROLLING_MONTHS - 1), until, F.lit(last_month))
-        return F.explode(months_through(F.greatest("month", F.lit(first_month)), in_view))
-
-    day, month = date_of("effective_at"), month_of("effective_at")
-    paired = with_previous(
-        pay_records, "previous_pay", "pay", ["employee_id"], ["effective_at", "record_id"], day
-    )
-    increase = (F.col("pay") - F.col("previous_pay")) / F.col("previous_pay")
-    records = materialize(
-        paired.join(employees, "employee_id").select(
-            "employee_id", "division", month.alias("month"), increase.alias("increase")
-        )
-    )
-    # Each paid month vouches for an employee until the next one does, so nobody counts twice.
-    next_paid = F.lead("month").over(Window.partitionBy("employee_id").orderBy("month"))
-    headcounts = (
-        records.select("employee_id", "division", "month")
-        .distinct()
-        .withColumn("until", F.add_months(next_paid, -1))
-        .withColumn("report_month", report_months(F.col("until")))
-        .groupBy(CELL)
-        .agg(F.count("*").alias("headcount"))
-    )
-    raises = records.where(F.col("increase") > 0)
-    in_view = raises.withColumn("report_month", report_months(F.lit(last_month)))
-    medians = exact_percentiles(in_view, CELL, "increase", [50])
+    changes = materialize(pay_changes(employees, pay_records))
+    raises = _in_report_months(changes.where(F.col("increase") > 0), first_month, F.lit(last_month))
+    medians = exact_percentiles(raises, CELL, "increase", [50])
     months = F.explode(months_through(F.lit(first_month), F.lit(last_month)))
     return (
         employees.select("division")
         .distinct()
         .withColumn("report_month", months)
-        .join(headcounts, CELL, "left")
+        .join(_headcounts(changes, first_month, last_month), CELL, "left")
         .join(medians.withColumnRenamed("value_count", "promotions"), CELL, "left")
         .fillna({"headcount": 0, "promotions": 0})
         .select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import month_of, timestamp_literal, week_of
 from martwright.functions.keys import surrogate_key
-from martwright.functions.rules import decode
+from martwright.functions.rules import decode, is_true
 from martwright.functions.text import ipv4_number
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.dimensions import add_new_members
@@ -56,7 +56,7 @@ def describe_pings(pings: DataFrame) -> DataFrame:
         version.pop("main_edition").alias("main_edition"),
         tier.alias("product_tier"),
         *[value.alias(name) for name, value in version.items()],
-        *[F.col(flag).eqNullSafe(True).alias(flag) for flag in LAST_PING_FLAGS],
+        *[is_true(flag).alias(flag) for flag in LAST_PING_FLAGS],
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import boundaries_between, date_of, month_of
 from martwright.functions.keys import MISSING_ID
+from martwright.functions.rules import is_true
 from martwright.operators.joins import flag_known
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
@@ -21,7 +22,7 @@ def runner_fact(builds: DataFrame, namespaces: DataFrame, users: DataFrame) -> D
         F.col("id").alias("build_id"),
         "dim_namespace_id",
         "dim_user_id",
-        F.col("is_shared_runner").eqNullSafe(True).alias("is_shared_runner"),
+        is_true("is_shared_runner").alias("is_shared_runner"),
         "build_status",
         "started_at",
         boundaries_between("second", "started_at", "finished_at").alias("duration_seconds"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_of
-from martwright.functions.rules import every_match
+from martwright.functions.rules import every_match, is_true
 from martwright.functions.text import joined
 from martwright.operators.dedupe import first_per_key
 from martwright.session import materialize, materialize_and_test
@@ -54,7 +54,7 @@ def compare_with_golden(golden: DataFrame, model: DataFrame, key: Sequence[str])
     expected = golden.select(*key, as_text.alias("expected"))
     actual = model.select(*key, as_text.alias("actual"))
     differing = every_match(
-        (~(F.col("expected")[name] == F.col("actual")[name]).eqNullSafe(True), name)
+        (~is_true(F.col("expected")[name] == F.col("actual")[name]), name)
         for name in golden.columns
     )
     compared = expected.join(actual, list(key), "left").withColumns(

@@ -1,6 +1,8 @@
 """Checks that a table grows as it usually does."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,67 +16,82 @@ from martwright.functions.dates import (
     shift_months,
 )
 from martwright.functions.numbers import or_zero
-from martwright.functions.rules import decode, every_match
+from martwright.functions.rules import decode, every_match, is_true
 from martwright.sources.raw import RawTables
 from martwright.staging.application import current_rows
 
+MONTHLY_SPIKE, DAILY_MINIMUM = "monthly_spike", "daily_minimum"
 
-def volume_checks(
-    rows: DataFrame,
-    created_at: str,
-    totals: dict[str, tuple[Column, float]],
-    as_of: date,
-    spike_deviations: float = 1.0,
-    daily_share: float = 0.5,
-) -> DataFrame:
-    """Judge new rows per month, per business day of the last year, and in total.
 
-    'monthly_spike' fails above the monthly mean plus ``spike_deviations`` standard deviations, and
-    'daily_minimum' below ``daily_share`` of the daily mean. ``totals`` names further checks, each
-    with an integer to sum over all rows and the least acceptable sum. One pass serves them all.
-    """
-    day, year_ago = F.col("day"), shift_months(as_of, -12)
-    year_of_days = F.sequence(F.lit(year_ago), F.lit(as_of - timedelta(days=1)))
-    daily = rows.groupBy(date_of(created_at).alias("day")).agg(
-        F.count("*").alias("created"), *[F.sum(term).alias(n) for n, (term, _) in totals.items()]
-    )
-    quiet_days = rows.sparkSession.range(1).select(F.explode(year_of_days).alias("day"))
+class LeastTotal(NamedTuple):
+    """A check that an integer ``term``, summed over all rows, reaches a threshold."""
+
+    name: str
+    term: Column
+    threshold: float
+
+
+def _observations(
+    rows: DataFrame, created_at: str, totals: Sequence[LeastTotal], as_of: date
+) -> DataFrame:
+    """What each check ``observed`` in each of its periods, all from one count per day."""
 
     def entry(check: str, period: Column, amount: str) -> Column:
         fields = {"check_name": F.lit(check), "period_start": period, "amount": F.col(amount)}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    has_rows = day.isNotNull() & (F.col("created") > 0)
-    is_watched = (day >= year_ago) & (day < as_of) & is_business_day(day)
+    day, watched = F.col("day"), (shift_months(as_of, -12), as_of - timedelta(days=1))
+    daily = rows.groupBy(date_of(created_at).alias("day")).agg(
+        F.count("*").alias("rows"), *[F.sum(total.term).alias(total.name) for total in totals]
+    )
+    every_day = F.explode(F.sequence(*map(F.lit, watched))).alias("day")
     entries = every_match(
         [
-            (has_rows, entry("monthly_spike", month_of(day), "created")),
-            (is_watched, entry("daily_minimum", day, "created")),
-            *[(F.lit(True), entry(name, F.lit(as_of), name)) for name in totals],
+            (day.isNotNull() & (F.col("rows") > 0), entry(MONTHLY_SPIKE, month_of(day), "rows")),
+            (day.between(*watched) & is_business_day(day), entry(DAILY_MINIMUM, day, "rows")),
+            *[(F.lit(True), entry(total.name, F.lit(as_of), total.name)) for total in totals],
         ]
     )
+    return (
+        daily.unionByName(rows.sparkSession.range(1).select(every_day), allowMissingColumns=True)
+        .select(F.inline(entries))
+        .groupBy("check_name", "period_start")
+        .agg(or_zero(F.sum("amount")).alias("observed"))
+    )
+
+
+def volume_checks(
+    rows: DataFrame,
+    created_at: str,
+    totals: Sequence[LeastTotal],
+    as_of: date,
+    spike_deviations: float = 1.0,
+    daily_share: float = 0.5,
+) -> DataFrame:
+    """Judge new rows per month and per business day of the last year, and some overall ``totals``.
+
+    A month fails above the monthly mean plus ``spike_deviations`` standard deviations, and a day
+    below ``daily_share`` of the daily mean.
+    """
     observed, check = F.col("observed"), Window.partitionBy("check_name")
     mean, deviation = F.avg(observed).over(check), F.stddev_samp(observed).over(check)
     thresholds = {
-        "monthly_spike": mean + deviation * spike_deviations,
-        "daily_minimum": mean * daily_share,
-        **{name: least for name, (_, least) in totals.items()},
+        MONTHLY_SPIKE: mean + deviation * spike_deviations,
+        DAILY_MINIMUM: mean * daily_share,
+        **{total.name: total.threshold for total in totals},
     }
-    is_spike = F.col("check_name") == "monthly_spike"
+    is_spike = F.col("check_name") == MONTHLY_SPIKE
     fails = F.when(is_spike, observed > F.col("threshold")).otherwise(observed < F.col("threshold"))
     return (
-        daily.unionByName(quiet_days, allowMissingColumns=True)
-        .select(F.inline(entries))
-        .groupBy("check_name", "period_start")
-        .agg(or_zero(F.sum("amount")).alias("observed"))
+        _observations(rows, created_at, totals, as_of)
         .withColumn("threshold", decode("check_name", thresholds))
-        .withColumn("is_failing", fails.eqNullSafe(True))
+        .withColumn("is_failing", is_true(fails))
     )
 
 
 def row_volume_checks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Flag unusual numbers of builds per month and business day, and implausibly low totals."""
     builds = current_rows(RawTables(spark, data_dir)["ci_builds"])
-    duration = boundaries_between("second", "started_at", "finished_at")
-    totals = {"row_count": (F.lit(1), 1000), "duration_sum": (duration, 100_000)}
+    seconds = boundaries_between("second", "started_at", "finished_at")
+    totals = [LeastTotal("row_count", F.lit(1), 1000), LeastTotal("duration_sum", seconds, 100_000)]
     return volume_checks(builds, "created_at", totals, as_of)

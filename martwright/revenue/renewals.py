@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import fiscal_year, month_of
 from martwright.functions.numbers import or_zero
-from martwright.functions.rules import any_of
+from martwright.functions.rules import any_of, is_true
 from martwright.operators.dedupe import latest_per_key
 from martwright.sources.raw import RawTables
 from martwright.staging import billing
@@ -56,7 +56,7 @@ def renewable_terms(terms: DataFrame) -> DataFrame:
     standing = (
         terms.withColumn("is_amended", F.lead(start).over(in_order).eqNullSafe(start))
         .where(~F.col("is_amended"))
-        .withColumn("is_void", is_void.eqNullSafe(True))
+        .withColumn("is_void", is_true(is_void))
         .where(~F.col("is_void"))
     )
     kept = latest_per_key(standing, ["subscription_name", "start_month"], ["subscription_version"])

@@ -58,24 +58,28 @@ def stage_dates(versions: DataFrame) -> DataFrame:
     )
 
 
-def quarter_movement(versions: DataFrame, as_of: date) -> DataFrame:
-    """How each deal entered and left the forecast of each quarter in which it was due to close.
+def _forecast_spans(versions: DataFrame, as_of: date) -> DataFrame:
+    """Each state's ``first_date`` and ``last_date`` in a forecast, and the deal's ``latest`` state.
 
-    A state is in the forecast on the days that it shares with its close date's quarter, so the
-    first and last such day follow from the state's span, without a row per day.
+    A state is in the forecast on the days that it shares with its close date's quarter, so these
+    dates follow from its span, without a row per day.
     """
-    quarter = F.col("quarter_start")
     latest = F.struct("quarter_start", "stage_name", "close_date")
     newest_first = Window.partitionBy("opportunity_id").orderBy(F.desc("first_day"))
     is_forecast = ~any_of(F.col("stage_name").startswith(stage) for stage in UNFORECAST_STAGES)
-    spans = (
+    return (
         crm.deal_states(versions, as_of)
         .withColumn("quarter_start", fiscal_quarter_start("close_date"))
         .withColumn("latest", F.first(latest).over(newest_first))
-        .withColumn("first_date", F.greatest("first_day", quarter))
+        .withColumn("first_date", F.greatest("first_day", "quarter_start"))
         .withColumn("last_date", F.least("last_day", fiscal_quarter_end("close_date")))
         .where(~F.col("is_deleted") & is_forecast & (F.col("first_date") <= F.col("last_date")))
     )
+
+
+def quarter_movement(versions: DataFrame, as_of: date) -> DataFrame:
+    """How each deal entered and left the forecast of each quarter in which it was due to close."""
+    spans, quarter = _forecast_spans(versions, as_of), F.col("quarter_start")
     entry = first_match(
         [
             (F.col("is_web_purchase"), "4. Web Direct"),

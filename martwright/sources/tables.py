@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from martwright.functions.rules import is_true
 from martwright.session import scratch_path
 from martwright.sources.files import Files
 
@@ -158,7 +159,7 @@ class Table:
         head = self._head()
         touched = self._folders_with(head, lambda stored: stored.where(condition))
         if touched:
-            kept = self._scan(head, touched).drop(WRITE_ID).where(~condition.eqNullSafe(True))
+            kept = self._scan(head, touched).drop(WRITE_ID).where(~is_true(condition))
             rows = kept.unionByName(rows, allowMissingColumns=True)
         return self._change(head, rows, lambda written: touched)
 

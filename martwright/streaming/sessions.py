@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import epoch_seconds, month_of
+from martwright.functions.rules import is_true
 from martwright.operators.ordered import so_far
 from martwright.session import materialize
 from martwright.sources.tables import Progress, Table
@@ -44,7 +45,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     active_until = F.max("ended_at").over(to_here.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("started_at") <= F.timestamp_add("SECOND", F.lit(GAP_SECONDS), active_until)
     return (
-        pieces.withColumn("opened_at", F.when(~continues.eqNullSafe(True), F.col("started_at")))
+        pieces.withColumn("opened_at", F.when(~is_true(continues), F.col("started_at")))
         .withColumn("started_at", F.max("opened_at").over(to_here))
         .groupBy("domain_userid", "started_at")
         .agg(

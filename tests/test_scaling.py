@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.hierarchy import trace_to_root
 from martwright.operators.joins import lookup
 from martwright.product.registry_costs import container_download_costs
 from martwright.product.usage_events import conformed_events, with_plan
@@ -11,7 +12,7 @@ from martwright.revenue.movement import arr_delta_parent_month
 from martwright.sales.coverage import open_deals_per_quarter_day
 from martwright.sources.raw import RawTables
 from martwright.staging.application import current_rows, newest_copy
-from tests.tables import final_plan, settings
+from tests.tables import final_plan, settings, tuples
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,6 +47,17 @@ def test_the_newest_copy_is_found_by_a_filter_that_parquet_can_use(spark, sample
     assert "StringEndsWith(_task_instance,20240131)" in plan
 
 
+def test_an_iterative_result_outlives_everything_that_executors_hold(spark):
+    chain = spark.range(1, 40).withColumn("parent", F.nullif(F.col("id") - 1, F.lit(0)))
+    traced = trace_to_root(chain, "id", "parent")
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert tuples(traced) == [(node, 1, node) for node in range(1, 40)]
+
+
 def plan_in_force(spark, data_dir):
     raw = RawTables(spark, data_dir)
     return with_plan(conformed_events(raw), raw["namespace_copies"])
