@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import LONG_AGO, timestamp_literal
+from martwright.functions.dates import LONG_AGO, date_of, timestamp_literal
 from martwright.functions.rules import every_match
+from martwright.operators.ordered import sliced
 from martwright.sources.tables import Audit, Table, Warehouse
 
 CLOSED_ON = "closed_on"
@@ -19,7 +20,7 @@ def versions_from_copies(copies: DataFrame, key: str, loaded_at: str, batch: str
 
     A version lasts from its first load until a millisecond before the key's next version. The
     last one stays open if the key is in the greatest ``batch``, and otherwise ends with the key's
-    last load. Copies collapse before the window, which sees at most one row per key and load.
+    last load. Copies collapse before any window, and a key's versions are sorted a day at a time.
     """
     content = [name for name in copies.columns if name not in (loaded_at, batch)]
     versions = copies.groupBy(*content).agg(
@@ -27,17 +28,25 @@ def versions_from_copies(copies: DataFrame, key: str, loaded_at: str, batch: str
         F.max(loaded_at).alias("last_seen_at"),
         F.max(batch).alias("_batch"),
     )
-    of_key = Window.partitionBy(key)
-    next_start = F.lead("valid_from").over(of_key.orderBy("valid_from"))
+    marked, within, across = sliced(versions, [key], ["valid_from"], date_of("valid_from"))
+
+    def seen_from(window: WindowSpec, next_start: Column, last_load: str) -> dict[str, Column]:
+        """The next version's start, and the last load and batch up to this version."""
+        return {
+            "_next_start": F.coalesce(next_start, F.lead("valid_from").over(window)),
+            "_last_load": F.max(last_load).over(window),
+            "_batch": F.max("_batch").over(window),
+        }
+
     valid_to = F.coalesce(
-        F.timestamp_add("MILLISECOND", F.lit(-1), next_start),
-        F.when(~F.bool_or("_is_newest").over(of_key), F.max("last_seen_at").over(of_key)),
+        F.timestamp_add("MILLISECOND", F.lit(-1), "_next_start"),
+        F.when(F.col("_batch") < copies.agg(F.max(batch)).scalar(), F.col("_last_load")),
     )
     return (
-        versions.withColumn("_is_newest", F.col("_batch") == copies.agg(F.max(batch)).scalar())
-        .withColumn("valid_to", valid_to)
+        marked.withColumns(seen_from(within, F.lit(None), "last_seen_at"))
+        .withColumns(seen_from(across, F.col("_next_start"), "_last_load"))
+        .select(*content, "valid_from", "last_seen_at", valid_to.alias("valid_to"))
         .withColumn("is_currently_valid", F.col("valid_to").isNull())
-        .drop("_batch", "_is_newest")
     )
 
 

@@ -60,26 +60,38 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, block_rows: int = 256)
     return pairs.drop("_block")
 
 
+def _states(observations: DataFrame, key: str, observed_at: str) -> DataFrame:
+    """The observations that open a month or bring a change, holding ``_from`` then until ``_to``.
+
+    Each month is sorted by itself, and only its last state meets the key's other months.
+    """
+    values = [name for name in observations.columns if name not in (key, observed_at)]
+    in_month = Window.partitionBy(key, "_month").orderBy("_from")
+    month_ends = Window.partitionBy(key, "_to").orderBy("_from")
+    neighbours = {"_to": F.lead("_from").over(in_month), "_opened": F.min("_from").over(in_month)}
+    return (
+        observations.withColumns({"_from": F.col(observed_at), "_month": month_of(observed_at)})
+        .withColumn("_before", F.lag(F.struct(*values)).over(in_month))
+        .where(~F.struct(*values).eqNullSafe(F.col("_before")))
+        .withColumns(neighbours)
+        .withColumn("_to", F.coalesce("_to", F.lead("_opened").over(month_ends)))
+        .dropna(how="all", subset=values)
+        .select(key, *values, "_from", "_to")
+    )
+
+
 def as_of_lookup(
     facts: DataFrame, observations: DataFrame, key: str, at: str, observed_at: str
 ) -> DataFrame:
     """Add the other columns of the key's latest observation at or before ``at``, else nulls.
 
-    ``observations`` holds at most one row per key and load, so no key has more of them than there
-    were loads. Unchanged and empty ones are dropped and the rest are matched by key and month, so
-    a fact meets only the few states of its own month.
+    States are matched by key and month, so a fact meets only the few of its own month.
     """
-    values = [name for name in observations.columns if name not in (key, observed_at)]
-    in_order = Window.partitionBy(key).orderBy(observed_at)
     last_month = observations.agg(month_of(F.max(observed_at))).scalar()
-    months = months_through(month_of("_from"), F.coalesce(month_of("_to"), F.col("_last_month")))
     states = (
-        observations.withColumn("_before", F.lag(F.struct(*values)).over(in_order))
-        .where(~F.struct(*values).eqNullSafe(F.col("_before")))
-        .withColumns({"_from": F.col(observed_at), "_to": F.lead(observed_at).over(in_order)})
-        .dropna(how="all", subset=values)
-        .withColumn("_last_month", last_month)
-        .select(key, *values, "_from", "_to", F.explode(months).alias("_month"))
+        _states(observations, key, observed_at)
+        .withColumn("_month", F.coalesce(month_of("_to"), last_month))
+        .withColumn("_month", F.explode(months_through(month_of("_from"), "_month")))
     )
     moment = F.col(at)
     in_force = (moment >= F.col("_from")) & (F.col("_to").isNull() | (moment < F.col("_to")))

@@ -1,13 +1,14 @@
-"""Running totals, numbering, ranks and exact percentiles for keys too large for one task.
+"""Lags, running totals, ranks and exact percentiles for keys too large for one task.
 
 A window sorts all of a key's rows in one task. Here the key's order is cut into slices, given
 by a non-null expression that never decreases along it, such as the hour of a timestamp. Slices
-are sorted in parallel, and only one summary row per slice passes through a window over the key.
+are sorted in parallel, and only one or two rows per slice pass through a window over the key.
 
-These operators read their input twice, so materialize an input that is expensive to compute.
+Totals, ranks and percentiles read their input twice, so materialize one that is expensive.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,11 +24,42 @@ def so_far(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> Windo
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _join_slices(sliced: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on key and slice, which is also the partitioning of the window that follows."""
-    theirs = {name: f"_summary_{name}" for name in [*keys, "_slice"]}
-    same_slice = [F.col(ours).eqNullSafe(F.col(other)) for ours, other in theirs.items()]
-    return sliced.join(summaries.withColumnsRenamed(theirs), same_slice).drop(*theirs.values())
+class Sliced(NamedTuple):
+    """Rows cut into slices, and two ordered windows that together span each key.
+
+    ``within`` covers one slice. ``across`` covers the first and last rows of all the key's slices,
+    and tells those rows about their neighbours; for other rows its results mean nothing.
+    """
+
+    rows: DataFrame
+    within: WindowSpec
+    across: WindowSpec
+
+
+def sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_by: Column
+) -> Sliced:
+    """Prepare rows for windows over slices; this adds the columns ``_slice`` and ``_inner``."""
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    inner = F.when(F.lag("_slice").over(within).isNotNull(), F.lead("_slice").over(within))
+    marked = rows.withColumn("_slice", slice_by).withColumn("_inner", inner)
+    return Sliced(marked, within, Window.partitionBy(*keys, "_inner").orderBy(*order))
+
+
+def with_previous(
+    rows: DataFrame,
+    name: str,
+    value: str,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slice_by: Column,
+) -> DataFrame:
+    """Add ``value`` of the key's previous row; null for its first."""
+    marked, within, across = sliced(rows, keys, order, slice_by)
+    before = F.lag(F.struct(value))
+    return marked.withColumn("_in_slice", before.over(within)).select(
+        *rows.columns, F.coalesce("_in_slice", before.over(across))[value].alias(name)
+    )
 
 
 def with_running_total(
@@ -39,15 +71,18 @@ def with_running_total(
     slice_by: Column,
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including this one."""
-    sliced = rows.withColumn("_slice", slice_by)
+    marked = rows.withColumn("_slice", slice_by)
+    # As a struct, null keys match too, and the join and the window can share one shuffle.
+    key = F.struct(*keys)
     carried = F.sum("_sum").over(so_far(keys, ["_slice"])) - F.col("_sum")
     offsets = (
-        sliced.groupBy(*keys, "_slice")
+        marked.groupBy(*keys, "_slice")
         .agg(F.sum(or_zero(value)).alias("_sum"))
-        .select(*keys, "_slice", carried.alias("_carried"))
+        .select("_slice", key.alias("_key"), carried.alias("_carried"))
     )
-    total = F.col("_carried") + F.sum(or_zero(value)).over(so_far([*keys, "_slice"], order))
-    return _join_slices(sliced, offsets, keys).select(*rows.columns, total.alias(name))
+    total = F.col("_carried") + F.sum(or_zero(value)).over(so_far(["_slice", "_key"], order))
+    joined = marked.withColumn("_key", key).join(offsets, ["_slice", "_key"])
+    return joined.select(*rows.columns, total.alias(name))
 
 
 def with_row_number(
@@ -57,28 +92,6 @@ def with_row_number(
     return with_running_total(rows, name, F.lit(1), keys, order, slice_by)
 
 
-def with_previous(
-    rows: DataFrame,
-    name: str,
-    value: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-) -> DataFrame:
-    """Add ``value`` of the key's previous row in ascending ``order``; null for its first."""
-    sliced = rows.withColumn("_slice", slice_by)
-    carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    handed_on = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .select(*keys, "_slice", carried.alias("_carried"))
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    opens_slice = F.row_number().over(in_slice) == 1
-    previous = F.when(opens_slice, F.col("_carried")).otherwise(F.lag(value).over(in_slice))
-    return _join_slices(sliced, handed_on, keys).select(*rows.columns, previous.alias(name))
-
-
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], value: str) -> DataFrame:
     """Add 1 plus the number of the key's rows with a greater non-null number; ties share a rank."""
     counted = with_running_total(

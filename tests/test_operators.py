@@ -78,8 +78,9 @@ def test_sliced_windows_equal_plain_ones(readings):
     in_order, slices = Window.partitionBy("key").orderBy("place"), F.floor(F.col("place") / 37)
     numbered = ordered.with_row_number(readings, "n", ["key"], ["place"], slices)
     assert tuples(numbered) == tuples(readings.withColumn("n", F.row_number().over(in_order)))
-    paired = ordered.with_previous(readings, "p", "value", ["key"], ["place"], slices)
-    assert tuples(paired) == tuples(readings.withColumn("p", F.lag("value").over(in_order)))
+    with_nulls = readings.withColumn("value", F.when(F.col("value") > 0, F.col("value")))
+    paired = ordered.with_previous(with_nulls, "p", "value", ["key"], ["place"], slices)
+    assert tuples(paired) == tuples(with_nulls.withColumn("p", F.lag("value").over(in_order)))
 
 
 def test_ranks_equal_the_window_function(readings):
