@@ -192,12 +192,16 @@ def stream_builds(
 
 
 def stream_events(
-    spark: SparkSession, inbox: str, warehouse: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    warehouse: str,
+    every: str | None = None,
+    memory_days: int | None = None,
 ) -> None:
     """Deduplicate, count and sessionize arriving tracker events, once or at an interval."""
     events, table = read_arrivals(spark, inbox, "web_events"), Warehouse(spark, warehouse).table
     queries = [
-        deliver_once(events, table("delivered_events"), every),
+        deliver_once(events, table("delivered_events"), every, memory_days),
         *monitor_events(events, table("event_counts"), table("event_errors"), every),
         sketch_visitors(events, table("visitor_sketches"), every),
         track_sessions(events, table("gap_sessions", "ended_month"), every),

@@ -6,11 +6,10 @@ pass and no shuffle. Documents of a known shape are read with ``functions.payloa
 
 import json
 import sys
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NODE_COLUMNS = "path string, value_type string, number double, text string"
 INTEGER_COLUMNS = "path string, section string, subsection string, value bigint"
 BIGINT_RANGE = range(-(2**63), 2**63)
+ROWS_PER_BATCH = 20_000
 
 Walker = Callable[[Any], Iterator[tuple]]
 
@@ -95,20 +95,29 @@ def _expand(rows: DataFrame, column: str, walk: Walker, added: str, parse_int: t
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = json.JSONDecoder(parse_int=parse_int, parse_constant=_reject_constant)
         for batch in batches:
-            found, counts = [], []
-            for text in batch[column].to_pylist():
-                before = len(found)
-                found.extend(walk(_decoded(decoder, text)))
-                counts.append(len(found) - before)
-            if found:
-                owners = pa.array(np.repeat(np.arange(len(batch)), counts))
-                repeated = [batch[name].take(owners) for name in kept.names]
+            documents = (_decoded(decoder, text) for text in batch[column].to_pylist())
+            for owners, found in _in_chunks(map(walk, documents)):
+                places = pa.array(owners)
+                repeated = [batch[name].take(places) for name in kept.names]
                 new = [_to_arrow([row[i] for row in found], t) for i, t in enumerate(arrow_types)]
                 yield pa.RecordBatch.from_arrays(repeated + new, schema.names)
 
     return rows.mapInArrow(expand, schema)
 
 
+def _in_chunks(walks: Iterable[Iterator[tuple]]) -> Iterator[tuple[list[int], list[tuple]]]:
+    """The rows of all walks with the number of their document, in lists of bounded length."""
+    owners, found = [], []
+    for number, walk in enumerate(walks):
+        found.extend(walk)
+        owners.extend([number] * (len(found) - len(owners)))
+        if len(found) >= ROWS_PER_BATCH:
+            yield owners, found
+            owners, found = [], []
+    if found:
+        yield owners, found
+
+
 def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON.")
 

@@ -17,19 +17,27 @@ from martwright.staging import tracker
 from martwright.streaming.arrivals import feed_table
 
 
-def deliver_once(events: DataFrame, delivered: Table, every: str | None = None) -> StreamingQuery:
+def deliver_once(
+    events: DataFrame, delivered: Table, every: str | None = None, memory_days: int | None = None
+) -> StreamingQuery:
     """Append each event id's first delivery, and suppress all later ones.
 
     Copies can arrive many weeks apart, so a watermark would either let them through or drop late
     first deliveries. Each batch is checked against the table's id column instead. The batch's ids
     go to the stored ones, which need not be shuffled while batches are small.
+
+    If the collector guarantees that copies land at most ``memory_days`` apart, older files are
+    skipped, and a batch's cost no longer grows with the table.
     """
 
     def append_unseen(batch: DataFrame, progress: Progress) -> None:
         first = first_per_key(batch, ["event_id"], ["uploaded_at", "collector_tstamp"])
         if delivered.exists():
-            seen = delivered.read().join(first, "event_id", "left_semi")
-            first = first.join(seen, "event_id", "left_anti")
+            stored = delivered.read()
+            if memory_days is not None:
+                oldest = F.timestamp_add("DAY", F.lit(-memory_days), F.min("uploaded_at"))
+                stored = stored.where(F.col("uploaded_at") >= batch.agg(oldest).scalar())
+            first = first.join(stored.join(first, "event_id", "left_semi"), "event_id", "left_anti")
         delivered.append(first, progress)
 
     return feed_table(events, delivered, append_unseen, every)

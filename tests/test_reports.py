@@ -15,6 +15,7 @@ from martwright.namespaces.membership import effective_access
 from martwright.namespaces.quota import storage_usage
 from martwright.people.headcount import rolling_headcount
 from martwright.people.hiring import funnel_stages, scorecard
+from martwright.people.org_chart import management_chains
 from martwright.people.promotions import promotion_rates
 from martwright.revenue.movement import GRAINS, arr_delta_parent_month
 from martwright.sales.accounts import account_years
@@ -184,6 +185,18 @@ def test_promotions_count_for_twelve_months_and_employees_once():
     ]
 
 
+def test_management_levels_are_counted_from_the_top():
+    employees = frame(
+        "employee_id int, manager_id int, role_name string",
+        *[(1, None, "chief"), (2, 1, "lead"), (3, 2, "rep"), (4, 4, "own manager")],
+    )
+    assert tuples(management_chains(employees, levels=2)) == [
+        (1, "chief", 0, None, None),
+        (2, "lead", 1, "chief", None),
+        (3, "rep", 2, "chief", "lead"),
+    ]
+
+
 def test_returning_to_a_hiring_stage_does_not_count_again():
     entries = [("Screen", 1), ("Interview", 3), ("Screen", 4), ("Hired", 10)]
     events = frame(

@@ -11,7 +11,7 @@ from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import current_rows
 from martwright.streaming.arrivals import feed_table, read_arrivals
-from martwright.streaming.events import daily_counts, rolling_visitors
+from martwright.streaming.events import daily_counts, deliver_once, rolling_visitors
 from martwright.streaming.sessions import join_pieces, session_pieces
 from tests.agreement import run_sql
 from tests.tables import raw, tuples
@@ -41,6 +41,17 @@ def test_each_event_is_delivered_once_with_its_first_upload(streamed, events):
     assert delivered.exceptAll(events).isEmpty()
 
 
+def test_a_limited_memory_suppresses_only_copies_within_it(spark, warehouse, tmp_path):
+    inbox, delivered = str(tmp_path / "inbox"), warehouse.table("delivered")
+    uploads = [NEW_YEAR + timedelta(days=days) for days in (0, 7, 20)]
+    for uploaded_at in uploads:
+        copy = raw("web_events", {"event_id": "e", "uploaded_at": uploaded_at})
+        copy.write.mode("append").parquet(inbox)
+        arrivals = read_arrivals(spark, inbox, "web_events")
+        deliver_once(arrivals, delivered, memory_days=7).awaitTermination()
+    assert tuples(delivered.read(), "uploaded_at") == [(uploads[0],), (uploads[2],)]
+
+
 def test_daily_counts_and_errors_account_for_every_delivery(streamed, events):
     counts = streamed.table("event_counts").read()
     assert tuples(counts) == tuples(daily_counts(events))
