@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of
+from martwright.functions.payloads import evaluated_once
 from martwright.functions.rules import first_match
 from martwright.functions.text import full_match, url_parameter
 from martwright.operators.joins import lookup
@@ -37,8 +38,8 @@ def channel_credit(events: DataFrame) -> DataFrame:
 
     Touches are counted per channel first, so a window holds at most one row per channel.
     """
-    is_purchase = full_match("page_urlpath", SUCCESS_PATH)
-    columns = ["domain_userid", channel().alias("channel"), is_purchase.alias("is_purchase")]
+    is_purchase = full_match("page_urlpath", SUCCESS_PATH).alias("is_purchase")
+    columns = ["domain_userid", evaluated_once(channel()).alias("channel"), is_purchase]
     views = trusted_events(events, F.col("event_type") == "page_view", columns)
     relevant = materialize(views.where(F.col("is_purchase") | F.col("channel").isNotNull()))
     purchases = relevant.where("is_purchase").groupBy("domain_userid")

@@ -11,6 +11,7 @@ from martwright.functions.dates import month_of, month_start
 from martwright.namespaces.subscriptions import NAMESPACE_MONTH, hosted_subscription_months
 from martwright.operators.joins import lookup
 from martwright.plans.namespace_counters import COUNTERS, counter_values, mondays
+from martwright.session import materialize
 from martwright.sources.raw import RawTables
 
 
@@ -18,8 +19,10 @@ def month_end_counters(raw: RawTables, first: date, last: date) -> DataFrame:
     """One column per counter, for each namespace as of each month's last weekly report."""
     weekly = {month_start(day): day for day in mondays(first, month_start(last, 1))}
     report_dates = [day for month, day in weekly.items() if month <= last]
+    sources = {counter.source for counter in COUNTERS.values()}
+    rows = {source: materialize(source(raw)) for source in sources}
     values = [
-        counter_values(counter.source(raw), counter, report_dates).withColumn("name", F.lit(name))
+        counter_values(rows[counter.source], counter, report_dates).withColumn("name", F.lit(name))
         for name, counter in COUNTERS.items()
     ]
     return (

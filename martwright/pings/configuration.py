@@ -11,6 +11,7 @@ from martwright.functions.numbers import or_zero
 from martwright.functions.payloads import evaluated_once, integer_at, parse_payload
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.periods import value_periods
+from martwright.session import on_all_cores
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import delivered_once
@@ -92,12 +93,15 @@ def topology_services(pings: DataFrame) -> DataFrame:
     """One row per ping, node and service; nodes without services and pings without nodes stay."""
     nodes = F.try_variant_get("document", "$.topology.nodes", "array<variant>")
     services = F.try_variant_get("node", "$.services", "array<string>")
-    return (
-        delivered_once(pings)
-        .withColumn("document", evaluated_once(parse_payload("payload")))
+    # Only the node lists, and not whole payloads, are shuffled to drop repeated pings.
+    topologies = (
+        pings.withColumn("document", evaluated_once(parse_payload("payload")))
         .where(F.col("document").isNotNull())
-        .select(F.col("id").alias("ping_id"), nodes.alias("nodes"))
-        .withColumn("node_count", or_zero(F.array_size("nodes")))
+        .select("id", nodes.alias("nodes"))
+    )
+    return (
+        delivered_once(topologies)
+        .withColumns({"ping_id": F.col("id"), "node_count": or_zero(F.array_size("nodes"))})
         .select("ping_id", "node_count", F.posexplode_outer("nodes").alias("node_index", "node"))
         .withColumn("cpus", integer_at("node", "$.cpus").try_cast("int"))
         .select("*", F.posexplode_outer(services).alias("service_index", "service_name"))
@@ -122,4 +126,4 @@ def ping_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_topology_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the services that run on each node of each ping's installation."""
-    return topology_services(RawTables(spark, data_dir)["usage_pings"])
+    return topology_services(on_all_cores(RawTables(spark, data_dir)["usage_pings"]))

@@ -23,7 +23,7 @@ from martwright.session import materialize, on_all_cores
 from martwright.sources.raw import RawTables
 from martwright.staging import billing
 from martwright.staging.application import delivered_once
-from martwright.staging.pings import PING_ORDER, licensed_pings
+from martwright.staging.pings import MONTHLY_STAGE_USAGE, PING_ORDER, licensed_pings
 
 # Column name: the payload's counter.
 HEALTH_METRICS = {
@@ -104,7 +104,7 @@ def health_metrics(pings: DataFrame, charges: DataFrame, first: date, last: date
 def account_metrics(pings: DataFrame, charges: DataFrame) -> DataFrame:
     """Per account, month and 28-day metric ``path`` in use: its ``stage`` and latest ``value``."""
     metrics = (
-        integer_leaves(licensed_pings(pings), "payload", ["usage_by_stage_monthly"])
+        integer_leaves(licensed_pings(pings), "payload", [MONTHLY_STAGE_USAGE])
         .withColumnRenamed("subsection", "stage")
         .where((F.col("value") > 0) & F.col("stage").isNotNull())
     )

@@ -14,7 +14,7 @@ from martwright.operators.joins import lookup
 from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.staging import billing
-from martwright.staging.pings import INSTALLATION, monthly_pings
+from martwright.staging.pings import INSTALLATION, MONTHLY_STAGE_USAGE, monthly_pings
 
 SUBSCRIPTION_MONTH = ["ping_month", "subscription_name"]
 GRAINS = ["subscriptions", "seats"]
@@ -31,17 +31,24 @@ def paying_licenses(pings: DataFrame, charges: DataFrame, as_of: date) -> DataFr
 
 
 def fleet_estimates(pings: DataFrame, licenses: DataFrame) -> DataFrame:
-    """Scale each 28-day metric by the share of paying subscriptions, or seats, that report it."""
+    """Scale each 28-day metric by the share of paying subscriptions, or seats, that report it.
+
+    Payloads are reduced to their few metrics before any join, so they are shuffled only once.
+    """
     paying = licenses.groupBy(SUBSCRIPTION_MONTH).agg(F.sum("seats").alias("seats"))
     sizes = [F.count("*").alias("subscriptions"), F.sum("seats").alias("seats")]
     fleet = paying.groupBy("ping_month").agg(*sizes).unpivot("ping_month", GRAINS, "grain", "whole")
-    paid_pings = billing.with_licensed_subscription(monthly_pings(pings), licenses, "ping_month")
-    reports = lookup(paid_pings.select(*SUBSCRIPTION_MONTH, "payload"), paying, SUBSCRIPTION_MONTH)
+    reports = (
+        monthly_pings(pings)
+        .select("ping_month", *billing.LICENSE_COLUMNS, "payload")
+        .dropna(how="all", subset=billing.LICENSE_COLUMNS)
+    )
+    metrics = integer_leaves(reports, "payload", [MONTHLY_STAGE_USAGE]).where(F.col("value") >= 0)
     reported = (
-        integer_leaves(reports, "payload", ["usage_by_stage_monthly"])
-        .where(F.col("value") >= 0)
-        .groupBy(*SUBSCRIPTION_MONTH, "seats", F.col("path").alias("metrics_path"))
+        billing.with_licensed_subscription(metrics, licenses, "ping_month")
+        .groupBy(*SUBSCRIPTION_MONTH, F.col("path").alias("metrics_path"))
         .agg(F.sum("value").alias("value"))
+        .join(paying, SUBSCRIPTION_MONTH)
         .groupBy("ping_month", "metrics_path")
         .agg(F.sum("value").alias("recorded_usage"), *sizes)
         .unpivot(["ping_month", "metrics_path", "recorded_usage"], GRAINS, "grain", "part")
@@ -62,10 +69,14 @@ def fleet_estimates(pings: DataFrame, licenses: DataFrame) -> DataFrame:
 
 def subscription_installations(pings: DataFrame, licenses: DataFrame) -> DataFrame:
     """Each paying subscription's reporting installations per month; a silent one keeps one row."""
-    paid_pings = billing.with_licensed_subscription(monthly_pings(pings), licenses, "ping_month")
-    parsed = paid_pings.withColumn("document", parse_payload("payload"))
-    users = counter_at("document", "$.active_user_count").alias("active_users")
-    senders = parsed.select(*SUBSCRIPTION_MONTH, *INSTALLATION, "app_version", users)
+    reports = (
+        monthly_pings(pings)
+        .withColumn("document", parse_payload("payload"))
+        .withColumn("active_users", counter_at("document", "$.active_user_count"))
+    )
+    senders = billing.with_licensed_subscription(reports, licenses, "ping_month").select(
+        *SUBSCRIPTION_MONTH, *INSTALLATION, "app_version", "active_users"
+    )
     paying = licenses.groupBy(SUBSCRIPTION_MONTH).agg(F.sum("seats").alias("licensed_seats"))
     # An outer join could not be split for a subscription with very many installations.
     reporting = materialize(lookup(senders, paying, SUBSCRIPTION_MONTH))

@@ -29,8 +29,8 @@ def delivered_once(rows: DataFrame) -> DataFrame:
 
 
 def comments(notes: DataFrame) -> DataFrame:
-    """The notes that people wrote, once each."""
-    return delivered_once(notes.where(~F.col("is_system")))
+    """The notes that people wrote, once each. Filters on their time still reach the scan."""
+    return notes.where(~F.col("is_system")).dropDuplicates(["id", "created_at"])
 
 
 def copy_stamp() -> Column:

@@ -12,6 +12,8 @@ INSTALLATION = ("uuid", "host_id")
 PING_ORDER = ("created_at", "id")
 # What an installation reports for a counter whose query timed out.
 TIMED_OUT = -1
+# The section of a payload with each stage's usage over the last 28 days.
+MONTHLY_STAGE_USAGE = "usage_by_stage_monthly"
 VERSION_PATTERN = r"\A([0-9]+)\.([0-9]+)"
 
 

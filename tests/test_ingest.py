@@ -172,6 +172,16 @@ def test_a_sheet_survives_loading_and_is_skipped_while_unchanged(warehouse, tmp_
         load_sheet(str(sheet), "`Other` string, `Row Id` int", table)
 
 
+def test_a_sheet_that_loses_rows_on_the_way_is_not_committed(warehouse, tmp_path, monkeypatch):
+    sheet, table = tmp_path / "sheet.csv", warehouse.table("sheet")
+    sheet.write_text("Id\n1\n2\n")
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, partition: write(rows.limit(1), partition))
+    with pytest.raises(DataTestFailure, match="has 2 rows, but 1"):
+        load_sheet(str(sheet), "Id int", table)
+    assert not table.exists()
+
+
 def test_scores_are_compared_with_their_peers_and_the_date_before(warehouse):
     earlier, latest = date(2024, 1, 1), date(2024, 1, 8)
     scores = frame(

@@ -64,6 +64,16 @@ def test_a_failure_skips_only_its_dependants_and_is_resumed(raw, warehouse):
     assert tuples(failing_models(warehouse), "model_name", "status") == [("owners", "success")]
 
 
+def test_a_second_run_and_a_full_refresh_give_the_same_counts(spark, warehouse, hostile_dir):
+    def counts(**flags):
+        run = ModelRun(ACTIVITY_MODELS, RawTables(spark, hostile_dir), warehouse, **flags)
+        return tuples(run.build(), "model_name", "status", "row_count", "failing_rows")
+
+    first = counts()
+    assert all(status == "success" and rows > 0 == failing for _, status, rows, failing in first)
+    assert first == counts() == counts(full_refresh=True, forced=True)
+
+
 def test_a_protected_model_stays_incremental_until_its_refresh_is_forced(raw, warehouse, tmp_path):
     def created_and_updated(source, day, **flags):
         ModelRun(ACTIVITY_MODELS, source, warehouse, run_at=DAYS[day], **flags).build(["builds"])
