@@ -99,7 +99,7 @@ def account_arr(charges: DataFrame, accounts: DataFrame, as_of: date) -> DataFra
 def mrr_fact(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
-    """Build the fact of revenue per charge and month that underlies all revenue reports."""
+    """Build and test the fact table of recurring revenue per charge and month."""
     fact = Warehouse(spark, warehouse).table("mrr_fact", partition_by="mrr_month")
     return publish_mrr_fact(RawTables(spark, data_dir)["subscription_charges"], fact, as_of)
 

@@ -12,7 +12,7 @@ ROWS_PER_READ = 750_000
 class Database:
     """A source for extracts. Spark pushes their time and id filters into the database.
 
-    ``keys`` names each table's numeric primary key and ``options`` holds JDBC options such as the
+    ``keys`` names each table's primary key and ``options`` holds JDBC options such as the
     user and password. ``max_connections`` protects the replica.
     """
 
@@ -29,9 +29,9 @@ class Database:
         lowest, highest = self._load(query=bounds).first()
         return self._load(dbtable=name, **self.split_options(key, lowest, highest))
 
-    def split_options(self, key: str, lowest: int | None, highest: int | None) -> dict[str, str]:
-        """The JDBC options that divide a key span into reads; none for an empty table."""
-        if lowest is None or highest is None:
+    def split_options(self, key: str, lowest: object, highest: object) -> dict[str, str]:
+        """The JDBC options that divide a key span into reads; none unless it is of integers."""
+        if not (isinstance(lowest, int) and isinstance(highest, int)):
             return {}
         reads = min((highest - lowest) // ROWS_PER_READ + 1, self.max_connections)
         return {

@@ -48,8 +48,8 @@ def trusted_events(events: DataFrame, wanted: Column, columns: Sequence[ColumnOr
     """``event_id``, ``event_at`` and ``columns`` of the ``wanted`` events that can be trusted.
 
     That takes a plausible time and an id that occurs once in the whole table: a repeated id may
-    be a second delivery or a different event. ``columns`` are computed ahead of the join, so wide
-    JSON texts are never shuffled.
+    be a second delivery or a different event. ``columns`` are computed ahead of that join, so
+    it doesn't shuffle wide JSON texts.
     """
     timed = (
         events.where(wanted)

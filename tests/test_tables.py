@@ -99,6 +99,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_database_reads_are_split_within_the_connection_limit(spark):
     database = Database(spark, "jdbc:example://replica/app", {"builds": "id"}, max_connections=4)
-    assert database.split_options("id", None, None) == {}
+    assert database.split_options("id", None, None) == database.split_options("id", "a", "z") == {}
     assert database.split_options("id", 1, 1_000_000)["numPartitions"] == "2"
     assert database.split_options("id", 1, 2**50)["numPartitions"] == "4"
