@@ -183,6 +183,12 @@ def erase(
     return erase_from_tables(tables, current, histories, spark.read.text(requests), dry_run)
 
 
+def compact(spark: SparkSession, warehouse: str, table: str) -> None:
+    """Rewrite a table that has grown by many small appends, while its own job is not running."""
+    stored = Warehouse(spark, warehouse).table(table)
+    stored.replace(stored.read(), stored.progress())
+
+
 def stream_builds(
     spark: SparkSession, inbox: str, warehouse: str, every: str | None = None
 ) -> None:
@@ -226,6 +232,7 @@ COMMANDS = (
     check_golden,
     export,
     erase,
+    compact,
     stream_builds,
     stream_events,
 )

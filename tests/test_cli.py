@@ -60,3 +60,12 @@ def test_a_changed_golden_record_fails_the_check(warehouse, tmp_path):
     for size, status in [(5, 0), (6, 1)]:
         warehouse.table("sizes").replace(frame("id int, size int", (1, size)))
         assert main([*check, "--model", "sizes"]) == status
+
+
+def test_compaction_keeps_rows_and_progress(warehouse):
+    table = warehouse.table("events")
+    for batch_id in range(3):
+        table.append(frame("id int", (batch_id,)), {"batch_id": batch_id})
+    assert main(["compact", "--warehouse", warehouse.path, "--table", "events"]) == 0
+    assert (tuples(table.read()), table.progress()) == ([(0,), (1,), (2,)], {"batch_id": 2})
+    assert len(table.current_folders()) == 1

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from martwright.commands import stream_builds, stream_events
+from martwright.equivalent_sql import equivalent_sql
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import current_rows
@@ -61,15 +62,7 @@ def test_daily_counts_and_errors_account_for_every_delivery(streamed, events):
 
 
 def test_rolling_visitors_are_exact_while_they_are_few(streamed, hostile_dir):
-    exact = run_sql(
-        """SELECT app_id, collector_tstamp::DATE + later::INT,
-            count(*), count(DISTINCT domain_userid)
-        FROM web_events, range(28) AS days(later)
-        WHERE app_id IS NOT NULL AND domain_userid IS NOT NULL
-            AND uploaded_at <= collector_tstamp + INTERVAL 60 DAY
-        GROUP BY ALL ORDER BY ALL""",
-        hostile_dir,
-    )
+    exact = run_sql(equivalent_sql(rolling_visitors), hostile_dir)
     estimated = rolling_visitors(streamed.table("visitor_sketches").read())
     assert tuples(estimated) == [tuple(row.values()) for row in exact.to_pylist()]
 
