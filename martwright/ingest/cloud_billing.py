@@ -11,6 +11,7 @@ from martwright.functions.dates import month_of, timestamp_literal
 from martwright.functions.keys import content_key
 from martwright.functions.numbers import or_zero
 from martwright.functions.text import full_match
+from martwright.operators.dimensions import add_new_members
 from martwright.session import materialize, run_each
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
@@ -63,8 +64,8 @@ def billing_lines(exports: DataFrame) -> DataFrame:
 def merge_exports(exports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the lines of exports newer than the stored ones, with their credits and labels.
 
-    The lines carry the high-water mark, so they are committed last: a run that dies earlier is
-    simply repeated.
+    Credits and labels are part of a line's key, so their tables only ever gain rows. The lines
+    carry the high-water mark and are committed last: a run that dies earlier is simply repeated.
     """
     table = warehouse.table("billing_lines", partition_by="usage_month")
     if (mark := table.greatest("exported_at")) is not None:
@@ -73,7 +74,7 @@ def merge_exports(exports: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def merge_side_table(name: str) -> None:
         entries = lines.select("line_key", "usage_month", F.inline(SIDE_TABLES[name]))
-        warehouse.table(name, partition_by="usage_month").upsert(entries, ["line_key"])
+        add_new_members(warehouse.table(name, partition_by="usage_month"), entries, "line_key")
 
     run_each(warehouse.spark, merge_side_table, SIDE_TABLES)
     return table.upsert(lines.drop(*SIDE_TABLES.values()), ["line_key"]).read()
