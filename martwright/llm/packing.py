@@ -2,7 +2,7 @@
 
 The first pass encodes each partition and stores its ids in the shared folder. Prefix sums over the
 partitions' totals then place every document in one long stream, and the second pass cuts it at
-each multiple of the sequence length. No text or id is shuffled, and only the last sequence is short.
+each multiple of the sequence length. No text is shuffled, and only the last sequence is short.
 """
 
 from functools import partial

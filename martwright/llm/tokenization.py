@@ -29,7 +29,8 @@ class Tokenizer:
         """Load a file; by default the byte-level BPE in the folder that TOKENIZER_DIR names."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("Pass a tokenizer file, or set TOKENIZER_DIR.")
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        definition = file.read_text(encoding="utf-8")
         ids = tokenizers.Tokenizer.from_str(definition).get_vocab().values()
         return cls(definition, max(ids) + 1)
 
