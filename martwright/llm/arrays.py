@@ -62,6 +62,16 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def first_occurrences(encoded: pa.DictionaryArray) -> np.ndarray:
+    """Which values occur for the first time. Dictionary codes are given in that order."""
+    return np.diff(np.maximum.accumulate(encoded.indices.to_numpy()), prepend=-1) > 0
+
+
+def is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the known ones, by a hash table."""
+    return pc.is_in(pa.array(values), pa.array(known)).to_numpy(zero_copy_only=False)
+
+
 def unpack(values: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The content of a string or binary array and its values' bounds; null is empty."""
     if isinstance(values, pa.ChunkedArray):
@@ -82,6 +92,13 @@ def pack(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, content])
 
 
+def pack_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray | pa.Array, ...]:
+    """The distinct keys and each column's values for them, packed: few rows for a shuffle."""
+    order = np.argsort(keys, kind="stable")
+    bounds = run_bounds(keys[order])
+    return keys[order[bounds[:-1]]], *(pack(column[order], bounds) for column in columns)
+
+
 def nest(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A list array of the runs of ``flat`` between ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
