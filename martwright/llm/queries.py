@@ -3,14 +3,22 @@
 Where an operator's output is bulky (texts, ids, files), these report sizes and checksums of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, date, datetime, time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_AS_OF
 from martwright.llm.decontamination import find_contamination
+from martwright.llm.language_model import score_texts, train_language_model
+from martwright.llm.near_dedup import near_duplicate_groups
 from martwright.llm.packing import pack_documents
+from martwright.llm.quality_classifier import fit_neighbours, score_quality
 from martwright.llm.quality_rules import judge_quality
+from martwright.llm.suffix_dedup import find_repeated_passages
 from martwright.llm.token_files import read_token_files, write_token_files
 from martwright.llm.tokenization import Tokenizer
+from martwright.llm.web_archive import archive_pages, list_archived_pages
 from martwright.session import scratch_path
 from martwright.sources.raw import RawTables
 
@@ -18,6 +26,27 @@ PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one fold, by the CRC-32 of its id, that isn't learnt from."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(1)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    return find_repeated_passages(RawTables(spark, data_dir)["documents"]).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(RawTables(spark, data_dir)["documents"])
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict; ``base_failed`` marks the too short or repetitive."""
     base_rules = F.lit(["n_words", "repeat_word_ratio"])
@@ -56,6 +85,22 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by its labelled neighbours; a third of the labels is held out."""
+    tables, held_out = RawTables(spark, data_dir), is_held_out(folds=3)
+    labels = tables["labels"].where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(tables["documents"], fit_neighbours(tables["documents"], labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the pages as WARC files, and list what those files hold for each."""
+    folder = scratch_path(spark, "archive")
+    archive_pages(RawTables(spark, data_dir)["pages"], folder, datetime.combine(as_of, time(), UTC))
+    return list_archived_pages(spark, folder)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     documents = RawTables(spark, data_dir)["documents"]
@@ -64,3 +109,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likelihood under a model of the corpus; a fifth of it is held out."""
+    documents, held_out = RawTables(spark, data_dir)["documents"], is_held_out(folds=5)
+    model = train_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
