@@ -1,20 +1,32 @@
 """Strict, typed access to JSON text through Spark's variant type."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName
 
+# Drawn anew by each application, so that no text can contain it.
+SENTINEL = uuid.uuid4().hex
+
 
 def parse_payload(text: ColumnOrName, schema: str = "variant") -> Column:
     """JSON text as a variant, or as a DDL type; null unless the whole text is valid.
 
-    Parts that are missing or don't fit the type are null, without affecting the others.
-    Spark's parser stops at the end of the first value and ignores whatever follows. Parsing the
-    text as an array element ahead of a sentinel makes it read to the end.
+    Parts that are missing or don't fit the type are null, without affecting the others. Of a
+    repeated key the last value counts, which this allows for the whole session.
+
+    Spark's parser stops at the end of the first value and ignores whatever follows. So the text is
+    parsed ahead of a sentinel, and is one whole value only if that sentinel comes out second.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.try_element_at(enclosed.try_cast(f"array<{schema}>"), F.lit(-2))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
+
+    def first_of_two(pair: Column) -> Column:
+        return F.when(text_at(pair, "$[1]") == SENTINEL, F.try_variant_get(pair, "$[0]", schema))
+
+    return F.transform(F.array(enclosed), first_of_two)[0]
 
 
 def is_broken_json(text: ColumnOrName, parsed: ColumnOrName | None = None) -> Column:

@@ -7,7 +7,9 @@ pass and no shuffle. Documents of a known shape are read with ``functions.payloa
 import json
 import sys
 from collections.abc import Callable, Collection, Iterable, Iterator
+from copy import copy
 from functools import partial
+from json.scanner import py_make_scanner
 from typing import Any
 
 import pyarrow as pa
@@ -83,7 +85,7 @@ def _integers(sections: Collection[str] | None, document: Any) -> Iterator[tuple
             if type(child) is int and child in BIGINT_RANGE:
                 yield prefix + key, section, subsection, child
             elif type(child) is dict:
-                pending.append((f"{prefix}{key}.", (*keys, key), child))
+                pending.append((f"{prefix}{key}.", (*keys, key)[:2], child))
 
 
 def _expand(rows: DataFrame, column: str, walk: Walker, added: str, parse_int: type) -> DataFrame:
@@ -124,11 +126,25 @@ def _reject_constant(name: str) -> None:
 
 def _decoded(decoder: json.JSONDecoder, text: str | None) -> Any:
     try:
-        return decoder.decode(text) if text else None
-    except (ValueError, RecursionError):
+        return _decode_at_any_depth(decoder, text) if text else None
+    except ValueError:
         return None
 
 
+def _decode_at_any_depth(decoder: json.JSONDecoder, text: str) -> Any:
+    """The C scanner is bound by the machine's stack; the Python one only by a limit we can lift."""
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        patient, limit = copy(decoder), sys.getrecursionlimit()
+        patient.scan_once = py_make_scanner(patient)
+        sys.setrecursionlimit(limit + 2 * len(text))
+        try:
+            return patient.decode(text)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def _to_arrow(values: list, arrow_type: pa.DataType) -> pa.Array:
     try:
         return pa.array(values, arrow_type)

@@ -125,8 +125,10 @@ def test_url_parameters_match_by_their_whole_name():
 def test_json_is_valid_only_if_all_of_it_is():
     # Deliberately broken texts, made up for the test.
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1}{"a": 1}', "{'a': 1}", " "]
-    found = of_texts(payloads.is_broken_json("x"), *broken, '{"a": 1}', "null", "", None)
-    assert found == [True] * len(broken) + [False] * 4
+    broken += ['{"a":1},{"a":2}', "1,2", '{"a":1},0] junk', "1]", '"', "1,"]
+    sound = ['{"a": 1}', '{"a": 1, "a": 2}', "[1, 2]", "null", "", None]
+    found = of_texts(payloads.is_broken_json("x"), *broken, *sound)
+    assert found == [True] * len(broken) + [False] * len(sound)
 
 
 def test_counters_are_non_negative_json_integers():

@@ -193,6 +193,13 @@ def test_documents_of_any_depth_and_shape_are_flattened():
     assert tuples(integer_leaves(documents, "text")) == [(0, ".".join("k" * 300), "k", "k", 1)]
 
 
+def test_a_document_too_deep_for_the_machines_stack_is_still_valid():
+    deep = '{"k":' * 20_000 + "1" + "}" * 20_000
+    # The second is deliberately cut off.
+    documents = frame("id int, text string", (1, deep), (2, deep[:-1]))
+    assert tuples(integer_leaves(documents, "text")) == [(1, ".".join("k" * 20_000), "k", "k", 1)]
+
+
 def test_fitted_polynomials_equal_numpy(dice):
     points = [("k", dice.uniform(-1, 1), dice.gauss(0, 1)) for _ in range(50)]
     rows = frame("key string, x double, y double", *points, ("k", 0.0, None))
