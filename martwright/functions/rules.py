@@ -1,8 +1,6 @@
 """Classification by ordered rules, bands and code tables that callers supply as data."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import Column
@@ -32,8 +30,10 @@ def is_true(condition: ColumnOrName) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether at least one condition holds."""
-    return reduce(or_, conditions, F.lit(False))
+    """Whether at least one condition holds. The tree is balanced, so there may be thousands."""
+    listed = list(conditions) or [F.lit(False)]
+    half = len(listed) // 2
+    return any_of(listed[:half]) | any_of(listed[half:]) if half else listed[0]
 
 
 def band_below(value: ColumnOrName, bands: Mapping[int, Any], above: Any) -> Column:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_of
+from martwright.functions.dates import hour_number, month_of
+from martwright.functions.numbers import ratio
 from martwright.functions.payloads import evaluated_once
-from martwright.functions.rules import first_match
+from martwright.functions.rules import first_match, is_true
 from martwright.functions.text import full_match, url_parameter
-from martwright.operators.joins import lookup
+from martwright.operators.ordered import with_running_total
 from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.staging.tracker import trusted_events
@@ -15,6 +16,7 @@ from martwright.web.funnels import SUCCESS_PATH
 
 # Channels by a pattern for the lower-cased utm_source of a campaign link.
 CAMPAIGN_CHANNELS = {"Paid Search": "search", "Email": "letter|mail", "Partner": "partner"}
+DIRECT_CHANNEL = "Direct"
 OWN_HOSTS = r"(.*\.)?example\.com|"
 
 
@@ -33,30 +35,50 @@ def channel() -> Column:
     )
 
 
+def _journeys(events: DataFrame) -> DataFrame:
+    """The touches and purchases, each with its ``visitor`` and that one's earlier purchases."""
+    is_purchase = is_true(full_match("page_urlpath", SUCCESS_PATH)).alias("is_purchase")
+    visitor = F.struct("domain_userid", F.when(F.isnull("domain_userid"), F.col("event_id")))
+    columns = [visitor.alias("visitor"), evaluated_once(channel()).alias("channel"), is_purchase]
+    views = trusted_events(events, F.col("event_type") == "page_view", columns)
+    relevant = materialize(views.where(F.col("is_purchase") | F.col("channel").isNotNull()))
+    bought, order = F.col("is_purchase").cast("int"), ["event_at", "is_purchase", "event_id"]
+    counted = with_running_total(
+        relevant, "purchases", bought, ["visitor"], order, hour_number("event_at")
+    )
+    return counted.withColumn("journey", F.col("purchases") - bought)
+
+
 def channel_credit(events: DataFrame) -> DataFrame:
-    """Credit each visitor's first purchase to the touches before it: first, last, and equally.
+    """Credit every purchase to the visitor's touches since the last one: first, last, and equally.
 
-    Touches are counted per channel first, so a window holds at most one row per channel.
+    A purchase without a touch is Direct, so each model's credits add up to all purchases. Views
+    without a cookie stand alone. Touches are counted per channel before any window sees them.
     """
-    is_purchase = full_match("page_urlpath", SUCCESS_PATH).alias("is_purchase")
-    columns = ["domain_userid", evaluated_once(channel()).alias("channel"), is_purchase]
-    views = trusted_events(events, F.col("event_type") == "page_view", columns)
-    relevant = materialize(views.where(F.col("is_purchase") | F.col("channel").isNotNull()))
-    purchases = relevant.where("is_purchase").groupBy("domain_userid")
-    buyers = purchases.agg(F.min("event_at").alias("bought_at"))
-    touch, visitor = F.struct("event_at", "event_id"), Window.partitionBy("domain_userid")
+    touch, journey = F.struct("event_at", "event_id"), Window.partitionBy("visitor", "journey")
+    whole = {
+        "bought_at": F.max("bought_at").over(journey),
+        "all_touches": F.sum("touches").over(journey),
+    }
     credits = {
-        "first_touch_purchases": (F.col("first") == F.min("first").over(visitor)).cast("int"),
-        "last_touch_purchases": (F.col("last") == F.max("last").over(visitor)).cast("int"),
-        "linear_purchases": F.col("touches") / F.sum("touches").over(visitor),
+        "first_touch_purchases": (F.col("first") == F.min("first").over(journey)).cast("int"),
+        "last_touch_purchases": (F.col("last") == F.max("last").over(journey)).cast("int"),
+        "linear_purchases": F.coalesce(ratio("touches", "all_touches"), F.lit(1.0)),
     }
-    led_to_it = F.col("channel").isNotNull() & (F.col("event_at") <= F.col("bought_at"))
     return (
-        lookup(relevant, buyers, "domain_userid", "inner", led_to_it)
-        .groupBy("domain_userid", month_of("bought_at").alias("purchase_month"), "channel")
-        .agg(F.min(touch).alias("first"), F.max(touch).alias("last"), F.count("*").alias("touches"))
+        _journeys(events)
+        .groupBy("visitor", "journey", "channel")
+        .agg(
+            F.min(touch).alias("first"),
+            F.max(touch).alias("last"),
+            F.count("channel").alias("touches"),
+            F.max(F.when(F.col("is_purchase"), F.col("event_at"))).alias("bought_at"),
+        )
+        .withColumns(whole)
+        .where(F.isnotnull("bought_at") & (F.isnotnull("channel") | (F.col("all_touches") == 0)))
         .withColumns(credits)
-        .groupBy("purchase_month", "channel")
+        .fillna(DIRECT_CHANNEL, "channel")
+        .groupBy(month_of("bought_at").alias("purchase_month"), "channel")
         .agg(*[F.sum(name).alias(name) for name in ("touches", *credits)])
     )
 

@@ -4,6 +4,7 @@ A contact is an email address, and stands for all users who share it. Plans, tri
 subscriptions reach a contact through the top-level namespaces that those users own.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,21 +33,8 @@ from martwright.staging.application import (
 
 PLANS = (FREE_PLAN, TRIAL_PLAN, *PAID_PLANS)
 STAGES = sorted(set(GROUP_STAGES.values()))
-# Bands of elapsed days, by their last day.
-DAY_BANDS = {
-    6: "[01] 0-6 Days",
-    14: "[02] 7-14 Days",
-    21: "[03] 15-21 Days",
-    30: "[04] 22-30 Days",
-    60: "[05] 31-60 Days",
-    90: "[06] 61-90 Days",
-    120: "[07] 91-120 Days",
-    180: "[08] 121-180 Days",
-    365: "[09] 181-365 Days",
-    730: "[10] 1-2 Years",
-    1095: "[11] 2-3 Years",
-}
-LAST_DAY_BAND = "[12] 3+ Years"
+# The last days of the campaigns after a trial: follow up, offer while most still buy, win back.
+TRIAL_CAMPAIGN_DAYS = (10, 60, 400)
 
 
 def _subscriptions(charges: DataFrame, pings: DataFrame, as_of: date) -> DataFrame:
@@ -99,7 +87,13 @@ def _stage_use(builds: DataFrame, notes: DataFrame) -> DataFrame:
     )
 
 
-def _contact_measures(as_of: date) -> dict[str, Column]:
+def day_band(days: Column, last_days: Sequence[int]) -> Column:
+    """A label such as 'up to 60 days', by the least of ``last_days`` that isn't exceeded."""
+    labels = {last: f"up to {last} days" for last in sorted(last_days)}
+    return band_up_to(days, labels, f"over {max(last_days)} days")
+
+
+def _contact_measures(as_of: date, trial_bands: Sequence[int]) -> dict[str, Column]:
     """Aggregates over a contact's users, namespaces and stages."""
 
     def days_since(moment: Column) -> Column:
@@ -119,7 +113,7 @@ def _contact_measures(as_of: date) -> dict[str, Column]:
         **{f"owns_{plan}_plan": ever(F.col("plan_name") == plan) for plan in PLANS},
         "first_trial_date": F.min("first_trial_day"),
         "days_since_trial": since_trial,
-        "days_since_trial_band": band_up_to(since_trial, DAY_BANDS, LAST_DAY_BAND),
+        "days_since_trial_band": day_band(since_trial, trial_bands),
         "paid_subscriptions": or_zero(F.sum("subscriptions")),
         "arr": money(or_zero(F.sum("arr"))),
         "days_since_subscription": days_since(F.min("subscribed_on")),
@@ -133,7 +127,7 @@ def _contact_measures(as_of: date) -> dict[str, Column]:
     }
 
 
-def contact_mart(raw: RawTables, as_of: date) -> DataFrame:
+def contact_mart(raw: RawTables, as_of: date, trial_bands: Sequence[int]) -> DataFrame:
     """One row per address of a user who isn't barred, described by the newest such user."""
     users = current_rows(raw["app_users"])
     is_barred = is_true(F.col("user_state").isin(*BARRED_STATES))
@@ -144,16 +138,20 @@ def contact_mart(raw: RawTables, as_of: date) -> DataFrame:
     )
     # Facts are the left side, so that the namespaces of a user who owns very many can be split.
     owned = lookup(facts, people.select("user_id", "contact_email"), "user_id", "inner")
+    measures = _contact_measures(as_of, trial_bands)
     return (
         people.unionByName(owned.drop("user_id"), allowMissingColumns=True)
         .groupBy("contact_email")
-        .agg(*[measure.alias(name) for name, measure in _contact_measures(as_of).items()])
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select("*", *contact_classes(), is_mailable().alias("is_mailable"))
     )
 
 
 def marketing_contact_mart(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    trial_bands: Sequence[int] = TRIAL_CAMPAIGN_DAYS,
 ) -> DataFrame:
     """Give marketing one wide row per contact: plans, trials, subscriptions, stages, milestones."""
-    return contact_mart(RawTables(spark, data_dir), as_of)
+    return contact_mart(RawTables(spark, data_dir), as_of, trial_bands)

@@ -11,17 +11,27 @@ WITH trusted AS (
             WHEN '.' || refr_urlhost ILIKE '%.example.com' THEN NULL
             WHEN refr_urlhost ILIKE 'search.%' THEN 'Organic Search'
             WHEN refr_urlhost <> '' THEN 'Referral' END AS channel,
-        min(event_at) FILTER (regexp_full_match(
-            page_urlpath, '/subscriptions/[a-zA-Z0-9-]+/success/create_subscription'
-        )) OVER (PARTITION BY domain_userid) AS bought_at
-    FROM trusted WHERE event_type = 'page_view' AND domain_userid IS NOT NULL
+        regexp_full_match(page_urlpath, '/subscriptions/[a-zA-Z0-9-]+/success/create_subscription')
+            IS TRUE AS is_purchase
+    FROM trusted WHERE event_type = 'page_view'
+), purchases AS (
+    SELECT event_id AS purchase_id, domain_userid AS buyer, event_at AS bought_at
+    FROM views WHERE is_purchase
 ), touches AS (
-    SELECT *, count(*) OVER (PARTITION BY domain_userid) AS all_touches,
-        row_number() OVER (PARTITION BY domain_userid ORDER BY event_at, event_id) AS place
-    FROM views WHERE channel IS NOT NULL AND event_at <= bought_at
+    SELECT event_id, event_at, channel, purchase_id
+    FROM views JOIN purchases ON buyer = domain_userid AND event_at <= bought_at
+    WHERE channel IS NOT NULL AND NOT is_purchase
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY bought_at, purchase_id) = 1
+    UNION ALL
+    SELECT event_id, event_at, channel, event_id FROM views WHERE channel IS NOT NULL AND is_purchase
+), credited AS (
+    SELECT *, count(*) OVER (PARTITION BY purchase_id) AS shares,
+        row_number() OVER (PARTITION BY purchase_id ORDER BY event_at, event_id) AS place
+    FROM purchases LEFT JOIN touches USING (purchase_id)
 )
-SELECT date_trunc('month', bought_at)::DATE AS purchase_month, channel, count(*) AS touches,
+SELECT date_trunc('month', bought_at)::DATE AS purchase_month,
+    coalesce(channel, 'Direct') AS channel, count(event_id) AS touches,
     count(*) FILTER (place = 1) AS first_touch_purchases,
-    count(*) FILTER (place = all_touches) AS last_touch_purchases,
-    sum(1 / all_touches) AS linear_purchases
-FROM touches GROUP BY ALL
+    count(*) FILTER (place = shares) AS last_touch_purchases,
+    sum(1 / shares) AS linear_purchases
+FROM credited GROUP BY ALL

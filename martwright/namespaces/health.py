@@ -1,5 +1,6 @@
 """Usage of the hosted subscriptions, for the people who look after those customers."""
 
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
 
@@ -9,24 +10,42 @@ from pyspark.sql import functions as F
 from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import month_of, month_start
 from martwright.namespaces.subscriptions import NAMESPACE_MONTH, hosted_subscription_months
+from martwright.operators.dedupe import latest_per_key
+from martwright.operators.hierarchy import trace_to_root
 from martwright.operators.joins import lookup
 from martwright.plans.namespace_counters import COUNTERS, counter_values, mondays
 from martwright.session import materialize
 from martwright.sources.raw import RawTables
 
 
-def month_end_counters(raw: RawTables, first: date, last: date) -> DataFrame:
-    """One column per counter, for each namespace as of each month's last weekly report."""
+def covering_namespaces(copies: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """Each ``namespace_id`` with each of the one-column table ``subscribed`` at or above it.
+
+    Namespaces lie where they were last seen, so the history of moved and deleted ones still counts.
+    """
+    payers = subscribed.toDF("covered_by").distinct()
+    last_seen = latest_per_key(copies, ["id"], ["_uploaded_at"])
+    above = trace_to_root(last_seen, "id", "parent_id", F.col("parent_id")).select(
+        F.col("id").alias("namespace_id"), F.explode("path").alias("covered_by")
+    )
+    itself = payers.select("covered_by", "covered_by")
+    return lookup(above, payers, "covered_by", "left_semi").union(itself)
+
+
+def month_end_counters(
+    usage: Mapping[Callable, DataFrame], covering: DataFrame, first: date, last: date
+) -> DataFrame:
+    """One column per counter, for each covering namespace as of each month's last weekly report."""
     weekly = {month_start(day): day for day in mondays(first, month_start(last, 1))}
     report_dates = [day for month, day in weekly.items() if month <= last]
-    sources = {counter.source for counter in COUNTERS.values()}
-    rows = {source: materialize(source(raw)) for source in sources}
-    values = [
-        counter_values(rows[counter.source], counter, report_dates).withColumn("name", F.lit(name))
-        for name, counter in COUNTERS.items()
-    ]
+
+    def values_of(name: str) -> DataFrame:
+        covered = lookup(usage[COUNTERS[name].source], covering, "namespace_id", "inner")
+        rows = covered.withColumn("namespace_id", F.col("covered_by"))
+        return counter_values(rows, COUNTERS[name], report_dates).withColumn("name", F.lit(name))
+
     return (
-        reduce(DataFrame.union, values)
+        reduce(DataFrame.union, map(values_of, COUNTERS))
         .groupBy(month_of("ping_date").alias("snapshot_month"), "namespace_id")
         .pivot("name", list(COUNTERS))
         .sum("counter_value")
@@ -34,12 +53,20 @@ def month_end_counters(raw: RawTables, first: date, last: date) -> DataFrame:
 
 
 def hosted_subscription_health(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, months: int = 12
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Give each hosted subscription one wide row per month with its namespace's counters."""
-    raw = RawTables(spark, data_dir)
-    first, last = month_start(as_of, -months), month_start(as_of, -1)
-    subscriptions = hosted_subscription_months(raw["subscription_charges"], first, last)
+    """Give each hosted subscription a row per month with the usage of its namespace and subgroups.
+
+    All closed months are covered, from the first with any recorded usage.
+    """
+    raw, last = RawTables(spark, data_dir), month_start(as_of, -1)
+    sources = {counter.source for counter in COUNTERS.values()}
+    usage = {source: materialize(source(raw)) for source in sources}
+    beginnings = [rows.agg(month_of(F.min("created_at"))).first()[0] for rows in usage.values()]
+    first = min(filter(None, [*beginnings, last]))
+    charges = raw["subscription_charges"]
+    covering = covering_namespaces(raw["namespace_copies"], charges.select("namespace_id"))
+    counters = month_end_counters(usage, materialize(covering), first, last)
+    subscriptions = hosted_subscription_months(charges, first, last)
     assigned = subscriptions.dropna(subset="namespace_id").drop("subscription_version")
-    counters = month_end_counters(raw, first, last)
     return lookup(assigned, counters, NAMESPACE_MONTH).fillna(0, subset=list(COUNTERS))

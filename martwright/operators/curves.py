@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import or_zero
+
 
 def fit_polynomials(
     points: DataFrame, keys: Sequence[str], x: str, y: str, degree: int
@@ -14,7 +16,8 @@ def fit_polynomials(
     """Per key, ``point_count`` and the best polynomial's ``coefficients``, constant term first.
 
     The normal equations only need sums of powers. Spark aggregates those over any number of
-    points, and Python solves one tiny system per key.
+    points, and Python solves one tiny system per key. Points with a null don't count, and a key
+    with too few distinct ``x`` to determine a polynomial has null coefficients.
     """
 
     @F.pandas_udf("array<double>")
@@ -23,13 +26,11 @@ def fit_polynomials(
         systems = zip(power_sums, moments)
         return pd.Series([np.linalg.lstsq(sums[exponents], right)[0] for sums, right in systems])
 
-    power_sums = F.array(*[F.sum(F.pow(x, F.lit(n))) for n in range(2 * degree + 1)])
-    moments = F.array(*[F.sum(F.pow(x, F.lit(n)) * F.col(y)) for n in range(degree + 1)])
-    return (
-        points.dropna(subset=[x, y])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("point_count"), solve(power_sums, moments).alias("coefficients"))
-    )
+    at = F.when(F.isnotnull(y), F.col(x))
+    power_sums = F.array(*[or_zero(F.sum(at**n)) for n in range(2 * degree + 1)])
+    moments = F.array(*[or_zero(F.sum(at**n * F.col(y))) for n in range(degree + 1)])
+    fit = F.when(F.count_distinct(at) > degree, solve(power_sums, moments))
+    return points.groupBy(*keys).agg(F.count(at).alias("point_count"), fit.alias("coefficients"))
 
 
 def polynomial_at(coefficients: str, x: Column) -> Column:

@@ -106,15 +106,22 @@ def with_rank(rows: DataFrame, name: str, keys: Sequence[str], value: str) -> Da
     return lookup(rows, ranks, [*keys, value], null_safe=True)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Spark's range partitions as slices, pinned by a checkpoint because they rest on a sample."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
+def with_position(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number all rows from 1, in a unique ``order``."""
+    pinned = _in_ranges(rows.withColumn("_all", F.lit(0)), order)
+    return with_row_number(pinned, name, ["_all"], order, F.col("_range")).drop("_all", "_range")
+
+
 def with_tile(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[ColumnOrName], tiles: int
 ) -> DataFrame:
-    """Deal each key's rows, in a unique ``order``, into tiles whose sizes differ by at most one.
-
-    Slices are Spark's range partitions, pinned by a checkpoint because they rest on a sample.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    pinned = materialize(ranged)
+    """Deal each key's rows, in a unique ``order``, into tiles whose sizes differ by at most 1."""
+    pinned = _in_ranges(rows, [*keys, *order])
     numbered = with_row_number(pinned, "_number", keys, order, F.col("_range"))
     tile = F.floor((F.col("_number") - 1) * tiles / F.greatest("count", F.lit(tiles))) + 1
     return lookup(numbered, pinned.groupBy(*keys).count(), keys, null_safe=True).select(

@@ -10,7 +10,8 @@ def management_chains(employees: DataFrame, levels: int = 5) -> DataFrame:
     """The roles above each employee, from the top down, by which reports can be rolled up.
 
     ``employees`` has ``employee_id``, ``manager_id`` and ``role_name``. Those whose chain doesn't
-    reach someone without a manager are left out.
+    reach someone without a manager are left out. ``management_chain`` lists all roles above, at
+    any depth; the top ``levels`` also get a column each, to group by.
     """
     managers = F.col("depth") - 1
     above = F.slice("path", 1, managers)
@@ -18,5 +19,7 @@ def management_chains(employees: DataFrame, levels: int = 5) -> DataFrame:
         "employee_id",
         F.element_at("path", -1).alias("role_name"),
         managers.alias("managers_above"),
+        F.try_element_at("path", F.lit(-2)).alias("manager_role"),
+        F.array_join(above, " > ", "").alias("management_chain"),
         *[F.get(above, level).alias(f"parent_role_{level + 1}") for level in range(levels)],
     )

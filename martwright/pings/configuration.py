@@ -10,8 +10,10 @@ from martwright.functions.dates import date_of
 from martwright.functions.numbers import or_zero
 from martwright.functions.payloads import evaluated_once, integer_at, parse_payload
 from martwright.operators.dedupe import latest_per_key
+from martwright.operators.joins import lookup
+from martwright.operators.ordered import with_position
 from martwright.operators.periods import value_periods
-from martwright.session import on_all_cores
+from martwright.session import materialize, materialize_and_measure
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import delivered_once
@@ -19,7 +21,6 @@ from martwright.staging.pings import INSTALLATION, PING_ORDER
 
 # The variant types of JSON strings, booleans and integers; those beyond 64 bits become decimals.
 SETTING_TYPES = r"\A(STRING|BOOLEAN|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
-MAX_SETTING_COLUMNS = 10_000
 
 
 def _settings() -> Column:
@@ -60,33 +61,46 @@ def column_names(settings: Iterable[str]) -> dict[str, str]:
     return columns
 
 
-def widen_settings(documents: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """One column per setting found, the most common first; also returns each setting's column."""
-    maps = documents.withColumn("settings", F.parse_json("settings").cast("map<string, string>"))
-    uses = maps.select(F.explode(F.map_keys("settings")).alias("name")).groupBy("name").count()
-    found = uses.orderBy(F.desc("count"), "name").take(MAX_SETTING_COLUMNS + 1)
-    if len(found) > MAX_SETTING_COLUMNS:
-        raise ValueError(f"More than {MAX_SETTING_COLUMNS} settings don't fit into one table.")
-    columns = column_names(row["name"] for row in found)
-    values = [F.col("settings")[setting].alias(name) for setting, name in columns.items()]
-    return maps.select(*INSTALLATION, *values), columns
+def _as_maps(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("settings", F.parse_json("settings").cast("map<string, string>"))
 
 
-def settings_profile(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """How many installations have each value of each setting, null included."""
-    names = F.array(*map(F.lit, columns)).cast("array<string>")
-    values = F.array(*columns.values()).cast("array<string>")
+def settings_profile(documents: DataFrame) -> DataFrame:
+    """How many installations have each value of each setting, null included.
+
+    ``column_position`` numbers the settings from the most common one.
+    """
+    values = materialize(
+        _as_maps(documents)
+        .select(F.explode("settings").alias("setting_name", "setting_value"))
+        .groupBy("setting_name", "setting_value")
+        .agg(F.count("*").alias("installation_count"))
+    )
+    uses = values.groupBy("setting_name").agg(F.sum("installation_count").alias("uses"))
+    placed = with_position(uses, "column_position", [F.desc("uses"), "setting_name"])
+    lacking = documents.agg(F.count("*")).scalar() - F.col("uses")
+    unset = placed.withColumn("installation_count", lacking).where("installation_count > 0")
     return (
-        wide.select(F.posexplode(values).alias("place", "setting_value"))
-        .groupBy("place", "setting_value")
-        .count()
-        .select(
-            F.get(names, "place").alias("setting_name"),
-            "setting_value",
-            F.col("count").alias("installation_count"),
-            (F.col("place") + 1).alias("column_position"),
-        )
+        lookup(values, placed, "setting_name")
+        .unionByName(unset, allowMissingColumns=True)
+        .select(*values.columns, F.col("column_position").cast("int"))
+    )
+
+
+def write_wide_settings(
+    documents: DataFrame, profile: DataFrame, warehouse: Warehouse, columns_per_table: int
+) -> None:
+    """Write one column per setting. Those that don't fit go on in ``settings_wide_2`` and so on."""
+    position = F.col("column_position")
+    names, (count,) = materialize_and_measure(
+        profile.select(position, "setting_name").distinct(), F.count("*")
     )
+    for number, before in enumerate(range(0, count or 1, columns_per_table), start=1):
+        group = names.where(position.between(before + 1, before + columns_per_table)).collect()
+        columns = column_names(name for _, name in sorted(group))
+        values = [F.col("settings")[setting].alias(name) for setting, name in columns.items()]
+        table = warehouse.table(f"settings_wide_{number}" if before else "settings_wide")
+        table.replace(_as_maps(documents).select(*INSTALLATION, *values))
 
 
 def topology_services(pings: DataFrame) -> DataFrame:
@@ -110,13 +124,15 @@ def topology_services(pings: DataFrame) -> DataFrame:
 
 
 def ping_settings_wide(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, columns_per_table: int = 1000
 ) -> DataFrame:
     """Store installations' settings as JSON and as a wide table, and profile that table."""
     tables = Warehouse(spark, warehouse)
     settings = latest_settings(RawTables(spark, data_dir)["usage_pings"])
-    wide, columns = widen_settings(tables.table("settings").replace(settings).read())
-    return settings_profile(tables.table("settings_wide").replace(wide).read(), columns)
+    documents = tables.table("settings").replace(settings).read()
+    profile = materialize(settings_profile(documents))
+    write_wide_settings(documents, profile, tables, columns_per_table)
+    return profile
 
 
 def ping_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +142,4 @@ def ping_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_topology_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the services that run on each node of each ping's installation."""
-    return topology_services(on_all_cores(RawTables(spark, data_dir)["usage_pings"]))
+    return topology_services(RawTables(spark, data_dir)["usage_pings"])

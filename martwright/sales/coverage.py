@@ -29,9 +29,9 @@ UNKNOWN_GEO = "Unknown"
 OPEN_MEASURES = ("open_net_arr", "open_next_net_arr", "open_second_net_arr")
 MEASURES = (*OPEN_MEASURES, "won_net_arr")
 
-FITTED_QUARTERS, CURVE_DEGREE, FEWEST_CURVE_POINTS = 4, 4, 90
-# With almost nothing left to win, coverage is noise; and single large deals make it spike.
-LEAST_REMAINING_ARR, HIGHEST_COVERAGE = 5000, 6.0
+CURVE_DEGREE = 4
+# Every quarter ends on day 90, so one of 92 days starts on this day.
+FIRST_QUARTER_DAY = -1
 
 
 def _daily_changes(states: DataFrame) -> DataFrame:
@@ -118,32 +118,29 @@ def against_last_year(positions: DataFrame) -> DataFrame:
     )
 
 
-def typical_quarter(positions: DataFrame, as_of: date) -> DataFrame:
-    """Curves through the last closed quarters, per region and for 'All', on each quarter day.
+def typical_quarter(positions: DataFrame) -> DataFrame:
+    """Curves through all closed quarters, per region and for 'All', on each quarter day.
 
     'coverage' is the coverage that was needed on that day, and 'linearity' the share of the
-    quarter's bookings that were already in. A running quarter is judged against them.
+    quarter's bookings that were already in. A running quarter is judged against them. Every region
+    has both curves; ``fitted_value`` is null where its ``point_count`` days don't determine one.
     """
-    running_quarter = fiscal_quarter_start(F.lit(as_of))
-    since = F.add_months(running_quarter, -3 * FITTED_QUARTERS)
     cuts = (
-        positions.where(F.col("snapshot_date").between(since, F.date_sub(running_quarter, 1)))
-        .withColumn("geo", F.explode(F.array("geo", F.lit("All"))))
+        positions.withColumn("geo", F.explode(F.array("geo", F.lit("All"))))
         .groupBy("geo", "snapshot_date", "quarter_day")
         .agg(*[F.sum(name).alias(name) for name in ("open_net_arr", "won_net_arr")])
     )
-    coverage = F.least(ratio("open_net_arr", "remaining"), F.lit(HIGHEST_COVERAGE))
     observed = [
-        F.when(F.col("remaining") > LEAST_REMAINING_ARR, coverage).alias("coverage"),
+        F.when(F.col("remaining") > 0, ratio("open_net_arr", "remaining")).alias("coverage"),
         F.when(F.col("finally_won") > 0, ratio("won_net_arr", "finally_won")).alias("linearity"),
     ]
     # Days are scaled to between -1 and 1, where powers stay well conditioned.
     place = F.col("quarter_day") * 2 / NORMALISED_QUARTER_DAYS - 1
     points = _with_remaining(cuts).unpivot(["geo", place.alias("x")], observed, "curve_name", "y")
+    days = F.sequence(F.lit(FIRST_QUARTER_DAY), F.lit(NORMALISED_QUARTER_DAYS))
     return (
         fit_polynomials(points, ["geo", "curve_name"], "x", "y", CURVE_DEGREE)
-        .where(F.col("point_count") >= FEWEST_CURVE_POINTS)
-        .withColumn("quarter_day", F.explode(F.sequence(F.lit(0), F.lit(NORMALISED_QUARTER_DAYS))))
+        .withColumn("quarter_day", F.explode(days))
         .withColumn("fitted_value", polynomial_at("coefficients", place))
         .select("geo", "curve_name", "quarter_day", "fitted_value", "point_count")
     )
@@ -173,4 +170,4 @@ def sales_coverage_curves(
     """Fit each region's typical coverage and booking pace over the days of a quarter."""
     raw = RawTables(spark, data_dir)
     positions = regional_positions(raw["opportunity_versions"], raw["crm_accounts"], as_of)
-    return typical_quarter(positions, as_of)
+    return typical_quarter(positions)

@@ -71,27 +71,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_test(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[bool]]:
-    """Materialize ``rows`` and tell, from the same pass, whether any row meets each condition."""
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Materialize ``rows`` and compute small aggregates in the same pass; None may mean no rows."""
     seen = Observation()
-    counts = [F.count_if(condition).alias(str(i)) for i, condition in enumerate(conditions)]
-    stored = materialize(rows.observe(seen, *counts))
+    named = [aggregate.alias(f"measure_{place}") for place, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(seen, *named))
     found = seen.get
-    return stored, [bool(found.get(str(i))) for i in range(len(conditions))]
-
+    return stored, [found.get(f"measure_{place}") for place in range(len(aggregates))]
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
+def materialize_and_test(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[bool]]:
+    """Materialize ``rows`` and tell, from the same pass, whether any row meets each condition."""
+    stored, counts = materialize_and_measure(rows, *map(F.count_if, conditions))
+    return stored, list(map(bool, counts))
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly per-row work, such as parsing JSON.
 
-    Compressed text can fit into one input split and still take long to parse. A table whose splits
-    keep most cores busy is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:

@@ -15,7 +15,6 @@ FREE_PLAN, TRIAL_PLAN = "free", "trial"
 PAID_PLANS = ("premium", "ultimate")
 BARRED_STATES = ("blocked", "banned")
 THREAD = ("noteable_type", "noteable_id")
-MOST_PUSHED_DOWN_DAYS = 20
 
 
 def current_rows(extracts: DataFrame) -> DataFrame:
@@ -61,8 +60,6 @@ def copies_of(copies: DataFrame, days: Sequence[date]) -> DataFrame:
     Parquet checks ``endswith`` against its dictionaries, so other days' row groups are skipped.
     """
     stamps = [f"{day:%Y%m%d}" for day in days]
-    if len(stamps) > MOST_PUSHED_DOWN_DAYS:
-        return copies.where(copy_stamp().isin(stamps))
     return copies.where(any_of(map(F.col("_task_instance").endswith, stamps)))
 
 

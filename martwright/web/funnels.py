@@ -1,12 +1,16 @@
 """The self-service purchase flow, from the pricing page to the new subscription."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of
 from martwright.functions.numbers import ratio
 from martwright.functions.rules import any_of, first_match
 from martwright.functions.text import full_match
+from martwright.operators.joins import lookup
+from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.staging.application import PAID_PLANS
 from martwright.staging.tracker import trusted_events
@@ -50,24 +54,54 @@ def session_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-def step_funnel(events: DataFrame) -> DataFrame:
-    """Per month and checkout step: events, sessions, and sessions as a share of the step before."""
+def session_progress(events: DataFrame) -> DataFrame:
+    """Each session that entered the checkout: when it ``started_at``, and its ``steps_reached``.
+
+    A step is reached by its first event that isn't before the reaching of the previous step.
+    """
     step_number = first_match(
         ((F.col("se_action") == action) & (F.col("se_label") == label), number)
         for number, (action, label) in enumerate(CHECKOUT_STEPS.values(), start=1)
     )
     in_checkout = (F.col("event_type") == "struct") & (F.col("se_category") == CHECKOUT_CATEGORY)
-    columns = ["domain_sessionid", step_number.alias("step_number")]
-    step_before = Window.partitionBy("event_month").orderBy("step_number").rangeBetween(-1, -1)
+    wanted = in_checkout & step_number.isNotNull() & F.col("domain_sessionid").isNotNull()
+    columns = ["domain_sessionid", step_number.alias("step")]
+    steps = materialize(trusted_events(events, wanted, columns))
+    progress = (
+        steps.where("step = 1")
+        .groupBy("domain_sessionid")
+        .agg(F.min("event_at").alias("started_at"))
+        .withColumns({"reached_at": F.col("started_at"), "steps_reached": F.lit(1)})
+    )
+    reached = [progress]
+    for number in range(2, len(CHECKOUT_STEPS) + 1):
+        follows = (F.col("step") == number) & (F.col("event_at") >= F.col("reached_at"))
+        reached.append(
+            lookup(steps, reached[-1], "domain_sessionid", "inner", follows)
+            .groupBy("domain_sessionid", "started_at")
+            .agg(F.min("event_at").alias("reached_at"), F.lit(number).alias("steps_reached"))
+        )
+    sessions = reduce(DataFrame.union, reached).groupBy("domain_sessionid", "started_at")
+    return sessions.agg(F.max("steps_reached").alias("steps_reached"))
+
+
+def step_funnel(events: DataFrame) -> DataFrame:
+    """Of the sessions that entered the checkout in a month, how many reached each step in order.
+
+    ``lost_sessions`` got no further than the step before, and ``conversion`` is the share that did.
+    """
+    step, furthest = F.col("step_number"), F.col("steps_reached")
+    arrived, came_close = F.count_if(furthest >= step), F.count_if(furthest >= step - 1)
     return (
-        trusted_events(events, in_checkout & step_number.isNotNull(), columns)
-        .groupBy(month_of("event_at").alias("event_month"), "step_number")
+        session_progress(events)
+        .select("*", F.posexplode(F.lit(list(CHECKOUT_STEPS))).alias("place", "step_name"))
+        .withColumn("step_number", F.col("place") + 1)
+        .groupBy(month_of("started_at").alias("event_month"), step, "step_name")
         .agg(
-            F.element_at(F.lit(list(CHECKOUT_STEPS)), F.col("step_number")).alias("step_name"),
-            F.count("*").alias("event_count"),
-            F.count_distinct("domain_sessionid").alias("session_count"),
+            arrived.alias("session_count"),
+            (came_close - arrived).alias("lost_sessions"),
+            F.when(step > 1, ratio(arrived, came_close)).alias("conversion"),
         )
-        .withColumn("conversion", ratio("session_count", F.max("session_count").over(step_before)))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.finance.ledger import age_receivables, balance_sheet, scheduled_revenue
 from martwright.marketing.account_matching import best_accounts, user_accounts
 from martwright.marketing.attribution import attribute_linearly, qualification_summary
-from martwright.marketing.contact_mart import marketing_contact_mart
+from martwright.marketing.contact_mart import day_band, marketing_contact_mart
 from martwright.namespaces.membership import effective_access
 from martwright.namespaces.quota import storage_usage
 from martwright.people.headcount import rolling_headcount
@@ -191,12 +191,18 @@ def test_management_levels_are_counted_from_the_top():
         *[(1, None, "chief"), (2, 1, "lead"), (3, 2, "rep"), (4, 4, "own manager")],
     )
     assert tuples(management_chains(employees, levels=2)) == [
-        (1, "chief", 0, None, None),
-        (2, "lead", 1, "chief", None),
-        (3, "rep", 2, "chief", "lead"),
+        (1, "chief", 0, None, "", None, None),
+        (2, "lead", 1, "chief", "chief", "chief", None),
+        (3, "rep", 2, "lead", "chief > lead", "chief", "lead"),
     ]
 
 
+def test_a_chain_deeper_than_the_level_columns_comes_back_whole():
+    rows = [(n, n - 1 if n else None, role) for n, role in enumerate("abcdefghijklmn")]
+    chains = management_chains(frame("employee_id int, manager_id int, role_name string", *rows))
+    assert tuples(chains)[-1] == (13, "n", 13, "m", " > ".join("abcdefghijklm"), *"abcde")
+
+
 def test_returning_to_a_hiring_stage_does_not_count_again():
     entries = [("Screen", 1), ("Interview", 3), ("Screen", 4), ("Hired", 10)]
     events = frame(
@@ -253,17 +259,34 @@ def test_subtotals_are_told_apart_from_null_groups():
     ]
 
 
-def test_coverage_curves_are_the_least_squares_fit_of_the_last_year(spark, sample_dir):
+def test_coverage_curves_are_the_least_squares_fit_of_all_closed_quarters(spark, sample_dir):
     positions = open_deals_per_quarter_day(spark, sample_dir).checkpoint()
-    days = positions.where("geo = 'AMER' AND snapshot_date >= '2023-02-01'").toPandas()
+    days = positions.where("geo = 'AMER'").toPandas()
     days = days.sort_values("snapshot_date").astype({"won_net_arr": float, "open_net_arr": float})
     remaining = days.won_net_arr.where(days.quarter_day == 90).bfill() - days.won_net_arr
-    observed = (days.open_net_arr / remaining).clip(upper=6)[remaining > 5000]
+    observed = (days.open_net_arr / remaining)[remaining > 0]
     curve = np.polyfit(days.quarter_day[observed.index], observed, 4)
 
-    fitted = typical_quarter(positions, FEB).where("geo = 'AMER' AND curve_name = 'coverage'")
+    curves = typical_quarter(positions).checkpoint()
+    assert curves.count() == (positions.select("geo").distinct().count() + 1) * 2 * 92
+    fitted = curves.where("geo = 'AMER' AND curve_name = 'coverage'")
     found = [value for _, value in tuples(fitted, "quarter_day", "fitted_value")]
-    assert found == pytest.approx(np.polyval(curve, range(91)), abs=1e-6)
+    assert found == pytest.approx(np.polyval(curve, range(-1, 91)), abs=1e-6)
+
+
+def test_a_curve_that_too_few_days_determine_is_null():
+    positions = frame(
+        "geo string, snapshot_date date, quarter_day int, open_net_arr int, won_net_arr int",
+        *[("EMEA", date(2024, 1, 29 + n), 88 + n, 5, n) for n in range(3)],
+    )
+    curves = typical_quarter(positions).where("geo = 'EMEA'").drop("geo", "quarter_day").distinct()
+    assert tuples(curves) == [("coverage", None, 2), ("linearity", None, 3)]
+
+
+def test_the_bands_of_days_since_a_trial_are_a_parameter():
+    days = frame("days int", (7,), (8,), (31,), (None,))
+    labels = [label for _, label in tuples(days.select("days", day_band(F.col("days"), [30, 7])))]
+    assert labels == [None, "up to 7 days", "up to 30 days", "over 30 days"]
 
 
 def test_an_accounts_years_hold_its_bookings_revenue_and_renewals():
@@ -309,7 +332,7 @@ def test_a_contact_sums_up_all_users_of_an_address(spark, tmp_path):
         "contact_email": "kim@firm.example",
         "it_role": "IT Decision Maker",
         "owns_premium_plan": True,
-        "days_since_trial_band": "[03] 15-21 Days",
+        "days_since_trial_band": "up to 60 days",
         "paid_subscriptions": 1,
         "arr": 1200,
         "self_managed_users": 9,
