@@ -39,7 +39,7 @@ def _license_use(pings: DataFrame, charges: DataFrame, last_month: date) -> Data
 
 
 def _model_features() -> dict[str, Column]:
-    """The models' inputs. Every frame ends at the row's own month, so none can see the outcome."""
+    """The candidate inputs. Every frame ends at the row's own month, so none sees the outcome."""
 
     def scale(amount: str | Column) -> Column:
         return F.log1p(F.greatest(amount, F.lit(0)))
@@ -55,6 +55,9 @@ def _model_features() -> dict[str, Column]:
         "log_employees": scale(F.coalesce("employee_count", "seats")),
         "log_subscriptions": scale("subscription_count"),
         "log_tenure": scale("tenure_months"),
+        "log_prior_year_arr": scale("prior_year_arr"),
+        "on_top_tier": F.col("has_ultimate"),
+        "month_growth": growth_within(1),
         "quarter_growth": growth_within(3),
         "year_growth": growth_within(12),
         "growing_months": F.sum("has_grown").over(last_year) / (F.count("*").over(last_year) + 2),
@@ -90,7 +93,8 @@ def score_accounts(
     model = Propensity(name, "account_id", list(_model_features()), label)
     examples = materialize(account_examples(raw, base_month))
     month = F.col("arr_month")
-    path = model.train(examples.where(month <= month_start(base_month, -OUTCOME_MONTHS)), warehouse)
+    known = examples.where(month <= month_start(base_month, -OUTCOME_MONTHS))
+    path = model.with_stable_features(known, "arr_month").train(known, warehouse)
     scores = model.score(examples.where(month == base_month), path, base_month, warehouse)
     return scores.select("account_id", "score", "decile", label)
 

@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.ordered import with_tile
@@ -33,6 +33,25 @@ class Propensity:
     features: Sequence[str]
     label: str
 
+    def with_stable_features(self, examples: DataFrame, day: str) -> "Propensity":
+        """Keep the features that go with the label the same way early and late in ``examples``.
+
+        The training period is split at its middle ``day``, so the choice never sees what is scored.
+        If no feature passes, as when there is little history, all stay.
+        """
+        is_late = F.col(day) > examples.agg(F.percentile_approx(day, 0.5)).scalar()
+        outcome = F.col(self.label).cast("double")
+
+        def is_stable(name: str) -> Column:
+            halves = (F.col("_is_late") == half for half in (False, True))
+            value = F.col(name).cast("double")
+            early, late = (F.covar_pop(F.when(in_half, value), outcome) for in_half in halves)
+            return early * late > 0
+
+        verdicts = examples.withColumn("_is_late", is_late).agg(*map(is_stable, self.features))
+        stable = [name for name, passed in zip(self.features, verdicts.first()) if passed]
+        return replace(self, features=stable or self.features)
+
     def train(self, examples: DataFrame, warehouse: Warehouse) -> str:
         """Fit and save the model, and return its path.
 

@@ -1,5 +1,7 @@
 """Usage segments of namespaces, found by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import or_zero
 from martwright.functions.rules import decode
 from martwright.science.scoring import new_model_path
-from martwright.session import materialize
+from martwright.session import materialize, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 from martwright.staging.application import newest_copy
@@ -18,6 +20,10 @@ SEGMENT_COUNT = 5
 # K-means can settle in a poor optimum; it is restarted while more than this is left unexplained.
 ACCEPTABLE_RESIDUAL_SHARE = 0.2
 MOST_STARTS = 12
+# K-means needs two points. Missing ones are the idle namespace, and one that no usage is nearest to.
+FILLER_COORDINATES = (0.0, -1000.0)
+
+log = logging.getLogger(__name__)
 
 
 def namespace_usage(namespaces: DataFrame, builds: DataFrame, notes: DataFrame) -> DataFrame:
@@ -49,35 +55,45 @@ def _mean(value: Column) -> Column:
     return F.sum(value * F.col("count")) / F.sum("count")
 
 
-def fit_segments(points: DataFrame) -> KMeansModel | None:
-    """The best clustering of distinct points weighted by ``count``; None for fewer than two.
+def fit_segments(points: DataFrame) -> tuple[KMeansModel, float]:
+    """The best clustering of distinct points weighted by ``count``, and the share it leaves over.
 
     Most namespaces share a few small usage figures, so there are far fewer points than namespaces.
+    Without any point, the model has one segment of idle namespaces.
     """
     variance = sum(_mean(x * x) - _mean(x) * _mean(x) for x in _coordinates())
     distinct, scatter = points.agg(F.count("*"), or_zero(variance * F.sum("count"))).first()
     if distinct < 2:
-        return None
+        fillers = [([place] * len(USAGE), 1) for place in FILLER_COORDINATES[distinct:]]
+        extra = small_frame(points.sparkSession, fillers, "features array<double>, count bigint")
+        extra = extra.withColumn("features", array_to_vector(F.col("features")))
+        points = points.select("features", "count").union(extra)
     wanted = min(distinct, SEGMENT_COUNT)
+    start = "k-means||" if distinct > SEGMENT_COUNT else "random"
     tried = []
     for seed in range(MOST_STARTS):
-        start = "k-means||" if distinct > SEGMENT_COUNT else "random"
-        model = KMeans(k=wanted, weightCol="count", initMode=start, seed=seed).fit(points)
-        missing = wanted - sum(size > 0 for size in model.summary.clusterSizes)
-        cost = model.summary.trainingCost
-        tried.append((missing, cost, seed, model))
-        if not missing and (distinct == wanted or cost <= scatter * ACCEPTABLE_RESIDUAL_SHARE):
+        model = KMeans(k=max(wanted, 2), weightCol="count", initMode=start, seed=seed).fit(points)
+        missing = max(wanted - sum(size > 0 for size in model.summary.clusterSizes), 0)
+        residual_share = model.summary.trainingCost / scatter if distinct > 1 else 0.0
+        tried.append((missing, residual_share, seed, model))
+        if not missing and residual_share <= ACCEPTABLE_RESIDUAL_SHARE:
             break
-    return min(tried)[-1]
+    _, residual_share, _, model = min(tried)
+    return model, residual_share
 
 
 def segment_namespaces(usage: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add ``segment_number``, from 1 for the lightest use; saves the model and its profile."""
+    """Add ``segment_number``, from 1 for the lightest use; saves the model and its profile.
+
+    The profile records the ``residual_share``. If no start brought it within the bound, the best
+    model is used, ``is_within_bound`` is false, and a warning is logged.
+    """
     usage = materialize(usage)
     points = materialize(_with_point(usage.groupBy(*USAGE).count()))
-    model = fit_segments(points)
-    if model is None:
-        return usage.withColumn("segment_number", F.lit(1))
+    model, residual_share = fit_segments(points)
+    is_within_bound = residual_share <= ACCEPTABLE_RESIDUAL_SHARE
+    if not is_within_bound:
+        log.warning("The segments leave %.0f%% of usage unexplained.", 100 * residual_share)
     path = new_model_path(warehouse, "namespace_segments")
     model.save(path)
     profile = materialize(
@@ -91,9 +107,14 @@ def segment_namespaces(usage: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     by_level = sorted(profile.select("usage_level", "cluster").collect())
     numbers = {cluster: number for number, (_, cluster) in enumerate(by_level, start=1)}
-    described = {"segment_number": decode("cluster", numbers), "model": F.lit(path)}
+    described = {
+        "segment_number": decode("cluster", numbers, 1),
+        "model": F.lit(path),
+        "residual_share": F.lit(residual_share),
+        "is_within_bound": F.lit(is_within_bound),
+    }
     warehouse.table("namespace_segments").replace(profile.withColumns(described))
-    segment = decode("prediction", numbers).alias("segment_number")
+    segment = decode("prediction", numbers, 1).alias("segment_number")
     return model.transform(_with_point(usage)).select(*usage.columns, segment)
 
 

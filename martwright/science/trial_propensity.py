@@ -46,6 +46,9 @@ def _activity_features() -> dict[str, Column]:
         "log_builds": F.log1p(sum_if(is_build, "count")),
         "log_trial_builds": F.log1p(sum_if(is_build & in_trial, "count")),
         "log_notes": F.log1p(sum_if(~is_build, "count")),
+        "log_trial_notes": F.log1p(sum_if(~is_build & in_trial, "count")),
+        "log_build_days": F.log1p(F.count_if(is_build)),
+        "log_note_days": F.log1p(F.count_if(~is_build)),
     }
 
 
@@ -82,7 +85,8 @@ def trial_purchase_propensity(
     features = [*_activity_features(), "paid_before"]
     model = Propensity("trial_purchase", "namespace_id", features, "is_converted")
     start = F.col("trial_start")
-    path = model.train(examples.where(start < first_start), tables)
+    earlier = examples.where(start < first_start)
+    path = model.with_stable_features(earlier, "trial_start").train(earlier, tables)
     candidates = examples.where(start.between(first_start, last_start))
     scores = model.score(candidates, path, last_start, tables)
     return scores.select("namespace_id", start, "score", "decile", "is_converted")

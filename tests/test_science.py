@@ -1,6 +1,7 @@
 """Models are judged on periods that they have not seen, and estimates against exact counts."""
 
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -96,6 +97,14 @@ def test_a_model_can_be_trained_before_any_outcome_is_known(warehouse):
     assert tuples(scores, "score", "decile") == [(pytest.approx(0.5), 1)]
 
 
+def test_a_feature_whose_signal_turns_within_the_training_period_is_dropped():
+    rows = [(day, grew, grew == day, 1, bool(grew)) for day in (0, 1) for grew in (0, 1)]
+    examples = frame("day int, steady int, turning boolean, constant int, grew boolean", *rows)
+    model = Propensity("growth", "id", ["steady", "turning", "constant"], "grew")
+    assert model.with_stable_features(examples, "day").features == ["steady"]
+    assert model.with_stable_features(examples.limit(0), "day") == model
+
+
 def test_five_segments_explain_most_of_the_usage(spark, warehouse, sample_dir):
     segmented = namespace_segmentation(spark, sample_dir, warehouse.path).toPandas()
     points = np.log1p(segmented[list(USAGE)])
@@ -115,6 +124,22 @@ def test_few_distinct_points_each_get_their_own_segment(warehouse):
     assert tuples(segmented, "segment_number") == [(1,), (1,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_one_distinct_point_or_none_still_gives_a_model_and_a_profile(warehouse, count):
+    usage = frame(", ".join(f"{name} bigint" for name in USAGE), *[(4, 1, 0)] * count)
+    assert tuples(segment_namespaces(usage, warehouse), "segment_number") == [(1,)] * count
+    assert list(Path(warehouse.path).glob("models/*/*/metadata"))
+    assert warehouse.table("namespace_segments").read().count() == min(count, 1)
+
+
+def test_segments_that_miss_the_bound_say_so(warehouse, caplog):
+    corners = frame(", ".join(f"{name} bigint" for name in USAGE), *product((0, 9), repeat=3))
+    segment_namespaces(corners, warehouse)
+    profile = warehouse.table("namespace_segments").read().first()
+    assert profile.residual_share > 0.2 and not profile.is_within_bound
+    assert "unexplained" in caplog.text
+
+
 def test_estimates_from_stored_sketches_are_close_to_exact_counts(spark, sample_dir):
     activity = user_activity(RawTables(spark, sample_dir))
     exact = activity.groupBy(F.trunc("activity_date", "month")).agg(F.count_distinct("user_id"))
