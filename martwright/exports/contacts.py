@@ -10,6 +10,7 @@ from martwright import DEFAULT_AS_OF, DEFAULT_PREVIOUS_RUN
 from martwright.exports.unload import export_window
 from martwright.functions.dates import midnight, to_epoch
 from martwright.operators.history import with_last_changed
+from martwright.operators.incremental import runs_to_replay
 from martwright.sources.csv_files import read_csv
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
@@ -19,12 +20,17 @@ TRACKED_COLUMNS = ("email", "full_name", "job_title", "user_state")
 
 
 def build_contacts(users: DataFrame, contacts: Table, built_at: datetime) -> DataFrame:
-    """Rebuild the contact table from what had landed by then, noting when each contact changed."""
+    """Rebuild the contact table from what had landed by then, noting when each contact changed.
+
+    A build for a time before the stored one's is ignored, as it would undo later changes.
+    """
+    if str(built_at) < contacts.progress().get("built_at", ""):
+        return contacts.read()
     landed = users.where(F.col("_uploaded_at") <= to_epoch(built_at))
     rows = current_rows(landed).select("id", *TRACKED_COLUMNS)
     previous = contacts.read() if contacts.exists() else None
     dated = with_last_changed(rows, previous, "id", TRACKED_COLUMNS, built_at)
-    return contacts.replace(dated).read()
+    return contacts.replace(dated, {"built_at": built_at}).read()
 
 
 def changed_contact_export(
@@ -37,7 +43,7 @@ def changed_contact_export(
     """Export the contacts that changed with the last day's builds, and return the file's rows."""
     users = RawTables(spark, data_dir)["app_users"]
     tables = Warehouse(spark, warehouse)
-    for day in [*earlier_runs, as_of]:
+    for day in [*runs_to_replay(tables.table("contacts"), earlier_runs, as_of), as_of]:
         contacts = build_contacts(users, tables.table("contacts"), midnight(day))
     window = (midnight(as_of) - timedelta(days=1), midnight(as_of))
     outbox = f"{tables.path}/outbox/contacts"

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_PREVIOUS_RUN
-from martwright.functions.dates import month_of, timestamp_literal, to_epoch
+from martwright.functions.dates import to_epoch
 from martwright.functions.rules import decode
 from martwright.functions.text import full_match, null_if_empty
+from martwright.operators.incremental import high_water_mark, id_range, increment, runs_to_replay
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
 from martwright.staging.application import current_rows
@@ -31,18 +32,15 @@ OPTION_SEPARATOR = ": "
 def merge_builds(extracts: DataFrame, builds: Table) -> None:
     """Bring the table of current builds up to date with the versions from its newest one on.
 
-    Older versions are never read, so one that lands late cannot replace a newer one. Builds stop
-    changing soon after they are created, so only the last few months' partitions are rewritten.
+    Older versions are never read, so one that lands late cannot replace a newer one. The table is
+    partitioned by ``id_range``, and only the ranges of the batch's ids are searched and rewritten.
     """
-    if (mark := builds.greatest("updated_at")) is not None:
-        extracts = extracts.where(F.col("updated_at") >= timestamp_literal(mark))
-    typed = current_rows(extracts).withColumns(
-        {
-            "failure_name": decode("failure_reason", FAILURE_NAMES),
-            "created_month": month_of("created_at"),
-        }
+    fresh = extracts.where(F.col("updated_at") >= high_water_mark(builds))
+    typed = current_rows(fresh).withColumns(
+        {"failure_name": decode("failure_reason", FAILURE_NAMES), "id_range": id_range("id")}
     )
-    builds.upsert(typed, ["id"])
+    batch = increment(typed, "id_range", "updated_at")
+    builds.upsert(batch.rows, ["id"], within=batch.partitions, progress=batch.progress)
 
 
 def _option_values(lines: str, key: str) -> Column:
@@ -86,10 +84,10 @@ def build_dedupe_merge(
     warehouse: str | None = None,
     earlier_runs: Sequence[date] = (date(2023, 12, 1), DEFAULT_PREVIOUS_RUN),
 ) -> DataFrame:
-    """Keep one current row per build, replaying ``earlier_runs`` on what had landed before them."""
+    """Keep one current row per build; a new table first replays ``earlier_runs``."""
     extracts = RawTables(spark, data_dir)["ci_builds"]
-    builds = Warehouse(spark, warehouse).table("current_builds", partition_by="created_month")
-    for day in earlier_runs:
+    builds = Warehouse(spark, warehouse).table("current_builds", partition_by="id_range")
+    for day in runs_to_replay(builds, earlier_runs):
         merge_builds(extracts.where(F.col("_uploaded_at") < to_epoch(day)), builds)
     merge_builds(extracts, builds)
     return builds.read().select(

@@ -12,7 +12,8 @@ from martwright.functions.keys import content_key
 from martwright.functions.numbers import or_zero
 from martwright.functions.text import full_match
 from martwright.operators.dimensions import add_new_members
-from martwright.session import materialize, run_each
+from martwright.operators.incremental import high_water_mark, increment, runs_to_replay
+from martwright.session import run_each
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 
@@ -66,18 +67,20 @@ def merge_exports(exports: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Credits and labels are part of a line's key, so their tables only ever gain rows. The lines
     carry the high-water mark and are committed last: a run that dies earlier is simply repeated.
+    A line's month is part of its key too, so only the batch's months are searched.
     """
     table = warehouse.table("billing_lines", partition_by="usage_month")
-    if (mark := table.greatest("exported_at")) is not None:
-        exports = exports.where(F.col("exported_at") > timestamp_literal(mark))
-    lines = materialize(billing_lines(exports))
+    fresh = exports.where(F.col("exported_at") > high_water_mark(table))
+    lines, months, progress = increment(billing_lines(fresh), "usage_month", "exported_at")
 
     def merge_side_table(name: str) -> None:
         entries = lines.select("line_key", "usage_month", F.inline(SIDE_TABLES[name]))
-        add_new_members(warehouse.table(name, partition_by="usage_month"), entries, "line_key")
+        side_table = warehouse.table(name, partition_by="usage_month")
+        add_new_members(side_table, entries, "line_key", F.col("usage_month").isin(months))
 
     run_each(warehouse.spark, merge_side_table, SIDE_TABLES)
-    return table.upsert(lines.drop(*SIDE_TABLES.values()), ["line_key"]).read()
+    costs = lines.drop(*SIDE_TABLES.values())
+    return table.upsert(costs, ["line_key"], within=months, progress=progress).read()
 
 
 def cloud_billing_load(
@@ -86,10 +89,10 @@ def cloud_billing_load(
     warehouse: str | None = None,
     earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
-    """Merge the cost export into billing lines, replaying ``earlier_runs`` on older exports."""
+    """Merge the cost export into billing lines; a new table first replays ``earlier_runs``."""
     exports = RawTables(spark, data_dir)["cloud_billing"]
     tables = Warehouse(spark, warehouse)
-    for day in earlier_runs:
+    for day in runs_to_replay(tables.table("billing_lines"), earlier_runs):
         merge_exports(exports.where(F.col("exported_at") < timestamp_literal(day)), tables)
     return merge_exports(exports, tables).select(
         "usage_start_time",

@@ -1,25 +1,23 @@
 """Capturing the CRM's deals into a history, after making sure that the replica is sound."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_AS_OF, DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import timestamp_literal
 from martwright.operators.history import History
+from martwright.operators.incremental import runs_to_replay
 from martwright.quality.checks import materialize_with_key, require_columns, require_key
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 
 KEY, UPDATED_AT = "opportunity_id", "system_modstamp"
 REPORTED_COLUMNS = ("stage_name", "net_arr", "close_date", "is_deleted")
-MONTHLY_RUNS = (
-    datetime(2023, 11, 1, 7),
-    datetime(2023, 12, 1, 7),
-    datetime(2024, 1, 1, 7),
-    datetime(2024, 2, 1, 7),
-)
+RUN_TIME = time(7)
+EARLIER_RUNS = (date(2023, 11, 1), date(2023, 12, 1), DEFAULT_PREVIOUS_RUN)
 
 
 def replica_at(versions: DataFrame, moment: datetime) -> DataFrame:
@@ -44,11 +42,12 @@ def crm_validate_and_snapshot(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    runs: Sequence[datetime] = MONTHLY_RUNS,
+    as_of: date = DEFAULT_AS_OF,
+    earlier_runs: Sequence[date] = EARLIER_RUNS,
 ) -> DataFrame:
-    """Validate the replicated deals at each of ``runs`` and capture their changes by timestamp."""
+    """Validate the replicated deals and capture changes; a new history replays earlier runs."""
     versions = RawTables(spark, data_dir).as_landed("opportunity_versions")
     history = History(Warehouse(spark, warehouse), "deal_history", KEY)
-    for run_at in runs:
-        snapshot_deals(versions, history, run_at)
+    for day in [*runs_to_replay(history.table, earlier_runs, as_of), as_of]:
+        snapshot_deals(versions, history, datetime.combine(day, RUN_TIME))
     return history.read().select(KEY, "valid_from", "valid_to", *REPORTED_COLUMNS)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import whole_number
 from martwright.functions.payloads import evaluated_once, parse_payload
-from martwright.session import small_frame
+from martwright.operators.joins import fan_out
+from martwright.session import materialize, small_frame
 from martwright.sources.files import Files
 from martwright.sources.raw import SCHEMAS
 from martwright.sources.tables import Table
@@ -72,9 +73,29 @@ def access_entries(lines: DataFrame) -> DataFrame:
     return _entries(lines, "access").select(*REQUEST, "remote_ip")
 
 
+def request_pairs(lines: DataFrame) -> DataFrame:
+    """Every download line with every access line of its request.
+
+    Equal lines are counted before they meet, and a request id with very many lines is paired in
+    blocks, by many tasks.
+    """
+
+    def counted(entries: DataFrame, times: str) -> DataFrame:
+        keyed = entries.withColumn("request", F.struct(*REQUEST)).drop(*REQUEST)
+        return keyed.groupBy(*keyed.columns).agg(F.count("*").alias(times))
+
+    def repeated(rows: DataFrame, times: str) -> DataFrame:
+        return rows.withColumn(times, F.explode(F.sequence(F.lit(1), times)))
+
+    downloads, accesses = download_entries(lines), access_entries(lines)
+    # Numbering the copies of a line lets them fall into different blocks.
+    numbered = repeated(materialize(counted(downloads, "copy")), "copy")
+    pairs = repeated(fan_out(numbered, counted(accesses, "accesses"), "request"), "accesses")
+    return pairs.select("request.*", "*").select(*downloads.columns, "remote_ip")
+
+
 def load_downloads(folder: str, downloads: Table, dates: Sequence[date] | None = None) -> DataFrame:
     """Join the lines of ``dates``, by default all, replacing only those ``dt`` partitions."""
     dates = logged_dates(downloads.spark, folder) if dates is None else dates
     lines = read_log_lines(downloads.spark, folder, dates)
-    pairs = download_entries(lines).join(access_entries(lines), REQUEST)
-    return downloads.replace_partitions(pairs, dates).read()
+    return downloads.replace_partitions(request_pairs(lines), dates).read()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import all_matches
-from martwright.operators.joins import lookup
+from martwright.operators.joins import fan_out, lookup
+from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.staging.application import current_rows, delivered_once
 
@@ -33,8 +34,8 @@ def assignments(notes: DataFrame, users: DataFrame) -> DataFrame:
     is_blocked = F.col("user_state").eqNullSafe("blocked")
     blocked_authors = users.where(is_blocked).select(F.col("id").alias("author_id"))
     named_users = users.where(~is_blocked).select("username", F.col("id").alias("event_user_id"))
-    allowed = lookup(mentions, blocked_authors, "author_id", "left_anti")
-    return lookup(allowed, named_users, "username", "inner").select(
+    allowed = materialize(lookup(mentions, blocked_authors, "author_id", "left_anti"))
+    return fan_out(allowed, named_users, "username").select(
         F.col("id").alias("note_id"),
         "event_kind",
         "rank_in_event",

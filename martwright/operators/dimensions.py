@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import timestamp_literal
@@ -30,10 +30,12 @@ def attribute_dimension(rows: DataFrame, attributes: Sequence[str], key: str) ->
     return first_per_key(members, [key], attributes)
 
 
-def add_new_members(dimension: Table, members: DataFrame, key: str) -> None:
-    """Append the members whose key the stored dimension lacks."""
+def add_new_members(
+    dimension: Table, members: DataFrame, key: str, among: Column | str = "true"
+) -> None:
+    """Append the members whose key is not ``among`` the stored rows that could have it."""
     if dimension.exists():
-        members = members.join(dimension.read().select(key), key, "left_anti")
+        members = members.join(dimension.read().where(among).select(key), key, "left_anti")
     dimension.append(members)
 
 

@@ -4,7 +4,9 @@ Each pass joins what is known with itself, so the number of passes grows with th
 the depth. Passes are checkpointed in the shared folder, and loops in the data end them too.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,3 +99,27 @@ def reachable_or_self(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``reachable``, with every node of the one-column table ``nodes`` reaching itself at 0."""
     itself = nodes.toDF("source").withColumns({"target": F.col("source"), "distance": F.lit(0)})
     return reachable(links).unionByName(itself)
+
+
+def nearest_goals(
+    searches: DataFrame, links: DataFrame, judge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """For each search, the goals that the fewest links lead to, as ``target`` and ``distance``.
+
+    ``searches`` are distinct rows without nulls that start at ``source``. ``judge`` adds
+    ``is_goal`` to searches that stand at a ``target``. Each pass follows one link from the open
+    searches, so unlike ``reachable`` this lists nothing beyond a goal or that nobody asked for.
+    """
+    search, steps = searches.columns, links.toDF("target", "_next").distinct()
+    arrivals, visited = searches.withColumn("target", F.col("source")), []
+    for distance in count():
+        judged = judge(arrivals).select(*search, "target", "is_goal")
+        frontier, (is_open,) = materialize_and_test(judged, ~F.col("is_goal"))
+        visited.append(frontier.withColumn("distance", F.lit(distance)))
+        known = reduce(DataFrame.union, visited)
+        if not is_open:
+            return known.where("is_goal").drop("is_goal")
+        going_on = frontier.join(frontier.where("is_goal"), search, "left_anti")
+        reached = lookup(going_on, steps, "target", "inner").withColumn("target", F.col("_next"))
+        arrivals = reached.select(*search, "target").distinct()
+        arrivals = arrivals.join(known, arrivals.columns, "left_anti")

@@ -1,15 +1,26 @@
 """Upkeep of tables that are partitioned by month."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start, timestamp_literal
+from martwright.session import shared_dir
+from martwright.sources.files import Files
 from martwright.sources.tables import Table
 
 
+@contextmanager
+def staged_by_month(rows: DataFrame, month: str) -> Iterator[Table]:
+    """Compute rows once into a passing table, from which each step reads only its own months."""
+    spark, parent = rows.sparkSession, shared_dir(rows.sparkSession)
+    with Files(spark, parent).staging_folder(parent) as folder:
+        yield Table(spark, folder, month).preclustered().replace(rows)
+
+
 def backfill_months(
     table: Table,
     rows_of: Callable[[Sequence[date]], DataFrame],

@@ -14,12 +14,13 @@ from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import date_of, month_start
 from martwright.functions.numbers import ratio_or_zero, sum_if
 from martwright.functions.payloads import counter_at, parse_payload
+from martwright.functions.rules import is_true
 from martwright.operators.dedupe import first_per_key, latest_per_key
 from martwright.operators.flatten import integer_leaves
-from martwright.operators.hierarchy import reachable_or_self
+from martwright.operators.hierarchy import nearest_goals
 from martwright.operators.joins import lookup
 from martwright.revenue.lineage import renewal_links
-from martwright.session import materialize, on_all_cores
+from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.staging import billing
 from martwright.staging.application import delivered_once
@@ -41,7 +42,7 @@ def active_subscriptions(pings: DataFrame, charges: DataFrame) -> DataFrame:
     """Each licensed ping's subscription, and the nearest one in its renewal chain that was live.
 
     Customers often renew without installing the new licence. The chain is searched once per
-    subscription and date, however many pings share them.
+    subscription and date, however many pings share them, and only as far as the first live one.
     """
     current = billing.in_force(charges)
     licensed = materialize(
@@ -49,13 +50,18 @@ def active_subscriptions(pings: DataFrame, charges: DataFrame) -> DataFrame:
             "id", F.col("subscription_name").alias("source"), date_of("created_at").alias("day")
         )
     )
-    lives = current.groupBy(F.col("subscription_name").alias("target")).agg(
-        F.min("effective_start_date").alias("live_from"), F.max("term_end_date").alias("live_until")
+    lives = materialize(
+        current.groupBy(F.col("subscription_name").alias("target")).agg(
+            F.min("effective_start_date").alias("live_from"),
+            F.max("term_end_date").alias("live_until"),
+        )
     )
-    chains = reachable_or_self(lives.select("target"), renewal_links(charges))
     is_live = (F.col("day") >= F.col("live_from")) & (F.col("day") < F.col("live_until"))
-    occasions = licensed.select("source", "day").distinct()
-    live = lookup(lookup(chains, lives, "target", "inner"), occasions, "source", "inner", is_live)
+    live = nearest_goals(
+        licensed.select("source", "day").distinct(),
+        materialize(renewal_links(charges)),
+        lambda at: lookup(at, lives, "target").withColumn("is_goal", is_true(is_live)),
+    )
     nearest = first_per_key(live, ["source", "day"], ["distance", "target"])
     return lookup(licensed, nearest, ["source", "day"]).select(
         F.col("id").alias("ping_id"),
@@ -140,8 +146,7 @@ def subscription_health_metrics(
     """Report each licensed subscription's usage and licence utilization for the last ``months``."""
     raw = RawTables(spark, data_dir)
     first, last = month_start(as_of, -months), month_start(as_of, -1)
-    pings = on_all_cores(raw["usage_pings"])
-    return health_metrics(pings, raw["subscription_charges"], first, last)
+    return health_metrics(raw["usage_pings"], raw["subscription_charges"], first, last)
 
 
 def account_stage_usage(
@@ -149,5 +154,5 @@ def account_stage_usage(
 ) -> DataFrame:
     """Build monthly usage features per customer account and product stage."""
     raw = RawTables(spark, data_dir)
-    metrics = account_metrics(on_all_cores(raw["usage_pings"]), raw["subscription_charges"])
+    metrics = account_metrics(raw["usage_pings"], raw["subscription_charges"])
     return stage_usage(metrics, stages)

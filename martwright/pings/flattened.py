@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import month_of, timestamp_literal
 from martwright.operators.flatten import flatten_json
-from martwright.session import spread_in_order
+from martwright.operators.incremental import runs_to_replay
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
-from martwright.staging.pings import PING_ORDER, TIMED_OUT, valid_pings
+from martwright.staging.pings import PING_ORDER, TIMED_OUT, valid_pings_in_order
 
 
 def flatten_pings(pings: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def flatten_pings(pings: DataFrame) -> DataFrame:
 
     Pings are put in time order first, so that their many nodes can be stored without a shuffle.
     """
-    payloads = spread_in_order(valid_pings(pings).select(*PING_ORDER, "payload"), *PING_ORDER)
+    payloads = valid_pings_in_order(pings).select(*PING_ORDER, "payload")
     has_timed_out = F.col("number").eqNullSafe(TIMED_OUT)
     return flatten_json(payloads, "payload").select(
         F.col("id").alias("ping_id"),
@@ -40,7 +40,7 @@ def merge_flattened(pings: DataFrame, table: Table) -> None:
     Pings never change, so the stored rows that share a ping and path with the batch are exactly
     those of that very time. They are found without a join, and each payload is parsed once.
     """
-    since = timestamp_literal(table.greatest("ping_created_at") or date.min)
+    since = timestamp_literal(table.greatest("ping_created_at", in_last_partition=True) or date.min)
     is_in_batch = (F.col("ping_month") >= month_of(since)) & (F.col("ping_created_at") >= since)
     batch = flatten_pings(pings.where(F.col("created_at") >= since))
     table.preclustered().replace_where(is_in_batch, batch)
@@ -52,10 +52,10 @@ def ping_metric_flatten(
     warehouse: str | None = None,
     earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
-    """Maintain the table of ping paths and values, replaying ``earlier_runs`` on older pings."""
+    """Maintain the table of ping paths and values; a new one first replays ``earlier_runs``."""
     pings = RawTables(spark, data_dir)["usage_pings"]
     table = Warehouse(spark, warehouse).table("ping_metrics", partition_by="ping_month")
-    for day in earlier_runs:
+    for day in runs_to_replay(table, earlier_runs):
         merge_flattened(pings.where(F.col("created_at") < timestamp_literal(day)), table)
     merge_flattened(pings, table)
     return table.read().drop("ping_created_at", "ping_month")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_PREVIOUS_RUN
@@ -13,6 +13,7 @@ from martwright.functions.rules import decode, is_true
 from martwright.functions.text import ipv4_number
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.dimensions import add_new_members
+from martwright.operators.incremental import runs_to_replay
 from martwright.operators.joins import range_lookup
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
@@ -45,16 +46,20 @@ def _last_ping_flags(pings: DataFrame) -> DataFrame:
     )
 
 
+def product_tier() -> Column:
+    """The tier of a ping's edition. An expired licence means the free tier."""
+    has_expired = F.col("license_expires_on").cast("timestamp_ntz") < F.col("created_at")
+    return F.when(has_expired, FREE_TIER).otherwise(decode("edition", EDITION_TIERS))
+
+
 def describe_pings(pings: DataFrame) -> DataFrame:
-    """Each valid ping's installation, tier and version. An expired licence means the free tier."""
+    """Each valid ping's installation, tier and version."""
     valid, version = valid_pings(pings), version_columns()
-    has_expired = F.col("license_expires_on").cast("timestamp_ntz") < F.col("created_at")
-    tier = F.when(has_expired, FREE_TIER).otherwise(decode("edition", EDITION_TIERS))
     return valid.join(_last_ping_flags(valid), "id", "left").select(
         F.col("id").alias("ping_id"),
         surrogate_key("host_id", "uuid").alias("installation_id"),
         version.pop("main_edition").alias("main_edition"),
-        tier.alias("product_tier"),
+        product_tier().alias("product_tier"),
         *[value.alias(name) for name, value in version.items()],
         *[is_true(flag).alias(flag) for flag in LAST_PING_FLAGS],
     )
@@ -85,10 +90,11 @@ def ip_country_map(
     salt: str = "ip-salt",
     earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
-    """Maintain the map from hashed addresses to countries, replaying ``earlier_runs`` first."""
+    """Maintain the map from hashed addresses to countries; a new one replays ``earlier_runs``."""
     raw = RawTables(spark, data_dir)
     pings, table = raw["usage_pings"], Warehouse(spark, warehouse).table("ip_countries")
-    batches = [pings.where(F.col("created_at") < timestamp_literal(day)) for day in earlier_runs]
+    replayed = runs_to_replay(table, earlier_runs)
+    batches = [pings.where(F.col("created_at") < timestamp_literal(day)) for day in replayed]
     for batch in [*batches, pings]:
         map_new_addresses(batch, raw["ip_ranges"], table, salt)
     return table.read()

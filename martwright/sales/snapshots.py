@@ -1,4 +1,8 @@
-"""Every deal's state on every day."""
+"""Every deal's state on every day.
+
+The table holds one row per run of days with the same state. Joins happen on those runs, and they
+are repeated per day last of all, so the deals-times-days rows are never stored or shuffled.
+"""
 
 from datetime import date
 
@@ -6,63 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
-from martwright.functions.dates import LONG_AGO, fiscal_quarter_end, fiscal_quarter_start
+from martwright.functions.dates import LONG_AGO
 from martwright.functions.numbers import money
-from martwright.session import spread_in_order
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
 from martwright.staging.crm import deal_states, latest_deals
 
+STATE = ("valid_from", "stage_name", "net_arr", "close_date")
 
-def daily_states(versions: DataFrame, first_day: date, as_of: date) -> DataFrame:
-    """One row per deal and day from ``first_day`` until ``as_of``, unless it was deleted then.
 
-    States are grouped by ``snapshot_quarter`` before they are repeated per day, so the daily rows
-    can be stored without a shuffle.
-    """
-    quarter = F.col("snapshot_quarter")
-    quarters = F.sequence(fiscal_quarter_start("first_day"), "last_day", F.expr("INTERVAL 3 MONTH"))
-    pieces = (
+def state_spans(versions: DataFrame, first_day: date, as_of: date) -> DataFrame:
+    """The states that deals had from ``first_day`` until ``as_of``, unless they were deleted."""
+    return (
         deal_states(versions, as_of)
         .withColumn("first_day", F.greatest("first_day", F.lit(first_day)))
         .where(~F.col("is_deleted") & (F.col("first_day") <= F.col("last_day")))
-        .withColumn("snapshot_quarter", F.explode(quarters))
-    )
-    last_day = F.least("last_day", fiscal_quarter_end(quarter))
-    days = F.sequence(F.greatest("first_day", quarter), last_day)
-    return spread_in_order(pieces, quarter, "opportunity_id").select(
-        "opportunity_id",
-        F.explode(days).alias("snapshot_date"),
-        F.col("system_modstamp").alias("valid_from"),
-        "stage_name",
-        "net_arr",
-        "close_date",
-        quarter,
+        .withColumnRenamed("system_modstamp", "valid_from")
+        .select("opportunity_id", "first_day", "last_day", *STATE)
     )
 
 
 def append_new_days(versions: DataFrame, snapshots: Table, as_of: date) -> DataFrame:
-    """Add the days that the stored snapshots don't cover yet, and return them all."""
+    """Add the days that the stored snapshots don't cover yet, and return all spans."""
     first_day = date.fromisoformat(snapshots.progress().get("covered_until", str(LONG_AGO)))
     if first_day < as_of:
-        rows = daily_states(versions, first_day, as_of)
-        snapshots.preclustered().append(rows, {"covered_until": as_of})
-    return snapshots.read().drop("snapshot_quarter")
+        snapshots.append(state_spans(versions, first_day, as_of), {"covered_until": as_of})
+    return snapshots.read()
 
 
-def beside_live_state(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
-    """Compare each snapshot with the deal as it is now. This isn't stored, as it would go stale."""
+def daily_snapshots(spans: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each day of each span beside the deal as it is now, which would go stale if it was stored."""
     live = latest_deals(versions).select(
         "opportunity_id",
         F.col("stage_name").alias("live_stage_name"),
         F.col("net_arr").alias("live_net_arr"),
     )
-    return snapshots.join(live, "opportunity_id", "left").withColumns(
-        {
-            "net_arr_drift": money(F.col("live_net_arr") - F.col("net_arr")),
-            "is_month_end": F.last_day("snapshot_date") == F.col("snapshot_date"),
-        }
+    days = spans.join(live, "opportunity_id", "left").select(
+        "opportunity_id",
+        F.explode(F.sequence("first_day", "last_day")).alias("snapshot_date"),
+        *STATE,
+        "live_stage_name",
+        "live_net_arr",
+        money(F.col("live_net_arr") - F.col("net_arr")).alias("net_arr_drift"),
     )
+    return days.withColumn("is_month_end", F.last_day("snapshot_date") == F.col("snapshot_date"))
 
 
 def opportunity_daily_snapshot(
@@ -70,5 +61,5 @@ def opportunity_daily_snapshot(
 ) -> DataFrame:
     """Store every deal's state on every day, and show it beside the deal's live state."""
     versions = RawTables(spark, data_dir)["opportunity_versions"]
-    table = Warehouse(spark, warehouse).table("deal_snapshots", partition_by="snapshot_quarter")
-    return beside_live_state(append_new_days(versions, table, as_of), versions)
+    table = Warehouse(spark, warehouse).table("deal_snapshots")
+    return daily_snapshots(append_new_days(versions, table, as_of), versions)

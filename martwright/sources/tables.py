@@ -30,6 +30,7 @@ from martwright.sources.files import Files
 WRITE_ID = "write_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Partition = date | int | None
 Progress = Mapping[str, Any]
 Audit = Callable[[DataFrame], None]
 
@@ -41,9 +42,12 @@ class Folder(NamedTuple):
     partition: str = NULL_PARTITION
 
     @property
-    def day(self) -> date | None:
+    def value(self) -> Partition:
         """The partition's value."""
-        return None if self.partition == NULL_PARTITION else date.fromisoformat(self.partition)
+        if self.partition == NULL_PARTITION:
+            return None
+        is_number = self.partition.removeprefix("-").isdigit()
+        return int(self.partition) if is_number else date.fromisoformat(self.partition)
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class Commit:
 
 
 class Table:
-    """A stored table, optionally partitioned by one date column.
+    """A stored table, optionally partitioned by one date or integer column.
 
     Writes accept ``progress``, values such as a high-water mark that are committed with the rows,
     and some accept ``audit``, a test of the written rows that prevents the commit by raising.
@@ -107,13 +111,18 @@ class Table:
         """The values committed with earlier writes; dates and times come back as ISO text."""
         return self._head().progress
 
-    def partitions(self) -> list[date]:
+    def partitions(self) -> list[Partition]:
         """The non-null partition values, ascending."""
-        return sorted({folder.day for folder in self._head().folders} - {None})
+        return sorted({folder.value for folder in self._head().folders} - {None})
 
-    def greatest(self, column: str) -> Any:
-        """A column's greatest value; None if the table is missing or empty."""
-        return self.read().agg(F.max(column)).first()[0] if self.exists() else None
+    def greatest(self, column: str, in_last_partition: bool = False) -> Any:
+        """A column's greatest value; None if the table is missing or empty.
+
+        A time that the table is partitioned by is found ``in_last_partition``, without the others.
+        """
+        head, last = self._head(), self.partitions()[-1:] if in_last_partition else None
+        folders = [folder for folder in head.folders if last is None or folder.value in last]
+        return self._scan(head, folders).agg(F.max(column)).first()[0] if folders else None
 
     def current_folders(self) -> list[str]:
         """The paths of the folders that make up the current version."""
@@ -124,6 +133,18 @@ class Table:
         """The path of every write, whether current, superseded or never committed."""
         return [f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data")]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the current version nor its successor uses.
+
+        They include any write that is under way, so only act on this while the table is at rest.
+        """
+        in_use = {*self.current_folders(), *self.successor().current_folders()}
+        folders = []
+        for write in self.all_writes():
+            partitions = [f"{write}/{name}" for name in self.files.names(write) if "=" in name]
+            folders += partitions or [write]
+        return [folder for folder in folders if folder not in in_use]
+
     def replace(
         self, rows: DataFrame, progress: Progress | None = None, audit: Audit | None = None
     ) -> Self:
@@ -149,8 +170,8 @@ class Table:
         head = self._head()
 
         def superseded(written: Sequence[Folder]) -> list[Folder]:
-            dropped = {folder.day for folder in written} if days is None else set(days)
-            return [folder for folder in head.folders if folder.day in dropped]
+            dropped = {folder.value for folder in written} if days is None else set(days)
+            return [folder for folder in head.folders if folder.value in dropped]
 
         return self._change(head, rows, superseded, progress, audit)
 
@@ -168,39 +189,47 @@ class Table:
         batch: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        within: Column | None = None,
+        within: Collection[Partition] | None = None,
         progress: Progress | None = None,
     ) -> Self:
         """Merge a batch by its non-null ``keys``, rewriting only folders that hold one of them.
 
-        The batch's rows replace stored ones, unless ``combine`` is given: it receives stored and
-        new rows together and returns the merged rows. ``within`` is a condition that all matching
-        stored rows are known to meet, so that the search for them can skip partitions. That search
-        reads the batch too, so materialize a batch that is expensive or can change.
+        The batch's rows replace stored ones, unless ``combine`` is given: it receives the stored
+        and new rows of the batch's keys and returns them merged. ``within`` names the partitions
+        that can hold those keys; no other is opened. The batch is read several times, so
+        materialize one that is expensive or can change.
         """
         head = self._head()
         batch_keys = batch.select(*keys)
-        scope = F.lit(True) if within is None else within
-        touched = self._folders_with(
-            head, lambda stored: stored.where(scope).join(batch_keys, list(keys), "left_semi")
-        )
-        if touched:
+        scope = [folder for folder in head.folders if within is None or folder.value in within]
+
+        def matching(stored: DataFrame) -> DataFrame:
+            return stored.join(batch_keys, list(keys), "left_semi")
+
+        if touched := self._folders_with(replace(head, folders=scope), matching):
             stored = self._scan(head, touched).drop(WRITE_ID)
             if combine:
-                batch = combine(stored.unionByName(batch, allowMissingColumns=True))
-            else:
-                kept = stored.join(batch_keys, list(keys), "left_anti")
-                batch = kept.unionByName(batch, allowMissingColumns=True)
+                batch = combine(matching(stored).unionByName(batch, allowMissingColumns=True))
+            others = stored.join(batch_keys, list(keys), "left_anti")
+            batch = others.unionByName(batch, allowMissingColumns=True)
         return self._change(head, batch, lambda written: touched, progress)
 
     def expire_before(self, day: date) -> Self:
         """Drop the partitions before ``day`` without touching any row."""
         head = self._head()
-        kept = [folder for folder in head.folders if folder.day is None or folder.day >= day]
+        kept = [folder for folder in head.folders if folder.value is None or folder.value >= day]
         if len(kept) < len(head.folders):
             self._commit(replace(head, number=head.number + 1, folders=kept))
         return self
 
+    def keep_columns(self, names: Collection[str]) -> Self:
+        """Drop all other columns without touching any row."""
+        head = self._head()
+        kept = StructType([column for column in head.schema if column.name in names])
+        if len(kept) < len(head.schema):
+            self._commit(replace(head, number=head.number + 1, schema=kept))
+        return self
+
     def successor(self) -> "Table":
         """A temporary table in which to build this one's replacement, over any number of runs."""
         head = self._head()
@@ -246,9 +275,9 @@ class Table:
         """The folders that hold any of the picked rows; one result row per folder is fetched."""
         if not head.folders:
             return set()
-        value = F.col(head.partition_by) if head.partition_by else F.lit(None)
+        value = F.col(head.partition_by).cast("string") if head.partition_by else F.lit(None)
         places = pick(self._scan(head, head.folders)).select(WRITE_ID, value).distinct()
-        return {Folder(write, str(day or NULL_PARTITION)) for write, day in places.collect()}
+        return {Folder(write, text or NULL_PARTITION) for write, text in places.collect()}
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[Folder]:
         write = Folder(f"w{uuid.uuid4().hex[:16]}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of
 from martwright.operators.dedupe import latest_per_key
+from martwright.session import spread_in_order
 from martwright.staging.application import delivered_once
 from martwright.staging.billing import LICENSE_COLUMNS
 
@@ -17,10 +18,18 @@ MONTHLY_STAGE_USAGE = "usage_by_stage_monthly"
 VERSION_PATTERN = r"\A([0-9]+)\.([0-9]+)"
 
 
+def _is_valid() -> Column:
+    return F.col("uuid").isNotNull() & ~F.col("app_version").contains("VERSION")
+
+
 def valid_pings(pings: DataFrame) -> DataFrame:
     """The pings of identified, released installations, once each."""
-    is_released = ~F.col("app_version").contains("VERSION")
-    return delivered_once(pings.where(F.col("uuid").isNotNull() & is_released))
+    return delivered_once(pings.where(_is_valid()))
+
+
+def valid_pings_in_order(pings: DataFrame) -> DataFrame:
+    """The valid pings in ranges of time. The one shuffle that orders them also unites repeats."""
+    return spread_in_order(pings.where(_is_valid()), *PING_ORDER).dropDuplicates(list(PING_ORDER))
 
 
 def monthly_pings(pings: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Reading arriving files as a stream, and feeding its micro-batches into a table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import SHUFFLE_PARTITIONS
 from martwright.sources.raw import SCHEMAS
 from martwright.sources.tables import Progress, Table
 
@@ -26,7 +25,7 @@ def feed_table(
     table: Table,
     write: Callable[[DataFrame, Progress], object],
     every: str | None = None,
-    state_partitions: int | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write``, with the progress to commit with it.
 
@@ -34,8 +33,7 @@ def feed_table(
     a batch that the table already holds is skipped. The query runs at the interval ``every``, or
     by default stops once it has caught up; either way it resumes from the table's folder.
 
-    Spark opens one state store per shuffle partition and saves each after every batch, so a query
-    with little state should ask for a few ``state_partitions``.
+    ``settings``, such as the kind and number of state stores, hold for this query alone.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -54,10 +52,15 @@ def feed_table(
     )
     # A query copies the session's settings when it starts.
     with _STARTING:
-        settings = stream.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        conf = stream.sparkSession.conf
+        usual = {name: conf.get(name, None) for name in settings or {}}
         try:
+            for name in usual:
+                conf.set(name, settings[name])
             return writer.start()
         finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import month_of
+from martwright.operators.incremental import id_range, increment
 from martwright.sources.tables import Progress, Table
 from martwright.staging.application import current_rows
 from martwright.streaming.arrivals import feed_table
 
 
 def upsert_builds(extracts: DataFrame, builds: Table, every: str | None = None) -> StreamingQuery:
-    """Keep each build's latest version in a table that is best partitioned by ``created_month``.
+    """Keep each build's latest version in a table that is partitioned by ``id_range``.
 
     The table itself is the state, so no version is ever too late. Stored and arriving versions
     compete by the same order, so neither batch boundaries nor arrival order matter.
     """
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        latest = current_rows(batch).withColumn("created_month", month_of("created_at"))
-        builds.upsert(latest, ["id"], combine=current_rows, progress=progress)
+        latest = increment(current_rows(batch).withColumn("id_range", id_range("id")), "id_range")
+        builds.upsert(latest.rows, ["id"], current_rows, latest.partitions, progress)
 
     return feed_table(extracts, builds, merge, every)

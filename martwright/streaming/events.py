@@ -11,36 +11,42 @@ from martwright.functions.payloads import is_broken_json
 from martwright.functions.rules import first_match
 from martwright.operators.dedupe import first_per_key
 from martwright.product.active_users import COUNTED_DAYS, SKETCH_BITS
-from martwright.session import materialize
+from martwright.session import SHUFFLE_PARTITIONS, materialize
 from martwright.sources.tables import Progress, Table
 from martwright.staging import tracker
 from martwright.streaming.arrivals import feed_table
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+# For state that outgrows memory: it lies on disk, and each batch saves only its changes.
+LARGE_STATE = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# For a row per day, aggregated before the shuffle: each partition's store is saved every batch.
+SMALL_STATE = {SHUFFLE_PARTITIONS: "2"}
 
-def deliver_once(
-    events: DataFrame, delivered: Table, every: str | None = None, memory_days: int | None = None
-) -> StreamingQuery:
+
+def deliver_once(events: DataFrame, delivered: Table, every: str | None = None) -> StreamingQuery:
     """Append each event id's first delivery, and suppress all later ones.
 
     Copies can arrive many weeks apart, so a watermark would either let them through or drop late
-    first deliveries. Each batch is checked against the table's id column instead. The batch's ids
-    go to the stored ones, which need not be shuffled while batches are small.
-
-    If the collector guarantees that copies land at most ``memory_days`` apart, older files are
-    skipped, and a batch's cost no longer grows with the table.
+    first deliveries. Spark's keyed state remembers every id instead, and tells each batch which of
+    its ids are new; the stored table is never read. The state can't choose among a batch's copies,
+    so the deliveries travel beside those ids, and the earliest is picked from them.
     """
+    new_ids = events.select(F.col("event_id").alias("new_id")).dropDuplicates()
 
     def append_unseen(batch: DataFrame, progress: Progress) -> None:
-        first = first_per_key(batch, ["event_id"], ["uploaded_at", "collector_tstamp"])
-        if delivered.exists():
-            stored = delivered.read()
-            if memory_days is not None:
-                oldest = F.timestamp_add("DAY", F.lit(-memory_days), F.min("uploaded_at"))
-                stored = stored.where(F.col("uploaded_at") >= batch.agg(oldest).scalar())
-            first = first.join(stored.join(first, "event_id", "left_semi"), "event_id", "left_anti")
-        delivered.append(first, progress)
+        both = materialize(batch)
+        unseen = both.select(F.col("new_id").alias("event_id")).dropna()
+        deliveries = both.where(F.isnull("new_id")).drop("new_id")
+        first = first_per_key(deliveries, ["event_id"], ["uploaded_at", "collector_tstamp"])
+        delivered.append(first.join(unseen, "event_id", "left_semi"), progress)
 
-    return feed_table(events, delivered, append_unseen, every)
+    stream = events.unionByName(new_ids, allowMissingColumns=True)
+    return feed_table(stream, delivered, append_unseen, every, LARGE_STATE)
 
 
 def _keep_totals(
@@ -51,7 +57,7 @@ def _keep_totals(
     def merge(changed: DataFrame, progress: Progress) -> None:
         table.upsert(materialize(changed), keys, progress=progress)
 
-    return feed_table(totals, table, merge, every, state_partitions=2)
+    return feed_table(totals, table, merge, every, SMALL_STATE)
 
 
 def with_verdict(events: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import epoch_seconds, month_of
+from martwright.functions.dates import date_of, epoch_seconds
 from martwright.functions.rules import is_true
 from martwright.operators.ordered import so_far
-from martwright.session import materialize
+from martwright.session import materialize_and_measure
 from martwright.sources.tables import Progress, Table
 from martwright.staging.tracker import visitor_events
 from martwright.streaming.arrivals import feed_table
@@ -53,17 +53,20 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
             F.sum("event_count").alias("event_count"),
             F.sum("page_views").alias("page_views"),
         )
-        .withColumn("ended_month", month_of("ended_at"))
+        .withColumn("ended_on", date_of("ended_at"))
     )
 
 
 def track_sessions(events: DataFrame, sessions: Table, every: str | None = None) -> StreamingQuery:
-    """Keep all sessions in a table that is best partitioned by ``ended_month``."""
+    """Keep all sessions in a table that is partitioned by ``ended_on``.
+
+    A batch only opens the days that its events can reach, and only re-joins its own visitors.
+    """
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        arrived = materialize(join_pieces(session_pieces(batch)))
-        reach = F.timestamp_add("SECOND", F.lit(-GAP_SECONDS), F.min("started_at"))
-        in_reach = F.col("ended_month") >= arrived.agg(month_of(reach)).scalar()
+        reach = date_of(F.timestamp_add("SECOND", F.lit(-GAP_SECONDS), F.min("started_at")))
+        arrived, (first_day,) = materialize_and_measure(join_pieces(session_pieces(batch)), reach)
+        in_reach = [day for day in sessions.partitions() if first_day and day >= first_day]
         sessions.upsert(arrived, ["domain_userid"], join_pieces, in_reach, progress)
 
     return feed_table(events, sessions, merge, every)

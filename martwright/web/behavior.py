@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from martwright.functions.dates import (
 )
 from martwright.functions.keys import surrogate_key
 from martwright.operators.dimensions import add_new_members, attribute_dimension
-from martwright.session import materialize, run_each
+from martwright.operators.partitions import staged_by_month
+from martwright.session import run_each
 from martwright.sources.raw import SCHEMAS, RawTables
-from martwright.sources.tables import Warehouse
+from martwright.sources.tables import Table, Warehouse
 from martwright.staging.tracker import trusted_events
 
 DIMENSIONS = {
@@ -28,6 +30,7 @@ DIMENSIONS = {
     "browser_sk": ("br_family",),
     "os_sk": ("os_family",),
 }
+ATTRIBUTES = [name for names in DIMENSIONS.values() for name in names]
 RETAINED_MONTHS = 25
 
 
@@ -59,37 +62,45 @@ def load_behavior_events(
     """
     fact = warehouse.table("behavior_events", partition_by="behavior_month")
     first_month = month_start(as_of, -RETAINED_MONTHS)
-    newest = fact.greatest("behavior_at")
+    newest = fact.greatest("behavior_at", in_last_partition=True)
     added = sorted(set(events.columns) - set(StructType.fromDDL(SCHEMAS["web_events"]).names))
-    attributes = [name for names in DIMENSIONS.values() for name in names]
     structured = trusted_events(
-        events, F.col("event_type") == "struct", ["domain_sessionid", *attributes, *added]
+        events, F.col("event_type") == "struct", ["domain_sessionid", *ATTRIBUTES, *added]
     )
     is_new = F.col("event_at") > timestamp_literal(newest or date.min)
-    pending = materialize(structured.where(is_new & (date_of("event_at") >= first_month)))
-
-    def extend_dimension(key: str) -> None:
-        members = attribute_dimension(pending, DIMENSIONS[key], key)
-        add_new_members(warehouse.table(f"behavior_{key.removesuffix('_sk')}_dim"), members, key)
-
-    run_each(warehouse.spark, extend_dimension, DIMENSIONS)
-    rows = pending.select(
-        "event_id",
-        F.col("event_at").alias("behavior_at"),
-        "domain_sessionid",
-        *[surrogate_key(*names).alias(key) for key, names in DIMENSIONS.items()],
-        *added,
-        month_of("event_at").alias("behavior_month"),
+    backlog = (
+        structured.where(is_new & (date_of("event_at") >= first_month))
+        .withColumnRenamed("event_at", "behavior_at")
+        .withColumn("behavior_month", month_of("behavior_at"))
     )
-    days = pending.groupBy(date_of("event_at")).agg(F.max("event_at")).collect()
-    for end in step_ends([day_end for _, day_end in days], newest)[:max_steps]:
-        after, at = timestamp_literal(newest or date.min), F.col("behavior_at")
-        step = rows.where((at > after) & (at <= timestamp_literal(end)))
-        fact.upsert(step, ["event_id"], within=F.col("behavior_month") >= month_of(after))
-        newest = end
+    with staged_by_month(backlog, "behavior_month") as staged:
+        pending = staged.read()
+        run_each(warehouse.spark, partial(_extend_dimension, pending, warehouse), DIMENSIONS)
+        _catch_up(pending, fact, newest, max_steps)
+    return fact.expire_before(first_month).read()
+
+
+def _extend_dimension(pending: DataFrame, warehouse: Warehouse, key: str) -> None:
+    members = attribute_dimension(pending, DIMENSIONS[key], key)
+    add_new_members(warehouse.table(f"behavior_{key.removesuffix('_sk')}_dim"), members, key)
+
+
+def _catch_up(
+    pending: DataFrame, fact: Table, newest: datetime | None, max_steps: int | None
+) -> None:
+    """Merge the pending events in steps, each of which opens only its own months."""
+    keys = {key: surrogate_key(*names) for key, names in DIMENSIONS.items()}
+    rows, at = pending.withColumns(keys).drop(*ATTRIBUTES), F.col("behavior_at")
+    day_ends = [end for _, end in pending.groupBy(date_of(at)).agg(F.max(at)).collect()]
+    after = newest or datetime.min
+    for end in step_ends(day_ends, newest)[:max_steps]:
+        months = {month_start(day_end) for day_end in day_ends if after < day_end <= end}
+        in_step = (at > timestamp_literal(after)) & (at <= timestamp_literal(end))
+        step = rows.where(F.col("behavior_month").isin(*months) & in_step)
+        fact.upsert(step, ["event_id"], within=months)
+        after = end
     if not fact.exists():
         fact.replace(rows.limit(0))
-    return fact.expire_before(first_month).read()
 
 
 def behavior_event_fact(

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import DEFAULT_AS_OF
 from martwright.functions.dates import month_of, month_start, timestamp_literal
 from martwright.functions.payloads import evaluated_once
 from martwright.operators.dedupe import first_per_key
+from martwright.operators.incremental import runs_to_replay
 from martwright.operators.partitions import delete_before
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
@@ -22,8 +24,15 @@ EVENT_DETAILS = ("domain_sessionid", "se_category", "se_action", "se_label")
 def insert_unseen_events(events: DataFrame, table: Table, run_day: date) -> None:
     """One run at 00:00 of ``run_day``: add the look-back's new ids, then delete expired days.
 
-    Only the look-back's stored ids are compared, so a run's join doesn't grow with the table.
+    The day is committed with the rows, so a run of that day or an earlier one adds nothing.
     """
+    if str(run_day) > table.progress().get("last_run", ""):
+        table.append(_unseen_events(events, table, run_day), {"last_run": run_day})
+    delete_before(table, "event_at", run_day - timedelta(days=RETAINED_DAYS))
+
+
+def _unseen_events(events: DataFrame, table: Table, run_day: date) -> DataFrame:
+    """Only the look-back's stored ids are compared, so the join doesn't grow with the table."""
     is_first_run = not table.exists()
     since = run_day - timedelta(days=RETAINED_DAYS if is_first_run else LOOKBACK_DAYS)
     is_recent = F.col("event_at") >= timestamp_literal(since)
@@ -38,19 +47,19 @@ def insert_unseen_events(events: DataFrame, table: Table, run_day: date) -> None
         stored = table.read().where(is_recent & (F.col("event_month") >= month_start(since)))
         taken = taken.join(stored, "event_id", "left_anti")
     stamps = {"loaded_on": F.lit(run_day), "event_month": month_of("event_at")}
-    table.append(taken.withColumns(stamps))
-    delete_before(table, "event_at", run_day - timedelta(days=RETAINED_DAYS))
+    return taken.withColumns(stamps)
 
 
 def structured_events_lookback(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    runs: Sequence[date] = (date(2023, 12, 15), date(2024, 1, 8), date(2024, 2, 1)),
+    as_of: date = DEFAULT_AS_OF,
+    earlier_runs: Sequence[date] = (date(2023, 12, 15), date(2024, 1, 8)),
 ) -> DataFrame:
-    """Keep the rolling 400-day event table through a series of ``runs``."""
+    """Keep the rolling 400-day event table; a new table first replays ``earlier_runs``."""
     events = RawTables(spark, data_dir)["web_events"]
     table = Warehouse(spark, warehouse).table("structured_events", partition_by="event_month")
-    for run_day in runs:
+    for run_day in [*runs_to_replay(table, earlier_runs, as_of), as_of]:
         insert_unseen_events(events, table, run_day)
     return table.read().select("event_id", "loaded_on", "event_at")

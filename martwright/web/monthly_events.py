@@ -10,8 +10,7 @@ from martwright.functions.dates import month_list, month_of, month_start, timest
 from martwright.functions.payloads import evaluated_once, is_broken_json
 from martwright.functions.text import url_parameter
 from martwright.operators.dedupe import drop_repeated_keys
-from martwright.operators.partitions import backfill_months
-from martwright.session import on_all_cores
+from martwright.operators.partitions import backfill_months, staged_by_month
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
 from martwright.staging import tracker
@@ -33,18 +32,13 @@ def production_events(events: DataFrame) -> DataFrame:
 
 
 def unpack_events(events: DataFrame) -> DataFrame:
-    """Production events with their contexts unpacked.
-
-    An event is ambiguous, and dropped, if its id is repeated in its month or it claims to belong
-    to several page views.
-    """
+    """Production events with their contexts unpacked, and whether they name several page views."""
     entries = tracker.context_entries("id: string, namespace_id: bigint, plan: string")
     pages = F.filter("entries", lambda entry: entry["schema"] == tracker.WEB_PAGE_CONTEXT)
     standard = F.filter("entries", lambda e: e["schema"].startswith(tracker.STANDARD_CONTEXTS))
-    unpacked = (
+    return (
         events.withColumn("entries", evaluated_once(entries))
         .withColumns({"pages": pages, "standard": F.get(standard, 0)["data"]})
-        .where(F.get("pages", 1).isNull())
         .select(
             "event_month",
             "event_id",
@@ -55,23 +49,33 @@ def unpack_events(events: DataFrame) -> DataFrame:
             F.col("standard.plan").alias("plan_name"),
             url_parameter("page_urlquery", "utm_source").alias("utm_source"),
             is_broken_json("unstruct_event").alias("is_bad_unstruct_event"),
+            F.get("pages", 1).isNotNull().alias("has_several_pages"),
         )
     )
-    return drop_repeated_keys(unpacked, ["event_month", "event_id"], among=events)
+
+
+def unambiguous(unpacked: DataFrame) -> DataFrame:
+    """Drop the events whose id is repeated in their month, or that name several page views."""
+    single = unpacked.where(~F.col("has_several_pages")).drop("has_several_pages")
+    return drop_repeated_keys(single, ["event_month", "event_id"], among=unpacked)
 
 
 def build_event_months(
     events: DataFrame, table: Table, months: Sequence[date] | None = None, months_per_step: int = 6
 ) -> None:
-    """Rebuild ``months``, by default all that have events, including rows that landed late."""
+    """Rebuild ``months``, by default all that have events, including rows that landed late.
+
+    The raw table is read once, however many months its clocks claim.
+    """
     production = production_events(events)
-    if months is None:
-        months = [month for (month,) in production.select("event_month").distinct().collect()]
+    if months is not None:
+        production = production.where(F.col("event_month").isin(*months))
+    with staged_by_month(unpack_events(production), "event_month") as staged:
 
-    def rows_of(step: Sequence[date]) -> DataFrame:
-        return unpack_events(production.where(F.col("event_month").isin(*step)))
+        def rows_of(step: Sequence[date]) -> DataFrame:
+            return unambiguous(staged.read().where(F.col("event_month").isin(*step)))
 
-    backfill_months(table, rows_of, months, months_per_step)
+        backfill_months(table, rows_of, months or staged.partitions(), months_per_step)
 
 
 def read_recent_events(table: Table, days: int, as_of: date) -> DataFrame:
@@ -93,5 +97,5 @@ def web_event_month_build(
     """Validate raw tracker events and store them by month: all months, one, or a range."""
     table = Warehouse(spark, warehouse).table(EVENT_TABLE, partition_by="event_month")
     months = month_list(first_month, last_month or first_month) if first_month else None
-    build_event_months(on_all_cores(RawTables(spark, data_dir)["web_events"]), table, months)
+    build_event_months(RawTables(spark, data_dir)["web_events"], table, months)
     return table.read()

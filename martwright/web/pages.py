@@ -11,11 +11,13 @@ from martwright import DEFAULT_PREVIOUS_RUN
 from martwright.functions.dates import date_of, timestamp_literal
 from martwright.functions.rules import every_match
 from martwright.functions.text import clean_url_path, full_match
+from martwright.operators.incremental import high_water_mark, increment, runs_to_replay
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
 from martwright.staging.tracker import trusted_events
 
 PAGE = ("page_urlhost", "page_urlpath")
+PAGE_BUCKETS = 32
 PATH_PARTS = ("page_group", "page_type", "page_sub_type")
 
 
@@ -59,16 +61,20 @@ def _describe_pages(sightings: DataFrame) -> DataFrame:
         )
         .withColumn("clean_url_path", clean_url_path("page_urlpath"))
         .select(*PAGE, "clean_url_path", *parts, "first_seen_at", "last_seen_at", "uploaded_at")
+        .withColumn("page_bucket", F.pmod(F.xxhash64(*PAGE), F.lit(PAGE_BUCKETS)))
     )
 
 
 def merge_pages(events: DataFrame, dimension: Table) -> None:
-    """Merge the events uploaded since the last run. Going by upload time catches late events."""
-    if (mark := dimension.greatest("uploaded_at")) is not None:
-        events = events.where(F.col("uploaded_at") > timestamp_literal(mark))
+    """Merge the events uploaded since the last run, into a table partitioned by ``page_bucket``.
+
+    Going by upload time catches late events.
+    """
+    fresh = events.where(F.col("uploaded_at") > high_water_mark(dimension))
     seen = dict.fromkeys(["first_seen_at", "last_seen_at"], F.col("collector_tstamp"))
-    sightings = events.dropna(subset=PAGE).withColumns(seen)
-    dimension.upsert(_describe_pages(sightings), PAGE, combine=_describe_pages)
+    sightings = fresh.dropna(subset=PAGE).withColumns(seen)
+    batch = increment(_describe_pages(sightings), "page_bucket", "uploaded_at")
+    dimension.upsert(batch.rows, PAGE, _describe_pages, batch.partitions, batch.progress)
 
 
 def stage_events(events: DataFrame, rules: Sequence[StageRule]) -> DataFrame:
@@ -92,13 +98,13 @@ def web_page_dimension(
     warehouse: str | None = None,
     earlier_runs: Sequence[date] = (DEFAULT_PREVIOUS_RUN,),
 ) -> DataFrame:
-    """Maintain the dimension of visited pages, replaying ``earlier_runs`` on older uploads."""
+    """Maintain the dimension of visited pages; a new table first replays ``earlier_runs``."""
     events = RawTables(spark, data_dir)["web_events"]
-    dimension = Warehouse(spark, warehouse).table("web_pages")
-    for day in earlier_runs:
+    dimension = Warehouse(spark, warehouse).table("web_pages", partition_by="page_bucket")
+    for day in runs_to_replay(dimension, earlier_runs):
         merge_pages(events.where(F.col("uploaded_at") < timestamp_literal(day)), dimension)
     merge_pages(events, dimension)
-    return dimension.read().drop("uploaded_at")
+    return dimension.read().drop("uploaded_at", "page_bucket")
 
 
 def page_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:

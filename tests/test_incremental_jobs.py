@@ -1,24 +1,32 @@
 """Jobs that keep a table give the same rows however their runs are cut, stopped or repeated."""
 
+import inspect
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.exports.contacts import changed_contact_export
+from martwright.ingest.builds import build_dedupe_merge, merge_builds
+from martwright.ingest.cloud_billing import cloud_billing_load, merge_exports
+from martwright.ingest.crm_snapshots import crm_validate_and_snapshot
 from martwright.namespaces.history import snapshot_namespaces
 from martwright.operators.history import History
 from martwright.operators.partitions import backfill_months
-from martwright.pings.flattened import merge_flattened
+from martwright.pings.flattened import merge_flattened, ping_metric_flatten
 from martwright.pings.instances import ip_country_map
 from martwright.product.usage_events import usage_event_fact
 from martwright.quality.checks import DataTestFailure
 from martwright.revenue.mrr import publish_mrr_fact
 from martwright.sales.deal_fact import opportunity_star_fact
-from martwright.sales.snapshots import append_new_days
+from martwright.sales.snapshots import append_new_days, daily_snapshots
 from martwright.sources.raw import RawTables
-from martwright.web.behavior import load_behavior_events, step_ends
-from martwright.web.lookback import insert_unseen_events
+from martwright.web.behavior import behavior_event_fact, load_behavior_events, step_ends
+from martwright.web.lookback import insert_unseen_events, structured_events_lookback
 from martwright.web.monthly_events import build_event_months, read_recent_events
+from martwright.web.pages import merge_pages, web_page_dimension
+from tests.rows import at, build, event
 from tests.tables import frame, raw, tuples
 
 MONTHS = [date(2023, month, 1) for month in (10, 11, 12)]
@@ -47,6 +55,86 @@ def ids(rows):
     return [event_id for (event_id,) in tuples(rows, "event_id")]
 
 
+def spoil(table):
+    """Deliberately corrupt a table's files, so that whatever opens one fails."""
+    for file in Path(table.path).rglob("*.parquet"):
+        file.write_bytes(b"spoilt")
+    return set(table.current_folders())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        behavior_event_fact,
+        build_dedupe_merge,
+        cloud_billing_load,
+        crm_validate_and_snapshot,
+        ip_country_map,
+        ping_metric_flatten,
+        structured_events_lookback,
+        web_page_dimension,
+    ],
+)
+def test_a_job_can_be_repeated_and_then_go_on(spark, warehouse, hostile_dir, job):
+    first = tuples(job(spark, hostile_dir, warehouse=warehouse.path))
+    assert first and tuples(job(spark, hostile_dir, warehouse=warehouse.path)) == first
+    if "as_of" in inspect.signature(job).parameters:
+        later = tuples(job(spark, hostile_dir, warehouse=warehouse.path, as_of=date(2024, 2, 2)))
+        keys = [row[:2] for row in later]
+        assert len(set(keys)) == len(keys) and {row[:2] for row in first} <= set(keys)
+
+
+def test_unchanged_contacts_are_not_exported_again(spark, warehouse, hostile_dir):
+    first, again, later = (
+        tuples(changed_contact_export(spark, hostile_dir, day, warehouse.path))
+        for day in (TODAY, TODAY, date(2024, 2, 5))
+    )
+    assert first and first == again and later == []
+
+
+def test_a_batch_of_builds_opens_only_its_own_id_ranges(warehouse):
+    table = warehouse.table("builds", partition_by="id_range")
+    merge_builds(raw("ci_builds", build(1, "2023-01-01", id=5)), table)
+    old = spoil(table)
+    for day in ("2024-01-01", "2024-01-02"):
+        merge_builds(raw("ci_builds", build(1, day, id=3_000_000)), table)
+    assert old < set(table.current_folders()) and len(table.superseded_folders()) == 1
+    assert tuples(table.read().where("id_range > 0"), "updated_at") == [(at("2024-01-02"),)]
+
+
+def test_a_batch_of_costs_or_pages_opens_only_its_own_partitions(warehouse):
+    pages = warehouse.table("pages", partition_by="page_bucket")
+    tables = [pages, warehouse.table("billing_lines"), warehouse.table("billing_labels")]
+    for day in ("2023-11-05", "2024-01-05"):
+        old = list(map(spoil, tables))
+        line = {"usage_start_time": at(day), "exported_at": at(day), "resource_labels": [("", "")]}
+        merge_exports(raw("cloud_billing", line), warehouse)
+        merge_pages(raw("web_events", event("page_view", day, page_urlpath=day)), pages)
+        assert all(before < set(table.current_folders()) for before, table in zip(old, tables))
+
+
+def test_raw_events_are_read_once_however_many_months_they_claim(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    source = events(*[f"{year}-01-05" for year in range(2024, 2030)])
+    table = warehouse.table("events", partition_by="event_month")
+    build_event_months(source.mapInArrow(counted, source.schema), table, months_per_step=2)
+    assert reads.value == len(table.partitions()) == 6
+
+
+def test_repeating_the_first_look_back_does_not_add_a_shared_id_again(warehouse):
+    table = warehouse.table("events", partition_by="event_month")
+    source = events("2023-10-05", "2023-12-10").withColumn("event_id", F.lit("e"))
+    for _ in range(2):
+        insert_unseen_events(source, table, date(2023, 12, 15))
+    assert tuples(table.read(), "event_at") == [(at("2023-10-05 12:00"),)]
+
+
 def test_rebuilding_a_month_picks_up_late_rows_and_leaves_other_months(warehouse):
     table = warehouse.table("events", partition_by="event_month")
     build_event_months(events("2023-10-05", "2023-11-05"), table)
@@ -114,10 +202,10 @@ def test_flattening_again_adds_only_new_pings(warehouse):
 
 def test_a_later_snapshot_run_adds_only_new_dates(warehouse):
     deal = {"opportunity_id": "d", "system_modstamp": datetime(2024, 1, 29), "is_deleted": False}
-    table = warehouse.table("snapshots", partition_by="snapshot_quarter")
+    table = warehouse.table("snapshots")
     for stage, as_of in [("first", TODAY), ("again", TODAY), ("later", date(2024, 2, 3))]:
         versions = raw("opportunity_versions", deal | {"stage_name": stage})
-        stored = append_new_days(versions, table, as_of)
+        stored = daily_snapshots(append_new_days(versions, table, as_of), versions)
     assert tuples(stored.groupBy("stage_name").count()) == [("first", 3), ("later", 2)]
 
 

@@ -103,7 +103,7 @@ def test_a_copy_landed_again_doubles_nothing_and_deleted_ids_vanish(warehouse):
 def test_a_stale_build_version_never_replaces_a_newer_one(warehouse):
     newer = {"id": 1, "updated_at": MARK, "_uploaded_at": 1, "failure_reason": 1}
     stale = {"id": 1, "updated_at": MARK - timedelta(days=1), "_uploaded_at": 2}
-    builds = warehouse.table("builds", partition_by="created_month")
+    builds = warehouse.table("builds", partition_by="id_range")
     merge_builds(raw("ci_builds", newer), builds)
     merge_builds(raw("ci_builds", newer, newer, stale), builds)
     assert tuples(builds.read(), "id", "failure_name") == [(1, "config_error")]
@@ -124,12 +124,13 @@ def test_an_unsound_crm_replica_leaves_the_history_untouched(warehouse):
 
 def test_reloading_a_log_date_replaces_only_that_date(warehouse, tmp_path):
     def write_log(day, size):
-        # Made-up log lines, the last of them cut off.
+        # Made-up log lines, the last two of them broken.
         lines = [
             f'{{"msg": "blob downloaded", "correlation_id": "r", "size_bytes": "{size}", '
             '"time": "2024-01-01T01:00:00+02:00"}',
             '{"msg": "access", "correlation_id": "r"}',
             '{"msg": "access", "correlation_id": "r"',
+            '{"msg": "other"},{"msg": "access", "correlation_id": "r"}',
         ]
         (tmp_path / f"dt={day}").mkdir(exist_ok=True)
         (tmp_path / f"dt={day}" / "log.json").write_text("\n".join(lines))

@@ -1,18 +1,23 @@
 """The properties of query plans that decide whether a job survives a large, skewed table."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.ingest.registry_logs import request_pairs
 from martwright.operators.hierarchy import trace_to_root
 from martwright.operators.joins import lookup
+from martwright.pings.flattened import flatten_pings
 from martwright.product.registry_costs import container_download_costs
 from martwright.product.usage_events import conformed_events, with_plan
 from martwright.revenue.deal_matching import subscription_opportunity_match
 from martwright.revenue.movement import arr_delta_parent_month
 from martwright.sales.coverage import open_deals_per_quarter_day
+from martwright.sales.snapshots import opportunity_daily_snapshot
 from martwright.sources.raw import RawTables
-from martwright.staging.application import current_rows, newest_copy
-from tests.tables import final_plan, settings, tuples
+from martwright.staging.application import copies_of, current_rows, newest_copy
+from tests.tables import final_plan, raw, settings, tuples
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,6 +52,31 @@ def test_the_newest_copy_is_found_by_a_filter_that_parquet_can_use(spark, sample
     assert "StringEndsWith(_task_instance,20240131)" in plan
 
 
+def test_any_number_of_copy_days_is_pushed_down(spark, sample_dir):
+    days = [date(2024, 1, 31) - timedelta(days=n) for n in range(200)]
+    copies = copies_of(RawTables(spark, sample_dir)["namespace_copies"], days)
+    assert "PushedFilters: [Or(Or(" in final_plan(copies.select("id"))
+
+
+def test_payloads_are_shuffled_once_and_daily_snapshots_never(spark, hostile_dir):
+    with settings(AS_IF_LARGE):
+        flattened = final_plan(flatten_pings(RawTables(spark, hostile_dir)["usage_pings"]))
+        daily = final_plan(opportunity_daily_snapshot(spark, hostile_dir))
+    assert flattened.count("Exchange") == 1
+    assert daily.index("Generate") < daily.index("Exchange")
+
+
+def test_the_pairs_of_a_hot_request_are_made_by_several_tasks():
+    # Made-up log lines that all share one request id.
+    download, access = (
+        {"dt": date(2024, 1, 1), "log_line": f'{{"msg": "{message}", "correlation_id": "r"}}'}
+        for message in ("blob downloaded", "access")
+    )
+    pairs = request_pairs(raw("registry_logs", *[download] * 3000, *[access] * 20))
+    per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 60_000 and max(per_task) < 30_000
+
+
 def test_an_iterative_result_outlives_everything_that_executors_hold(spark):
     chain = spark.range(1, 40).withColumn("parent", F.nullif(F.col("id") - 1, F.lit(0)))
     traced = trace_to_root(chain, "id", "parent")

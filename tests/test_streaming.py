@@ -42,15 +42,16 @@ def test_each_event_is_delivered_once_with_its_first_upload(streamed, events):
     assert delivered.exceptAll(events).isEmpty()
 
 
-def test_a_limited_memory_suppresses_only_copies_within_it(spark, warehouse, tmp_path):
+def test_a_copy_is_suppressed_after_any_time_without_reading_the_table(spark, warehouse, tmp_path):
     inbox, delivered = str(tmp_path / "inbox"), warehouse.table("delivered")
-    uploads = [NEW_YEAR + timedelta(days=days) for days in (0, 7, 20)]
+    uploads = [NEW_YEAR + timedelta(days=days) for days in (0, 4000)]
+    delivered.read = None
     for uploaded_at in uploads:
         copy = raw("web_events", {"event_id": "e", "uploaded_at": uploaded_at})
         copy.write.mode("append").parquet(inbox)
         arrivals = read_arrivals(spark, inbox, "web_events")
-        deliver_once(arrivals, delivered, memory_days=7).awaitTermination()
-    assert tuples(delivered.read(), "uploaded_at") == [(uploads[0],), (uploads[2],)]
+        deliver_once(arrivals, delivered).awaitTermination()
+    assert tuples(warehouse.table("delivered").read(), "uploaded_at") == [(uploads[0],)]
 
 
 def test_daily_counts_and_errors_account_for_every_delivery(streamed, events):
@@ -93,7 +94,7 @@ def test_builds_arriving_newest_first_give_the_same_table(spark, warehouse, host
     for delivery in (extracts.where("updated_at >= '2024-01-01'"), extracts):
         delivery.write.mode("append").parquet(inbox)
         stream_builds(spark, inbox, warehouse.path)
-    stored = warehouse.table("streamed_builds").read().drop("created_month")
+    stored = warehouse.table("streamed_builds").read().drop("id_range")
     assert tuples(stored) == tuples(current_rows(extracts))
 
 
