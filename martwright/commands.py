@@ -16,12 +16,13 @@ from martwright.ingest.registry_logs import load_downloads
 from martwright.ingest.scores import load_scores
 from martwright.ingest.sheets import load_sheet
 from martwright.ingest.windows import ExtractClock
-from martwright.plans.models import ModelRun, failing_models
+from martwright.plans.models import ModelRun, failing_models, require_sound
 from martwright.plans.usage_report import COUNTERS, counter_tables, publish_usage_report
 from martwright.plans.warehouse import daily_models
 from martwright.privacy.erasure import erase_from_tables
 from martwright.quality.checks import DataTestFailure
 from martwright.quality.reconciliation import compare_with_golden, reconcile_counts
+from martwright.session import small_frame
 from martwright.sources.database import Database
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
@@ -52,10 +53,7 @@ def run(
     """
     raw, tables = RawTables(spark, data_dir), Warehouse(spark, warehouse)
     results = ModelRun(daily_models(as_of), raw, tables, full_refresh, force).build(select, resume)
-    unsound = results.where("status <> 'success' OR failing_rows > 0").collect()
-    if unsound:
-        raise DataTestFailure(f"Failing models: {', '.join(row.model_name for row in unsound)}.")
-    return results
+    return require_sound(results)
 
 
 def failing(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -189,28 +187,30 @@ def compact(spark: SparkSession, warehouse: str, table: str) -> None:
     stored.replace(stored.read(), stored.progress())
 
 
+def superseded(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """List the folders that a table at rest no longer uses, for the storage's clean-up job."""
+    folders = Warehouse(spark, warehouse).table(table).superseded_folders()
+    return small_frame(spark, zip(folders), "folder string")
+
+
 def stream_builds(
     spark: SparkSession, inbox: str, warehouse: str, every: str | None = None
 ) -> None:
     """Merge arriving build extracts into the current table, once or at an interval."""
-    builds = Warehouse(spark, warehouse).table("streamed_builds", "created_month")
+    builds = Warehouse(spark, warehouse).table("streamed_builds", "id_range")
     upsert_builds(read_arrivals(spark, inbox, "ci_builds"), builds, every).awaitTermination()
 
 
 def stream_events(
-    spark: SparkSession,
-    inbox: str,
-    warehouse: str,
-    every: str | None = None,
-    memory_days: int | None = None,
+    spark: SparkSession, inbox: str, warehouse: str, every: str | None = None
 ) -> None:
     """Deduplicate, count and sessionize arriving tracker events, once or at an interval."""
     events, table = read_arrivals(spark, inbox, "web_events"), Warehouse(spark, warehouse).table
     queries = [
-        deliver_once(events, table("delivered_events"), every, memory_days),
+        deliver_once(events, table("delivered_events"), every),
         *monitor_events(events, table("event_counts"), table("event_errors"), every),
         sketch_visitors(events, table("visitor_sketches"), every),
-        track_sessions(events, table("gap_sessions", "ended_month"), every),
+        track_sessions(events, table("gap_sessions", "ended_on"), every),
     ]
     if every:
         spark.streams.awaitAnyTermination()
@@ -233,6 +233,7 @@ COMMANDS = (
     export,
     erase,
     compact,
+    superseded,
     stream_builds,
     stream_events,
 )

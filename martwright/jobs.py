@@ -3,8 +3,10 @@
 from martwright.exports.backup import table_backup
 from martwright.exports.contacts import changed_contact_export
 from martwright.exports.sample import web_event_dev_sample
+from martwright.finance.budgets import budget_against_actuals
 from martwright.finance.cloud_costs import cloud_cost_allocation, cloud_unit_costs
 from martwright.finance.fiscal_calendar import fiscal_date_dimension
+from martwright.finance.income_statement import income_statement_run
 from martwright.ingest.builds import build_dedupe_merge, build_options_pivot
 from martwright.ingest.cloud_billing import cloud_billing_load
 from martwright.ingest.crm_snapshots import crm_validate_and_snapshot
@@ -18,7 +20,9 @@ from martwright.marketing.account_matching import family_top_domains
 from martwright.marketing.channels import web_channel_attribution
 from martwright.marketing.contact_mart import marketing_contact_mart
 from martwright.marketing.feature_requests import user_request_priority
+from martwright.marketing.leads import lead_to_revenue
 from martwright.marketing.mailing_list import marketing_contact_list
+from martwright.marketing.touchpoints import touchpoint_attribution_models
 from martwright.namespaces.health import hosted_subscription_health
 from martwright.namespaces.history import (
     namespace_check_snapshot,
@@ -48,6 +52,8 @@ from martwright.pings.fleet import (
 )
 from martwright.pings.instances import ip_country_map, ping_instance_dimension
 from martwright.pings.metrics import ping_metric_monthly, ping_metric_versions
+from martwright.pings.rolling import ping_metric_rolling_facts
+from martwright.pings.uncharged import uncharged_subscription_pings
 from martwright.plans.namespace_counters import namespace_metric_backfill
 from martwright.privacy.protection import mask_columns_by_role, pseudonymize_users
 from martwright.privacy.scanning import sensitive_column_scan
@@ -57,8 +63,9 @@ from martwright.product.active_users import (
     stage_user_months,
 )
 from martwright.product.cohorts import user_retention_cohorts
+from martwright.product.free_usage import free_usage_monthly
 from martwright.product.registry_costs import container_download_costs
-from martwright.product.runners import ci_runner_activity_daily
+from martwright.product.runners import ci_runner_activity_daily, runner_cost_monthly
 from martwright.product.usage_events import usage_daily_rollups, usage_event_fact
 from martwright.quality.freshness import source_freshness, source_rows_per_day
 from martwright.quality.scorecard import data_test_scorecard
@@ -90,6 +97,7 @@ from martwright.sales.movement import (
     open_deal_deltas,
 )
 from martwright.sales.snapshots import opportunity_daily_snapshot
+from martwright.sales.velocity import sales_velocity_against_targets
 from martwright.science.account_features import expansion_features
 from martwright.science.account_propensity import propensity_to_contract, propensity_to_expand
 from martwright.science.segmentation import namespace_segmentation
@@ -141,7 +149,9 @@ JOBS = (
     approx_active_users,
     ci_runner_activity_daily,
     container_download_costs,
+    free_usage_monthly,
     monthly_active_users,
+    runner_cost_monthly,
     stage_user_months,
     usage_daily_rollups,
     usage_event_fact,
@@ -162,6 +172,7 @@ JOBS = (
     ping_instance_dimension,
     ping_metric_flatten,
     ping_metric_monthly,
+    ping_metric_rolling_facts,
     ping_metric_versions,
     ping_opt_in_rates,
     ping_settings_history,
@@ -169,6 +180,7 @@ JOBS = (
     ping_stage_adoption,
     ping_topology_services,
     subscription_health_metrics,
+    uncharged_subscription_pings,
     # Recurring revenue
     account_retention_reasons,
     arr_change_reasons,
@@ -194,17 +206,22 @@ JOBS = (
     opportunity_star_fact,
     sales_account_year_summary,
     sales_coverage_curves,
+    sales_velocity_against_targets,
     sales_velocity_daily,
     # Marketing
     family_top_domains,
+    lead_to_revenue,
     marketing_contact_list,
     marketing_contact_mart,
+    touchpoint_attribution_models,
     user_request_priority,
     web_channel_attribution,
     # Finance
     cloud_cost_allocation,
     cloud_unit_costs,
     fiscal_date_dimension,
+    budget_against_actuals,
+    income_statement_run,
     # Data science
     expansion_features,
     namespace_segmentation,

@@ -44,6 +44,17 @@ def parent_periods(copies: DataFrame, days: Sequence[date]) -> DataFrame:
     return presence_periods(edges, ["id"], "copy_day", ["parent_id"], days)
 
 
+def roots_on(copies: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each namespace ``id`` with its top-level ``root`` on each ``copy_day`` that it has one."""
+    periods = trace_to_root(parent_periods(copies, days), "id", "parent_id", dated=True)
+    day, ends = F.col("copy_day"), F.col("valid_to")
+    return (
+        periods.withColumn("copy_day", F.explode(F.lit(list(days)).cast("array<date>")))
+        .where((day >= F.col("valid_from")) & (ends.isNull() | (day < ends)))
+        .select("id", day, "root")
+    )
+
+
 def lineage_history(copies: DataFrame) -> DataFrame:
     """One row per namespace and run of copy days with the same chain of ancestors.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import utc_now
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.dimensions import with_audit_columns
-from martwright.quality.checks import key_profile
+from martwright.quality.checks import DataTestFailure, key_profile
 from martwright.session import error_summary, run_each, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
@@ -92,6 +92,13 @@ def failing_models(warehouse: Warehouse) -> DataFrame:
     return latest.where((F.col("status") != "success") | (F.col("failing_rows") > 0))
 
 
+def require_sound(results: DataFrame) -> DataFrame:
+    """Stop the job unless every model of a run was built and passed its key test."""
+    if unsound := results.where("status <> 'success' OR failing_rows > 0").collect():
+        raise DataTestFailure(f"Failing models: {', '.join(row.model_name for row in unsound)}.")
+    return results
+
+
 @dataclass(frozen=True)
 class ModelRun:
     """One run over ``models``. A ``full_refresh`` spares protected ones unless ``forced``."""

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from martwright.finance.income_statement import LEDGER_MODELS
 from martwright.issues.labels import current_labels
 from martwright.marketing.mailing_list import mailing_list
 from martwright.namespaces.lineage import current_lineage
@@ -116,4 +117,4 @@ def commercial_models(as_of: date) -> tuple[Model, ...]:
 
 def daily_models(as_of: date) -> tuple[Model, ...]:
     """All models of the daily run."""
-    return (*ACTIVITY_MODELS, *PRODUCT_MODELS, *commercial_models(as_of))
+    return (*ACTIVITY_MODELS, *PRODUCT_MODELS, *commercial_models(as_of), *LEDGER_MODELS)

@@ -1,15 +1,17 @@
-"""What the build runners did, per build and per day."""
+"""What the build runners did, per build and per day, and what that cost per month."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import boundaries_between, date_of, month_of
+from martwright.functions.dates import boundaries_between, date_of, from_epoch, month_of
 from martwright.functions.keys import MISSING_ID
-from martwright.functions.rules import is_true
-from martwright.operators.joins import flag_known
+from martwright.functions.rules import first_match, is_true
+from martwright.operators.hierarchy import trace_to_root
+from martwright.operators.joins import as_of_lookup, flag_known, lookup
+from martwright.session import materialize
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
-from martwright.staging.application import current_rows, newest_copy
+from martwright.staging.application import FREE_PLAN, current_rows, newest_copy
 
 
 def runner_fact(builds: DataFrame, namespaces: DataFrame, users: DataFrame) -> DataFrame:
@@ -44,6 +46,39 @@ def daily_runner_activity(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_runner_time(builds: DataFrame, copies: DataFrame) -> DataFrame:
+    """Finished builds and their seconds per month, current namespace, runner and visibility.
+
+    A build ``is_public`` if its namespace was when it started. The top-level namespace and its plan
+    are today's, and are joined after the builds have been summed.
+    """
+    visibility = copies.select(
+        F.col("id").alias("namespace_id"),
+        from_epoch("_uploaded_at").alias("seen_at"),
+        (F.col("visibility_level") == "public").alias("is_public"),
+    )
+    finished = builds.dropna(subset=["started_at", "finished_at"])
+    flags = [is_true(name).alias(name) for name in ("is_shared_runner", "is_public")]
+    seconds = boundaries_between("second", "started_at", "finished_at")
+    months = (
+        as_of_lookup(finished, visibility, "namespace_id", "started_at", "seen_at")
+        .groupBy(month_of("started_at").alias("report_month"), "namespace_id", *flags)
+        .agg(F.count("*").alias("build_count"), F.sum(seconds).alias("duration_seconds"))
+    )
+    namespaces = materialize(newest_copy(copies).select("id", "parent_id", "plan_name"))
+    roots = trace_to_root(namespaces, "id", "parent_id")
+    plans = lookup(roots, namespaces.select(F.col("id").alias("root"), "plan_name"), "root")
+    owners = namespaces.select("id").join(plans, "id", "left")
+    owners = owners.select(
+        F.col("id").alias("namespace_id"),
+        F.coalesce("root", F.lit(MISSING_ID)).alias("ultimate_parent_id"),
+        F.coalesce("plan_name", F.lit(FREE_PLAN)).alias("ultimate_parent_plan"),
+    )
+    keys, measures = months.columns[:-2], months.columns[-2:]
+    owned = lookup(months, owners, "namespace_id", "inner")
+    return owned.select(*keys, "ultimate_parent_id", "ultimate_parent_plan", *measures)
+
+
 def ci_runner_activity_daily(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -53,3 +88,21 @@ def ci_runner_activity_daily(
     rows = runner_fact(current_rows(raw["ci_builds"]), namespaces, raw["app_users"])
     fact = Warehouse(spark, warehouse).table("runner_activity", partition_by="started_month")
     return daily_runner_activity(fact.replace(rows).read())
+
+
+def runner_cost_monthly(
+    spark: SparkSession,
+    data_dir: str,
+    public_factor: float = 0.5,
+    private_factor: float = 1.0,
+    own_runner_factor: float = 0.0,
+) -> DataFrame:
+    """Weigh each month's build time by what a minute costs on its runner, public or private."""
+    raw = RawTables(spark, data_dir)
+    factor = first_match(
+        [(~F.col("is_shared_runner"), own_runner_factor), (F.col("is_public"), public_factor)],
+        private_factor,
+    )
+    return monthly_runner_time(current_rows(raw["ci_builds"]), raw["namespace_copies"]).withColumns(
+        {"cost_factor": factor, "cost_minutes": F.col("duration_seconds") * factor / 60}
+    )

@@ -32,12 +32,27 @@ SCHEMAS = {
         master_record_id string, is_deleted boolean, sales_segment string, geo string,
         industry string, employee_count int, web_domain string, account_notes string,
         created_at timestamp_ntz, system_modstamp timestamp_ntz""",
+    "crm_people": """
+        person_id bigint, account_id string, lead_source string, created_at timestamp_ntz,
+        qualified_at timestamp_ntz""",
     "ip_ranges": """
         first_ip bigint, last_ip bigint, cidr_block string, country_code string,
         cloud_scope string""",
     "issue_notes": """
         id bigint, noteable_type string, noteable_id bigint, namespace_id bigint,
         author_id bigint, is_system boolean, created_at timestamp_ntz, note_text string""",
+    "ledger_lines": """
+        line_id bigint, transaction_id bigint, transaction_type string, transaction_date date,
+        period_month date, subsidiary string, account_number string, department_id bigint,
+        amount decimal(18,2), is_deleted boolean, budget_category string""",
+    "ledger_setup": """
+        record_key string, record_type string, record_name string, account_number string,
+        cost_category string, department_id bigint, parent_department_id bigint, sales_geo string,
+        period_month date, from_subsidiary string, to_subsidiary string,
+        average_rate decimal(18,6), current_rate decimal(18,6)""",
+    "marketing_touchpoints": """
+        touchpoint_id bigint, person_id bigint, opportunity_id string, campaign_id bigint,
+        marketing_channel string, touched_at timestamp_ntz, is_deleted boolean""",
     "namespace_copies": """
         id bigint, parent_id bigint, owner_id bigint, namespace_path string,
         visibility_level string, plan_name string, minutes_limit int, extra_minutes_limit int,

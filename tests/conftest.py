@@ -32,8 +32,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Run a job on raw tables that are given as lists of rows; all others are empty."""
+
+    def run(job, **tables):
+        return job(spark, write_raw(tmp_path_factory.mktemp("raw"), **tables))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -29,6 +29,16 @@ RATE_PLANS = ["SaaS - 2 Year", "SAAS self-managed", "Self-Managed (EDU)", "Suppo
 COPY_DAYS = ["20230228", "20230615", "20230630", "20230915", "20231031", "20240131"]
 ODD_TIMES = ["1970-01-02", "2023-02-30", "2021-12-31", "2022-06-01"]
 QUERIES = ["plan_id=premium&utm_source=a%20b", "x_utm_source=1", "utm_source=&utm_source=b"]
+LAPSED_LICENCE = {
+    "subscription_name": "A lapsed one",
+    "subscription_status": "Cancelled",
+    "charge_type": "Recurring",
+    "license_md5": "3",
+    "effective_start_date": date(2023, 6, 30),
+    "effective_end_date": date(2023, 9, 1),
+}
+LEDGER_ACCOUNTS = "3999 4000 4999.1 5000 5999.1 6010.1 6999 6999.1 9000".split()
+LEDGER_PERIODS = [date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1)]
 STAGES = (
     "0-Pending Acceptance|1-Discovery|Developing|2-Scoping|7 - Closing|Closed Won|Closed Won|"
     "Closed Lost|8-Closed Lost|9-Unqualified|10-Duplicate"
@@ -200,7 +210,7 @@ def _charge(dice: Dice, number: int) -> dict:
         "effective_end_date": dice.maybe(dice.day(500, 200)),
         "invoice_number": dice.maybe(f"I{dice.hot(range(9))}"),
         "created_at": dice.time(900),
-    }
+    } | (LAPSED_LICENCE if number < 2 else {})
 
 
 def _deal(dice: Dice, number: int) -> dict:
@@ -298,7 +308,7 @@ def _event(dice: Dice, number: int) -> dict:
         "contexts": _contexts(dice),
         "unstruct_event": dice.json({"data": {"data": fields}}),
         "uploaded_at": received + timedelta(days=dice.choice([0, 0, 0, 1, 20, 60, 61])),
-    }
+    } | ({} if number % 3 else {"se_action": "render", "se_label": "plan_step"})
 
 
 def _log_line(dice: Dice, number: int) -> dict:
@@ -346,6 +356,61 @@ def _block(dice: Dice, number: int) -> dict:
     }
 
 
+def _person(dice: Dice, number: int) -> dict:
+    return {
+        "person_id": number,
+        "account_id": dice.maybe(dice.hot(ACCOUNTS[:20]), dice.hot(ACCOUNTS[:20]), "unknown"),
+        "lead_source": dice.maybe("Web", ""),
+        "created_at": dice.maybe(dice.time(400)),
+        "qualified_at": dice.maybe(dice.time(900, 200)),
+    }
+
+
+def _touchpoint(dice: Dice, number: int) -> dict:
+    return {
+        "touchpoint_id": number,
+        "person_id": dice.hot(range(70)),
+        "opportunity_id": dice.choice([None, None, "", _deal(dice, number)["opportunity_id"]]),
+        "campaign_id": dice.maybe(1, 2),
+        "touched_at": dice.maybe(dice.time(700)),
+        "is_deleted": dice.random() < 0.1,
+    }
+
+
+def _ledger_line(dice: Dice, number: int) -> dict:
+    return {
+        "line_id": number,
+        "transaction_id": dice.hot(range(5)),
+        "period_month": dice.maybe(*LEDGER_PERIODS),
+        "subsidiary": dice.choice(["HQ", "HQ", "North", "South"]),
+        "account_number": dice.maybe(*LEDGER_ACCOUNTS, "6500"),
+        "department_id": dice.maybe(dice.hot(range(6))),
+        "amount": dice.amount(),
+        "is_deleted": dice.random() < 0.1,
+        "budget_category": dice.choice([None, None, None, "Plan", "Plan", ""]),
+    }
+
+
+def _ledger_record(dice: Dice, number: int) -> dict:
+    kind, place = ("account", "department", "rate")[number % 3], number // 3
+    records = {
+        "account": {"account_number": LEDGER_ACCOUNTS[place], "cost_category": dice.maybe("Staff")},
+        "department": {
+            "department_id": place if place < 5 else None,
+            "parent_department_id": [None, 0, 1, 99][place % 4],
+            "sales_geo": ["AMER", "", None, "Nowhere"][place % 4],
+        },
+        "rate": {
+            "period_month": LEDGER_PERIODS[place % 3],
+            "from_subsidiary": ["North", "South", "HQ"][place // 3],
+            "to_subsidiary": "North" if place == 4 else "HQ",
+            "average_rate": Decimal("0.5") * place or None,
+        },
+    }
+    common = {"record_key": f"k{number}", "record_type": kind, "record_name": f"{kind} {place}"}
+    return common | records[kind]
+
+
 # Table: how to make a row, how many, the columns that identify a row, and whether rows come twice.
 RECIPES = {
     "app_users": (_user, 160, ["id", "_uploaded_at"], True),
@@ -360,6 +425,10 @@ RECIPES = {
     "subscription_charges": (_charge, 400, [], False),
     "usage_pings": (_ping, 300, [], True),
     "web_events": (_event, 1500, [], True),
+    "crm_people": (_person, 60, [], False),
+    "marketing_touchpoints": (_touchpoint, 900, [], True),
+    "ledger_lines": (_ledger_line, 900, [], True),
+    "ledger_setup": (_ledger_record, 3 * len(LEDGER_ACCOUNTS), [], False),
 }
 
 
