@@ -20,7 +20,7 @@ SEGMENT_COUNT = 5
 # K-means can settle in a poor optimum; it is restarted while more than this is left unexplained.
 ACCEPTABLE_RESIDUAL_SHARE = 0.2
 MOST_STARTS = 12
-# K-means needs two points. Missing ones are the idle namespace, and one that no usage is nearest to.
+# K-means needs two points. Missing ones are the idle namespace, and one far from any usage.
 FILLER_COORDINATES = (0.0, -1000.0)
 
 log = logging.getLogger(__name__)
