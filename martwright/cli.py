@@ -66,9 +66,11 @@ def build_parser(commands: Sequence[Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, commands: Sequence[Callable] = (*COMMANDS, *JOBS)
+) -> int:
     """Run a command; the exit status is 1 if a data test or a model failed."""
-    options = vars(build_parser([*COMMANDS, *JOBS]).parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     command, master, output = (options.pop(name) for name in ("command", "master", "output"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
