@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 
-from martwright.llm.arrays import bounds_of, pack, unpack
+from martwright.llm.arrays import MEBIBYTE, bounds_of, pack, unpack
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 160 * MEBIBYTE
+ENTRY_OVERHEAD_BYTES = 120
 WORDS_PER_CALL = 256
 
 
@@ -59,6 +60,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_word = _is_plain_byte_level(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -74,24 +76,25 @@ class _Encoder:
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._known_bytes > CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, words), object, len(words))
         missing = np.flatnonzero(~found.astype(bool))
         if len(missing):
-            found[missing] = self._encode_words(distinct.take(missing))
-            if len(self._known) + len(missing) > CACHED_WORDS:
-                self._known = dict(zip(words, found))
-            else:
-                self._known.update(zip(words[missing], found[missing]))
+            encoded = self._encode_words(new := distinct.take(missing))
+            found[missing] = encoded.to_numpy(zero_copy_only=False)
+            self._known.update(zip(words[missing], found[missing]))
+            self._known_bytes += new.nbytes + encoded.nbytes + len(new) * ENTRY_OVERHEAD_BYTES
         return pa.array(found, pa.large_binary())
 
-    def _encode_words(self, words: pa.Array) -> np.ndarray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Tokens spell out their word, so lengths tell where it ends."""
         texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = range(0, len(texts), WORDS_PER_CALL)
         ids = np.concatenate([self._ids(texts[at : at + WORDS_PER_CALL]) for at in calls])
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), unpack(words)[1])
-        return pack(ids, bounds).to_numpy(zero_copy_only=False)
+        return pack(ids, bounds)
 
     def _ids(self, pieces: list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(

@@ -40,6 +40,12 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizer, plain_ids, te
     assert encoded(tokenizer, texts) == list(map(plain_ids, texts))
 
 
+def test_a_full_cache_of_words_starts_afresh(monkeypatch, tokenizer, plain_ids):
+    monkeypatch.setattr("martwright.llm.tokenization.CACHE_BYTES", 0)
+    for text in ("one two", "two three"):
+        assert encoded(tokenizer, [text]) == [plain_ids(text)]
+
+
 def test_another_kind_of_tokenizer_is_given_whole_texts():
     path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = tokenizers.Tokenizer.from_file(path).encode("Two  WORDS", add_special_tokens=False)
