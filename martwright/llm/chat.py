@@ -11,7 +11,7 @@ system turn and the history before it, so a section's edge is just another windo
 import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import attrgetter, itemgetter
@@ -75,6 +75,10 @@ class _Turn:
     ids: list[int]
 
 
+# The repeated and the new turns of a window.
+_Span = tuple[list[_Turn], list[_Turn]]
+
+
 def format_chats(
     turns: DataFrame, tokenizer: Tokenizer, budget: WindowBudget = WindowBudget()
 ) -> DataFrame:
@@ -138,7 +142,7 @@ def _format(tokenizer: Tokenizer, budget: WindowBudget, batches: Batches) -> Bat
     windows = (
         _window(number, repeated, new, tokenizer)
         for _, turns in sections
-        for number, (repeated, new) in enumerate(_spans(list(turns), budget))
+        for number, (repeated, new) in enumerate(_section_spans(turns, budget))
     )
     return _in_batches(windows, WINDOWS)
 
@@ -161,8 +165,19 @@ def _encoded(tokenizer: Tokenizer, batches: Batches) -> Iterator[_Turn]:
             yield _Turn(*itemgetter("conv_id", "section", "role", "is_borrowed")(row), pieces, ids)
 
 
-def _spans(turns: list[_Turn], budget: WindowBudget) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
-    """The repeated and the new turns of each window of a section."""
+def _section_spans(turns: Iterator[_Turn], budget: WindowBudget) -> Iterator[_Span]:
+    """Take a section in chunks, since repeated or null turn numbers can make it any length."""
+    context = []
+    while chunk := list(islice(turns, 2 * budget.section_turns + 1)):
+        held = context + chunk
+        yield from _spans(held, budget)
+        system = [turn for turn in held if turn.role == "system"][:1]
+        last = held[max(len(held) - budget.history_turns, 0) :]
+        history = [turn for turn in last if turn.role != "system"]
+        context = [replace(turn, is_borrowed=True) for turn in system + history]
+
+
+def _spans(turns: list[_Turn], budget: WindowBudget) -> Iterator[_Span]:
     sums = list(accumulate((len(turn.ids) for turn in turns), initial=0))
     system = next((at for at, turn in enumerate(turns) if turn.role == "system"), len(turns))
     first = sum(turn.is_borrowed for turn in turns)

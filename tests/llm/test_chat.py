@@ -89,5 +89,13 @@ def test_odd_turns_survive_the_round_trip(tokenizer, budget):
     assert [row[:5] for row in audited] == expected
 
 
+def test_any_number_of_rows_may_share_a_turn_number(tokenizer):
+    rows = [(1, 0, "system", "s"), *[(1, 1, "assistant", "a")] * 40]
+    windows = windows_of(rows, tokenizer, WindowBudget(100, 1, 9, section_turns=2))
+    assert sum(len(window.loss_spans) for window in windows) == 40
+    repeats = {window.text[: window.context_chars] for window in windows[1:]}
+    assert repeats == {"<s>[SYS]s[/SYS][ANSWER]a</s>"}
+
+
 def test_no_turns_give_no_windows(tokenizer):
     assert audit_windows(format_chats(frame(TURNS), tokenizer)).count() == 0
