@@ -12,7 +12,7 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     parts = urlparse(path)
     if parts.scheme in ("", "file"):
         return fs.LocalFileSystem(), os.path.abspath(parts.path if parts.scheme else path)
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def map_integers(path: str, dtype: str) -> np.ndarray:

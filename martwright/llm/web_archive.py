@@ -1,6 +1,7 @@
 """Archiving web pages as WARC files, with repeated payloads stored once, and reading them back."""
 
-from datetime import UTC, datetime
+import time
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def archive_pages(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     captures = captures.withColumn("digest", F.sha2("payload", 256))
-    date = F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    date = F.lit(time.strftime("%Y-%m-%dT%H:%M:%SZ", captured_at.utctimetuple()))
     captures = captures.withColumn("record_id", _record_id(date))
     originals = _originals(captures.where(F.length("payload") >= min_revisit_bytes))
 
