@@ -1,14 +1,20 @@
-"""Usage that is rolled up the tree of namespaces, on examples that are worked out by hand."""
+"""The tree of namespaces, its history and its usage, on examples that are worked out by hand."""
 
 from pyspark.sql import functions as F
 
 from martwright.namespaces.health import hosted_subscription_health
+from martwright.namespaces.history import (
+    namespace_check_snapshot,
+    namespace_plan_periods,
+    namespace_scd2_from_copies,
+)
 from martwright.namespaces.lineage import namespace_lineage, namespace_lineage_history
 from martwright.namespaces.quota import ci_minutes_quota
 from martwright.namespaces.storage import publish_storage_quotas
+from martwright.namespaces.subscriptions import namespace_subscription_bridge
 from martwright.product.free_usage import free_usage_monthly
 from martwright.product.runners import runner_cost_monthly
-from tests.rows import DEC, FEB, JAN, at, build, charge, namespace, note, on, ping
+from tests.rows import DEC, FEB, JAN, NOV, OCT, at, build, charge, namespace, note, on, ping
 from tests.tables import frame, raw, tuples
 
 YEAR_END, TODAY = "2023-12-31", "2024-01-31"
@@ -125,3 +131,49 @@ def test_closed_months_of_storage_come_from_history_and_the_live_one_from_today(
     assert tuples(publish_storage_quotas(additions, copies, warehouse, FEB)) == closed + live
     emptied = tuples(publish_storage_quotas(additions.limit(0), copies, warehouse, FEB))
     assert emptied == [*closed, live[0], (FEB, 3, 0, 0, 0, 5, 0, 0, 0)]
+
+
+def test_three_histories_treat_an_absence_and_a_return_differently(run_on):
+    plans = {"2023-09-01": "trial", str(OCT): None, str(DEC): None, str(JAN): "trial"}
+    copies = [namespace(1, None, day, plan_name=plan) for day, plan in plans.items()]
+    copies.append(namespace(2, None, str(NOV)))
+    september, columns = on("2023-09-01"), ["id", "valid_from", "valid_to"]
+    assert tuples(run_on(namespace_plan_periods, namespace_copies=copies), *columns) == [
+        (1, september, OCT),
+        (1, OCT, JAN),
+        (1, JAN, on("2024-02-02")),
+        (2, NOV, on("2024-02-02")),
+    ]
+    assert tuples(run_on(namespace_check_snapshot, namespace_copies=copies), *columns) == [
+        (1, september, OCT),
+        (1, OCT, NOV),
+        (1, DEC, JAN),
+        (1, JAN, None),
+        (2, NOV, DEC),
+    ]
+    assert tuples(run_on(namespace_scd2_from_copies, namespace_copies=copies), *columns) == [
+        (1, at("2023-09-01"), at("2023-09-30 23:59:59.999")),
+        (1, at("2023-10-01"), None),
+        (2, at("2023-11-01"), at("2023-11-01")),
+    ]
+
+
+def test_the_bridge_names_the_first_thing_that_is_amiss(run_on):
+    claims = {"A": (None, "x"), "B": (8, "x"), "C": (1, "x"), "D": (1, "a"), "E": (3, "a")}
+    bridge = run_on(
+        namespace_subscription_bridge,
+        namespace_copies=[*TREE, namespace(5, None, TODAY, plan_name="ultimate")],
+        crm_accounts=[{"account_id": "a"}],
+        subscription_charges=[
+            charge(name, 1, str(JAN), str(FEB), namespace_id=claimed, account_id=payer)
+            for name, (claimed, payer) in claims.items()
+        ],
+    )
+    assert tuples(bridge, "subscription_name", "match_status") == [
+        (None, "Paid Namespace Missing Subscription"),
+        ("A", "Missing Namespace Assignment"),
+        ("B", "Namespace Not Found"),
+        ("C", "Account Not Found"),
+        ("D", "Namespace Not Paid"),
+        ("E", "Paid All Matching"),
+    ]

@@ -1,14 +1,19 @@
 """Usage pings, on made-up payloads whose results are worked out by hand."""
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import functions as F
 
-from martwright.pings.configuration import ping_settings_wide
-from martwright.pings.counters import ping_counter_smoothing
-from martwright.pings.customers import ping_active_subscription_map
+from martwright.pings.configuration import ping_settings_wide, ping_topology_services
+from martwright.pings.counters import ping_counter_smoothing, ping_stage_adoption
+from martwright.pings.customers import (
+    account_stage_usage,
+    ping_active_subscription_map,
+    subscription_health_metrics,
+)
 from martwright.pings.fleet import ping_fleet_estimates
-from martwright.pings.instances import ping_instance_dimension
+from martwright.pings.instances import ip_country_map, ping_instance_dimension
 from martwright.pings.metrics import ping_metric_monthly, ping_metric_versions
 from martwright.pings.rolling import SHORT_FACT, roll_facts
 from martwright.pings.uncharged import uncharged_subscription_pings
@@ -148,3 +153,61 @@ def test_rolling_facts_merge_expire_and_follow_their_source(warehouse):
             (4, 2, False, True),
         ]
     assert tuples(warehouse.table(SHORT_FACT).read(), "ping_id") == [(3,), (4,)]
+
+
+def test_a_reset_counter_counts_from_zero_and_a_still_one_is_inactive(run_on):
+    pings = [
+        ping(n, str(month), {"usage_by_stage": {"plan": {"x": value}}, "active_user_count": 8})
+        for n, (month, value) in enumerate([(OCT, 5), (NOV, 5), (DEC, 9), (JAN, 2)])
+    ]
+    assert tuples(run_on(ping_stage_adoption, usage_pings=pings)) == [
+        (OCT, "plan", 1, 1, 8, 5),
+        (NOV, "plan", 1, 0, 0, 0),
+        (DEC, "plan", 1, 1, 8, 4),
+        (JAN, "plan", 1, 1, 8, 2),
+    ]
+
+
+def test_nodes_without_services_and_pings_without_nodes_keep_a_row(run_on):
+    nodes = [{"cpus": 4, "services": ["web", "web"]}, {"services": []}]
+    # The last payload is deliberately cut off.
+    payloads = [{"topology": {"nodes": nodes}}, {}, "{"]
+    pings = [ping(n, str(JAN), payload) for n, payload in enumerate(payloads)]
+    assert tuples(run_on(ping_topology_services, usage_pings=pings * 2)) == [
+        (0, 0, 0, 2, 4, "web"),
+        (0, 0, 1, 2, 4, "web"),
+        (0, 1, None, 2, None, None),
+        (1, None, None, 0, None, None),
+    ]
+
+
+def test_an_address_takes_the_country_of_the_range_that_starts_last(run_on):
+    ranges = [
+        {"first_ip": 0, "last_ip": 256, "cidr_block": "outer", "country_code": "XA"},
+        {"first_ip": 5, "last_ip": 5, "cidr_block": "inner"},
+    ]
+    addresses = ["0.0.0.5", "0.0.1.0", "0.0.1.1", "0.0.0.256", "::1"]
+    pings = [ping(n, str(DEC), {}, source_ip=address) for n, address in enumerate(addresses)]
+    inner, outer = (hashlib.sha256(f"{ip}ip-salt".encode()).hexdigest() for ip in addresses[:2])
+    found = tuples(run_on(ip_country_map, usage_pings=pings, ip_ranges=ranges))
+    assert set(found) == {(inner, "inner", None), (outer, "outer", "XA")}
+
+
+def test_a_subscription_is_judged_by_its_largest_installation(run_on):
+    users = [{"active_user_count": 9, "license_billable_users": 3}, {"active_user_count": 8}, {}]
+    pings = [ping(n, f"2024-01-0{n}", one, license_md5="a") for n, one in enumerate(users, start=1)]
+    charges = [charge("S", 1, "2023-11-02", license_md5="a", quantity=4)]
+    health = run_on(subscription_health_metrics, usage_pings=pings, subscription_charges=charges)
+    found = tuples(health, "snapshot_month", "ping_id", "license_utilization")
+    assert found == [(DEC, None, None), (JAN, 1, 0.75)]
+
+
+def test_each_stage_metric_comes_from_the_latest_ping_that_has_it(run_on):
+    stages = [{"plan": {"x": 5, "deep": {"y": 2}}, "other": {"z": 1}}, {"plan": {"x": 1, "w": 0}}]
+    pings = [
+        ping(n, str(JAN), {"usage_by_stage_monthly": usage}, license_md5="a", license_sha256="b")
+        for n, usage in enumerate(stages)
+    ]
+    charges = [charge("S", 1, None, license_md5="a", license_sha256="b")]
+    usage = run_on(account_stage_usage, usage_pings=pings, subscription_charges=charges)
+    assert tuples(usage) == [("a", JAN, 2, 0, 0, 2, 3, 0, 0, 0, 0)]

@@ -3,11 +3,15 @@
 import hashlib
 from decimal import Decimal
 
+from martwright.revenue.deal_matching import subscription_opportunity_match
+from martwright.revenue.discounts import discount_mart
+from martwright.revenue.lineage import subscription_renewal_lineage
 from martwright.revenue.movement import arr_change_reasons, arr_delta_parent_month
 from martwright.revenue.mrr import arr_mart, mrr_fact
 from martwright.revenue.renewals import available_to_renew
-from martwright.revenue.retention import parent_account_retention
-from tests.rows import DEC, FEB, JAN, NOV, OCT, account, charge, on
+from martwright.revenue.retention import parent_account_retention, subscription_lineage_retention
+from martwright.revenue.segmentation import arr_segmentation
+from tests.rows import DEC, FEB, JAN, NOV, OCT, account, charge, deal, on
 from tests.tables import tuples
 
 FAMILY = [account("a", "p"), account("b", "p"), account("alone")]
@@ -123,3 +127,63 @@ def test_retention_compares_a_family_with_itself_a_year_later(run_on):
         ("p", DEC, 144, 120, 120, -1, "Downgraded", FEB, DEC),
         ("p", JAN, 120, 0, 0, -1, "Cancelled", FEB, DEC),
     ]
+
+
+def test_renewals_are_found_by_slug_and_credited_once_despite_a_loop(run_on):
+    charges = [
+        charge("Deal #1", 10, "2023-01-01", "2023-02-01", renewal_names="c || B || unknown"),
+        charge("B", 3, "2024-01-01", renewal_names="deal  #1"),
+        charge("C", 4, "2023-12-01"),
+    ]
+    assert tuples(run_on(subscription_renewal_lineage, subscription_charges=charges)) == [
+        ("b", "deal--1,c", 2, "deal--1", 1, on("2023-01-01")),
+        ("c", "", 0, "b", 2, JAN),
+        ("deal--1", "b,c", 2, "b", 1, JAN),
+    ]
+    retention = run_on(subscription_lineage_retention, subscription_charges=charges)
+    assert tuples(retention) == [("deal--1", JAN, 10, 7, 7, "Downgraded")]
+
+
+def test_discounts_are_measured_against_list_price_and_education_is_flagged(run_on):
+    invoiced = {"invoice_number": "I", "list_price": Decimal(10), "quantity": 2}
+    charges = [
+        charge("S", 15, "2024-01-05", rate_plan_name="edu", **invoiced),
+        charge("T", 20, "2024-01-05", rate_plan_name="EDU", **invoiced),
+        charge("uninvoiced", 20, "2024-01-05"),
+    ]
+    accounts = [account("a", is_deleted=False)]
+    assert tuples(run_on(discount_mart, subscription_charges=charges, crm_accounts=accounts)) == [
+        ("S", "Premium", JAN, 180, 2, 240, 90, 0.25, False),
+        ("T", "Premium", JAN, 240, 2, 240, 120, 0, True),
+    ]
+
+
+def test_entities_are_ranked_by_their_own_last_month_and_ties_share_a_rank(run_on):
+    charges = [
+        charge("S", "416.66", "2021-01-01", "2021-02-01"),
+        charge("T", "416.66", "2023-12-01", account_id="b"),
+        charge("U", "0.01", "2023-12-01", account_id="b"),
+        charge("too new", 9, "2024-01-01"),
+    ]
+    segments = run_on(arr_segmentation, subscription_charges=charges, crm_accounts=FAMILY)
+    assert tuples(segments, "entity_id", "arr_rank", "arr_segment") == [
+        ("S", 1, "Under 5K"),
+        ("T", 1, "Under 5K"),
+        ("U", 3, "Under 5K"),
+        ("a", 2, "Under 5K"),
+        ("b", 1, "5K to 50K"),
+        ("p", 1, "5K to 50K"),
+    ]
+
+
+def test_an_invoice_goes_to_the_best_scoring_deal_and_then_the_smallest_id(run_on):
+    charges = [charge(n, 1, str(JAN), invoice_number=n, tcv=Decimal(9), quantity=25) for n in "IJ"]
+    candidates = [("a", "25 seats", 8), ("b", "Firm 25 seats", 8), ("c", "Firm", 9)]
+    won = deal("", str(JAN), "Closed Won", 1, str(JAN), invoice_number="I")
+    versions = [
+        won | {"opportunity_id": key, "opportunity_name": name, "amount": Decimal(amount)}
+        for key, name, amount in candidates
+    ]
+    inputs = {"subscription_charges": charges, "opportunity_versions": versions}
+    matches = tuples(run_on(subscription_opportunity_match, **inputs))
+    assert matches == [("I", "I", 3, "b", 5), ("J", "J", 0, None, None)]

@@ -4,6 +4,7 @@ import json
 
 from martwright.marketing.channels import web_channel_attribution
 from martwright.web.funnels import CHECKOUT_STEPS, checkout_step_funnel, purchase_session_funnel
+from martwright.web.pages import page_stage_events
 from martwright.web.payloads import experiment_contexts, unstructured_event_unpack
 from martwright.web.sessions import web_page_views, web_sessions
 from tests.rows import DEC, JAN, at, event
@@ -123,3 +124,13 @@ def test_every_purchase_is_credited_to_the_touches_since_the_last(run_on):
         (JAN, "Email", 3, 1, 0, 0.75),
         (JAN, "Organic Search", 2, 1, 2, 1.25),
     ]
+
+
+def test_a_path_counts_for_every_rule_that_it_matches_whole(run_on):
+    paths = ["/a/b/issues/7", "/a/issues", "/a/b/tree/x/settings/y", "/a/b/Issues", None]
+    events = [event("page_view", hour(1), page_urlpath=path) for path in paths]
+    assert tuples(run_on(page_stage_events, web_events=events), "page_urlpath", "rule_name") == [
+        (paths[0], "issue_viewed"),
+        (paths[0], "item_viewed"),
+        (paths[2], "files_viewed"),
+    ]
