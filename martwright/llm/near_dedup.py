@@ -66,7 +66,7 @@ def near_duplicate_groups(
     sketches = materialize(map_batches(texts, partial(_sketch, settings), SKETCH_COLUMNS))
     comparable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = comparable.groupBy("digest").agg(F.min("doc_id").alias("component_id"))
-    classed = lookup(comparable, firsts, "digest", "inner")
+    classed = materialize(lookup(comparable, firsts, "digest", "inner").drop("digest"))
     is_first = F.col("doc_id") == F.col("component_id")
 
     members, (has_blocks,) = materialize_and_test(
@@ -75,8 +75,8 @@ def near_duplicate_groups(
     candidates = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
     copies = classed.where(~is_first).select("doc_id", "component_id")
     groups = connected_components(_verify(_blocks(members), candidates, settings).union(copies))
-    if has_blocks:
-        unsettled = _unsettled(members, groups, candidates, settings)
+    if has_blocks and not (divided := _divided(members, groups)).isEmpty():
+        unsettled = _unsettled(divided, candidates, settings)
         links = materialize(_verify(_block_pairs(unsettled, settings), candidates, settings))
         if not links.isEmpty():
             groups = connected_components(groups.union(links))
@@ -124,11 +124,18 @@ def _blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _divided(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that were cut into blocks and hold several components."""
+    labelled = materialize(_with_component(members.where(F.col("n_blocks") > 1), groups))
+    is_divided = (F.min("component_id") < F.max("component_id")).alias("is_divided")
+    hubs = labelled.groupBy("hub").agg(is_divided).where("is_divided")
+    return materialize(lookup(labelled, hubs, "hub", "left_semi"))
+
+
 def _unsettled(
-    members: DataFrame, groups: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings
+    labelled: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    """The members of cut neighbourhoods that could still have a link to another component."""
-    labelled = materialize(_with_component(members.where(F.col("n_blocks") > 1), groups))
+    """The members that could still have a link to another component."""
     texts = candidates.join(labelled.select("doc_id", "component_id").distinct(), "doc_id")
     held = map_batches(texts, partial(_held, settings), "component_id bigint, shingle bigint")
     held = held.distinct()

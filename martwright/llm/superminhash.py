@@ -41,20 +41,25 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     least = np.full((len(sets), size), UNFILLED)
     seeds = np.concatenate(sets)
     owners = arrays.owners_of(np.array([len(elements) for elements in sets]))
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(seeds))
-    origins = np.arange(len(seeds)) * size
+    shuffles = origins = None
     for rank in range(size):
         seeds = seeds + arrays.GOLDEN_GAMMA
         draws = arrays.mix(seeds)
-        picks = origins + rank + (((draws & 0xFFFFFFFF) * (size - rank)) >> 32).view(np.int64)
-        slots = shuffles[picks]
-        shuffles[picks] = shuffles[origins + rank]
+        picks = rank + (((draws & 0xFFFFFFFF) * (size - rank)) >> 32).view(np.int64)
+        slots = shuffles[origins + picks] if rank else picks
         offers = (draws >> (64 - FRACTION_BITS)) | (rank << FRACTION_BITS)
         np.minimum.at(least.ravel(), owners * size + slots, offers)
         going_on = (least.max(axis=1) == UNFILLED)[owners]
         if not going_on.any():
             break
-        seeds, owners, origins = seeds[going_on], owners[going_on], origins[going_on]
+        seeds, owners, picks = seeds[going_on], owners[going_on], picks[going_on]
+        if rank:
+            origins = origins[going_on]
+        else:
+            # Only the elements of small sets get this far, so only their shuffles are stored.
+            shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(seeds))
+            origins = np.arange(len(seeds)) * size
+        shuffles[origins + picks] = shuffles[origins + rank]
     return least
 
 
