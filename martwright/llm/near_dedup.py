@@ -135,7 +135,11 @@ def _divided(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _unsettled(
     labelled: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    """The members that could still have a link to another component."""
+    """The members that could still have a link to another component, each in a ``bloc``.
+
+    Members of one bloc need not be compared. Each component is one, and so, under null, are all
+    those that share too little to link with any set as large as their own.
+    """
     texts = candidates.join(labelled.select("doc_id", "component_id").distinct(), "doc_id")
     held = map_batches(texts, partial(_held, settings), "component_id bigint, shingle bigint")
     held = held.distinct()
@@ -149,20 +153,22 @@ def _unsettled(
         .groupBy("component_id")
         .agg(F.sum("change").alias("n_shared"))
     )
-    could_link = 100 * F.col("n_shared") >= settings.min_percent * F.col("n_shingles")
-    return materialize(lookup(labelled, shared, "component_id").where(could_link))
+    n_shared, needed = F.col("n_shared"), settings.min_percent * F.col("n_shingles")
+    bloc = F.when((100 + settings.min_percent) * n_shared >= 2 * needed, F.col("component_id"))
+    linkable = lookup(labelled, shared, "component_id").where(100 * n_shared >= needed)
+    return materialize(linkable.withColumn("bloc", bloc))
 
 
 def _block_pairs(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Tiles in which any two of a neighbourhood meet, unless both are in its main component.
+    """Tiles in which any two of a neighbourhood meet, unless both are in its main bloc.
 
-    The other components fill the first blocks, and only those are paired with all the rest.
+    The other blocs fill the first blocks, and only those are paired with all the rest.
     """
-    parts = members.groupBy("hub", "component_id").agg(
+    parts = members.groupBy("hub", "bloc").agg(
         F.sum("n_shingles").alias("shingles"), F.count("*").alias("documents")
     )
     totals = parts.groupBy("hub").agg(
-        F.max(F.struct("shingles", "documents", "component_id")).alias("main"),
+        F.max(F.struct("shingles", "documents", "bloc")).alias("main"),
         F.sum("shingles").alias("shingles"),
         F.sum("documents").alias("documents"),
     )
@@ -170,13 +176,13 @@ def _block_pairs(members: DataFrame, settings: NearDuplicateSettings) -> DataFra
     others = [F.col(name) - main[name] for name in ("shingles", "documents")]
     layout = totals.select(
         "hub",
-        main["component_id"].alias("main_id"),
+        main["bloc"].alias("main_bloc"),
         _block_count(main["shingles"], main["documents"], settings).alias("n_main"),
         _block_count(*others, settings).alias("n_others"),
     ).where("n_others > 0")
 
     n_main, n_others, draw = F.col("n_main"), F.col("n_others"), F.xxhash64("doc_id")
-    in_main, n_all = F.col("component_id") == F.col("main_id"), n_main + n_others
+    in_main, n_all = F.col("bloc").eqNullSafe(F.col("main_bloc")), n_main + n_others
     own = F.when(in_main, n_others + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_others))
     partners = F.sequence(F.lit(0), F.when(in_main, n_others).otherwise(n_all) - 1)
     tiles = F.transform(partners, lambda peer: F.least(own, peer) * n_all + F.greatest(own, peer))
@@ -236,30 +242,33 @@ def similar_labels(
 ) -> Iterator[tuple[int, int]]:
     """Pair each label with the first one that similar sets connect it to, if that is another.
 
-    Each set that a search has reached is intersected with all sets that it hasn't, at once.
+    Each set that a search has reached is intersected at once with all that it hasn't, except those
+    that the sizes of the two sets and of their shared parts already rule out.
     """
     sizes = np.array(list(map(len, sets)))
     codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(codes)[codes] > 1
     codes, bounds = codes[is_shared], arrays.bounds_of(is_shared)[arrays.bounds_of(sizes)]
-    counts = np.diff(bounds)
+    counts, marks = np.diff(bounds), np.zeros(len(is_shared), dtype=bool)
+
+    def is_similar(pivot: int, others: np.ndarray) -> np.ndarray:
+        needed = min_percent * (sizes[pivot] + sizes[others])
+        found = (100 + min_percent) * np.minimum(counts[pivot], counts[others]) >= needed
+        if len(tried := others[found]):
+            own = codes[bounds[pivot] : bounds[pivot + 1]]
+            marks[own] = True
+            hits = marks[codes[arrays.ranges(bounds[tried], counts[tried])]]
+            marks[own] = False
+            common = np.add.reduceat(hits, arrays.bounds_of(counts[tried])[:-1], dtype=np.int64)
+            found[found] = (100 + min_percent) * common >= needed[found]
+        return found
+
     unreached = np.flatnonzero((100 * counts >= min_percent * sizes) & (counts > 0))
-    their_codes = codes[arrays.ranges(bounds[unreached], counts[unreached])]
-    marks = np.zeros(len(is_shared), dtype=bool)
     while len(unreached) > 1:
-        root, reached = labels[unreached[0]], [unreached[0]]
-        unreached, their_codes = unreached[1:], their_codes[counts[unreached[0]] :]
+        root, reached, unreached = labels[unreached[0]], [unreached[0]], unreached[1:]
         while reached and len(unreached):
             pivot = reached.pop()
-            own = codes[bounds[pivot] : bounds[pivot + 1]]
-            marks[own] = True
-            their_starts = arrays.bounds_of(counts[unreached])[:-1]
-            common = np.add.reduceat(marks.take(their_codes), their_starts, dtype=np.int64)
-            marks[own] = False
-            similar = 100 * common >= min_percent * (sizes[unreached] + sizes[pivot] - common)
-            joined = similar | (labels[unreached] == labels[pivot])
-            if joined.any():
-                yield from ((label, root) for label in set(labels[unreached[joined]]) - {root})
-                reached.extend(unreached[joined])
-                their_codes = their_codes[np.repeat(~joined, counts[unreached])]
-                unreached = unreached[~joined]
+            joined = is_similar(pivot, unreached) | (labels[unreached] == labels[pivot])
+            yield from ((label, root) for label in set(labels[unreached[joined]]) - {root})
+            reached.extend(unreached[joined])
+            unreached = unreached[~joined]

@@ -101,6 +101,14 @@ def test_crowded_buckets_lose_no_link(block_shingles):
     assert tuples(near_duplicate_groups(documents(*rows), chosen)) == brute_force(rows)
 
 
+def test_form_letters_just_below_the_threshold_still_meet_a_shorter_text():
+    form = prose(1, 104)
+    texts = [f"{form} {prose(100 + n, 20 + n % 12)}" for n in range(150)]
+    rows = list(enumerate([*texts, f"{form} {prose(99, 12)}"]))
+    found = near_duplicate_groups(documents(*rows), NearDuplicateSettings(block_shingles=600))
+    assert tuples(found) == brute_force(rows)
+
+
 def test_a_long_chain_over_many_partitions_is_one_component():
     ids = random.Random(0).sample(range(1, 10**6), 2000)
     links = frame(LINK_COLUMNS, *zip(ids, ids[1:]), (-1, -2))
