@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from martwright.llm.frames import unused_name, whole_text
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed singly, the characters become one table lookup in Java's matcher; ranges are tried in turn.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 GAP = f"[{SEPARATORS}]*"
 WINDOW_WORDS = 10
