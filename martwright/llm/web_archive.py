@@ -22,6 +22,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make ``format("warc")`` available, and let Spark push conditions down to it."""
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -119,8 +120,9 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     assert revisit.payload_digest == f"sha256:{expected[0][2]}"
 
 
-def test_no_pages_give_an_empty_archive(spark, tmp_path):
-    archive_pages(frame(PAGES), str(tmp_path / "new"), CAPTURED_AT)
+def test_no_pages_give_an_empty_archive_and_any_thread_can_write_it(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, frame(PAGES), str(tmp_path / "new"), CAPTURED_AT).result()
     assert list_archived_pages(spark, str(tmp_path / "new")).count() == 0
 
 
