@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import boundaries_between, month_start, months_through
@@ -79,7 +79,9 @@ def age_receivables(invoices: DataFrame, customers: DataFrame, as_of: date) -> D
     A customer's list of numbers is part of the result, so that one list has to fit into a row.
     """
     age = F.datediff(F.lit(as_of), "due_date")
-    of_all_bands = F.flatten(F.collect_list("numbers").over(Window.partitionBy("customer_id")))
+    numbers = joined(F.sort_array(F.flatten(F.collect_list("numbers"))), ", ")
+    bands = F.collect_list(F.struct("day_range", "invoice_count", "open_amount"))
+    figures = ["customer_name", "invoice_count", "open_amount", "open_invoices"]
     return (
         invoices.where(age > GRACE_DAYS)
         .groupBy("customer_id", band_up_to(age, AGE_BANDS, OLDEST_AGE_BAND).alias("day_range"))
@@ -88,13 +90,9 @@ def age_receivables(invoices: DataFrame, customers: DataFrame, as_of: date) -> D
             or_zero(F.sum("amount")).alias("open_amount"),
             F.collect_list("invoice_number").alias("numbers"),
         )
+        .groupBy("customer_id")
+        .agg(bands.alias("bands"), numbers.alias("open_invoices"))
         .join(customers.select("customer_id", "customer_name"), "customer_id")
-        .select(
-            "customer_id",
-            "day_range",
-            "customer_name",
-            "invoice_count",
-            "open_amount",
-            joined(F.sort_array(of_all_bands), ", ").alias("open_invoices"),
-        )
+        .select("*", F.inline("bands"))
+        .select("customer_id", "day_range", *figures)
     )

@@ -102,19 +102,19 @@ def reachable_or_self(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def nearest_goals(
-    searches: DataFrame, links: DataFrame, judge: Callable[[DataFrame], DataFrame]
+    searches: DataFrame, links: DataFrame, mark: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """For each search, the goals that the fewest links lead to, as ``target`` and ``distance``.
 
-    ``searches`` are distinct rows without nulls that start at ``source``. ``judge`` adds
+    ``searches`` are distinct rows without nulls that start at ``source``. ``mark`` adds
     ``is_goal`` to searches that stand at a ``target``. Each pass follows one link from the open
     searches, so unlike ``reachable`` this lists nothing beyond a goal or that nobody asked for.
     """
     search, steps = searches.columns, links.toDF("target", "_next").distinct()
     arrivals, visited = searches.withColumn("target", F.col("source")), []
     for distance in count():
-        judged = judge(arrivals).select(*search, "target", "is_goal")
-        frontier, (is_open,) = materialize_and_test(judged, ~F.col("is_goal"))
+        marked = mark(arrivals).select(*search, "target", "is_goal")
+        frontier, (is_open,) = materialize_and_test(marked, ~F.col("is_goal"))
         visited.append(frontier.withColumn("distance", F.lit(distance)))
         known = reduce(DataFrame.union, visited)
         if not is_open:

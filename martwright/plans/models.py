@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from graphlib import TopologicalSorter
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from martwright.functions.dates import utc_now
 from martwright.operators.dedupe import latest_per_key
 from martwright.operators.dimensions import with_audit_columns
 from martwright.quality.checks import DataTestFailure, key_profile
-from martwright.session import error_summary, run_each, small_frame
+from martwright.session import error_summary, materialize, run_each, small_frame
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Warehouse
 
@@ -171,6 +172,5 @@ class ModelRun:
             inputs[0] = inputs[0].where(F.col("_uploaded_at") >= mark)
         created_at = datetime.fromisoformat(table.progress()["created_at"])
         rows = with_audit_columns(model.build(*inputs), model.name, self.run_at, created_at)
-        return table.upsert(
-            rows, model.key, combine=lambda both: latest_per_key(both, model.key, model.newest_by)
-        ).read()
+        newest = partial(latest_per_key, keys=model.key, order=model.newest_by)
+        return table.upsert(materialize(rows), model.key, combine=newest).read()
