@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from martwright.llm import arrays
@@ -141,8 +141,9 @@ def _deduplicate(docs: DataFrame, settings: PassageSettings) -> DataFrame:
         "anchor", F.col("doc_id").asc_nulls_last(), "checksum", "shard", "place"
     ).drop("doc_id", "checksum")
     spans = map_batches(in_order, lambda rows: _spans(rows, settings), from_arrow_schema(SPANS))
+    row_type = to_arrow_type(dealt.schema["row"].dataType)
     return shards.cogroup(spans.groupBy("shard")).applyInArrow(
-        lambda rows, found: _cut(_Shard(rows), found),
+        lambda rows, found: _cut(_Shard(rows), found, row_type),
         StructType([dealt.schema["row"], *StructType.fromDDL(RESULT_COLUMNS)]),
     )
 
@@ -339,7 +340,7 @@ def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[apart[:-1]], ends[apart[1:]]
 
 
-def _cut(shard: _Shard, spans: pa.Table) -> pa.Table:
+def _cut(shard: _Shard, spans: pa.Table, row_type: pa.DataType) -> pa.Table:
     starts, ends = (arrays.unpack(spans[name], np.int64)[0] for name in ("starts", "ends"))
     # Moving each text one place further than the last keeps their spans from merging.
     owners = np.searchsorted(shard.bounds, starts, side="right") - 1
@@ -359,7 +360,8 @@ def _cut(shard: _Shard, spans: pa.Table) -> pa.Table:
     removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return pa.table(
         {
-            "row": shard.rows["row"],
+            # Timestamps arrive labelled with the session's zone, and must leave labelled as UTC.
+            "row": shard.rows["row"].combine_chunks().view(row_type),
             "text": pa.array(texts, pa.binary()).view(pa.string()),
             "n_bytes": np.diff(shard.bounds),
             "kept_bytes": pa.array(kept, pa.binary()),

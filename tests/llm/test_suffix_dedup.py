@@ -114,6 +114,15 @@ def test_other_columns_pass_through_and_no_documents_give_none():
     assert find_repeated_passages(documents()).count() == 0
 
 
+def test_columns_of_any_type_pass_through():
+    values = ["timestamp'2024-01-01 12:00'", "map('k', array(1.5))", "NULL", "INTERVAL 1 DAY"]
+    values += ["parse_json('[1]')", "array(named_struct('at', timestamp_ntz'2024-01-01 12:00'))"]
+    with settings({"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        extras = [f"{value} AS extra_{place}" for place, value in enumerate(values)]
+        docs = documents((1, "a")).selectExpr("*", *extras)
+        assert cut_repeated_passages(docs).toJSON().collect() == docs.toJSON().collect()
+
+
 def test_the_sample_matches_brute_force_and_is_shuffled_once(spark, small_sample_dir, small_sample):
     result = queries.repeated_passages(spark, small_sample_dir)
     assert final_plan(result).count("FileScan") == 1
