@@ -2,12 +2,15 @@
 
 import json
 import os
+import string
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from martwright.llm.arrays import MEBIBYTE, bounds_of, pack, unpack
@@ -15,7 +18,11 @@ from martwright.llm.arrays import MEBIBYTE, bounds_of, pack, unpack
 DEFAULT_FILE = "byte_bpe_50k.json"
 CACHE_BYTES = 160 * MEBIBYTE
 ENTRY_OVERHEAD_BYTES = 120
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 128
+# A run of Latin, Greek or Cyrillic letters, which a byte-level tokenizer doesn't split any further.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-žα-ωА-я]+\z"
+# UTF-8 never holds this byte, so no token is merged across it.
+BARRIER = 0xFF
 
 
 @dataclass(frozen=True)
@@ -58,19 +65,24 @@ class _Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _is_plain_byte_level(settings)
+        reserved = {letter for token in settings["added_tokens"] for letter in token["content"]}
+        self._is_mark = np.isin(range(256), list(map(ord, set(string.punctuation) - reserved)))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._merger = tokenizers.Tokenizer(self._tokenizer.model)
+        self._barrier_id = vocabulary.get(chr(BARRIER))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
             whole = [self._ids([text or ""]).tobytes() for text in texts.to_pylist()]
             return unpack(pa.array(whole, pa.binary()), "<u4")
         content, bounds = unpack(texts)
-        cuts = _word_cuts(content, bounds)
+        cuts = _word_cuts(content, bounds, self._is_mark)
         words = pack(content, cuts).dictionary_encode()
         ids, word_bounds = unpack(self._look_up(words.dictionary).take(words.indices), "<u4")
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
@@ -81,16 +93,32 @@ class _Encoder:
         words = distinct.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, words), object, len(words))
         missing = np.flatnonzero(~found.astype(bool))
-        if len(missing):
-            encoded = self._encode_words(new := distinct.take(missing))
-            found[missing] = encoded.to_numpy(zero_copy_only=False)
-            self._known.update(zip(words[missing], found[missing]))
-            self._known_bytes += new.nbytes + encoded.nbytes + len(new) * ENTRY_OVERHEAD_BYTES
+        new = distinct.take(missing).view(pa.string())
+        is_plain = pc.match_substring_regex(new, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_plain, self._merge_words), (~is_plain, self._encode_words)):
+            if chosen.any():
+                encoded = encode(new.filter(chosen))
+                found[missing[chosen]] = encoded.to_numpy(zero_copy_only=False)
+                self._known_bytes += encoded.nbytes
+        self._known.update(zip(words[missing], found[missing]))
+        self._known_bytes += new.nbytes + len(new) * ENTRY_OVERHEAD_BYTES
         return pa.array(found, pa.large_binary())
 
+    def _merge_words(self, words: pa.Array) -> pa.Array:
+        """The ids of words that need no splitting, straight from the library's BPE model."""
+        content, bounds = unpack(words)
+        letters = _byte_alphabet()[np.insert(content, bounds[1:], BARRIER)]
+        spelt = letters.tobytes().decode("utf-16le")
+        cuts = [*(bounds + np.arange(len(bounds)))[:-1:WORDS_PER_CALL], len(spelt)]
+        runs = [spelt[start:end] for start, end in zip(cuts, cuts[1:])]
+        merged = (self._merger.encode_batch_fast([run])[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(merged), "<u4")
+        is_token = ids != self._barrier_id
+        return pack(ids[is_token], np.insert(np.cumsum(is_token)[~is_token], 0, 0))
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Tokens spell out their word, so lengths tell where it ends."""
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        texts = words.to_numpy(zero_copy_only=False).tolist()
         calls = range(0, len(texts), WORDS_PER_CALL)
         ids = np.concatenate([self._ids(texts[at : at + WORDS_PER_CALL]) for at in calls])
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), unpack(words)[1])
@@ -111,16 +139,25 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+@lru_cache(maxsize=1)
+def _byte_alphabet() -> np.ndarray:
+    """The character that spells each byte: itself if printable, or else the next from 256 on."""
+    printable = np.isin(range(256), list(map(ord, tokenizers.pre_tokenizers.ByteLevel.alphabet())))
+    return np.where(printable, range(256), 255 + np.cumsum(~printable)).astype("<u2")
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and not any(map(model.get, extras))
+        and all(chr(letter) in model["vocab"] for letter in _byte_alphabet())
+        and sum(chr(BARRIER) in token for token in model["vocab"]) == 1
         and not any(
             token["lstrip"] or token["rstrip"] or not all("!" <= c <= "~" for c in token["content"])
             for token in settings["added_tokens"]
@@ -128,12 +165,15 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space or line feed that surely doesn't follow white space."""
-    cut = np.zeros(len(content) + 1, dtype=bool)
-    cut[1:-1] = ((content[1:] == 0x20) | (content[1:] == 0x0A)) & (content[:-1] > 0x20)
+def _word_cuts(content: np.ndarray, bounds: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Where a token surely starts: texts, white space after other text, and marks after letters."""
+    at = np.flatnonzero(content[3:] < ord("A"))
+    third, second, last, own = (content[step:][at] for step in range(4))
     # Beyond ASCII, white space is two bytes that start with C2, or three that start with E1 to E3.
-    cut[2:-1] &= content[:-2] != 0xC2
-    cut[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
-    cut[bounds] = True
+    after_text = (last > 0x20) & (second != 0xC2) & (third - 0xE1 > 2)
+    # Of the characters that start with C3, all are letters but the signs × and ÷.
+    after_letter = ((last | 0x20) - ord("a") < 26) | ((second == 0xC3) & (last | 0x20 != 0xB7))
+    starts = (((own == 0x20) | (own == 0x0A)) & after_text) | (is_mark[own] & after_letter)
+    cut = np.zeros(len(content) + 1, dtype=bool)
+    cut[bounds] = cut[at[starts] + 3] = True
     return np.flatnonzero(cut)

@@ -21,7 +21,7 @@ from martwright.llm.tokenization import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_corpus_order, with_columns_named
 from tests.tables import tuples
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0\u1680\u2028\u3000'sàé1.!🙂", "  ", "'ll", "word", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u1680\u2028\u3000'sàéÿя×1.,!🙂", "'ll", "word", "<|endoftext|>"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(TRICKY)).map("".join)
 
 
