@@ -48,8 +48,9 @@ def remove_contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and cut them into the pieces of fixed-length sequences."""
-    return pack_documents(docs, Tokenizer.from_file(), PACKING_END_ID)
+    """Encode the documents, and cut them into the pieces of sequences, each with a checksum."""
+    pieces = pack_documents(docs, Tokenizer.from_file(), PACKING_END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
