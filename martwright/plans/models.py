@@ -39,7 +39,8 @@ class Model:
     ``build`` receives its ``inputs``, other models or raw tables, in order. ``key`` is its grain,
     tested after every build. With ``newest_by`` the model is incremental: it reads only the rows
     of its first input uploaded since its last build, and per key the greatest of those columns
-    wins. A ``protected`` model is too costly to rebuild by accident.
+    wins. A ``protected`` model is too costly to rebuild by accident. The rows of a
+    ``preclustered`` one already lie together by partition.
     """
 
     name: str
@@ -50,6 +51,7 @@ class Model:
     newest_by: Sequence[str] = ()
     partition_by: str | None = None
     protected: bool = False
+    preclustered: bool = False
 
 
 class Outcome(NamedTuple):
@@ -166,7 +168,8 @@ class ModelRun:
         is_refreshed = self.full_refresh and (self.forced or not model.protected)
         if is_refreshed or not model.newest_by or not table.exists():
             rows = with_audit_columns(model.build(*inputs), model.name, self.run_at)
-            return table.replace(rows, {"created_at": self.run_at}).read()
+            target = table.preclustered() if model.preclustered else table
+            return target.replace(rows, {"created_at": self.run_at}).read()
 
         if (mark := table.greatest("_uploaded_at")) is not None:
             inputs[0] = inputs[0].where(F.col("_uploaded_at") >= mark)

@@ -81,6 +81,7 @@ def commercial_models(as_of: date) -> tuple[Model, ...]:
             ["mrr_id"],
             ["revenue"],
             partition_by="mrr_month",
+            preclustered=True,
         ),
         Model(
             "account_arr",

@@ -13,6 +13,7 @@ from martwright.functions.numbers import divide_money, sum_if
 from martwright.functions.rules import band_up_to
 from martwright.functions.text import joined
 from martwright.quality.checks import require_key
+from martwright.session import spread_in_order
 from martwright.sources.raw import RawTables
 from martwright.sources.tables import Table, Warehouse
 from martwright.staging import billing
@@ -21,6 +22,18 @@ from martwright.staging import billing
 ARR_BAND_BOUNDS = (250, 500, 1000, 2500, 5000, 10_000, 25_000, 50_000, 100_000, 500_000, 1_000_000)
 
 
+def _clustered_by_year(spanned: DataFrame) -> DataFrame:
+    """Cut revenue spans at each new year and order them, so their months need no shuffle."""
+    year = F.col("year")
+    years = F.sequence(F.trunc("first_month", "year"), "last_month", F.expr("INTERVAL 1 YEAR"))
+    clipped = {
+        "first_month": F.greatest("first_month", year),
+        "last_month": F.least("last_month", F.add_months(year, 11)),
+    }
+    pieces = spanned.withColumn("year", F.explode(years)).withColumns(clipped)
+    return spread_in_order(pieces, year, "charge_id")
+
+
 def charge_months(charges: DataFrame, as_of: date) -> DataFrame:
     """Spread recurring charges and true-ups over the closed months in which they earn.
 
@@ -38,7 +51,8 @@ def charge_months(charges: DataFrame, as_of: date) -> DataFrame:
         .withColumns({"mrr": mrr.cast("decimal(18,2)"), "quantity": seats})
         .where(F.col("mrr").isNotNull())
     )
-    return billing.by_month(billing.with_revenue_span(earning, as_of), "mrr_month").select(
+    spans = _clustered_by_year(billing.with_revenue_span(earning, as_of))
+    return billing.by_month(spans, "mrr_month").select(
         "charge_id",
         "mrr_month",
         surrogate_key(date_id("mrr_month"), "charge_id").alias("mrr_id"),
@@ -55,7 +69,7 @@ def publish_mrr_fact(charges: DataFrame, fact: Table, as_of: date) -> DataFrame:
     """Test the billing source, then rebuild the fact. A failed test keeps the previous fact."""
     require_key(charges, ["charge_id"], "subscription_charges")
     audit = partial(require_key, key=["mrr_id"], table="the MRR fact")
-    return fact.replace(charge_months(charges, as_of), audit=audit).read()
+    return fact.preclustered().replace(charge_months(charges, as_of), audit=audit).read()
 
 
 def account_arr(charges: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
