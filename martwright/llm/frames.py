@@ -5,10 +5,12 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import lru_cache
+from math import ceil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,26 +68,32 @@ def map_batches(
     return rows.mapInArrow(task, schema)
 
 
-def sum_vectors(rows: DataFrame, task: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
-    """Add up the vectors of ``size`` numbers that ``task`` makes of each partition.
+def sum_vectors(
+    rows: DataFrame, task: Callable[[Batches], np.ndarray], size: int, fan_in: int = 256
+) -> np.ndarray:
+    """Add up the vectors of ``size`` numbers that ``task`` makes of each stored partition.
 
-    Slabs of the vectors are summed on the executors, so only the total is collected.
+    Slabs of the vectors are summed on the executors, in a tree in which no sum has more than
+    ``fan_in`` parts. Only the total is collected.
     """
 
     def cut(batches: Batches) -> Batches:
         vector = task(batches).astype(np.float64)
-        slabs = np.split(vector, range(SLAB_CELLS, size, SLAB_CELLS))
-        filled = {number: slab.tobytes() for number, slab in enumerate(slabs) if slab.any()}
-        if filled:
-            yield pa.record_batch({"slab": list(filled), "cells": list(filled.values())})
+        slabs = [slab.tobytes() for slab in np.split(vector, range(SLAB_CELLS, size, SLAB_CELLS))]
+        parts = [TaskContext.get().partitionId()] * len(slabs)
+        yield pa.record_batch({"slab": range(len(slabs)), "part": parts, "cells": slabs})
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
-        cells = sum(np.frombuffer(part.as_py()) for batch in batches for part in batch["cells"])
-        yield pa.record_batch({"slab": [key[0].as_py()], "cells": [cells.tobytes()]})
-
-    schema = "slab bigint, cells binary"
+        slab, part = (value.as_py() for value in key)
+        cells = sum(np.frombuffer(one.as_py()) for batch in batches for one in batch["cells"])
+        yield pa.record_batch({"slab": [slab], "part": [part], "cells": [cells.tobytes()]})
+
+    schema = "slab bigint, part bigint, cells binary"
+    sums, n_parts = map_batches(rows, cut, schema), rows.rdd.getNumPartitions()
+    while n_parts > 1:
+        groups = sums.withColumn("part", F.floor(F.col("part") / fan_in)).groupBy("slab", "part")
+        sums, n_parts = groups.applyInArrow(add, schema), ceil(n_parts / fan_in)
     total = np.zeros(size)
-    sums = map_batches(rows, cut, schema).groupBy("slab").applyInArrow(add, schema)
-    for slab, cells in sums.collect():
-        total[slab * SLAB_CELLS : (slab + 1) * SLAB_CELLS] = np.frombuffer(cells)
+    for slab, _, cells in sums.collect():
+        total[slab * SLAB_CELLS : (slab + 1) * SLAB_CELLS] += np.frombuffer(cells)
     return total

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martwright.llm import arrays
 from martwright.llm.frames import Batches, map_batches, sum_vectors
 from martwright.llm.hmm import HiddenMarkovModel
-from martwright.session import materialize
+from martwright.session import materialize, materialize_and_measure
 
 PSEUDOCOUNT = 0.5
 END_TOKEN = ""
@@ -83,8 +83,9 @@ def train_language_model(
     """
     texts = docs.select("text")
     counted = map_batches(texts, _count_tokens, "token string, count bigint")
-    counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
-    n_tokens, n_types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    summed = counted.groupBy("token").agg(F.sum("count").alias("count"))
+    counts, totals = materialize_and_measure(summed, F.sum("count"), F.count("*"))
+    n_tokens, n_types = (total or 0 for total in totals)
     vocabulary = _vocabulary(counts, n_tokens, n_types, frequent_words)
 
     encode = partial(_encode_pieces, vocabulary, piece_tokens)
@@ -107,7 +108,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     scored = map_batches(texts, partial(_score, model.vocabulary, model.states), PARTIAL_COLUMNS)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    # No rare word is commoner than any of the frequent ones, so this join has no hot key.
+    # The training corpus's hot words are all frequent ones, and never reach this join.
     rare = (
         scored.where(F.col("rare_words") != "")
         .select("row", F.explode(F.split("rare_words", " ")).alias("token"))
@@ -159,8 +160,14 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _vocabulary(counts: DataFrame, n_tokens: int, n_types: int, size: int) -> Vocabulary:
-    order = [F.col("token") != END_TOKEN, F.desc("count"), "token"]
-    top = counts.orderBy(*order).limit(size + 1).toArrow()
+    """A histogram gives the least count that matters, so that only those tokens are ranked."""
+    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens"))
+    levels = histogram.orderBy(F.desc("count")).limit(size + 1).toArrow()
+    enough = np.cumsum(levels["tokens"].to_numpy()) > size
+    least = int(levels["count"].to_numpy()[enough].max(initial=0))
+    is_word = F.col("token") != END_TOKEN
+    contenders = counts.where(~is_word | (F.col("count") >= least))
+    top = contenders.orderBy(is_word, F.desc("count"), "token").limit(size + 1).toArrow()
     direct = top["count"].to_numpy() if len(top) else np.zeros(1)
     return Vocabulary(
         words=top["token"][1:].combine_chunks(),
