@@ -4,6 +4,7 @@ Sequences advance together, longest first, so that each step is a few matrix ope
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -37,30 +38,27 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log probability of each sequence, by the scaled forward recursion."""
         places, steps = _by_time(lengths)
-        scales = self._forward(symbols[places], steps)
+        _, scales = self._forward(symbols[places], steps)
         return np.bincount(arrays.owners_of(lengths)[places], np.log10(scales), len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expected starts, transitions and emissions in the sequences, as one vector."""
+        """The expected starts, transitions and emissions in the sequences, as one vector.
+
+        Going backwards, each belief is corrected by how the next compares with its prediction.
+        """
         places, steps = _by_time(lengths)
         symbols = symbols[places].astype(np.intp)
-        beliefs = np.empty((len(symbols), len(self.start)))
-        scales = self._forward(symbols, steps, beliefs)
+        beliefs, _ = self._forward(symbols, steps)
         moves = np.zeros_like(self.transition)
-        ahead = np.empty((0, len(self.start)))
-        for step in reversed(steps):
-            going_on = beliefs[step][: len(ahead)]
-            moves += going_on.T @ ahead
-            backward = ahead @ self.transition.T
-            going_on *= backward
-            ahead = self.emission.take(symbols[step], axis=0)
-            ahead /= scales[step, None]
-            ahead[: len(backward)] *= backward
-        emitted = np.zeros_like(self.emission)
-        for state, posteriors in enumerate(beliefs.T):
-            emitted[:, state] = np.bincount(symbols, posteriors, len(emitted))
-        starts = beliefs[steps[0]].sum(axis=0)
-        return np.concatenate([starts, (moves * self.transition).ravel(), emitted.ravel()])
+        for following, step in pairwise(reversed(steps)):
+            ahead = beliefs[:, following]
+            going_on = beliefs[:, step.start : step.start + ahead.shape[1]]
+            surprise = ahead / (self.transition.T @ going_on)
+            moves += going_on @ surprise.T
+            going_on *= self.transition @ surprise
+        emitted = [np.bincount(symbols, state, len(self.emission)) for state in beliefs]
+        counts = beliefs[:, steps[0]].sum(axis=1), moves * self.transition, np.transpose(emitted)
+        return np.concatenate(counts, axis=None)
 
     def reestimated(self, counts: np.ndarray, pseudocounts: np.ndarray) -> "HiddenMarkovModel":
         """The Baum-Welch update. States share each symbol's pseudocount by their use."""
@@ -74,21 +72,16 @@ class HiddenMarkovModel:
             _normalized(emitted + np.outer(pseudocounts, use), axis=0),
         )
 
-    def _forward(
-        self, symbols: np.ndarray, steps: list[slice], beliefs: np.ndarray | None = None
-    ) -> np.ndarray:
-        """Each symbol's probability after those before it; ``beliefs`` gets the states' too."""
-        scales, ones = np.empty(len(symbols)), np.ones_like(self.start)
-        predicted = self.start[None, :]
+    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+        """The states' probabilities at each symbol, and each symbol's after those before it."""
+        beliefs, scales = self.emission.T.take(symbols, axis=1), np.empty(len(symbols))
+        predicted = self.start[:, None]
         for step in steps:
-            joint = self.emission.take(symbols[step], axis=0)
-            joint *= predicted[: len(joint)]
-            scales[step] = scale = joint.dot(ones)
-            joint /= scale[:, None]
-            predicted = joint.dot(self.transition)
-            if beliefs is not None:
-                beliefs[step] = joint
-        return scales
+            joint = beliefs[:, step]
+            joint *= predicted[:, : joint.shape[1]]
+            joint /= np.add.reduce(joint, out=scales[step])
+            predicted = self.transition.T @ joint
+        return beliefs, scales
 
 
 def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:

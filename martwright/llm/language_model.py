@@ -194,7 +194,7 @@ def _expected_counts(
     model: HiddenMarkovModel, symbol_type: np.dtype, batches: Batches
 ) -> np.ndarray:
     total = np.zeros(model.n_parameters)
-    for block in arrays.blocks(batches, "symbols"):
+    for block in arrays.blocks(batches, "symbols", 2 * arrays.MEBIBYTE):
         symbols, bounds = arrays.unpack(block["symbols"], symbol_type)
         total += model.expected_counts(symbols, np.diff(bounds))
     return total
