@@ -25,6 +25,17 @@ STOP_WORDS = frozenset(
     au ce dans du est et il le les pas pour qui sur une
     """.split()
 )
+# Common English insults. They are counted; a rule on ``n_insults`` would also reject for them.
+INSULTS = frozenset("cretin idiot imbecile jerk loser moron pathetic scum stupid worthless".split())
+CLOSING_MARKS = ".,!?"
+
+
+@dataclass(frozen=True)
+class WordLists:
+    """Lower-case words, which also count capitalized or in capitals."""
+
+    stop_words: Collection[str] = STOP_WORDS
+    insults: Collection[str] = INSULTS
 
 
 @dataclass(frozen=True)
@@ -68,8 +79,8 @@ RATIOS = {
 }
 
 
-def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+def measure_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, lists: WordLists = WordLists()
 ) -> DataFrame:
     """Add each text's counts and ratios, the ``broken_rules``, and whether it is ``kept``.
 
@@ -77,15 +88,15 @@ def judge_quality(
     counts and ratios 0. Each row is judged alone and over its whole text, so repeated rows get the
     same verdict. Columns with the names of the added ones are replaced.
     """
-    verdict = F.inline(F.array(_verdict(whole_text(), rules, stop_words)))
+    verdict = F.inline(F.array(_verdict(whole_text(), rules, lists)))
     return docs.drop(*docs.select(verdict).columns).select("*", verdict)
 
 
 def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, lists: WordLists = WordLists()
 ) -> DataFrame:
     """The documents that break no rule, unchanged."""
-    return docs.where(_verdict(whole_text(), rules, stop_words)["kept"])
+    return docs.where(_verdict(whole_text(), rules, lists)["kept"])
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,9 +104,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
+def _verdict(text: Column, rules: Sequence[Rule], lists: WordLists) -> Column:
     def from_parts(parts: Column) -> Column:
-        counts = _counts(text, parts["words"], parts["lines"], stop_words)
+        counts = _counts(text, parts["words"], parts["lines"], lists)
         together = F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
         return _let(together, lambda known: from_counts({name: known[name] for name in counts}))
 
@@ -114,16 +125,20 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) -
     return _let(F.struct(words.alias("words"), lines.alias("lines")), from_parts)
 
 
-def _counts(
-    text: Column, words: Column, lines: Column, stop_words: Collection[str]
-) -> dict[str, Column]:
-    spellings = sorted({form for word in stop_words for form in (word, word.title(), word.upper())})
+def _count_listed(words: Column, listed: Collection[str], marks: str = "") -> Column:
+    forms = {form for word in listed for form in (word, word.title(), word.upper())}
+    spellings = sorted(form + mark for form in forms for mark in ("", *marks))
+    return F.size(F.filter(words, lambda word: word.isin(spellings)))
+
+
+def _counts(text: Column, words: Column, lines: Column, lists: WordLists) -> dict[str, Column]:
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_stop_words": _count_listed(words, lists.stop_words),
+        "n_insults": _count_listed(words, lists.insults, CLOSING_MARKS),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

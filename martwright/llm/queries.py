@@ -3,18 +3,19 @@
 Where an operator's output is bulky (texts, ids, files), these report sizes and checksums of it.
 """
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import DEFAULT_AS_OF
+from martwright.functions.dates import midnight
 from martwright.llm.decontamination import find_contamination
 from martwright.llm.language_model import score_texts, train_language_model
 from martwright.llm.near_dedup import near_duplicate_groups
 from martwright.llm.packing import pack_documents
 from martwright.llm.quality_classifier import fit_neighbours, score_quality
-from martwright.llm.quality_rules import judge_quality
+from martwright.llm.quality_rules import measure_quality
 from martwright.llm.suffix_dedup import find_repeated_passages
 from martwright.llm.token_files import read_token_files, write_token_files
 from martwright.llm.tokenization import Tokenizer
@@ -50,7 +51,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict; ``base_failed`` marks the too short or repetitive."""
     base_rules = F.lit(["n_words", "repeat_word_ratio"])
-    return judge_quality(RawTables(spark, data_dir)["documents"]).select(
+    return measure_quality(RawTables(spark, data_dir)["documents"]).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -60,6 +61,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.arrays_overlap("broken_rules", base_rules).alias("base_failed"),
         "kept",
         F.array_join("broken_rules", ",").alias("broken_rules"),
+        "n_insults",
     )
 
 
@@ -97,7 +99,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write the pages as WARC files, and list what those files hold for each."""
     folder = scratch_path(spark, "archive")
-    archive_pages(RawTables(spark, data_dir)["pages"], folder, datetime.combine(as_of, time(), UTC))
+    archive_pages(RawTables(spark, data_dir)["pages"], folder, midnight(as_of))
     return list_archived_pages(spark, folder)
 
 

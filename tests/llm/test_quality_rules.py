@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from martwright.llm import queries
-from martwright.llm.quality_rules import RULES, Rule, drop_low_quality, judge_quality
+from martwright.llm.quality_rules import RULES, Rule, drop_low_quality, measure_quality
 from martwright.sources.raw import RawTables
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_columns_named, words_of
 from tests.tables import final_plan, tuples
@@ -33,7 +33,7 @@ def test_counts_match_brute_force_on_odd_rows():
         (13, "one\n\n\n \n \none\none \n<#>\n<#>"),
         (14, f"{prose(1, 20_000)}\n" * 2),
     ]
-    found = judge_quality(documents(*rows))
+    found = measure_quality(documents(*rows))
     assert Counter(tuples(found, *COUNTS)) == Counter(brute_force(*row) for row in rows)
 
 
@@ -51,7 +51,7 @@ def test_each_rule_rejects_its_kind_of_text():
         "ellipsis_line_ratio": "...\n".join(lines),
     }
     assert list(texts) == [rule.measure for rule in RULES]
-    found = judge_quality(documents(*enumerate([*texts.values(), "\n".join(lines)])))
+    found = measure_quality(documents(*enumerate([*texts.values(), "\n".join(lines)])))
     expected = [*[(n, [name], False) for n, name in enumerate(texts)], (len(texts), [], True)]
     assert tuples(found, "doc_id", "broken_rules", "kept") == expected
 
@@ -70,11 +70,18 @@ def test_the_table_of_rules_is_a_parameter():
         drop_low_quality(docs, [Rule("beauty")])
 
 
+def test_insults_are_counted_and_a_rule_can_reject_for_them():
+    docs = documents((1, f"{prose(1, 30)} Idiot, you moron!"), (2, f"{prose(2, 30)} oxymoron"))
+    assert tuples(measure_quality(docs), "doc_id", "n_insults") == [(1, 2), (2, 0)]
+    polite = drop_low_quality(docs, [*RULES, Rule("n_insults", at_most=0)])
+    assert tuples(polite, "doc_id") == [(2,)]
+
+
 def test_clashing_columns_and_an_empty_table():
     docs = with_columns_named(documents((1, prose(1, 30)), (2, None)), "KEPT", "n_words", "words")
-    assert tuples(judge_quality(docs), "n_words", "kept") == [(0, False), (30, True)]
+    assert tuples(measure_quality(docs), "n_words", "kept") == [(0, False), (30, True)]
     assert tuples(drop_low_quality(docs)) == tuples(docs)[:1]
-    assert judge_quality(documents()).count() == 0
+    assert measure_quality(documents()).count() == 0
 
 
 def test_the_sample_is_judged_in_one_stage_without_python(spark, small_sample_dir, small_sample):
