@@ -151,13 +151,13 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of words that the text holds more than once."""
 
     def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
+        return F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
 
     def covered(windows: Column) -> Column:
         all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_distinct, 0).otherwise(_let(_repeated_starts(windows), _union_size))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window_at)
     return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, covered)).otherwise(0)
 
 
