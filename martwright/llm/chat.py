@@ -10,10 +10,10 @@ system turn and the history before it, so a section's edge is just another windo
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import attrgetter, itemgetter
 
 import pyarrow as pa
@@ -30,6 +30,8 @@ from martwright.session import spread
 
 ROWS_PER_BATCH = 256
 LAST_SECTION = 2**63 - 1
+# What a section is sent: word that it has siblings, turns that it may repeat, and its own turns.
+NOTICE, BORROWED, OWN = range(3)
 WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -40,19 +42,22 @@ WINDOWS = pa.schema(
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "token_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
+        "ends_only_section": pa.bool_(),
     }
 )
-DIGESTS = pa.schema(
+DIGEST = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
+        "turns_sha256": pa.binary(),
         "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
+        "loss_sha256": pa.binary(),
         "formatted_chars": pa.int64(),
         "n_windows": pa.int64(),
     }
 )
+DIGESTS = pa.schema({"conv_id": pa.int64(), "digest": DIGEST})
+WINDOW_TEXTS = pa.schema(field for field in WINDOWS if field.name not in ("token_ids", "loss_mask"))
+TEXTS_OR_DIGESTS = WINDOW_TEXTS.append(DIGESTS.field("digest"))
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,7 @@ class _Turn:
     conv_id: int | None
     section: int
     role: str
-    is_borrowed: bool
+    kind: int
     pieces: list[str]
     ids: list[int]
 
@@ -87,6 +92,7 @@ def format_chats(
     ``section`` and ``window`` order a conversation's windows. The first ``context_chars`` code
     points of ``text`` are repeats. ``loss_spans`` (code points) and ``loss_mask`` (tokens) cover
     the new assistant texts. The ``CONTROL_STRINGS`` get the ids after the vocabulary's, in order.
+    ``ends_only_section`` marks the last window of a conversation that has just one section.
 
     No text is ever cut: a turn that doesn't fit beside the system turn gets a window of its own,
     marked ``over_budget``. Null roles and texts are empty, rows without a ``conv_id`` are one
@@ -96,7 +102,7 @@ def format_chats(
     if not 0 <= budget.history_turns <= budget.section_turns:
         raise ValueError("The history must fit into one section.")
     ordered = spread(_sections(turns, budget), "conv_id", "section").sortWithinPartitions(
-        "conv_id", "section", F.col("turn").asc_nulls_last(), "role", "text"
+        "conv_id", "section", "kind", F.col("turn").asc_nulls_last(), "role", "text"
     )
     windows = map_batches(ordered, partial(_format, tokenizer, budget), from_arrow_schema(WINDOWS))
     return windows.withColumn("over_budget", F.size("token_ids") > budget.max_tokens)
@@ -105,16 +111,20 @@ def format_chats(
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Parse windows back, and digest each conversation's turns and its text under the loss mask.
 
-    A digest is sequential, so a conversation's windows stream through one task, a few at a time.
+    A conversation that lies whole and in order in one place is digested there, and its text is not
+    shuffled. A digest is sequential, so any other's windows stream through one task, a few at a
+    time. The result is the same however the windows are partitioned or ordered.
     """
-    order = ["conv_id", "section", "window"]
-    texts = windows.select(*order, "text", "context_chars", "loss_spans")
-    ordered = spread(texts, "conv_id").sortWithinPartitions(*order)
-    return map_batches(ordered, _audit, from_arrow_schema(DIGESTS))
+    texts = windows.select(*WINDOW_TEXTS.names)
+    reduced = map_batches(texts, _digest_whole, from_arrow_schema(TEXTS_OR_DIGESTS))
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    digests = map_batches(ordered, _digest_rest, from_arrow_schema(DIGESTS))
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return digests.select("conv_id", "digest.*").withColumns(in_hex)
 
 
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Each turn in its own section, and ``is_borrowed`` in the later ones that may repeat it."""
+    """Each turn in its own section, and what the sections of a divided conversation need too."""
     number, size = F.col("turn").cast("bigint"), F.lit(budget.section_turns)
     section = F.call_function("div", number - F.pmod(number, size), size)
     own = turns.select(
@@ -128,23 +138,34 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     history = own.where(~is_system & (F.pmod("turn", size) >= size - budget.history_turns))
     system = F.min(F.struct("section", "turn", "role", "text")).alias("system")
     systems = own.where(is_system).groupBy("conv_id").agg(system)
+    places = own.select("conv_id", "section").distinct()
+    divided = places.groupBy("conv_id").count().where(F.col("count") > 1)
+    siblings = lookup(places, divided, "conv_id", "left_semi", null_safe=True)
+    notices = siblings.select("conv_id", F.lit(None), F.lit(""), F.lit(""), "section")
     retained = (
-        lookup(own.select("conv_id", "section").distinct(), systems, "conv_id", null_safe=True)
+        lookup(siblings, systems, "conv_id", null_safe=True)
         .where(F.col("section") > F.col("system.section"))
         .select("conv_id", "system.turn", "system.role", "system.text", "section")
     )
     borrowed = history.withColumn("section", F.col("section") + 1).union(retained)
-    return own.withColumn("is_borrowed", F.lit(False)).union(borrowed.select("*", F.lit(True)))
+    return (
+        own.withColumn("kind", F.lit(OWN))
+        .union(borrowed.select("*", F.lit(BORROWED)))
+        .union(notices.select("*", F.lit(NOTICE)))
+    )
 
 
 def _format(tokenizer: Tokenizer, budget: WindowBudget, batches: Batches) -> Batches:
+    def windows_of(turns: Iterator[_Turn]) -> Iterator[dict]:
+        first = next(turns)
+        is_only = first.kind != NOTICE
+        spans = _section_spans(chain([first], turns) if is_only else turns, budget)
+        for number, (span, following) in enumerate(pairwise(chain(spans, [None]))):
+            ending = {"ends_only_section": is_only and following is None}
+            yield _window(number, *span, tokenizer) | ending
+
     sections = groupby(_encoded(tokenizer, batches), attrgetter("conv_id", "section"))
-    windows = (
-        _window(number, repeated, new, tokenizer)
-        for _, turns in sections
-        for number, (repeated, new) in enumerate(_section_spans(turns, budget))
-    )
-    return _in_batches(windows, WINDOWS)
+    return _in_batches((window for _, turns in sections for window in windows_of(turns)), WINDOWS)
 
 
 def _marker_id(tokenizer: Tokenizer, marker: str) -> int:
@@ -162,7 +183,7 @@ def _encoded(tokenizer: Tokenizer, batches: Batches) -> Iterator[_Turn]:
             ids = [_marker_id(tokenizer, pieces[0])]
             for marker in pieces[2::2]:
                 ids += [*next(encoded), _marker_id(tokenizer, marker)]
-            yield _Turn(*itemgetter("conv_id", "section", "role", "is_borrowed")(row), pieces, ids)
+            yield _Turn(*itemgetter("conv_id", "section", "role", "kind")(row), pieces, ids)
 
 
 def _section_spans(turns: Iterator[_Turn], budget: WindowBudget) -> Iterator[_Span]:
@@ -174,13 +195,13 @@ def _section_spans(turns: Iterator[_Turn], budget: WindowBudget) -> Iterator[_Sp
         system = [turn for turn in held if turn.role == "system"][:1]
         last = held[max(len(held) - budget.history_turns, 0) :]
         history = [turn for turn in last if turn.role != "system"]
-        context = [replace(turn, is_borrowed=True) for turn in system + history]
+        context = [replace(turn, kind=BORROWED) for turn in system + history]
 
 
 def _spans(turns: list[_Turn], budget: WindowBudget) -> Iterator[_Span]:
     sums = list(accumulate((len(turn.ids) for turn in turns), initial=0))
     system = next((at for at, turn in enumerate(turns) if turn.role == "system"), len(turns))
-    first = sum(turn.is_borrowed for turn in turns)
+    first = sum(turn.kind == BORROWED for turn in turns)
     while first < len(turns):
         retained = [turns[system]] if system < first else []
         room = budget.max_tokens - 1 - sum(len(turn.ids) for turn in retained)
@@ -219,13 +240,32 @@ def _window(number: int, repeated: list[_Turn], new: list[_Turn], tokenizer: Tok
     }
 
 
-def _audit(batches: Batches) -> Batches:
+def _runs(batches: Batches) -> Iterator[tuple[int | None, Iterator[dict]]]:
     rows = (row for block in blocks(batches) for row in block.to_pylist())
-    digests = (_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
-    return _in_batches(digests, DIGESTS)
+    return groupby(rows, itemgetter("conv_id"))
+
+
+def _digest_whole(batches: Batches) -> Batches:
+    def reduced() -> Iterator[dict]:
+        for conv_id, windows in _runs(batches):
+            while held := list(islice(windows, ROWS_PER_BATCH)):
+                is_gapless = all(window["window"] == at for at, window in enumerate(held))
+                is_whole = is_gapless and held[-1]["ends_only_section"]
+                yield from [{"conv_id": conv_id, "digest": _digest(held)}] if is_whole else held
+
+    return _in_batches(reduced(), TEXTS_OR_DIGESTS)
+
+
+def _digest_rest(batches: Batches) -> Batches:
+    def digests() -> Iterator[dict]:
+        for conv_id, rows in _runs(batches):
+            first = next(rows)
+            yield {"conv_id": conv_id, "digest": first["digest"] or _digest(chain([first], rows))}
+
+    return _in_batches(digests(), DIGESTS)
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest(windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:
@@ -238,8 +278,7 @@ def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
             counts["loss_chars"] += len(target)
         counts["formatted_chars"] += len(window["text"])
         counts["n_windows"] += 1
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-    return {"conv_id": conv_id} | counts | digests
+    return counts | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}
 
 
 def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Batches:

@@ -6,9 +6,11 @@ from itertools import groupby
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martwright.llm import chat_template
 from martwright.llm.chat import WindowBudget, audit_windows, format_chats
+from martwright.session import materialize
 from tests.llm.corpus import prose, with_columns_named
 from tests.tables import frame, tuples
 
@@ -97,5 +99,18 @@ def test_any_number_of_rows_may_share_a_turn_number(tokenizer):
     assert repeats == {"<s>[SYS]s[/SYS][ANSWER]a</s>"}
 
 
+def test_the_audit_is_the_same_however_the_windows_lie(tokenizer):
+    turn_numbers = {1: [0], 2: range(7), 3: range(20), 4: [0, 1, 50], 5: [16, 17]}
+    rows = [(key, n, "assistant", prose(n, 3)) for key, own in turn_numbers.items() for n in own]
+    budget = WindowBudget(20, 1, 9, section_turns=8)
+    windows = materialize(format_chats(frame(TURNS, *rows), tokenizer, budget))
+    assert tuples(windows.where("ends_only_section"), "conv_id") == [(1,), (2,), (5,)]
+    audited = tuples(audit_windows(windows))
+    assert [row[:2] for row in audited] == [(key, len(own)) for key, own in turn_numbers.items()]
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", F.desc("window"))
+    for moved in (windows.repartition(5, "text"), backwards):
+        assert tuples(audit_windows(moved)) == audited
+
+
 def test_no_turns_give_no_windows(tokenizer):
     assert audit_windows(format_chats(frame(TURNS), tokenizer)).count() == 0
