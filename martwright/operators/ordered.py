@@ -62,6 +62,32 @@ def with_previous(
     )
 
 
+def with_following(
+    rows: DataFrame,
+    name: str,
+    value: ColumnOrName,
+    count: int,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slice_by: Column,
+) -> DataFrame:
+    """Add the list of the non-null ``value`` of the key's next ``count`` rows, or of all there are.
+
+    Only the first and last ``count`` rows of each slice meet those of the key's other slices.
+    """
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    across = Window.partitionBy(*keys, "_inner").orderBy(*order)
+    ahead, is_full = F.collect_list(value), F.size("_ahead") == count
+    inner = F.when(is_full & (F.row_number().over(within) > count), F.col("_slice"))
+    following = F.when(is_full, F.col("_ahead")).otherwise(ahead.over(across.rowsBetween(1, count)))
+    return (
+        rows.withColumn("_slice", slice_by)
+        .withColumn("_ahead", ahead.over(within.rowsBetween(1, count)))
+        .withColumn("_inner", inner)
+        .select(*rows.columns, following.alias(name))
+    )
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,

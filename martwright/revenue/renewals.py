@@ -1,18 +1,20 @@
 """The revenue that comes up for renewal at the end of each subscription term."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import fiscal_year, month_of
 from martwright.functions.numbers import or_zero
 from martwright.functions.rules import any_of, is_true
 from martwright.operators.dedupe import latest_per_key
+from martwright.operators.ordered import with_following
 from martwright.sources.raw import RawTables
 from martwright.staging import billing
 
 VERSION = ("subscription_name", "subscription_version")
 # How many amendments later a renewal can still be backed out.
 BACK_OUT_HORIZON = 14
+VERSIONS_PER_SLICE = 100_000
 
 
 def version_terms(charges: DataFrame) -> DataFrame:
@@ -44,21 +46,19 @@ def renewable_terms(terms: DataFrame) -> DataFrame:
     An amendment stands in for the version before it. Among the rest, a term is void if a later
     one ends at the same time or in the same fiscal year, or goes back to an earlier start.
     """
-    in_order = Window.partitionBy("subscription_name").orderBy("subscription_version")
-    start, end, year = (F.col(c) for c in ("start_month", "renewal_month", "renewal_fiscal_year"))
-    is_void = any_of(
-        [
-            F.lead(end, 2).over(in_order) == end,
-            F.lead(year).over(in_order) == year,
-            F.min(start).over(in_order.rowsBetween(1, BACK_OUT_HORIZON)) < start,
-        ]
-    )
-    standing = (
-        terms.withColumn("is_amended", F.lead(start).over(in_order).eqNullSafe(start))
-        .where(~F.col("is_amended"))
-        .withColumn("is_void", is_true(is_void))
-        .where(~F.col("is_void"))
-    )
+    number = F.coalesce("subscription_version", F.lit(-(2**31)))
+    in_order = ["subscription_name"], ["subscription_version"], F.floor(number / VERSIONS_PER_SLICE)
+    start, end, year = "start_month", "renewal_month", "renewal_fiscal_year"
+
+    def same_as_later(column: str, steps: int) -> Column:
+        return F.get("later", steps - 1)[column] == F.col(column)
+
+    with_next = with_following(terms, "later", F.struct(start), 1, *in_order)
+    unamended = with_next.where(~is_true(same_as_later(start, 1))).drop("later")
+    term = F.struct(start, end, year)
+    is_backed_out = F.array_min(F.col("later")[start]) < F.col(start)
+    is_void = is_true(any_of([same_as_later(end, 2), same_as_later(year, 1), is_backed_out]))
+    standing = with_following(unamended, "later", term, BACK_OUT_HORIZON, *in_order).where(~is_void)
     kept = latest_per_key(standing, ["subscription_name", "start_month"], ["subscription_version"])
     return kept.select(*VERSION, "renewal_month", "renewal_fiscal_year", "arr")
 

@@ -122,6 +122,19 @@ def test_fan_out_equals_a_plain_join(readings):
     assert tuples(blocked) == tuples(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_following_rows_are_found_across_slices_of_any_size(dice, count):
+    sizes = {None: 30, 1: 170, 2: 1}
+    places = {key: sorted(dice.sample(range(200), size)) for key, size in sizes.items()}
+    rows = frame("key int, at int", *[(key, at) for key, own in places.items() for at in own])
+    tens = F.floor(F.col("at") / 10)
+    assert tuples(ordered.with_following(rows, "next", "at", count, ["key"], ["at"], tens)) == [
+        (key, at, own[n + 1 : n + 1 + count])
+        for key, own in places.items()
+        for n, at in enumerate(own)
+    ]
+
+
 def test_as_of_lookup_takes_the_latest_observation_by_then(dice):
     times = [datetime(2023, 1, 1) + timedelta(days=11 * step) for step in range(30)]
     seen = [(key, at, dice.choice(["a", "b", None])) for key in (1, 2) for at in times[3:20:key]]
