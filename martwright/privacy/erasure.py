@@ -72,12 +72,15 @@ def _rewrite_files(table: Table, write: str, requests: DataFrame, is_history: bo
     with files.staging_folder(table.path) as staging:
         one_file_each = cleaned.repartition("_file").write.option("maxRecordsPerFile", 0)
         one_file_each.partitionBy("_file").parquet(f"{staging}/rows")
-        for key, path in affected.items():
+
+        def put_in_place(key: str) -> None:
             folder = f"{staging}/rows/_file={key}"
             if not files.names(folder):
                 stored.limit(0).write.parquet(folder)
             (part,) = files.names(folder)
-            files.put_in_place(f"{folder}/{part}", path)
+            files.put_in_place(f"{folder}/{part}", affected[key])
+
+        run_each(table.spark, put_in_place, affected)
     return len(affected)
 
 
