@@ -8,10 +8,15 @@ from martwright.revenue.discounts import discount_mart
 from martwright.revenue.lineage import subscription_renewal_lineage
 from martwright.revenue.movement import arr_change_reasons, arr_delta_parent_month
 from martwright.revenue.mrr import arr_mart, mrr_fact
-from martwright.revenue.renewals import available_to_renew
-from martwright.revenue.retention import parent_account_retention, subscription_lineage_retention
+from martwright.revenue.renewals import VERSIONS_PER_SLICE, available_to_renew
+from martwright.revenue.restatements import arr_restatements
+from martwright.revenue.retention import (
+    account_retention_reasons,
+    parent_account_retention,
+    subscription_lineage_retention,
+)
 from martwright.revenue.segmentation import arr_segmentation
-from tests.rows import DEC, FEB, JAN, NOV, OCT, account, charge, deal, on
+from tests.rows import DEC, FEB, JAN, NOV, OCT, account, at, charge, deal, on
 from tests.tables import tuples
 
 FAMILY = [account("a", "p"), account("b", "p"), account("alone")]
@@ -114,6 +119,59 @@ def test_each_term_comes_up_for_renewal_once(run_on):
     ]
 
 
+def test_a_back_out_reaches_fourteen_versions_even_across_slices(run_on):
+    first = VERSIONS_PER_SLICE - 8
+    charges = [
+        charge("S", 1, f"{year}-03-01", f"{year + 1}-03-01", subscription_version=version)
+        for version, year in enumerate([*range(2001, 2016), 1990], start=first)
+    ]
+    kept = tuples(run_on(available_to_renew, subscription_charges=charges), "subscription_version")
+    assert kept == [(first,), (first + 15,)]
+
+
+def test_late_bookings_and_backdated_amendments_restate_closed_months(run_on):
+    def version(number, mrr, booked, status):
+        state = {"subscription_version": number, "subscription_status": status}
+        return charge("S", mrr, "2023-10-01", created_at=at(booked), **state)
+
+    charges = [
+        version(1, 10, "2023-11-30 23:59", "Expired"),
+        version(2, 15, "2024-01-01", "Active"),
+        version(3, 99, "2024-01-02", "Draft"),
+    ]
+    assert tuples(run_on(arr_restatements, subscription_charges=charges)) == [
+        ("S", OCT, 0, 180, 180),
+        ("S", NOV, 120, 180, 60),
+        ("S", DEC, 120, 180, 60),
+        ("S", JAN, 180, 180, 0),
+    ]
+
+
+def test_a_year_of_change_is_put_down_to_seats_prices_or_products(run_on):
+    later = {
+        "both": (30, 3, "Premium"),
+        "price": (8, 2, "Premium"),
+        "product": (20, 2, "Ultimate"),
+        "reduced": (2, 1, "Starter"),
+        "seats": (20, 4, "Premium"),
+    }
+    charges = [
+        charge(name, 10, "2023-01-01", "2023-02-01", account_id=name, quantity=2)
+        for name in [*later, "gone"]
+    ] + [
+        charge(name, mrr, "2024-01-01", account_id=name, quantity=seats, product_tier=tier)
+        for name, (mrr, seats, tier) in later.items()
+    ]
+    assert tuples(run_on(account_retention_reasons, subscription_charges=charges)) == [
+        ("both", JAN, 10, 30, "Upgraded", "Price and Seats", "Maintained", "Expansion", 5),
+        ("gone", JAN, 10, 0, "Cancelled", "Cancelled", "Cancelled", "Cancelled", None),
+        ("price", JAN, 10, 8, "Downgraded", "Price", "Maintained", "Maintained", -1),
+        ("product", JAN, 10, 20, "Upgraded", "Product", "Upgraded", "Maintained", 5),
+        ("reduced", JAN, 10, 2, "Downgraded", "Product and Seats", "Downgraded", "Contraction", -3),
+        ("seats", JAN, 10, 20, "Upgraded", "Seats", "Maintained", "Expansion", 0),
+    ]
+
+
 def test_retention_compares_a_family_with_itself_a_year_later(run_on):
     charges = [
         charge("S", 10, "2022-10-01", "2024-01-01", term_end_date=on("2024-02-15")),
