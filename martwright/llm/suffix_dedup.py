@@ -38,7 +38,7 @@ from martwright.llm.frames import (
     text_checksum,
 )
 from martwright.llm.suffix_sort import sort_suffixes
-from martwright.session import spread
+from martwright.session import materialize, spread
 
 SLICE_BYTES = 1 << 16
 CONTEXTS_PER_STEP = 20_000
@@ -113,19 +113,33 @@ def cut_repeated_passages(
     return _deduplicate(docs, settings).select(cut.alias("row")).select("row.*")
 
 
-def _deduplicate(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    spark = docs.sparkSession
-    ship_library(spark)
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES
-    total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
-    n_shards = max(shuffle_partitions(spark), ceil(total_bytes / settings.shard_bytes))
-    n_buckets = max(shuffle_partitions(spark), n_shards // SHARDS_PER_BUCKET)
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("shard"),
+def _deal(docs: DataFrame, settings: PassageSettings) -> tuple[DataFrame, int]:
+    """Give each row a ``shard`` that a repeated task would give it again; also count the shards.
+
+    A hash of id and text does that, unless so many rows agree in both that they overfill a shard.
+    Nothing in them tells those apart, so the rows are then numbered, and the numbers stored.
+    """
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("shard"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         text_checksum().alias("checksum"),
         F.struct("*").alias("row"),
     )
+    row_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)) + ROW_OVERHEAD_BYTES
+    alike = rows.groupBy("shard").agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows"))
+    overfills = (F.col("rows") > 1) & (F.col("bytes") > settings.shard_bytes)
+    total_bytes, n_overfull = alike.agg(F.sum("bytes"), F.count_if(overfills)).first()
+    if n_overfull:
+        rows = materialize(rows.withColumn("shard", F.xxhash64(F.monotonically_increasing_id())))
+    needed = ceil((total_bytes or 0) / settings.shard_bytes)
+    n_shards = max(shuffle_partitions(docs.sparkSession), needed)
+    return rows.withColumn("shard", F.pmod("shard", F.lit(n_shards))), n_shards
+
+
+def _deduplicate(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    ship_library(docs.sparkSession)
+    dealt, n_shards = _deal(docs, settings)
+    n_buckets = max(shuffle_partitions(docs.sparkSession), n_shards // SHARDS_PER_BUCKET)
     shards = spread(dealt, "shard").groupBy("shard")
 
     tallies = shards.applyInArrow(

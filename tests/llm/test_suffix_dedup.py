@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martwright.llm import queries
 from martwright.llm.arrays import bounds_of
@@ -61,6 +62,16 @@ def test_a_collision_is_noticed_and_the_sort_repeated():
     assert sort_suffixes(symbols, one_group, bases=[1, BASES[0]])[0].tolist() == [1, 0]
 
 
+def test_a_crowd_of_identical_rows_is_spread_and_one_keeps_its_text():
+    text = prose(1, 60)
+    rows = [*[(None, text)] * 400, (1, text[:150]), (2, prose(2, 60))]
+    small_shards = PassageSettings(shard_bytes=4000)
+    assert_like_brute_force(rows, small_shards)
+    cut = cut_repeated_passages(documents(*rows), small_shards)
+    per_task = [count for _, count in tuples(cut.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == len(rows) and max(per_task) < len(rows) / 2
+
+
 def test_a_hundred_bytes_go_and_ninety_nine_stay():
     passage = hashlib.shake_128(b"passage").hexdigest(50)
     docs = documents(
