@@ -15,10 +15,22 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
-def map_integers(path: str, dtype: str) -> np.ndarray:
-    """A flat file of integers: memory-mapped if it is mounted, fetched if it lies in a store."""
-    system, inside = locate(path)
-    if isinstance(system, fs.LocalFileSystem):
-        system = fs.LocalFileSystem(use_mmap=True)
-    with system.open_input_file(inside) as file:
-        return np.frombuffer(file.read_buffer(), dtype)
+class IntegerFile:
+    """A flat file of integers, of which only the slices that are asked for are read."""
+
+    def __init__(self, path: str, dtype: str):
+        self._system, self._path = locate(path)
+        if isinstance(self._system, fs.LocalFileSystem):
+            self._system = fs.LocalFileSystem(use_mmap=True)
+        self._dtype = np.dtype(dtype)
+
+    def __len__(self) -> int:
+        with self._system.open_input_file(self._path) as file:
+            return file.size() // self._dtype.itemsize
+
+    def read(self, start: int, end: int) -> np.ndarray:
+        """The integers that exist in that span: memory-mapped if mounted, otherwise fetched."""
+        with self._system.open_input_file(self._path) as file:
+            first, last = (min(place * self._dtype.itemsize, file.size()) for place in (start, end))
+            file.seek(first)
+            return np.frombuffer(file.read_buffer(last - first), self._dtype)

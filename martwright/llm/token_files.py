@@ -12,8 +12,9 @@ executor leaves behind is never listed.
 """
 
 import uuid
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import MEBIBYTE, blocks, pack
 from martwright.llm.frames import Batches, map_batches, text_checksum
-from martwright.llm.storage import locate, map_integers
+from martwright.llm.storage import IntegerFile, locate
 from martwright.llm.tokenization import Tokenizer
 from martwright.session import small_frame, spread_in_order
 from martwright.sources.files import Files
@@ -32,6 +33,7 @@ SHARD_COLUMNS = "shard bigint, name string, id_type string, n_documents bigint,
 MANIFEST_COLUMNS = f"{SHARD_COLUMNS}, base bigint"
 DOCUMENT_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 IDS_PER_BATCH = 1 << 21
+DOCUMENTS_PER_BATCH = 1 << 14
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int) -> DataFrame:
@@ -47,7 +49,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id
         raise FileExistsError(f"{folder} already holds token files.")
     order = [F.col("doc_id").asc_nulls_last(), "checksum"]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", text_checksum().alias("checksum"))
-    ordered = spread_in_order(texts, *order).sortWithinPartitions(*order)
+    # The partition that a row comes from lets a crowd of identical rows span several shards.
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    ordered = spread_in_order(texts, *order, "origin").sortWithinPartitions(*order)
     written = map_batches(ordered, partial(_write_shard, folder, tokenizer, end_id), SHARD_COLUMNS)
     shards = sorted(written.collect())
     bases = accumulate((shard.n_tokens for shard in shards), initial=0)
@@ -96,21 +100,28 @@ def _write_shard(folder: str, tokenizer: Tokenizer, end_id: int, batches: Batche
 def _read_shards(folder: str, batches: Batches) -> Batches:
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem = f"{folder}/{shard['name']}"
-        ids = map_integers(f"{stem}.bin", shard["id_type"])
-        offsets = map_integers(f"{stem}.idx", "<i8")
+        ids = IntegerFile(f"{stem}.bin", shard["id_type"])
+        offsets, doc_ids = (IntegerFile(f"{stem}.{suffix}", "<i8") for suffix in ("idx", "doc"))
         if (len(offsets) - 1, len(ids)) != (shard["n_documents"], shard["n_tokens"]):
             raise OSError(f"The files of {stem} don't have the sizes that the manifest lists.")
-        named = pa.array(map_integers(f"{stem}.doc", "<i8"))
-        doc_ids = pa.concat_arrays([named, pa.nulls(shard["n_documents"] - len(named), pa.int64())])
-        marks = np.append(np.arange(0, len(ids), IDS_PER_BATCH), len(ids))
-        cuts = np.unique(np.searchsorted(offsets, marks))
-        for first, last in zip(cuts, cuts[1:]):
-            bounds = offsets[first : last + 1]
+        for first, bounds in _stretches(offsets):
+            sizes = np.diff(bounds)
+            named = pa.array(doc_ids.read(first, first + len(sizes)))
+            unnamed = pa.nulls(len(sizes) - len(named), pa.int64())
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids[first:last],
+                    "doc_id": pa.concat_arrays([named, unnamed]),
                     "start": shard["base"] + bounds[:-1],
-                    "n_tokens": np.diff(bounds),
-                    "ids": pack(ids[bounds[0] : bounds[-1]].astype("<u4"), bounds - bounds[0]),
+                    "n_tokens": sizes,
+                    "ids": pack(ids.read(bounds[0], bounds[-1]).astype("<u4"), bounds - bounds[0]),
                 }
             )
+
+
+def _stretches(offsets: IntegerFile) -> Iterator[tuple[int, np.ndarray]]:
+    """Runs of documents that fit a batch: the number of each one's first, and their ids' bounds."""
+    for origin in range(0, len(offsets) - 1, DOCUMENTS_PER_BATCH):
+        bounds = offsets.read(origin, origin + DOCUMENTS_PER_BATCH + 1)
+        marks = np.append(np.arange(bounds[0], bounds[-1], IDS_PER_BATCH), bounds[-1])
+        for first, last in pairwise(np.unique(np.searchsorted(bounds, marks))):
+            yield origin + first, bounds[first : last + 1]

@@ -16,7 +16,7 @@ from pyspark.errors import PythonException
 
 from martwright.llm import queries
 from martwright.llm.packing import assemble_sequences, pack_documents
-from martwright.llm.token_files import read_token_files, write_token_files
+from martwright.llm.token_files import DOCUMENTS_PER_BATCH, read_token_files, write_token_files
 from martwright.llm.tokenization import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_corpus_order, with_columns_named
 from tests.tables import tuples
@@ -54,7 +54,7 @@ def test_another_kind_of_tokenizer_is_given_whole_texts():
 
 @pytest.mark.parametrize("end_id, id_type", [(2, "<u2"), (70_000, "<u4")])
 def test_token_files_hold_odd_rows_in_order(spark, tmp_path, tokenizer, plain_ids, end_id, id_type):
-    docs = with_columns_named(documents(*ODD_ROWS), "checksum", "ids", "shard")
+    docs = with_columns_named(documents(*ODD_ROWS), "checksum", "ids", "shard", "origin")
     manifest = write_token_files(docs, str(tmp_path), tokenizer, end_id).collect()
     doc_ids, texts = zip(*in_corpus_order(ODD_ROWS))
     ids = [[*plain_ids(text), end_id] for text in texts]
@@ -67,6 +67,15 @@ def test_token_files_hold_odd_rows_in_order(spark, tmp_path, tokenizer, plain_id
     assert Counter(tuples(read_token_files(spark, str(tmp_path)))) == Counter(expected)
 
 
+def test_a_crowd_of_identical_rows_fills_several_shards_of_many_batches(spark, tmp_path, tokenizer):
+    n_rows = 5 * DOCUMENTS_PER_BATCH
+    crowd = spark.range(0, n_rows, 1, 4).selectExpr("IF(id < 9, id, NULL) AS doc_id", "'a' AS text")
+    manifest = write_token_files(crowd, str(tmp_path), tokenizer, 2).collect()
+    assert DOCUMENTS_PER_BATCH < max(shard.n_documents for shard in manifest) < n_rows / 3
+    stored = tuples(read_token_files(spark, str(tmp_path)), "start", "doc_id", "n_tokens")
+    assert stored == [(2 * n, n if n < 9 else None, 2) for n in range(n_rows)]
+
+
 def test_a_used_folder_is_refused_and_a_cut_file_noticed(spark, tmp_path, tokenizer):
     (shard,) = write_token_files(documents((1, "some text")), str(tmp_path), tokenizer, 2).collect()
     with pytest.raises(FileExistsError):
