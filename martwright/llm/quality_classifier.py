@@ -64,7 +64,8 @@ def fit_neighbours(
     all that is collected and broadcast: 3 MB of vectors by default.
 
     Labels without an id or a value are ignored, and those of one id are averaged. An id that
-    several documents share labels them all. Without any example, the model scores everything 0.5.
+    several documents share labels them all, but a repeated row is one example. Without any example,
+    the model scores everything 0.5.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "label"])
@@ -73,7 +74,7 @@ def fit_neighbours(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
     examples = materialize(examples.repartition(max(1, max_examples // EXAMPLES_PER_TASK)))
     sums = sum_vectors(examples, _term_statistics, 1 + N_TERMS + N_TERMS**2)
     projection = _latent_projection(sums, dimensions)

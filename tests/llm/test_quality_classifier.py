@@ -39,7 +39,7 @@ def test_the_vote_is_that_of_the_exact_nearest_examples(model):
 
 
 def test_odd_rows_are_all_scored(model):
-    assert sorted(set(model.labels.tolist())) == [0, 0.5, 1] and len(model.labels) == 63
+    assert sorted(set(model.labels.tolist())) == [0, 0.5, 1] and len(model.labels) == 62
     scored = score_quality(with_columns_named(documents(*ODD_ROWS), "score"), model).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
     wordless = [row.score for row in scored if row.doc_id in (1, 2, 3)]
@@ -53,6 +53,12 @@ def test_the_number_of_examples_is_bounded():
     assert fit_neighbours(docs, labels, max_examples=5).vectors.shape == (5, 48)
 
 
+def test_a_repeated_row_does_not_crowd_out_the_other_examples():
+    docs = documents(*[(0, shouting(0))] * 50, *[(n, prose(n, 20)) for n in (1, 2, 3)])
+    labels = frame(LABELS, (0, 0), (1, 1), (2, 1), (3, 1))
+    assert fit_neighbours(docs, labels, max_examples=5).labels.tolist() == [0, 1, 1, 1]
+
+
 def test_without_labels_every_score_is_a_half():
     docs = documents((1, "some text"))
     assert tuples(score_quality(docs, fit_neighbours(docs, frame(LABELS))), "score") == [(0.5,)]
