@@ -38,11 +38,12 @@ from martwright.llm.frames import (
     text_checksum,
 )
 from martwright.llm.suffix_sort import sort_suffixes
-from martwright.session import materialize, spread
+from martwright.session import materialize
 
 SLICE_BYTES = 1 << 16
 CONTEXTS_PER_STEP = 20_000
 SHARDS_PER_BUCKET = 8
+SHARDS_PER_TASK = 64
 ROW_OVERHEAD_BYTES = 64
 
 TALLIES = pa.schema(
@@ -140,18 +141,20 @@ def _deduplicate(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     ship_library(docs.sparkSession)
     dealt, n_shards = _deal(docs, settings)
     n_buckets = max(shuffle_partitions(docs.sparkSession), n_shards // SHARDS_PER_BUCKET)
-    shards = spread(dealt, "shard").groupBy("shard")
+    n_tasks = max(shuffle_partitions(docs.sparkSession), n_shards // SHARDS_PER_TASK)
+    shards = dealt.repartition(n_tasks, "shard").groupBy("shard")
 
     tallies = shards.applyInArrow(
         lambda rows: _tally(_Shard(rows), n_buckets, settings), from_arrow_schema(TALLIES)
     )
-    repeated = spread(tallies, "bucket").groupBy("bucket").applyInArrow(_total, tallies.schema)
+    buckets = tallies.repartition(n_tasks, "bucket").groupBy("bucket")
+    repeated = buckets.applyInArrow(_total, tallies.schema)
     contexts = shards.cogroup(repeated.groupBy("shard")).applyInArrow(
         lambda rows, totals: _contexts(_Shard(rows), totals, settings), from_arrow_schema(CONTEXTS)
     )
     own_hash = F.xxhash64("content", F.when(F.isnull("content"), F.struct("shard", "place")))
-    by_anchor = spread(contexts.withColumn("anchor", F.coalesce("anchor", own_hash)), "anchor")
-    in_order = by_anchor.sortWithinPartitions(
+    anchored = contexts.withColumn("anchor", F.coalesce("anchor", own_hash))
+    in_order = anchored.repartition(n_tasks, "anchor").sortWithinPartitions(
         "anchor", F.col("doc_id").asc_nulls_last(), "checksum", "shard", "place"
     ).drop("doc_id", "checksum")
     spans = map_batches(in_order, lambda rows: _spans(rows, settings), from_arrow_schema(SPANS))

@@ -72,6 +72,15 @@ def test_a_crowd_of_identical_rows_is_spread_and_one_keeps_its_text():
     assert sum(per_task) == len(rows) and max(per_task) < len(rows) / 2
 
 
+def test_many_shards_get_more_tasks_than_the_session_asks_for():
+    rows = [(n, f"{prose(n, 20)} {prose(n % 7, 30)}") for n in range(200)]
+    tiny_shards = PassageSettings(shard_bytes=200)
+    with settings({"spark.sql.shuffle.partitions": "2"}):
+        assert_like_brute_force(rows, tiny_shards)
+        cut = cut_repeated_passages(documents(*rows), tiny_shards)
+        assert cut.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_a_hundred_bytes_go_and_ninety_nine_stay():
     passage = hashlib.shake_128(b"passage").hexdigest(50)
     docs = documents(
