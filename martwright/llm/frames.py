@@ -4,7 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import closing
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import ceil
 from pathlib import Path
 
@@ -65,7 +65,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(partial(_then_release, task), schema)
+
+
+def _then_release(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers outlive their tasks, so each hands back the memory that its allocators would keep."""
+    yield from task(batches)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sum_vectors(
