promotion_rate: find medians without shuffling every raise

Symptom: promotion_rate shuffled 38.0 MB for 3 MB of tables, most of it for the median raise.
Evidence: each raise, repeated for its twelve report months, was shuffled to meet a few hundred wanted bands, and the histogram that finds those bands had nearly a row per repeated raise (687,047 rows, then 603,579).
Fix: exact_percentiles(few_keys=True) looks for wide bands first and broadcasts the wanted ones, at most two per division and month however many pay records there are; a report with many cells keeps the shuffled join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 498 -> 361 s, shuffle 1.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 150 MB; at 6 GB of input CPU 1542 -> 1023 s, shuffle 12.03 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 352 MB; with hot keys, at 1 GB of input CPU 440 -> 366 s, shuffle 1.84 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 150 MB.

@@ -4,10 +4,11 @@ A window sorts all of a key's rows in one task. Here the key's order is cut into
 by a non-null expression that never decreases along it, such as the hour of a timestamp. Slices
 are sorted in parallel, and only one or two rows per slice pass through a window over the key.
 
-Totals, ranks and percentiles read their input twice, so materialize one that is expensive.
+Totals, ranks and percentiles read their input more than once, so materialize one that is expensive.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +19,8 @@ from martwright.functions.numbers import magnitude_band, or_zero
 from martwright.operators.joins import lookup
 from martwright.session import materialize
 
+BANDS_PER_WIDE_BAND = 100
+
 
 def so_far(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
     """The frame from a key's first row through the current one."""
@@ -156,16 +159,28 @@ def with_tile(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    few_keys: bool = False,
 ) -> DataFrame:
     """Per key, the ``value_count`` and interpolated percentiles, such as ``p50``, of a number.
 
     Spark's ``percentile`` holds a whole group in one task's memory. Here a histogram finds the
-    narrow bands that contain the wanted places, and only those bands are shuffled and sorted.
+    narrow bands that contain the wanted places, and only those bands are sorted.
+
+    With ``few_keys`` the wanted bands, at most two per key and percentile, are broadcast, so the
+    rows of all other bands are dropped before any shuffle. That makes it cheap to look for wide
+    bands first, and to count narrow ones only within those.
     """
-    banded = rows.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).cast("double").alias("_value"), magnitude_band(value).alias("_band")
+    banded = (
+        rows.where(F.col(value).isNotNull())
+        .select(*keys, F.col(value).cast("double").alias("_value"))
+        .withColumn("_band", magnitude_band("_value"))
+        .withColumn("_wide_band", F.floor(F.col("_band") / BANDS_PER_WIDE_BAND))
     )
+    levels = ["_wide_band", "_band", "_value"] if few_keys else ["_band", "_value"]
     places = {percent: (F.col("_size") - 1) * percent / 100 for percent in percents}
     neighbours = [side(place) for place in places.values() for side in (F.floor, F.ceil)]
 
@@ -180,22 +195,23 @@ def exact_percentiles(
         high = F.max(F.when(holds(F.ceil(place)), F.col("_value")))
         return low + (high - low) * F.max(place % 1)
 
-    wanted_bands = (
-        banded.groupBy(*keys, "_band")
+    histogram = (
+        banded.groupBy(*keys, levels[0])
         .count()
-        .withColumn("_before", preceding(keys, "_band"))
+        .withColumn("_before", preceding(keys, levels[0]))
         .withColumn("_size", F.sum("count").over(Window.partitionBy(*keys)))
-        .where(F.exists(F.array(*neighbours), holds))
-        .drop("count")
     )
-    return (
-        lookup(banded, wanted_bands, [*keys, "_band"], "inner", null_safe=True)
-        .groupBy(*keys, "_band", "_before", "_size", "_value")
-        .count()
-        .withColumn("_before", F.col("_before") + preceding([*keys, "_band"], "_value"))
-        .groupBy(*keys)
-        .agg(
-            F.max("_size").alias("value_count"),
-            *[interpolated(place).alias(f"p{percent}") for percent, place in places.items()],
+    for band, finer in pairwise(levels):
+        wanted = histogram.where(F.exists(F.array(*neighbours), holds)).drop("count")
+        if few_keys:
+            wanted = F.broadcast(wanted)
+        histogram = (
+            lookup(banded, wanted, [*keys, band], "inner", null_safe=True)
+            .groupBy(*keys, band, "_before", "_size", finer)
+            .count()
+            .withColumn("_before", F.col("_before") + preceding([*keys, band], finer))
         )
+    return histogram.groupBy(*keys).agg(
+        F.max("_size").alias("value_count"),
+        *[interpolated(place).alias(f"p{percent}") for percent, place in places.items()],
     )

@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_of, month_of, months_through
+from martwright.functions.dates import date_of, month_list, month_of, months_through
 from martwright.functions.numbers import ratio
 from martwright.operators.ordered import exact_percentiles, with_previous
-from martwright.session import materialize
+from martwright.session import materialize_and_measure
 
 ROLLING_MONTHS = 12
 CELL = ["division", "report_month"]
+# Two short rows for each of this many cells stay under Spark's default broadcast limit of 10 MB.
+FEW_CELLS = 50_000
 
 
 def pay_changes(employees: DataFrame, pay_records: DataFrame) -> DataFrame:
@@ -60,9 +62,12 @@ def promotion_rates(
     ``record_id``, ``effective_at`` and a positive ``pay``. A record that pays more than the
     employee's previous one is a promotion.
     """
-    changes = materialize(pay_changes(employees, pay_records))
+    changes, [divisions] = materialize_and_measure(
+        pay_changes(employees, pay_records), F.approx_count_distinct("division")
+    )
+    cells = (divisions or 0) * len(month_list(first_month, last_month))
     raises = _in_report_months(changes.where(F.col("increase") > 0), first_month, F.lit(last_month))
-    medians = exact_percentiles(raises, CELL, "increase", [50])
+    medians = exact_percentiles(raises, CELL, "increase", [50], few_keys=cells <= FEW_CELLS)
     months = F.explode(months_through(F.lit(first_month), F.lit(last_month)))
     return (
         employees.select("division")

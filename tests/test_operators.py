@@ -98,10 +98,11 @@ def test_tiles_follow_the_order_and_are_even(readings):
     assert tiles == sorted(tiles) and len(sizes) == 10 and np.ptp(sizes) <= 1
 
 
-def test_percentiles_are_exact(readings):
+@pytest.mark.parametrize("few_keys", [False, True])
+def test_percentiles_are_exact(readings, few_keys):
     percents = [0, 10, 50, 75, 100]
     rows = readings.collect()
-    found = ordered.exact_percentiles(readings, ["key"], "value", percents).collect()
+    found = ordered.exact_percentiles(readings, ["key"], "value", percents, few_keys).collect()
     assert len(found) == 4
     for key, count, *percentiles in found:
         sample = [row.value for row in rows if row.key == key]

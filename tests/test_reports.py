@@ -185,6 +185,32 @@ def test_promotions_count_for_twelve_months_and_employees_once():
     ]
 
 
+def test_promotions_with_repeated_and_incomplete_rows():
+    employees = frame(
+        "employee_id int, division string",
+        *[(1, "twice"), (1, "twice"), (2, "undated"), (3, None), (None, "nobody"), (4, "unpaid")],
+    )
+    records = frame(
+        "employee_id int, record_id int, effective_at timestamp_ntz, pay double",
+        *[(n, 1, datetime(2023, 12, 1), 100.0) for n in (1, 3, 4, 5, None)],
+        *[(n, 3, datetime(2024, 2, 1), 150.0) for n in (1, 1, 3, 4, 5, None)],
+        *[(2, 1, None, 100.0), (2, 2, None, 100.0), (2, 3, datetime(2024, 2, 1), 125.0)],
+        (4, 2, datetime(2024, 2, 1), None),
+    )
+    assert tuples(promotion_rates(employees, records, JAN, FEB)) == [
+        *[(name, month, 0, 0, None, None) for name in (None, "nobody") for month in (JAN, FEB)],
+        ("twice", JAN, 1, 0, 0, None),
+        ("twice", FEB, 1, 2, 2, 0.5),
+        ("undated", JAN, 1, 0, 0, None),
+        ("undated", FEB, 1, 1, 1, 0.25),
+        ("unpaid", JAN, 1, 0, 0, None),
+        ("unpaid", FEB, 1, 0, 0, None),
+    ]
+    without_records = promotion_rates(employees, records.limit(0), JAN, JAN)
+    assert tuples(without_records, "headcount", "promotions", "median_raise") == [(0, 0, None)] * 5
+    assert tuples(promotion_rates(employees.limit(0), records, JAN, FEB)) == []
+
+
 def test_management_levels_are_counted_from_the_top():
     employees = frame(
         "employee_id int, manager_id int, role_name string",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.ingest.registry_logs import request_pairs
 from martwright.operators.hierarchy import trace_to_root
 from martwright.operators.joins import lookup
+from martwright.people import promotions
 from martwright.pings.flattened import flatten_pings
 from martwright.product.registry_costs import container_download_costs
 from martwright.product.usage_events import conformed_events, with_plan
@@ -66,6 +67,31 @@ def test_payloads_are_shuffled_once_and_daily_snapshots_never(spark, hostile_dir
     assert daily.index("Generate") < daily.index("Exchange")
 
 
+def promotion_report(spark):
+    employees = spark.range(50).selectExpr("id AS employee_id", "string(id % 3) AS division")
+    records = spark.range(2000).selectExpr(
+        "id % 50 AS employee_id",
+        "id AS record_id",
+        "date_add(DATE '2022-01-01', int(id % 701)) AS effective_at",
+        "double(1 + pmod(hash(id), 1000)) AS pay",
+    )
+    return promotions.promotion_rates(employees, records, date(2023, 1, 1), date(2023, 12, 1))
+
+
+def test_raises_are_not_shuffled_to_their_bands_unless_the_report_is_large(spark, monkeypatch):
+    def bands_broadcast(report):
+        lines = final_plan(report).splitlines()
+        return {"Broadcast" in line for line in lines if "Join" in line and "_band" in line}
+
+    with settings(AS_IF_LARGE):
+        small = promotion_report(spark)
+        assert bands_broadcast(small) == {True}
+        monkeypatch.setattr(promotions, "FEW_CELLS", 12)
+        large = promotion_report(spark)
+        assert bands_broadcast(large) == {False}
+        assert tuples(small) == tuples(large)
+
+
 def test_the_pairs_of_a_hot_request_are_made_by_several_tasks():
     # Made-up log lines that all share one request id.
     download, access = (
