promotion_rate: gather each employee's paid months in one shuffle

Symptom: promotion_rate still shuffled 14.5 MB for 3 MB of tables.
Evidence: the headcount shuffled nearly a row per pay record twice, once to drop repeated months and once more to find each employee's next paid month.
Fix: one aggregation collects an employee's distinct months, ahead of the shuffle too, and the next month is read from that sorted set, whose size is bounded by the calendar.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 498 -> 361 s, shuffle 1.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 150 MB; at 6 GB of input CPU 1542 -> 1023 s, shuffle 12.03 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 352 MB; with hot keys, at 1 GB of input CPU 440 -> 366 s, shuffle 1.84 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 150 MB.

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_of, month_list, month_of, months_through
@@ -43,11 +43,13 @@ def _in_report_months(records: DataFrame, first_month: date, until: Column) -> D
 
 def _headcounts(changes: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """The employees paid. Each paid month only counts until the next, so nobody counts twice."""
-    next_paid = F.lead("month").over(Window.partitionBy("employee_id").orderBy("month"))
+    paid = F.sort_array(F.collect_set(F.struct("month", "division")))
+    next_paid = F.get("paid", F.col("place") + 1)["month"]
     paid_months = (
-        changes.select("employee_id", "division", "month")
-        .distinct()
-        .withColumn("until", F.least(F.add_months(next_paid, -1), F.lit(last_month)))
+        changes.groupBy("employee_id")
+        .agg(paid.alias("paid"))
+        .select("paid", F.posexplode("paid").alias("place", "entry"))
+        .select("entry.*", F.least(F.add_months(next_paid, -1), F.lit(last_month)).alias("until"))
     )
     in_view = _in_report_months(paid_months, first_month, F.col("until"))
     return in_view.groupBy(CELL).agg(F.count("*").alias("headcount"))

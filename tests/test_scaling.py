@@ -92,6 +92,12 @@ def test_raises_are_not_shuffled_to_their_bands_unless_the_report_is_large(spark
         assert tuples(small) == tuples(large)
 
 
+def test_paid_months_are_reduced_and_then_shuffled_once(spark):
+    lines = final_plan(promotion_report(spark)).splitlines()
+    [shuffle] = [n for n, line in enumerate(lines) if "hashpartitioning(employee_id" in line]
+    assert "Aggregate" in lines[shuffle + 1]
+
+
 def test_the_pairs_of_a_hot_request_are_made_by_several_tasks():
     # Made-up log lines that all share one request id.
     download, access = (
