@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName
 from martwright.functions.dates import timestamp_literal
 from martwright.operators.joins import lookup
+from martwright.session import SHUFFLE_PARTITIONS, materialize
+
+PARTITION = "_partition"
 
 
 def first_per_key(
@@ -30,16 +33,52 @@ def latest_per_key(
     return first_per_key(rows, keys, [F.desc_nulls_last(column) for column in order])
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once."""
-    return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The keys that occur more than once, with any ``aggregates`` of their rows."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_count"), *aggregates)
+    return counted.where(F.col("_count") > 1).drop("_count")
+
+
+def _commonest(counts: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """As many keys as there are partitions; no other key has more than one partition's share."""
+    commonest = counts.orderBy(F.desc("count"), *keys).limit(partitions)
+    return F.broadcast(materialize(commonest.select(*keys)))
 
 
 def drop_repeated_keys(
-    rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    among: DataFrame | None = None,
+    gather_by: str | None = None,
 ) -> DataFrame:
-    """Drop every row whose key is repeated ``among`` other rows, by default its own table."""
-    return lookup(rows, repeated_keys(rows if among is None else among, keys), keys, "left_anti")
+    """Drop every row whose key is repeated ``among`` other rows, by default its own table.
+
+    This scatters the rows by their keys. If they are aggregated next and all come from ``among``,
+    name a grouping column as ``gather_by``: the rows are then dealt out by it, and the repeated
+    keys are sent to them. That adds the column ``PARTITION``; an aggregation that also groups by
+    it needs no shuffle of its own. The largest groups are still spread over all partitions.
+    """
+    among = rows if among is None else among
+    if gather_by is None:
+        return lookup(rows, repeated_keys(among, keys), keys, "left_anti")
+
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    group = F.hash(gather_by).alias("_group")
+    crowded = _commonest(among.groupBy(group).count(), ["_group"], partitions)
+
+    def placed(table: DataFrame) -> DataFrame:
+        marked = lookup(table.select("*", group), crowded.withColumn("_big", F.lit(True)), "_group")
+        dealt_by = F.when(F.col("_big"), F.hash(*keys)).otherwise(F.col("_group"))
+        return marked.select(*table.columns, F.pmod(dealt_by, partitions).alias(PARTITION))
+
+    copies, places = F.count("*").alias("count"), F.collect_set(PARTITION).alias("_places")
+    repeats = materialize(repeated_keys(placed(among), keys, copies, places))
+    # A flood of one key cannot be spread, so it is dropped ahead of the shuffle.
+    kept = lookup(placed(rows), _commonest(repeats, keys, partitions), keys, "left_anti")
+    sent = repeats.select(*keys, F.explode("_places").alias(PARTITION), F.lit(True).alias("_drop"))
+    sides = [side.repartitionById(partitions, PARTITION) for side in (kept, sent)]
+    # Spark would move an anti join below the repartitioning, and shuffle the rows twice.
+    return lookup(*sides, [*keys, PARTITION]).where(F.col("_drop").isNull()).drop("_drop")
 
 
 def blend_at_cutover(

@@ -44,12 +44,14 @@ def from_server() -> Column:
     return F.col("v_tracker").startswith("rb")
 
 
-def trusted_events(events: DataFrame, wanted: Column, columns: Sequence[ColumnOrName]) -> DataFrame:
+def trusted_events(
+    events: DataFrame, wanted: Column, columns: Sequence[ColumnOrName], gather_by: str | None = None
+) -> DataFrame:
     """``event_id``, ``event_at`` and ``columns`` of the ``wanted`` events that can be trusted.
 
     That takes a plausible time and an id that occurs once in the whole table: a repeated id may
     be a second delivery or a different event. ``columns`` are computed ahead of that join, so
-    it doesn't shuffle wide JSON texts.
+    it doesn't shuffle wide JSON texts. For ``gather_by``, see ``drop_repeated_keys``.
     """
     timed = (
         events.where(wanted)
@@ -57,7 +59,7 @@ def trusted_events(events: DataFrame, wanted: Column, columns: Sequence[ColumnOr
         .where(F.year("event_at") > UNSET_CLOCK_YEAR)
         .select("event_id", "event_at", *columns)
     )
-    return drop_repeated_keys(timed, ["event_id"], among=events)
+    return drop_repeated_keys(timed, ["event_id"], among=events, gather_by=gather_by)
 
 
 def visitor_events(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions import ColumnOrName
 from martwright.functions.dates import hour_number
 from martwright.functions.payloads import evaluated_once
+from martwright.operators.dedupe import PARTITION
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import with_row_number
 from martwright.session import materialize
@@ -32,9 +33,12 @@ def _in_event_order(condition: Column, *columns: str) -> Column:
     return F.when(condition, F.struct("event_at", "event_id", *columns))
 
 
-def _page_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def _page_events(
+    events: DataFrame, *columns: ColumnOrName, gather_by: str | None = None
+) -> DataFrame:
     shared = ["event_type", "domain_sessionid", "page_urlpath"]
-    return tracker.trusted_events(events, _is_view() | _is_heartbeat(), [*shared, *columns])
+    wanted = _is_view() | _is_heartbeat()
+    return tracker.trusted_events(events, wanted, [*shared, *columns], gather_by)
 
 
 def _page_facts() -> Column:
@@ -90,11 +94,12 @@ def page_views(events: DataFrame) -> DataFrame:
 
 
 def _visits(events: DataFrame) -> DataFrame:
-    """One row per session and cookie, from which both sessions and visitors are rolled up."""
+    """One row per session, cookie and partition, to be rolled up into sessions and visitors."""
     view = _in_event_order(_is_view(), "domain_userid", "page_urlpath", "refr_urlhost")
+    columns = ["domain_userid", "user_id", "refr_urlhost"]
     return (
-        _page_events(events, "domain_userid", "user_id", "refr_urlhost")
-        .groupBy("domain_sessionid", "domain_userid")
+        _page_events(events, *columns, gather_by="domain_sessionid")
+        .groupBy("domain_sessionid", "domain_userid", PARTITION)
         .agg(
             F.min(view).alias("first_view"),
             F.max(_in_event_order(_is_view(), "page_urlpath")).alias("last_view"),

@@ -167,6 +167,15 @@ def test_a_null_never_counts_as_latest():
     assert tuples(drop_repeated_keys(rows, ["key"])) == [(2, None)]
 
 
+def test_gathering_drops_the_same_repeated_keys(dice):
+    keys, groups = [*[None, 0] * 50, *range(900)], [*[None, 0] * 20, *range(90)]
+    pairs = [(dice.choice(keys), dice.choice(groups), n % 3 > 0) for n in range(1000)]
+    among = frame("key int, group int, wanted boolean", *pairs)
+    rows = among.where("wanted")
+    gathered = drop_repeated_keys(rows, ["key"], among, gather_by="group")
+    assert tuples(gathered, *rows.columns) == tuples(drop_repeated_keys(rows, ["key"], among))
+
+
 def test_the_system_in_charge_beats_a_more_recent_row():
     before, after, later = (datetime(2022, month, 1) for month in (5, 7, 8))
     old = frame("id int, at timestamp_ntz", (1, before), (1, later), (2, after), (2, later))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.ingest.registry_logs import request_pairs
+from martwright.operators.dedupe import drop_repeated_keys
 from martwright.operators.hierarchy import trace_to_root
 from martwright.operators.joins import lookup
 from martwright.people import promotions
@@ -18,6 +19,7 @@ from martwright.sales.coverage import open_deals_per_quarter_day
 from martwright.sales.snapshots import opportunity_daily_snapshot
 from martwright.sources.raw import RawTables
 from martwright.staging.application import copies_of, current_rows, newest_copy
+from martwright.web.sessions import _visits
 from tests.tables import final_plan, raw, settings, tuples
 
 AS_IF_LARGE = {
@@ -98,6 +100,25 @@ def test_paid_months_are_reduced_and_then_shuffled_once(spark):
     assert "Aggregate" in lines[shuffle + 1]
 
 
+def test_visits_are_summed_up_where_the_repeated_ids_were_dropped(spark, sample_dir):
+    with settings(AS_IF_LARGE):
+        plan = final_plan(_visits(RawTables(spark, sample_dir)["web_events"]))
+    assert plan.index("SortMergeJoin") < plan.index("Exchange")
+    assert "hashpartitioning(event_id" not in plan
+
+
+def test_gathering_spreads_a_hot_group_and_never_shuffles_a_flood_of_copies(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "if(id % 3 < 2, id % 3, 2 + id DIV 30) AS group"
+    )
+    with settings(AS_IF_LARGE):
+        kept = drop_repeated_keys(rows, ["key"], gather_by="group")
+        plan = final_plan(kept)
+        per_task = [count for _, count in tuples(kept.groupBy(F.spark_partition_id()).count())]
+    assert plan.index("Exchange") < plan.index("LeftAnti")
+    assert sum(per_task) == 20_000 and max(per_task) < 4000
+
+
 def test_the_pairs_of_a_hot_request_are_made_by_several_tasks():
     # Made-up log lines that all share one request id.
     download, access = (

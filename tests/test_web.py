@@ -42,6 +42,27 @@ def test_sessions_are_numbered_and_stitched_to_the_visitors_last_user(run_on):
     ]
 
 
+def test_sessions_with_repeated_and_missing_ids(run_on):
+    def view(session, time, **others):
+        return event("page_view", hour(time), domain_sessionid=session, **others)
+
+    names = [f"s{n:02}" for n in range(30)]
+    events = [
+        *[view(name, 2) for name in names],
+        *[view(name, 1, event_id=f"in three sessions {n // 3}") for n, name in enumerate(names)],
+        *[view(name, 3, event_id=name) for name in names],
+        *[event("struct", "1970-01-01", event_id=name, domain_sessionid=None) for name in names],
+        *[view("without ids", 4, event_id=None)] * 2,
+        view(None, 5, user_id=7),
+    ]
+    columns = ["domain_sessionid", "session_index", "page_views", "stitched_user_id"]
+    assert tuples(run_on(web_sessions, web_events=events), *columns) == [
+        *[(name, number, 1, 7) for number, name in enumerate(names, 1)],
+        ("without ids", 31, 2, 7),
+    ]
+    assert tuples(run_on(web_sessions)) == []
+
+
 def test_a_page_view_gathers_its_heartbeats_and_load_time(run_on):
     def on_page(kind, time, page, loaded=None):
         timing = ("performance_timing", {"navigationStart": 100, "loadEventEnd": loaded})
