@@ -134,16 +134,16 @@ def sessions(events: DataFrame) -> DataFrame:
         )
         .where(F.col("page_views") > 0)
     )
+    last_user = F.max("sign_in")["user_id"].alias("stitched_user_id")
+    users = visits.where(F.col("sign_in").isNotNull()).groupBy("domain_userid").agg(last_user)
     numbered = with_row_number(
-        summaries,
+        materialize(lookup(summaries, users, "domain_userid")),
         "session_index",
         keys=["domain_userid"],
         order=["started_at", "domain_sessionid"],
         slice_by=hour_number("started_at"),
     )
-    last_user = F.max("sign_in")["user_id"].alias("stitched_user_id")
-    users = visits.where(F.col("sign_in").isNotNull()).groupBy("domain_userid").agg(last_user)
-    return lookup(numbered, users, "domain_userid").select(
+    return numbered.select(
         "domain_sessionid",
         "domain_userid",
         "stitched_user_id",

@@ -8,7 +8,7 @@ from martwright.web.pages import page_stage_events
 from martwright.web.payloads import experiment_contexts, unstructured_event_unpack
 from martwright.web.sessions import web_page_views, web_sessions
 from tests.rows import DEC, JAN, at, event
-from tests.tables import tuples
+from tests.tables import final_plan, tuples
 
 SUCCESS = {"page_urlpath": "/subscriptions/x-1/success/create_subscription"}
 
@@ -63,6 +63,11 @@ def test_sessions_with_repeated_and_missing_ids(run_on):
     assert tuples(run_on(web_sessions)) == []
 
 
+def test_numbering_does_not_roll_the_sessions_up_twice(run_on):
+    report = run_on(web_sessions, web_events=[event("page_view", hour(1), user_id=7)])
+    assert final_plan(report).count("hashpartitioning(domain_sessionid") <= 1
+
+
 def test_a_page_view_gathers_its_heartbeats_and_load_time(run_on):
     def on_page(kind, time, page, loaded=None):
         timing = ("performance_timing", {"navigationStart": 100, "loadEventEnd": loaded})
