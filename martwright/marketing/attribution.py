linear_attribution: total and value each deal's touches in one shuffle

Symptom: linear_attribution wrote 31.1 MB and read 37 MB of shuffle for 14 MB of tables.
Evidence: the plan had 8 exchanges; the counts per deal and campaign were read twice, shuffled once for the deal totals and again to join those totals back, and the totals were shuffled a second time too.
Fix: after touches are counted per campaign, one shuffle and sort by deal serves both a window for the totals and the join to the deals; a hot deal brings only one row per campaign to its task, and nothing is broadcast.
Effect: at 1 GB of input CPU 482 -> 394 s, shuffle 2.00 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 1938 -> 1502 s, shuffle 13.39 -> 10.55 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 462 -> 422 s, shuffle 1.98 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -11,13 +11,23 @@ def attribute_linearly(deals: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Share each deal's ``net_arr`` equally among its touchpoints, and equally among campaigns.
 
     Both tables have ``deal_id``. ``touchpoints`` has one row per touch, with a ``campaign_id``
-    that is null for touches outside any campaign.
+    that is null for touches outside any campaign. However many touches a deal has, only one row
+    for each of its campaigns reaches the window.
     """
-    touches = touchpoints.groupBy("deal_id", "campaign_id").agg(F.count("*").alias("touch_count"))
-    totals = touches.groupBy("deal_id").agg(
-        F.sum("touch_count").alias("deal_touches"), F.count("campaign_id").alias("deal_campaigns")
+    # These are the keys by which ``lookup`` shuffles and sorts, so the window shares both with it.
+    by_deal = ["deal_id", F.hash("deal_id")]
+    totals = {
+        "deal_touches": F.sum("touch_count").over(Window.partitionBy(*by_deal)),
+        "deal_campaigns": F.count("campaign_id").over(Window.partitionBy(*by_deal)),
+    }
+    touches = (
+        touchpoints.groupBy("deal_id", "campaign_id")
+        .agg(F.count("*").alias("touch_count"))
+        .repartition(*by_deal)
+        .sortWithinPartitions(*by_deal)
+        .withColumns(totals)
     )
-    valued = totals.join(deals.select("deal_id", "net_arr"), "deal_id")
+    valued = deals.select("deal_id", "net_arr")
     value, in_campaign = F.col("net_arr"), F.col("campaign_id").isNotNull()
     shares = {
         "linear_net_arr": ratio(value * F.col("touch_count"), "deal_touches"),

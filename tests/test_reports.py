@@ -109,6 +109,19 @@ def test_a_deal_is_shared_among_its_touches_and_its_campaigns():
     ]
 
 
+def test_attribution_with_repeated_and_incomplete_rows():
+    deals = frame("deal_id long, net_arr double", (1, 9.0), (1, 3.0), (2, None), (None, 5.0))
+    touches = frame("deal_id int, campaign_id int", (1, 1), (1, 1), (1, 2), (2, None), (None, 1))
+    assert tuples(attribute_linearly(deals, touches)) == [
+        (1, 1, 2, 3, 2, 2, 1.5),
+        (1, 1, 2, 3, 2, 6, 4.5),
+        (1, 2, 1, 3, 2, 1, 1.5),
+        (1, 2, 1, 3, 2, 3, 4.5),
+        (2, None, 1, 1, 0, None, None),
+    ]
+    assert tuples(attribute_linearly(deals, touches.limit(0))) == []
+
+
 def test_a_lead_converted_to_a_contact_qualifies_once():
     day = "person_id int, event_date date"
     leads, contacts = frame(day, (1, FEB), (1, FEB)), frame(day, (1, FEB), (1, MAR))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.ingest.registry_logs import request_pairs
+from martwright.marketing.attribution import attribute_linearly
 from martwright.operators.dedupe import drop_repeated_keys
 from martwright.operators.hierarchy import trace_to_root
 from martwright.operators.joins import lookup
@@ -119,6 +120,15 @@ def test_gathering_spreads_a_hot_group_and_never_shuffles_a_flood_of_copies(spar
     assert sum(per_task) == 20_000 and max(per_task) < 4000
 
 
+def test_touches_are_counted_first_and_then_shuffled_and_sorted_once(spark):
+    deals = spark.range(100).selectExpr("id AS deal_id", "double(id) AS net_arr")
+    touches = spark.range(3000).selectExpr("id % 100 AS deal_id", "id % 7 AS campaign_id")
+    with settings(AS_IF_LARGE):
+        plan = final_plan(attribute_linearly(deals, touches))
+    assert plan.count("Exchange") == 3 and plan.count("Sort [") == 2
+    assert "partial_count" in plan.split("Exchange")[2]
+
+
 def test_the_pairs_of_a_hot_request_are_made_by_several_tasks():
     # Made-up log lines that all share one request id.
     download, access = (
