promotion_rate: shuffle pay records without spare columns

Symptom: promotion_rate still shuffled 12.5 MB for 3 MB of tables, mostly to pair each record with the previous one.
Evidence: the plan carried two struct copies of the pay through the second window's shuffle, and took the time and both pays into the join although only month and increase are used after it.
Fix: with_previous marks a slice's first row with a flag instead of wrapping values in structs, and month and increase are computed ahead of the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 498 -> 361 s, shuffle 1.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 150 MB; at 6 GB of input CPU 1542 -> 1023 s, shuffle 12.03 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 352 MB; with hot keys, at 1 GB of input CPU 440 -> 366 s, shuffle 1.84 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 150 MB.

@@ -59,10 +59,9 @@ def with_previous(
 ) -> DataFrame:
     """Add ``value`` of the key's previous row; null for its first."""
     marked, within, across = sliced(rows, keys, order, slice_by)
-    before = F.lag(F.struct(value))
-    return marked.withColumn("_in_slice", before.over(within)).select(
-        *rows.columns, F.coalesce("_in_slice", before.over(across))[value].alias(name)
-    )
+    in_slice = {"_opens": F.row_number().over(within) == 1, "_before": F.lag(value).over(within)}
+    previous = F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col("_before"))
+    return marked.withColumns(in_slice).select(*rows.columns, previous.alias(name))
 
 
 def with_following(

@@ -26,12 +26,14 @@ def pay_changes(employees: DataFrame, pay_records: DataFrame) -> DataFrame:
         order=["effective_at", "record_id"],
         slice_by=date_of("effective_at"),
     )
-    return paired.join(employees, "employee_id").select(
+    changes = paired.select(
         "employee_id",
-        "division",
         month_of("effective_at").alias("month"),
         ratio(F.col("pay") - F.col("previous_pay"), "previous_pay").alias("increase"),
     )
+    return changes.join(employees.select("employee_id", "division"), "employee_id").select(
+        "employee_id", "division", "month", "increase"
+    )
 
 
 def _in_report_months(records: DataFrame, first_month: date, until: Column) -> DataFrame:

@@ -70,7 +70,7 @@ def test_payloads_are_shuffled_once_and_daily_snapshots_never(spark, hostile_dir
     assert daily.index("Generate") < daily.index("Exchange")
 
 
-def promotion_report(spark):
+def employees_and_pay(spark):
     employees = spark.range(50).selectExpr("id AS employee_id", "string(id % 3) AS division")
     records = spark.range(2000).selectExpr(
         "id % 50 AS employee_id",
@@ -78,6 +78,11 @@ def promotion_report(spark):
         "date_add(DATE '2022-01-01', int(id % 701)) AS effective_at",
         "double(1 + pmod(hash(id), 1000)) AS pay",
     )
+    return employees, records
+
+
+def promotion_report(spark):
+    employees, records = employees_and_pay(spark)
     return promotions.promotion_rates(employees, records, date(2023, 1, 1), date(2023, 12, 1))
 
 
@@ -101,6 +106,13 @@ def test_paid_months_are_reduced_and_then_shuffled_once(spark):
     assert "Aggregate" in lines[shuffle + 1]
 
 
+def test_pay_records_are_shuffled_without_spare_columns(spark):
+    with settings(AS_IF_LARGE):
+        plan = final_plan(promotions.pay_changes(*employees_and_pay(spark)))
+    assert "struct(" not in plan
+    assert plan.index("SortMergeJoin") < plan.index("AS increase")
+
+
 def test_visits_are_summed_up_where_the_repeated_ids_were_dropped(spark, sample_dir):
     with settings(AS_IF_LARGE):
         plan = final_plan(_visits(RawTables(spark, sample_dir)["web_events"]))
